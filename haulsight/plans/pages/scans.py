@@ -15,7 +15,7 @@ PICKUP, ARRIVED, IN_TRANSIT, DELIVERED = "PICKUP", "ARRIVED", "IN_TRANSIT", "DEL
 SCAN_KEY = ("shipment_id", "event_time", "event_type", "location")
 
 
-def _listed_events(pages: DataFrame) -> DataFrame:
+def listed_events(pages: DataFrame) -> DataFrame:
     """Each flat record once per listed event, or once with a null event if it lists none."""
     record, event = JsonValue(F.col("record")), JsonValue(F.col("event"))
     return (
@@ -32,7 +32,7 @@ def _listed_events(pages: DataFrame) -> DataFrame:
 
 def scan_sightings(pages: DataFrame) -> DataFrame:
     """Every dated and typed scan, in UTC, once for each time that a page lists it."""
-    events = _listed_events(pages).select(*SCAN_KEY, "fetched_at")
+    events = listed_events(pages).select(*SCAN_KEY, "fetched_at")
     return events.dropna(subset=["event_time", "event_type"])
 
 
@@ -64,7 +64,7 @@ def journeys(pages: DataFrame, *record_columns: str) -> DataFrame:
         measures.append(F.max_by(F.struct(*record_columns), F.struct(*RECENCY)).alias("_record"))
     start, end = F.col("picked_up_at"), F.col("delivered_at")
     return (
-        _listed_events(pages)
+        listed_events(pages)
         .groupBy("shipment_id")
         .agg(*measures)
         .select(
