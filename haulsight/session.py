@@ -1,20 +1,24 @@
 """The Spark session that the command line uses."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+# Used wherever the deployment has not chosen a value.
 DEFAULTS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     # Streaming state grows with the number of keys, so it is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Split a skewed join even where that costs one more shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 
 def get_session(app_name: str = "haulsight") -> SparkSession:
     """A session with this library's defaults; the master comes from ``spark-submit``."""
-    conf = SparkConf().setAll(list(DEFAULTS.items()))
-    return SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
+    submitted = spark.sparkContext.getConf()
+    for key, value in DEFAULTS.items():
+        if not submitted.contains(key):
+            spark.conf.set(key, value)
+    return spark
