@@ -19,7 +19,8 @@ from haulsight.models import costs, lateness, transit_time
 from haulsight.plans.feed.kpis import UnusableInput
 from haulsight.session import get_session
 from haulsight.sources.formats import FORMATS, write_files
-from haulsight.streaming import feed, intake, scans, tracking, vendors, weather
+from haulsight.sources.scratch import scratch_scope
+from haulsight.streaming import fallback, feed, intake, scans, tracking, vendors, weather
 
 JOBS = (
     cleaning.clean_shipments,
@@ -51,7 +52,7 @@ STREAMS = (
     vendors.polling_sessions,
     tracking.retry_outcomes,
     tracking.error_windows,
-    tracking.tracking_fallback,
+    fallback.tracking_fallback,
 )
 
 _PARSERS = {int: int, float: float, date: date.fromisoformat}
@@ -127,8 +128,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("haulsight").setLevel(logging.INFO)
+    spark = get_session(f"haulsight {function.__name__}")
     try:
-        outcome = function(get_session(f"haulsight {function.__name__}"), **options)
+        with scratch_scope(spark):
+            outcome = function(spark, **options)
     except UnusableInput as refusal:
         parser.exit(1, f"haulsight: {refusal}\n")
     if isinstance(outcome, StreamingQuery):

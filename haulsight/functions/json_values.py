@@ -6,13 +6,18 @@ and 70.5 into 70. Validation needs all of these kept apart.
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulsight.functions.evaluation import once
-from haulsight.functions.numeric import is_finite, parse_number
+from haulsight.functions.numeric import finite_or_null, parse_number
+
+# The one type to which Spark converts JSON strings and no other kind of value.
+ONLY_TEXT = "binary"
 
 
 @dataclass(frozen=True, eq=False)
@@ -59,36 +64,48 @@ class JsonValue:
         return self.length().isNotNull()
 
     def is_text(self) -> Column:
-        return self.shape().eqNullSafe("STRING")
+        return self.cast(ONLY_TEXT).isNotNull()
 
     def length(self) -> Column:
         """The number of elements if the value is an array, else null."""
         return F.array_size(self.cast("array<struct<>>"))
 
-    def elements(self) -> Column:
-        """The elements as Variants if the value is an array, else null."""
-        return self.cast("array<variant>")
-
     def text(self) -> Column:
         """The value if it is a JSON string, else null."""
-        return F.when(self.is_text(), self.cast("string"))
+        return self.cast(ONLY_TEXT).cast("string")
 
     def number(self, quoted: bool = False) -> Column:
         """The value if it is a finite number, else null. ``quoted`` also admits "70.5"."""
-        number = self.cast("double")
-        bare = F.when(~self.shape().isin("STRING", "BOOLEAN") & is_finite(number), number)
+        bare = F.when(~self.shape().isin("STRING", "BOOLEAN"), finite_or_null(self.cast("double")))
         return F.coalesce(bare, parse_number(self.text())) if quoted else bare
 
     def whole_number(self, quoted: bool = False) -> Column:
         """The value if it is a whole number that fits a bigint (3.0 does), else null."""
         whole = F.coalesce(self.cast("bigint"), self.cast("double").try_cast("bigint"))
-        return F.when(self.number(quoted) == whole, whole)
+        return F.when(self.number(quoted) % 1 == 0, whole)
 
     def or_if_absent(self, value: Column, default: str | float) -> Column:
         """``value``, or ``default`` where this member is absent. A JSON null is not absent."""
         return F.coalesce(value, F.when(self.is_absent(), default))
 
 
+def layout(members: Mapping[str, str]) -> str:
+    """The nested struct type that takes the members at these dotted paths out of an object.
+
+    One cast to it is several times faster than a lookup per member. It gives null for a parent
+    that is absent or not an object.
+    """
+    leaves, nested = {}, defaultdict(dict)
+    for path, data_type in members.items():
+        name, _, rest = path.partition(".")
+        if rest:
+            nested[name][rest] = data_type
+        else:
+            leaves[name] = data_type
+    fields = leaves | {name: layout(inner) for name, inner in nested.items()}
+    return "struct<" + ", ".join(f"`{name}`: {kind}" for name, kind in fields.items()) + ">"
+
+
 def parse_json(df: DataFrame, column: str) -> tuple[DataFrame, JsonValue]:
     """Parse a text column once per row; null or invalid text gives an absent document.
 

@@ -22,10 +22,17 @@ def is_finite(number: Column) -> Column:
     return F.abs(number) < math.inf
 
 
+def finite_or_null(number: Column) -> Column:
+    """``number`` if it is finite, else null, evaluating it only once.
+
+    The remainder after dividing by infinity is a finite number itself, and otherwise NaN.
+    """
+    return F.nanvl(number % math.inf, F.lit(None))
+
+
 def parse_number(text: Column) -> Column:
     """The finite number that ``text`` spells, or null."""
-    number = text.try_cast("double")
-    return F.when(is_numeral(text) & is_finite(number), number)
+    return F.when(is_numeral(text), finite_or_null(text.try_cast("double")))
 
 
 def exact_sum(name: str) -> Column:

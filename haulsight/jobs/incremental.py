@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from haulsight.functions.rules import REASONS
 from haulsight.plans.feed import kpis, quality, state
 from haulsight.plans.pages import records
+from haulsight.session import shuffle_partitions
 from haulsight.sources import files
 from haulsight.sources.scratch import cached
 from haulsight.sources.stores import LoadTable, MergeTable
@@ -93,8 +94,8 @@ def merge_pages(
 
 
 def _replace_partitions(df: DataFrame, folder: str, *partition_by: str) -> None:
-    """Write only the partitions that ``df`` has rows for. Rebalancing splits a heavy day."""
-    writer = df.hint("rebalance", *partition_by).write.option("partitionOverwriteMode", "dynamic")
+    """Write only the partitions that ``df`` has rows for."""
+    writer = df.write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(folder, mode="overwrite", partitionBy=list(partition_by))
 
 
@@ -103,7 +104,8 @@ def _restate(spark: SparkSession, output: str, days: list[date]) -> None:
     reader = spark.read.schema(f"{RAW_SHIPMENTS.schema}, load string")
     stored = reader.option("basePath", f"{output}/clean").parquet(*folders)
     summaries = kpis.carrier_kpis(quality.with_types(stored), per=["feed_date"])
-    _replace_partitions(summaries, f"{output}/summaries", "feed_date")
+    by_day = summaries.repartition(shuffle_partitions(spark), "feed_date")
+    _replace_partitions(by_day, f"{output}/summaries", "feed_date")
 
 
 def daily_close(
@@ -119,7 +121,9 @@ def daily_close(
     files.make_folder(spark, f"{output}/summaries")
     applied, restated = 0, set()
     for name, raw in _new_loads(RAW_SHIPMENTS, source, file_format, ledger):
-        with cached(quality.tag_rejections(raw, as_of)) as tagged:
+        # Ranges give each day few files, yet share a heavy day among many tasks.
+        by_day = raw.repartitionByRange(shuffle_partitions(spark), "feed_date", "line_id")
+        with cached(quality.tag_rejections(by_day, as_of)) as tagged:
             clean, rejected = quality.split_rows(tagged.withColumn("load", F.lit(name)))
             _replace_partitions(clean, f"{output}/clean", "feed_date", "load")
             _replace_partitions(rejected, f"{output}/rejected", "feed_date", "load")

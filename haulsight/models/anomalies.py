@@ -126,7 +126,7 @@ def _against_route(journeys: DataFrame) -> DataFrame:
 def odd_journeys(pages: DataFrame) -> DataFrame:
     """Every scanned shipment's four scores, the highest as ``oddness``, and which one that is."""
     described = [*ROUTE, "distance_km"]
-    events = materialize(listed_events(pages).select(*SCAN_KEY, *RECENCY, *described))
+    events = materialize(listed_events(pages, *described))
     scans = events.select(*SCAN_KEY).dropna(subset=["event_time", "event_type"]).distinct()
     trails = _trails(materialize(_steps(scans)))
     journeys = materialize(_measured(trails, current_records(events, *described)))

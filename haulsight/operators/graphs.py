@@ -2,8 +2,7 @@
 
 Each pass is written to shared storage, which keeps plans short and lets a job survive the loss
 of executors. The loops read nothing but a few totals gathered during that write, and run until
-the answer is complete. Every join is between stored tables, so the planner knows their sizes
-and adaptive execution can split the partition of a hub.
+the answer is complete. Edges are expected once each, so a hub has at most one row per node.
 """
 
 from pyspark.sql import DataFrame
@@ -69,48 +68,57 @@ def _link_to_lowest(links: DataFrame) -> DataFrame:
     return rewired.distinct()
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+def pagerank(
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8, steps_per_pass: int = 7
+) -> DataFrame:
     """Weighted PageRank of ``src, dst, weight`` edges, as ``node, score, outbound, inbound``.
 
-    A node without outgoing edges shares its score among all nodes. Passes stop when the scores,
-    which sum to 1, together move by less than ``tolerance``. Every pass reads ``edges``, so it
-    should be a stored table.
+    A node without outgoing edges shares its score among all nodes. Iteration stops when a whole
+    pass moves the scores, which sum to 1, by less than ``tolerance`` in all.
     """
-    weight, nothing = F.col("weight"), F.lit(0)
-    ends = edges.select(
-        F.stack(F.lit(2), "src", weight, nothing.cast("bigint"), "dst", nothing.cast("bigint"), weight)
-    ).toDF("node", "outbound", "inbound")
-    nodes, totals = materialize_measured(
-        ends.groupBy("node").agg(*[F.sum(name).alias(name) for name in ("outbound", "inbound")]),
-        nodes=F.count("*"),
-        dead_ends=F.count_if(F.col("outbound") == 0),
+    no_weight = F.lit(0).cast(edges.schema["weight"].dataType)
+    ends = edges.select(F.stack(F.lit(2), "src", "weight", no_weight, "dst", no_weight, "weight"))
+    volumes = [F.sum(name).alias(name) for name in ("outbound", "inbound")]
+    nodes, counted = materialize_measured(
+        ends.toDF("node", "outbound", "inbound").groupBy("node").agg(*volumes), size=F.count("*")
     )
-    size = totals["nodes"]
-    scores = nodes.withColumn("score", F.lit(1 / max(size, 1)))
-    stranded, moved = totals["dead_ends"] / max(size, 1), float(size)
-    while moved >= tolerance:
-        inflow = edges.join(scores, F.col("src") == F.col("node")).select(
-            F.col("dst").alias("node"), (F.col("score") * weight / F.col("outbound")).alias("flow")
-        )
-        even_share = (1 - damping + damping * stranded) / size
-        updated = (
-            scores.withColumn("flow", F.lit(0.0))
-            .unionByName(inflow, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(
-                F.max("outbound").alias("outbound"),
-                F.max("inbound").alias("inbound"),
-                F.max("score").alias("before"),
-                (even_share + damping * F.sum("flow")).alias("score"),
-            )
-        )
+    size = max(counted["size"], 1)
+    moves = materialize(_moves(edges, nodes, size))
+    score = F.col("score")
+    next_score = ((1 - damping) / (size + 1) + damping * F.sum(score * F.col("chance"))).alias("score")
+    scores = moves.where(F.col("src").isNull()).select(
+        F.col("dst").alias("node"), F.lit(1 / (size + 1)).alias("score")
+    )
+    while True:
+        before = scores.withColumnRenamed("score", "before")
+        for _ in range(steps_per_pass):
+            flows = scores.join(moves, F.col("node").eqNullSafe(F.col("src")))
+            scores = flows.groupBy(F.col("dst").alias("node")).agg(next_score)
+        both = scores.unionByName(before, allowMissingColumns=True).groupBy("node")
         scores, totals = materialize_measured(
-            updated,
-            stranded=F.sum(F.when(F.col("outbound") == 0, F.col("score")).otherwise(0.0)),
-            moved=F.sum(F.abs(F.col("score") - F.col("before"))),
+            both.agg(F.sum(score).alias("score"), F.sum("before").alias("before")),
+            moved=F.sum(F.abs(score - F.col("before"))),
+            on_real_nodes=F.sum(F.when(F.col("node").isNotNull(), score)),
         )
-        stranded, moved = totals["stranded"], totals["moved"]
-    return scores.select("node", "score", "outbound", "inbound")
+        scores = scores.drop("before")
+        if totals["moved"] < tolerance:
+            shares = scores.withColumn("score", score / F.lit(totals["on_real_nodes"]))
+            return shares.join(nodes, "node")
+
+
+def _moves(edges: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
+    """The ``chance`` of going from ``src`` to ``dst``, with one more node, null, as a relay.
+
+    Dead ends lead to the relay, and it leads evenly everywhere. That keeps the real nodes' scores
+    in proportion, and lets steps follow each other without a total being collected in between.
+    """
+    node, relay = F.col("node"), F.lit(None).cast(nodes.schema["node"].dataType)
+    followed = edges.join(nodes, F.col("src") == node).select(
+        "src", "dst", (F.col("weight") / F.col("outbound")).alias("chance")
+    )
+    into_relay = nodes.where(F.col("outbound") == 0).select(node, relay, F.lit(1.0))
+    everywhere = nodes.select(node).union(nodes.sparkSession.range(1, numPartitions=1).select(relay))
+    return followed.union(into_relay).union(everywhere.select(relay, node, F.lit(1 / (size + 1))))
 
 
 def trace_roots(nodes: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haulsight.session import shuffle_partitions
+
 HOT_SHARE = 0.001
 
 
@@ -46,7 +48,7 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     aggregate. Neither side has to be small. The key columns of ``facts`` are read twice.
     """
     hot = may_be_hot(facts, keys)
-    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_partitions(facts.sparkSession)
     # Hashing the row gives it the same salt when a lost task is run again.
     own_salt = F.when(hot, F.pmod(F.hash(*facts.columns), F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0)))

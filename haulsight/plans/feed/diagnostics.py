@@ -72,7 +72,7 @@ def match_city_spellings(raw: DataFrame, cities: DataFrame, max_distance: int =
     ``matched_city`` is null if none lies within ``max_distance``; ties go by name.
     """
     mentions = (
-        raw.select(F.explode(F.array(strip("origin"), strip("destination"))).alias("spelling"))
+        raw.select(F.explode(F.array(strip(F.col("origin")), strip(F.col("destination")))).alias("spelling"))
         .where(F.col("spelling") != "")
         .groupBy("spelling")
         .agg(F.count("*").alias("mentions"))

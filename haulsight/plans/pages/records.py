@@ -1,12 +1,12 @@
 """Flattening the nested shipment records of carrier pages."""
 
-from collections.abc import Callable
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulsight.functions.json_values import JsonValue, parse_json
+from haulsight.functions.json_values import ONLY_TEXT, JsonValue, layout, parse_json
 from haulsight.operators.keyed import last_per_key
 
 
@@ -18,6 +18,21 @@ class Field(NamedTuple):
     path: str
     if_absent: float | None = None
 
+    def member_type(self) -> str:
+        """The type under which a record's layout holds the member."""
+        return ONLY_TEXT if self.data_type == "string" else "variant"
+
+    def column(self) -> Column:
+        """The field of a laid-out ``record``. A value of the wrong JSON type gives null."""
+        held = F.col(f"record.{self.path}")
+        if self.data_type == "string":
+            return held.cast("string").alias(self.name)
+        member = JsonValue(held)
+        value = member.number() if self.data_type == "double" else member.whole_number()
+        if self.if_absent is not None:
+            value = member.or_if_absent(value, self.if_absent)
+        return value.alias(self.name)
+
 
 FIELDS = (
     Field("shipment_id", "string", "id"),
@@ -44,21 +59,22 @@ PREVIEW_COLUMNS = ("shipment_id", "carrier_code", "status_code", "origin_city",
 
 RECENCY = ("fetched_at", "page_id", "item_no")
 
-_READERS: dict[str, Callable[[JsonValue], Column]] = {
-    "string": JsonValue.text,
-    "double": JsonValue.number,
-    "bigint": JsonValue.whole_number,
-}
+
+def _items(pages: DataFrame, record_type: str) -> DataFrame:
+    parsed, page = parse_json(pages, "payload")
+    listed = F.posexplode(page["shipments"].cast(f"array<{record_type}>"))
+    items = parsed.select("page_id", "fetched_at", listed.alias("item_no", "record"))
+    return items.withColumn("item_no", F.col("item_no").cast("bigint"))
 
 
 def explode_pages(pages: DataFrame) -> DataFrame:
     """One row per object in each page's ``shipments``: its ``item_no`` and Variant ``record``."""
-    parsed, page = parse_json(pages, "payload")
-    items = parsed.select(
-        "page_id", "fetched_at", F.posexplode(page["shipments"].elements()).alias("item_no", "record")
-    )
-    objects = items.where(JsonValue(F.col("record")).is_object())
-    return objects.withColumn("item_no", F.col("item_no").cast("bigint"))
+    return _items(pages, "variant").where(JsonValue(F.col("record")).is_object())
+
+
+def read_members(pages: DataFrame, members: Mapping[str, str]) -> DataFrame:
+    """Like ``explode_pages``, with ``record`` as a struct of just these paths and types."""
+    return _items(pages, layout(members)).where(F.col("record").isNotNull())
 
 
 def unparsable_pages(pages: DataFrame) -> DataFrame:
@@ -67,20 +83,10 @@ def unparsable_pages(pages: DataFrame) -> DataFrame:
     return parsed.where(~page.is_object() & page.is_absent()).select(*pages.columns)
 
 
-def flat_columns(record: JsonValue) -> list[Column]:
-    """The business columns of a record. A value of the wrong JSON type gives null."""
-
-    def read(field: Field) -> Column:
-        member = record[field.path]
-        value = _READERS[field.data_type](member)
-        return value if field.if_absent is None else member.or_if_absent(value, field.if_absent)
-
-    return [read(field).alias(field.name) for field in FIELDS]
-
-
 def flatten_shipments(pages: DataFrame) -> DataFrame:
     """Every record of every page as a flat row. A page delivered twice gives its rows twice."""
-    return explode_pages(pages).select(*RECENCY, *flat_columns(JsonValue(F.col("record"))))
+    items = read_members(pages, {field.path: field.member_type() for field in FIELDS})
+    return items.select(*RECENCY, *[field.column() for field in FIELDS])
 
 
 def preview_shipments(flat: DataFrame) -> DataFrame:

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulsight.functions.evaluation import once
-from haulsight.functions.json_values import JsonValue
+from haulsight.functions.json_values import ONLY_TEXT, layout
 from haulsight.functions.times import HOUR, elapsed, parse_instant
 from haulsight.operators.ordered import with_row_number
-from haulsight.plans.pages.records import RECENCY, explode_pages, flat_columns
+from haulsight.plans.pages.records import FIELDS, RECENCY, read_members
 
 PICKUP, ARRIVED, IN_TRANSIT, DELIVERED = "PICKUP", "ARRIVED", "IN_TRANSIT", "DELIVERED"
 
@@ -15,18 +15,20 @@ PICKUP, ARRIVED, IN_TRANSIT, DELIVERED = "PICKUP", "ARRIVED", "IN_TRANSIT", "DEL
 SCAN_KEY = ("shipment_id", "event_time", "event_type", "location")
 
 
-def listed_events(pages: DataFrame) -> DataFrame:
-    """Each flat record once per listed event, or once with a null event if it lists none."""
-    record, event = JsonValue(F.col("record")), JsonValue(F.col("event"))
+def listed_events(pages: DataFrame, *record_columns: str) -> DataFrame:
+    """Each identified record once per listed event, or once with nulls if it lists none."""
+    fields = [field for field in FIELDS if field.name in ("shipment_id", *record_columns)]
+    event = layout(dict.fromkeys(("ts", "type", "location"), ONLY_TEXT))
+    members = {field.path: field.member_type() for field in fields} | {"events": f"array<{event}>"}
     return (
-        explode_pages(pages)
-        .select(*RECENCY, *flat_columns(record), record["events"].elements().alias("events"))
+        read_members(pages, members)
+        .select(*RECENCY, *[field.column() for field in fields], "record.events")
         .where(F.col("shipment_id").isNotNull())
         .withColumn("event", F.explode_outer("events"))
-        .withColumn("event_time", event["ts"].text())
-        .withColumn("event_time", once(parse_instant(F.col("event_time"))))
-        .withColumn("event_type", once(event["type"].text()))
-        .withColumn("location", event["location"].text())
+        .withColumn("event_time", once(parse_instant(F.col("event.ts").cast("string"))))
+        .withColumn("event_type", F.col("event.type").cast("string"))
+        .withColumn("location", F.col("event.location").cast("string"))
+        .drop("events", "event")
     )
 
 
@@ -64,7 +66,7 @@ def journeys(pages: DataFrame, *record_columns: str) -> DataFrame:
         measures.append(F.max_by(F.struct(*record_columns), F.struct(*RECENCY)).alias("_record"))
     start, end = F.col("picked_up_at"), F.col("delivered_at")
     return (
-        listed_events(pages)
+        listed_events(pages, *record_columns)
         .groupBy("shipment_id")
         .agg(*measures)
         .select(

@@ -27,7 +27,7 @@ def _judge(requests: DataFrame, carriers: DataFrame) -> DataFrame:
         require((cost > 0) & ~F.isnan(cost), "INVALID_COST"),
     )
     return (
-        requests.withColumn("carrier", strip(F.upper("carrier")))
+        requests.withColumn("carrier", F.upper(strip(F.col("carrier"))))
         .join(carriers.select("code"), F.col("carrier") == F.col("code"), "left")
         .select(*requests.columns, faults.alias(REASONS))
     )

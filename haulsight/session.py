@@ -1,24 +1,35 @@
-"""The Spark session that the command line uses."""
+"""Spark settings."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Used wherever the deployment has not chosen a value.
-DEFAULTS = {
-    # Streaming state grows with the number of keys, so it is kept off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Split a skewed join even where that costs one more shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python line behind every expression makes plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def get_session(app_name: str = "haulsight") -> SparkSession:
-    """A session with this library's defaults; the master comes from ``spark-submit``."""
-    spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
-    submitted = spark.sparkContext.getConf()
-    for key, value in DEFAULTS.items():
-        if not submitted.contains(key):
-            spark.conf.set(key, value)
-    return spark
+    """The command line's session; the master and all sizing come from ``spark-submit``."""
+    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the deployment wants a shuffle to have."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Inside the block, use those of ``settings`` for which the session has no value of its own."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

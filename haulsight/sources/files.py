@@ -3,43 +3,59 @@
 They go through Hadoop, so they take any path that Spark takes. Only names and sizes are read.
 """
 
+from collections.abc import Iterator
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_HIDDEN = ("_", ".")
+
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for a path, and the path itself."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without those that Spark treats as hidden."""
-    system, location = _resolve(spark, folder)
+    system, location = resolve(spark, folder)
     if not system.exists(location):
         return []
     names = (status.getPath().getName() for status in system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return sorted(name for name in names if not name.startswith(_HIDDEN))
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything in a folder."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.getContentSummary(location).getLength()
 
 
+def data_file_sizes(spark: SparkSession, path: str) -> Iterator[int]:
+    """The size of each visible file at or under ``path``, listed only as far as it is consumed."""
+    system, location = resolve(spark, path)
+    listing = system.listFiles(location, True) if system.exists(location) else None
+    while listing is not None and listing.hasNext():
+        status = listing.next()
+        if not status.getPath().getName().startswith(_HIDDEN):
+            yield status.getLen()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     system.mkdirs(location)
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a new path on the same file system."""
-    system, location = _resolve(spark, source)
-    if not system.rename(location, _resolve(spark, target)[1]):
+    system, location = resolve(spark, source)
+    if not system.rename(location, resolve(spark, target)[1]):
         raise OSError(f"Cannot rename {source} to {target}")

@@ -1,14 +1,23 @@
-"""Intermediate results, kept on shared storage so that they outlive any executor."""
+"""Intermediate results, kept on shared storage so that they outlive any executor.
+
+This is the only module that removes anything, and it removes only the scratch folders that it
+named itself, at random, in the same run.
+"""
 
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from haulsight.sources.files import resolve
+
 SETTING = "spark.checkpoint.dir"
 
+_scoped_paths: ContextVar[list[str] | None] = ContextVar("scoped_paths", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -23,8 +32,27 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path in the shared folder that ``spark.checkpoint.dir`` names."""
-    application = spark.sparkContext.applicationId
-    return f"{_shared_folder(spark)}/haulsight-{application}/{label}-{uuid.uuid4().hex}"
+    path = f"{_shared_folder(spark)}/haulsight-{label}-{uuid.uuid4().hex}"
+    if (scoped := _scoped_paths.get()) is not None:
+        scoped.append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made inside the block on leaving it.
+
+    DataFrames built inside the block may read those folders, so they must not be used after it.
+    """
+    paths: list[str] = []
+    token = _scoped_paths.set(paths)
+    try:
+        yield
+    finally:
+        _scoped_paths.reset(token)
+        for path in paths:
+            system, location = resolve(spark, path)
+            system.delete(location, True)
 
 
 def materialize(df: DataFrame) -> DataFrame:

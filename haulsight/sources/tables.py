@@ -1,18 +1,37 @@
 """The input tables and their declared schemas. All times are UTC."""
 
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
+from haulsight.sources.files import data_file_sizes
 from haulsight.sources.formats import read_files, stream_files
 
+# A task is not worth starting for less, and a file of more is expected to split by itself.
+MIN_TASK_BYTES, MAX_TASK_BYTES = 128 * 1024, 128 * 1024**2
+
+
+def _on_all_cores(df: DataFrame, path: str) -> DataFrame:
+    """Spread an input of a few modest files over the cores. A large input is never shuffled."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    sizes = list(islice(data_file_sizes(df.sparkSession, path), cores))
+    tasks = min(cores, sum(sizes) // MIN_TASK_BYTES)
+    if 2 * len(sizes) < tasks and sum(sizes) < cores * MAX_TASK_BYTES:
+        return df.repartition(tasks)
+    return df
+
 
 @dataclass(frozen=True)
 class Table:
-    """An input table. A data folder keeps it as ``<name>.parquet``."""
+    """An input table. A data folder keeps it as ``<name>.parquet``.
+
+    A table that ``needs_parsing`` costs far more work per row than its compressed size suggests.
+    """
 
     name: str
     schema: str
+    needs_parsing: bool = False
 
     def path(self, data_dir: str) -> str:
         """Where a data folder keeps the table."""
@@ -24,7 +43,8 @@ class Table:
 
     def read(self, spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
         """The table's rows in the files at ``path``."""
-        return read_files(spark, path, self.schema, file_format)
+        rows = read_files(spark, path, self.schema, file_format)
+        return _on_all_cores(rows, path) if self.needs_parsing else rows
 
     def stream(self, spark: SparkSession, folder: str, file_format: str = "parquet") -> DataFrame:
         """The table's rows as files land anywhere under ``folder``."""
@@ -37,21 +57,28 @@ RAW_SHIPMENTS = Table(
     "line_id bigint, feed_date date, shipment_id string, carrier string, status string, "
     "carrier_email string, origin string, destination string, est_delivery string, "
     "delay_days string, cost_usd string",
+    needs_parsing=True,
 )
 
 # Whole CSV files sent by offices, one per row.
 SHIPMENT_UPLOADS = Table(
     "shipment_uploads",
     "upload_id bigint, uploaded_at timestamp_ntz, file_name string, content string",
+    needs_parsing=True,
 )
 
 # JSON pages of the carrier platform's export. Rows with equal page_id are copies.
-CARRIER_PAGES = Table("carrier_pages", "page_id bigint, fetched_at timestamp_ntz, payload string")
+CARRIER_PAGES = Table(
+    "carrier_pages",
+    "page_id bigint, fetched_at timestamp_ntz, payload string",
+    needs_parsing=True,
+)
 
 # JSON answers of the weather service. Rows with equal fetch_id are copies.
 WEATHER_PAYLOADS = Table(
     "weather_payloads",
     "fetch_id bigint, query_city string, fetched_at timestamp_ntz, payload string",
+    needs_parsing=True,
 )
 
 # The cities on the weather dashboard, one per slot.
@@ -86,6 +113,7 @@ VENDOR_ANSWERS = Table(
     "vendor_answers",
     "poll_id bigint, source_vendor string, requested_id string, polled_at timestamp_ntz, "
     "logged_at timestamp_ntz, latency_ms bigint, payload string",
+    needs_parsing=True,
 )
 
 # Every try of a call to the tracking service. Rows with equal request_id and attempt are copies.
@@ -93,4 +121,5 @@ TRACKING_ATTEMPTS = Table(
     "tracking_attempts",
     "request_id bigint, attempt int, caller string, shipment_id string, sent_at timestamp_ntz, "
     "logged_at timestamp_ntz, status_code int, body string",
+    needs_parsing=True,
 )

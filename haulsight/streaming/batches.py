@@ -8,7 +8,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from haulsight.functions.times import HOUR, epoch_micros
-from haulsight.sources.scratch import cached
+from haulsight.session import default_settings
+from haulsight.sources.scratch import materialize_measured, scratch_scope
+
+# A query takes these when it starts, unless the session says otherwise.
+STREAM_SETTINGS = {
+    # State grows with the number of keys, so it is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # No result waits for a watermark, so a batch without data would have nothing to store.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
 
 # A row logged longer than this after it happened is too late to count.
 MAX_LOG_DELAY = HOUR
@@ -33,15 +45,15 @@ def for_each_batch(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # Spark 4.1 cannot cache a batch that it knows to be sorted. This coalesce merges nothing
-        # and only makes it forget the order.
-        with cached(batch.coalesce(2**31 - 1)) as rows:
-            if rows.count():
+        with scratch_scope(batch.sparkSession):
+            rows, counted = materialize_measured(batch, size=F.count("*"))
+            if counted["size"]:
                 store(rows, batch_id)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(handle).outputMode(mode).trigger(**trigger)
-    return writer.start(checkpointLocation=checkpoint)
+    with default_settings(stream.sparkSession, STREAM_SETTINGS):
+        return writer.start(checkpointLocation=checkpoint)
 
 
 def in_log_order(log: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from haulsight.sources.tables import (
     WEATHER_PAYLOADS,
     Table,
 )
-from haulsight.streaming import feed, intake, scans, tracking, vendors, weather
+from haulsight.streaming import fallback, feed, intake, scans, tracking, vendors, weather
 
 # The column that gives the order in which each table's rows arrived.
 ARRIVAL_ORDER = {
@@ -130,5 +130,5 @@ def stream_error_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_tracking_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vendor status that stands in for each server error of the tracking service."""
-    output = _backfill(spark, data_dir, tracking.tracking_fallback, TRACKING_ATTEMPTS, VENDOR_ANSWERS)
-    return tracking.read_fallbacks(spark, output)
+    output = _backfill(spark, data_dir, fallback.tracking_fallback, TRACKING_ATTEMPTS, VENDOR_ANSWERS)
+    return fallback.read_fallbacks(spark, output)
