@@ -36,8 +36,10 @@ def segment_routes(shipments: DataFrame, segments: int = 5, seed: int = 0) -> Da
 
     Segments are numbered from the busiest, 0, to the quietest.
     """
-    routes, found = materialize_measured(route_profiles(shipments), routes=F.count("*"))
-    if not found["routes"]:
+    profile = F.struct("shipments", "avg_delay_days", "avg_cost")
+    varied = F.min(profile) < F.max(profile)
+    routes, found = materialize_measured(route_profiles(shipments), varied=varied)
+    if not found["varied"]:
         return routes.withColumn("segment", F.lit(0))
     points = routes.withColumn("log_shipments", F.log("shipments"))
     model = Pipeline(

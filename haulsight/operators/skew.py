@@ -1,59 +1,69 @@
 """Finding hot keys, and joining without sending one of them to a single task."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulsight.session import shuffle_partitions
 
-HOT_SHARE = 0.001
+# No key with a smaller share of the rows counts as hot, so there are at most 1,000 hot keys.
+MIN_HOT_SHARE = 0.001
 
+# Salts fall into partitions at random, so it takes several small ones to fill each evenly.
+SALTS_PER_PARTITION = 16
 
-def may_be_hot(df: DataFrame, keys: Sequence[str], share: float = HOT_SHARE) -> Column:
-    """A test that passes every key holding more than ``share`` of the rows of ``df``.
 
-    It also passes some colder keys, but at most ``1 / share`` keys in all. Building it takes one
-    pass over the key columns with a frequent-items sketch.
+def _bigints(values: Iterable[int]) -> Column:
+    """An array literal, sent to Spark in one piece."""
+    return F.expr(f"array({', '.join(f'{value}L' for value in values)})").cast("array<bigint>")
+
+
+def hot_fingerprints(df: DataFrame, keys: Sequence[str], share: float) -> tuple[dict[int, float], int]:
+    """The ``xxhash64`` and share of each key with at least ``share`` of the rows, and the row count.
+
+    One pass with a frequent-items sketch. It misses no such key, and overstates a share by less
+    than a third of ``share``.
     """
-    fingerprint = "xxhash64({})".format(", ".join(f"`{key}`" for key in keys))
-    frequent = df.select(F.expr(fingerprint).alias("key")).freqItems(["key"], share).first()[0]
-    if not frequent:
-        return F.lit(False)
-    return F.expr(f"{fingerprint} IN ({', '.join(f'{value}L' for value in frequent)})")
+    most = math.ceil(2 / share)
+    top, total = (
+        df.select(F.xxhash64(*keys).alias("key"))
+        .agg(F.expr(f"approx_top_k(key, {most}, {5 * most})"), F.count("*"))
+        .first()
+    )
+    return {key: count / total for key, count in top if count / total >= share}, total
 
 
 def heavy_hitters(df: DataFrame, key: str, share: float) -> DataFrame:
     """The non-null keys with at least ``share`` of the rows, with exact ``hits``, ``total_hits``.
 
-    Only the sketch's candidates are counted by name, so the long tail is never shuffled and the
-    last step gathers at most ``2 / share + 1`` rows.
+    Only the sketch's candidates are counted, so the long tail is never shuffled.
     """
     hits = df.select(key).dropna()
-    candidate = F.when(may_be_hot(hits, [key], share / 2), F.col(key))
-    counted = hits.groupBy(candidate.alias(key)).agg(F.count("*").alias("hits"))
-    together = counted.agg(
-        F.collect_list(F.struct(key, "hits")).alias("candidates"), F.sum("hits").alias("total_hits")
-    )
-    return together.select(F.inline("candidates"), "total_hits").where(
-        F.col(key).isNotNull() & (F.col("hits") / F.col("total_hits") >= share)
+    candidates, total = hot_fingerprints(hits, [key], share)
+    return (
+        hits.where(F.xxhash64(key).isin(*candidates))
+        .groupBy(key)
+        .agg(F.count("*").alias("hits"), F.lit(total).cast("bigint").alias("total_hits"))
+        .where(F.col("hits") / F.col("total_hits") >= share)
     )
 
 
 def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join many ``facts`` to a ``lookup`` with one row per key; ``how`` is "inner" or "left".
 
-    The facts of a hot key are spread over all shuffle partitions, and only that key's lookup row
-    is copied to them. Adaptive execution splits skewed joins too, but not where a side is an
-    aggregate. Neither side has to be small. The key columns of ``facts`` are read twice.
+    A hot key's facts are split into parts in proportion to its share, and only that key's lookup
+    row is copied for each part. Adaptive execution splits skewed joins too, but not where a side
+    is an aggregate. Neither side has to be small. The key columns of ``facts`` are read twice.
     """
-    hot = may_be_hot(facts, keys)
-    salts = shuffle_partitions(facts.sparkSession)
+    partitions = shuffle_partitions(facts.sparkSession)
+    hot, _ = hot_fingerprints(facts, keys, max(MIN_HOT_SHARE, 0.25 / partitions))
+    if not hot:
+        return facts.join(lookup, list(keys), how)
+    parts = [math.ceil(share * partitions * SALTS_PER_PARTITION) for share in hot.values()]
+    salts = F.coalesce(F.map_from_arrays(_bigints(hot), _bigints(parts))[F.xxhash64(*keys)], F.lit(1))
     # Hashing the row gives it the same salt when a lost task is run again.
-    own_salt = F.when(hot, F.pmod(F.hash(*facts.columns), F.lit(salts))).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0)))
-    return (
-        facts.withColumn("_salt", own_salt)
-        .join(lookup.withColumn("_salt", every_salt), [*keys, "_salt"], how)
-        .drop("_salt")
-    )
+    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), salts))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")

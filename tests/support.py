@@ -1,17 +1,47 @@
 """Helpers for building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from haulsight.sources.stores import LoadTable
+from haulsight.sources.tables import Table
 from haulsight.sql_specs import spec
 
+AS_OF = date(2025, 3, 31)
+
+
+def at(hours: float = 0, **more: float) -> datetime:
+    """A time counted from the midnight before the clocks change in the session's zone."""
+    return datetime(2025, 3, 9) + timedelta(hours=hours, **more)
+
+
+def feed_row(line_id: int, shipment_id: str | None = "SH1", day: int = 1, **cells: str | None) -> dict:
+    """A made-up row of the raw feed that is clean unless ``cells`` spoil it."""
+    return {
+        "line_id": line_id,
+        "feed_date": date(2025, 3, day),
+        "shipment_id": shipment_id,
+        "carrier": "ACME",
+        "status": "delivered",
+        "carrier_email": "ops@acme.example",
+        "origin": "Avon",
+        "destination": "Bree",
+        "est_delivery": "2025-03-01",
+        "delay_days": "0",
+        "cost_usd": "100",
+    } | cells
+
 
 def arrow_table(schema: str, rows: Iterable[tuple | dict]) -> pa.Table:
     """Rows as an Arrow table. A dict may leave columns out; they are null."""
@@ -25,6 +55,28 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[tuple | dict]) -> Dat
     return spark.createDataFrame(arrow_table(schema, rows), StructType.fromDDL(schema))
 
 
+def write_table(path: str | Path, table: Table, rows: Iterable[tuple | dict]) -> str:
+    """Write rows of an input table as one Parquet file, and return its path."""
+    Path(path).parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(table.schema, rows), path)
+    return str(path)
+
+
+@contextmanager
+def stopped_at(table_name: str) -> Iterator[None]:
+    """Expect the block to be stopped just as it is about to add a load to the named table."""
+    add = LoadTable.add
+
+    def add_or_stop(table: LoadTable, rows: DataFrame, load_id: str | int) -> None:
+        if table.path.endswith(f"/{table_name}"):
+            raise OSError("simulated stop")
+        add(table, rows, load_id)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated stop"):
+        patch.setattr(LoadTable, "add", add_or_stop)
+        yield
+
+
 def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows of ``df`` as sorted tuples."""
     return in_order(map(tuple, (df.select(*columns) if columns else df).collect()))
@@ -80,4 +132,16 @@ def assert_meets_spec(result: DataFrame, data_dir: str, name: str) -> None:
     spark_names = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
     types = [spark_names.get(str(kind).lower(), str(kind).lower()) for kind in expected.types]
     assert result.dtypes == list(zip(expected.columns, types))
-    assert_rows(result, expected.fetchall())
+    rows = expected.fetchall()
+    assert rows, "these tables do not exercise the query"
+    assert_rows(result, rows)
+
+
+def edit_distance(text: str, word: str) -> int:
+    """The Levenshtein distance, by the textbook table."""
+    row = list(range(len(word) + 1))
+    for done, letter in enumerate(text, 1):
+        above, row = row, [done]
+        for place, other in enumerate(word):
+            row.append(min(row[-1] + 1, above[place + 1] + 1, above[place] + (letter != other)))
+    return row[-1]
