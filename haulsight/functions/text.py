@@ -1,5 +1,7 @@
 """Text expressions."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,6 +26,11 @@ def strip(text: Column, characters: str = WHITE_SPACE) -> Column:
     return F.when(bare, text).otherwise(F.btrim(text, F.lit(characters)))
 
 
+def look_up(text: Column, table: Mapping[str, str | int]) -> Column:
+    """What ``table`` lists for the whole of ``text``, or null."""
+    return F.create_map(*[F.lit(item) for pair in table.items() for item in pair])[text]
+
+
 def named(name: str) -> Column:
     """The column with exactly this name, even if the name holds dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")

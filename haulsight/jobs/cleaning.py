@@ -51,4 +51,5 @@ def clean_uploads(spark: SparkSession, source: str, output: str, as_of: date) ->
             .join(tagged.groupBy("upload_id").agg(*quality_counts()), "upload_id", "left")
             .fillna(0)
         )
-        return summary | {"files": write_files(per_file, f"{output}/files"), "unreadable": unreadable}
+        listed = write_files(per_file, f"{output}/files")
+    return summary | {"files": listed, "unreadable": unreadable}

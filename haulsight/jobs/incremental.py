@@ -1,8 +1,10 @@
 """Jobs that apply arriving loads to stored tables.
 
 ``source`` is a folder with one file or subfolder per load, named so that the names sort in order
-of arrival. A load's name is its identity: a run skips the loads that an earlier run finished.
-Within a load, the table that records it as finished is always written last.
+of arrival. A load that is still being delivered must have a name starting with an underscore.
+
+A load's name is its identity: a run skips the loads that an earlier run finished. Within a load,
+the table that records it as finished is always written last.
 """
 
 from collections.abc import Iterator
@@ -25,7 +27,9 @@ CURRENT_SHIPMENT_SCHEMA = (
     "shipment_id string, line_id bigint, feed_date date, carrier string, status string, "
     "origin string, destination string, est_delivery date, delay_days double, cost_usd double"
 )
-PAGE_SHIPMENT_SCHEMA = f"{records.FLAT_SCHEMA}, page_id bigint, fetched_at timestamp_ntz, item_no bigint"
+PAGE_SHIPMENT_SCHEMA = (
+    f"{records.FLAT_SCHEMA}, page_id bigint, fetched_at timestamp_ntz, item_no bigint"
+)
 DAY_QUALITY_SCHEMA = "feed_date date, total_count bigint, clean_count bigint, rejected_count bigint"
 DAY_SUMMARY_SCHEMA = (
     "carrier string, total_shipments bigint, delivered bigint, in_transit bigint, otif_pct double, "

@@ -104,7 +104,9 @@ def merge_page_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_panel_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hub weather dashboard."""
     output = scratch_path(spark, "weather-panel")
-    publishing.weather_panel(spark, HUB_CITIES.path(data_dir), WEATHER_PAYLOADS.path(data_dir), output)
+    publishing.weather_panel(
+        spark, HUB_CITIES.path(data_dir), WEATHER_PAYLOADS.path(data_dir), output
+    )
     return spark.read.parquet(f"{output}/panel")
 
 

@@ -38,15 +38,19 @@ class Registry:
     def seed(self, shipments: DataFrame) -> None:
         """Start a new registry as a copy of ``shipments``; one already in use stays as it is."""
         if not self._shipments.load_ids():
-            self._shipments.add(shipments.withColumn("request_id", F.lit(None).cast("bigint")), "seed")
+            unrequested = shipments.withColumn("request_id", F.lit(None).cast("bigint"))
+            self._shipments.add(unrequested, "seed")
 
     def apply(self, requests: DataFrame, carriers: DataFrame) -> dict[str, int]:
         """Decide the requests not decided before, and return how many had each outcome."""
-        stored = self._shipments.read()
-        decided = stored.select("request_id").dropna().unionByName(self.refused().select("request_id"))
-        undecided = requests.dropDuplicates(["request_id"]).join(decided, "request_id", "left_anti")
-        with cached(admit_requests(undecided, stored, carriers)) as decisions:
-            counts = dict.fromkeys(HTTP_STATUS, 0) | dict(decisions.groupBy("outcome").count().collect())
+        numbers = requests.select("request_id")
+        undecided = requests.dropDuplicates(["request_id"])
+        for table in (self._shipments, self._refused):
+            undecided = undecided.join(table.read_keys(numbers), "request_id", "left_anti")
+        taken = self._shipments.read_keys(requests.select("shipment_id"))
+        with cached(admit_requests(undecided, taken, carriers)) as decisions:
+            counts = dict.fromkeys(HTTP_STATUS, 0)
+            counts.update(decisions.groupBy("outcome").count().collect())
             # Refusals go first: after a stop in between, the winners are simply decided again.
             load_id = uuid.uuid4().hex
             if counts["duplicate"] or counts["invalid"]:

@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulsight.functions.numeric import parse_number
@@ -11,8 +11,9 @@ from haulsight.sources import files
 from haulsight.sources.formats import scan_csv, write_csv
 from haulsight.sources.scratch import cached
 
-# The columns of ``report_lines`` after the section, with their types.
-LINE_COLUMNS = {
+# The columns of ``report_lines``, with their types.
+LINE_TYPES = {
+    "section": "string",
     "line_no": "bigint",
     "label": "string",
     "shipments": "bigint",
@@ -21,6 +22,17 @@ LINE_COLUMNS = {
     "total_revenue": "double",
 }
 
+# What the written files call those columns.
+LINE_NAMES = {
+    "volume_rank": "line_no",
+    "carrier": "label",
+    "route": "label",
+    "total_shipments": "shipments",
+    "shipment_count": "shipments",
+    "overall_otif": "otif_pct",
+    "avg_delay": "avg_delay_days",
+}
+
 
 def _read_clean_shipments(spark: SparkSession, source: str) -> DataFrame:
     if not files.exists(spark, source) or not files.size_in_bytes(spark, source):
@@ -55,22 +67,20 @@ def operations_report(
 
 
 def report_lines(spark: SparkSession, output: str) -> DataFrame:
-    """A written report as one table: a line for the whole, each carrier, each route and the flags."""
+    """A written report as one table, with sections for the whole, carriers, routes and flags."""
+    flagged = scan_csv(spark, f"{output}/flagged").agg(F.count("*").alias("shipments"))
+    sections = {
+        "overall": scan_csv(spark, f"{output}/overall"),
+        "carrier": scan_csv(spark, f"{output}/carriers"),
+        "route": scan_csv(spark, f"{output}/routes"),
+        "flagged": flagged,
+    }
+    return reduce(DataFrame.union, [_as_lines(name, part) for name, part in sections.items()])
 
-    def section(name: str, part: DataFrame, *values: Column | str) -> DataFrame:
-        lines = part.select(*values).toDF(*LINE_COLUMNS)
-        typed = [F.col(column).cast(data_type) for column, data_type in LINE_COLUMNS.items()]
-        return lines.select(F.lit(name).alias("section"), *typed)
 
-    overall, carriers, routes, flagged = (
-        scan_csv(spark, f"{output}/{name}") for name in ("overall", "carriers", "routes", "flagged")
-    )
-    only_line, blank = (F.lit(1), F.lit("all")), F.lit(None)
-    figures = ("avg_delay_days", "total_revenue")
-    sections = [
-        section("overall", overall, *only_line, "total_shipments", "overall_otif", "avg_delay", "total_revenue"),
-        section("carrier", carriers, "volume_rank", "carrier", "total_shipments", "otif_pct", *figures),
-        section("route", routes, "volume_rank", "route", "shipment_count", blank, *figures),
-        section("flagged", flagged, *only_line, F.count("*"), blank, blank, blank),
-    ]
-    return reduce(DataFrame.unionByName, sections)
+def _as_lines(section: str, part: DataFrame) -> DataFrame:
+    lines = part.withColumnsRenamed(LINE_NAMES)
+    defaults = {"section": section, "line_no": 1, "label": "all"}
+    absent = {name: F.lit(defaults.get(name)) for name in LINE_TYPES if name not in lines.columns}
+    typed = [F.col(name).cast(data_type) for name, data_type in LINE_TYPES.items()]
+    return lines.withColumns(absent).select(*typed)

@@ -15,10 +15,11 @@ their record was fetched, so they stand out as soon as they exceed a normal whol
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from haulsight.functions.aggregates import sums
 from haulsight.functions.times import HOUR, elapsed
 from haulsight.operators.ordered import with_previous
 from haulsight.operators.skew import salted_join
-from haulsight.plans.pages.records import RECENCY, current_records
+from haulsight.plans.pages.records import current_records
 from haulsight.plans.pages.scans import ARRIVED, DELIVERED, SCAN_KEY, listed_events
 from haulsight.sources.scratch import materialize
 
@@ -35,7 +36,7 @@ ODD_SCORE = 3.0
 
 
 def _steps(scans: DataFrame) -> DataFrame:
-    """Each scan with the type of the one before, whether it ``moved`` and the hours between them."""
+    """Each scan against the one before: that scan's type, the change of place and the gap."""
     steps = with_previous(
         scans.withColumn("scan", F.struct(*SCAN_KEY[1:])),
         "before",
@@ -55,7 +56,7 @@ def _steps(scans: DataFrame) -> DataFrame:
 
 
 def _trails(steps: DataFrame) -> DataFrame:
-    """One row per shipment, with the share of all alike situations in which its rarest step is taken."""
+    """One row per shipment; ``rarest_step`` is the chance of the least likely step it took."""
     step = ["type_before", "event_type", "moved"]
     chance = F.col("count") / F.sum("count").over(Window.partitionBy("type_before"))
     chances = steps.groupBy(*step).count().select(*step, chance.alias("chance"))
@@ -76,7 +77,8 @@ def _trails(steps: DataFrame) -> DataFrame:
 
 def _measured(trails: DataFrame, records: DataFrame) -> DataFrame:
     last_scan = F.col("last_scan")
-    known_until = F.when(F.col("delivered"), last_scan).otherwise(F.greatest(last_scan, "fetched_at"))
+    last_fetch = F.when(~F.col("delivered"), F.col("fetched_at"))
+    known_until = F.greatest(last_scan, last_fetch)
     return trails.join(records, "shipment_id").withColumns(
         {
             "route": F.to_json(F.struct(*ROUTE)),
@@ -91,12 +93,11 @@ def _measured(trails: DataFrame, records: DataFrame) -> DataFrame:
 def _against_length(journeys: DataFrame) -> DataFrame:
     """Turn each measure into standard deviations from the line that relates it to route length."""
     length = F.col("length")
-    moments = {
-        name: F.struct(F.avg(name), F.var_pop(name), F.regr_slope(name, length)) for name in MEASURES
-    }
-    mean_length, length_variance, *fits = (
-        journeys.where("delivered").agg(F.avg(length), F.var_pop(length), *moments.values()).first()
-    )
+    moments = [
+        F.struct(F.avg(name), F.var_pop(name), F.regr_slope(name, length)) for name in MEASURES
+    ]
+    normal = journeys.where("delivered").agg(F.avg(length), F.var_pop(length), *moments)
+    mean_length, length_variance, *fits = normal.first()
     extra_length = F.zeroifnull(length - F.lit(mean_length))
     standardised = {}
     for name, fit in zip(MEASURES, fits):
@@ -108,11 +109,8 @@ def _against_length(journeys: DataFrame) -> DataFrame:
 
 def _against_route(journeys: DataFrame) -> DataFrame:
     """Take off each measure what the route's other deliveries show to be usual there."""
-    routes = (
-        journeys.where("delivered")
-        .groupBy("route")
-        .agg(F.struct(F.count("*").alias("size"), *[F.sum(m).alias(m) for m in MEASURES]).alias("peers"))
-    )
+    peers = F.struct(F.count("*").alias("size"), *sums(*MEASURES))
+    routes = journeys.where("delivered").groupBy("route").agg(peers.alias("peers"))
     is_peer = F.col("delivered").cast("int")
 
     def excess(name: str) -> Column:
@@ -120,7 +118,8 @@ def _against_route(journeys: DataFrame) -> DataFrame:
         usual = others / (F.zeroifnull(F.col("peers.size")) - is_peer + ROUTE_EVIDENCE)
         return F.greatest(F.col(name) - usual, F.lit(0.0))
 
-    return salted_join(journeys, routes, ["route"], "left").withColumns({m: excess(m) for m in MEASURES})
+    with_peers = salted_join(journeys, routes, ["route"], "left")
+    return with_peers.withColumns({name: excess(name) for name in MEASURES})
 
 
 def odd_journeys(pages: DataFrame) -> DataFrame:
@@ -131,12 +130,13 @@ def odd_journeys(pages: DataFrame) -> DataFrame:
     trails = _trails(materialize(_steps(scans)))
     journeys = materialize(_measured(trails, current_records(events, *described)))
 
-    # A normal variable is this many deviations out when its density has fallen by that factor.
-    scored = _against_route(_against_length(journeys)).withColumn(
-        "sequence", F.sqrt(2 * F.log(1 / F.col("rarest_step")))
-    )
+    # A chance of exp(-z * z / 2) is as rare as lying z standard deviations out.
+    surprise = F.sqrt(2 * F.log(1 / F.col("rarest_step")))
+    scored = _against_route(_against_length(journeys)).withColumn("sequence", surprise)
     names = ("sequence", *MEASURES)
-    worst = F.greatest(*[F.struct(F.col(name).alias("score"), F.lit(name).alias("name")) for name in names])
+    worst = F.greatest(
+        *[F.struct(F.col(name).alias("score"), F.lit(name).alias("name")) for name in names]
+    )
     is_odd = worst["score"] >= ODD_SCORE
     return scored.select(
         "shipment_id",

@@ -6,6 +6,7 @@ Polls with the same combination of votes are alike to the model. Spark therefore
 to a count for each of at most 216 combinations, and the model is fitted to those counts.
 """
 
+import json
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,22 +23,28 @@ VOTES = ("silent", "other", *STATUSES)
 # Row n holds the vendors' votes in combination n.
 _COMBINATIONS = np.array(list(np.ndindex(*[len(VOTES)] * len(VENDORS))))
 
+VERDICT_SCHEMA = (
+    "true_status string, confidence double, most_trusted_vendor string, vendor_accuracy double"
+)
+
 MAX_ITERATIONS = 1_000
 TOLERANCE = 1e-9
 
-# Made-up observations that keep rare events possible, and tie each hidden status to its name.
+# Prior counts, which keep rare events possible, and tie each hidden status to its name.
 PRIOR_VOTES, PRIOR_CORRECT_VOTES = 0.1, 2.0
 
 
 def poll_votes(normalised: DataFrame) -> DataFrame:
-    """One row per poll with the number of its ``combination`` of votes and how many ``votes`` it got.
+    """One row per poll: how many ``votes`` it got, and the number of their ``combination``.
 
     An answer that names another shipment says nothing about this one.
     """
     on_topic = F.col("shipment_id").isin(F.col("requested_id"), F.lit(UNKNOWN))
     vote = F.array_position(F.lit(list(STATUSES)), F.lower("normalised_status")) + 1
     answers = normalised.withColumn("vote", F.when(on_topic, vote).otherwise(0))
-    votes = [F.max(F.when(F.col("source_vendor") == v.name, F.col("vote")).otherwise(0)) for v in VENDORS]
+    votes = [
+        F.max(F.when(F.col("source_vendor") == v.name, F.col("vote")).otherwise(0)) for v in VENDORS
+    ]
     combination = sum(vote * len(VOTES) ** place for place, vote in enumerate(reversed(votes)))
     return answers.groupBy("poll_id", "requested_id").agg(
         combination.cast("int").alias("combination"),
@@ -77,14 +84,18 @@ class Consensus:
 
     def posterior(self) -> np.ndarray:
         """For each combination of votes, the probability of each status."""
-        evidence = [confusion[:, votes].T for confusion, votes in zip(self.confusion, _COMBINATIONS.T)]
+        evidence = [
+            confusion[:, votes].T for confusion, votes in zip(self.confusion, _COMBINATIONS.T)
+        ]
         joint = self.prevalence * np.prod(evidence, axis=0)
         return joint / joint.sum(axis=1, keepdims=True)
 
     def accuracy(self) -> dict[str, float]:
         """For each vendor, the probability that an answer of it names the true status."""
         correct = self.confusion[:, :, -len(STATUSES) :].diagonal(axis1=1, axis2=2)
-        return {vendor.name: float(hits @ self.prevalence) for vendor, hits in zip(VENDORS, correct)}
+        return {
+            vendor.name: float(hits @ self.prevalence) for vendor, hits in zip(VENDORS, correct)
+        }
 
 
 def true_statuses(polls: DataFrame, model: Consensus) -> DataFrame:
@@ -94,14 +105,17 @@ def true_statuses(polls: DataFrame, model: Consensus) -> DataFrame:
     """
     posterior, accuracy = model.posterior(), model.accuracy()
     verdicts = []
-    for combination, (votes, chances) in enumerate(zip(_COMBINATIONS, posterior)):
+    for votes, chances in zip(_COMBINATIONS, posterior):
         voters = [vendor.name for vendor, vote in zip(VENDORS, votes) if vote]
         trusted = max(voters, key=accuracy.get, default=None)
-        likeliest = STATUSES[chances.argmax()]
-        verdicts.append((combination, likeliest, float(chances.max()), trusted, accuracy.get(trusted)))
-    by_combination = polls.sparkSession.createDataFrame(
-        verdicts,
-        "combination int, true_status string, confidence double, most_trusted_vendor string, "
-        "vendor_accuracy double",
-    )
-    return polls.join(F.broadcast(by_combination), "combination").drop("combination")
+        verdicts.append(
+            {
+                "true_status": STATUSES[chances.argmax()],
+                "confidence": chances.max(),
+                "most_trusted_vendor": trusted,
+                "vendor_accuracy": accuracy.get(trusted),
+            }
+        )
+    by_combination = F.from_json(F.lit(json.dumps(verdicts)), f"array<struct<{VERDICT_SCHEMA}>>")
+    judged = polls.withColumn("verdict", by_combination[F.col("combination")])
+    return judged.select("poll_id", "requested_id", "votes", "verdict.*")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulsight.functions.numeric import clamp
-from haulsight.models.supervised import publish, report_quality, train_and_score
+from haulsight.models.supervised import approx_median, publish, report_quality, train_and_score
 from haulsight.plans.feed.quality import MAX_COST, MIN_COST, clean_shipments
 from haulsight.plans.feed.state import current_rows
 from haulsight.plans.pages.records import current_records
@@ -24,11 +24,12 @@ def fit_tariffs(flat: DataFrame, min_bills: int = 5) -> DataFrame:
     A line needs only a few moments of its points, so one aggregate fits all of them.
     """
     charge, distance = F.col("base_charge"), F.col("distance_km")
-    bills = current_records(flat, "carrier_code", "service_type", "distance_km", "base_charge").dropna()
+    service = ["carrier_code", "service_type"]
+    bills = current_records(flat, *service, "distance_km", "base_charge").dropna()
     slope = F.regr_slope(charge, distance)
     unexplained = F.var_pop(charge) - slope * F.covar_pop(charge, distance)
     return (
-        bills.groupBy("carrier_code", "service_type")
+        bills.groupBy(*service)
         .agg(
             F.count("*").alias("shipments"),
             F.regr_intercept(charge, distance).alias("flat_fee"),
@@ -85,11 +86,11 @@ def estimate_missing_costs(
     current = materialize(current_rows(shipments, "carrier", "origin", "destination", "cost_usd"))
     predictions = publish(estimate_costs(current, holdout_start, f"{output}/model"), output)
     cost = F.col("cost_usd")
-    median = current.where(_is_known_early(holdout_start)).agg(F.percentile_approx(cost, 0.5)).first()[0]
+    median = current.where(_is_known_early(holdout_start)).agg(approx_median(cost)).first()[0]
     measures = predictions.agg(
         F.count(cost).alias("held_out"),
-        F.percentile_approx(F.abs(cost - F.col("estimated_cost")), 0.5).alias("median_absolute_error"),
-        F.percentile_approx(F.abs(cost - F.lit(median)), 0.5).alias("baseline_error"),
+        approx_median(F.abs(cost - F.col("estimated_cost"))).alias("median_absolute_error"),
+        approx_median(F.abs(cost - F.lit(median))).alias("baseline_error"),
         F.sum(F.when(cost.isNull(), F.col("estimated_cost"))).alias("revenue_recovered"),
     )
     return report_quality(spark, output, **measures.first().asDict())

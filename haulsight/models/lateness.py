@@ -25,10 +25,11 @@ def booking_examples(registry: DataFrame, shipments: DataFrame, answers: DataFra
     Cost and wind enter as bands, so that one absurd value cannot tilt the model.
     """
     bookings = with_booking_weather(registry.drop("status"), answers)
+    wind = F.col("wind_kph")
     bands = {
         "weekday": F.weekday(F.col("created_at").cast("date")),
         "cost_band": F.floor(F.log2(clamp(F.col("cost_usd"), 16, 4096))),
-        "wind_band": F.when(F.col("wind_kph").isNotNull(), F.floor(clamp(F.col("wind_kph"), 0, 60) / 10)),
+        "wind_band": F.when(wind.isNotNull(), F.floor(clamp(wind, 0, 60) / 10)),
     }
     return (
         bookings.join(final_delays(shipments), "shipment_id", "left")

@@ -44,7 +44,9 @@ def segment_routes(shipments: DataFrame, segments: int = 5, seed: int = 0) -> Da
     points = routes.withColumn("log_shipments", F.log("shipments"))
     model = Pipeline(
         stages=[
-            VectorAssembler(inputCols=["log_shipments", "avg_delay_days", "avg_cost"], outputCol="raw"),
+            VectorAssembler(
+                inputCols=["log_shipments", "avg_delay_days", "avg_cost"], outputCol="raw"
+            ),
             StandardScaler(inputCol="raw", outputCol="features", withMean=True),
             KMeans(k=segments, seed=seed, tol=TOLERANCE, maxIter=300),
         ]

@@ -8,7 +8,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulsight.sources.formats import write_files
@@ -33,7 +33,7 @@ def train_and_score(
     shrinkage: float,
     model_path: str,
 ) -> DataFrame:
-    """Fit a linear model of ``label``, save it, and add the saved model's ``estimate`` to ``unseen``.
+    """Fit and save a linear model of ``label``; add the saved model's ``estimate`` to ``unseen``.
 
     Text features are hashed, so no list of categories is gathered and a null or new category
     simply has no effect. ``shrinkage`` is about how many rows a category needs to get half its
@@ -43,8 +43,12 @@ def train_and_score(
     if not rows:
         log.warning("There is nothing to learn from, so no model is saved at %s", model_path)
         return unseen.withColumn("estimate", F.lit(None).cast("double"))
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_hash_size(rows))
-    linear = learner(regParam=shrinkage / rows, standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
+    hasher = FeatureHasher(
+        inputCols=list(features), outputCol="features", numFeatures=_hash_size(rows)
+    )
+    linear = learner(
+        regParam=shrinkage / rows, standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE
+    )
     Pipeline(stages=[hasher, linear]).fit(training).write().overwrite().save(model_path)
 
     scored = PipelineModel.load(model_path).transform(unseen)
@@ -53,6 +57,11 @@ def train_and_score(
     return scored.select(*unseen.columns, estimate.alias("estimate"))
 
 
+def approx_median(values: Column) -> Column:
+    """Aggregate: the median, to within a ten-thousandth of the rows."""
+    return F.percentile_approx(values, 0.5)
+
+
 def publish(predictions: DataFrame, output: str) -> DataFrame:
     """Write the table ``predictions`` and return it as stored."""
     write_files(predictions, f"{output}/predictions")
@@ -65,7 +74,7 @@ def read_predictions(spark: SparkSession, output: str) -> DataFrame:
 
 
 def report_quality(spark: SparkSession, output: str, **measures: float | None) -> dict:
-    """Log the held-out quality of a model, write it as the JSON folder ``quality`` and return it."""
+    """Log a model's held-out quality, write it as the JSON folder ``quality`` and return it."""
     log.info("Held-out quality of the model in %s: %s", output, measures)
     columns = [F.lit(value).cast("double").alias(name) for name, value in measures.items()]
     write_files(spark.range(1, numPartitions=1).select(*columns), f"{output}/quality", "json")

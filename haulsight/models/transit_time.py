@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from haulsight.functions.numeric import clamp
 from haulsight.functions.times import utc
-from haulsight.models.supervised import publish, report_quality, train_and_score
+from haulsight.models.supervised import approx_median, publish, report_quality, train_and_score
 from haulsight.plans.pages.scans import journeys
 from haulsight.sources.scratch import materialize
 from haulsight.sources.tables import CARRIER_PAGES
 
-RECORD_COLUMNS = ("carrier_code", "service_type", "origin_state", "destination_state", "distance_km")
-FEATURES = (*RECORD_COLUMNS[:-1], "weekday", "has_distance", "root_distance")
+CATEGORIES = ("carrier_code", "service_type", "origin_state", "destination_state")
+FEATURES = (*CATEGORIES, "weekday", "has_distance", "root_distance")
 SHRINKAGE = 10.0
 
 LONGEST_TRIP_KM = 20_000
@@ -57,15 +57,17 @@ def predict_hours(trips: DataFrame, holdout_start: date, model_path: str) -> Dat
     )
 
 
-def predict_transit_hours(spark: SparkSession, data_dir: str, output: str, holdout_start: date) -> dict:
+def predict_transit_hours(
+    spark: SparkSession, data_dir: str, output: str, holdout_start: date
+) -> dict:
     """Estimate at pickup how long each shipment will take to be delivered.
 
     Writes ``model``, the ``predictions`` for pickups from ``holdout_start`` on, and their
     ``quality`` beside that of always predicting the median trip.
     """
-    trips = materialize(journeys(CARRIER_PAGES.load(spark, data_dir), *RECORD_COLUMNS))
+    trips = materialize(journeys(CARRIER_PAGES.load(spark, data_dir), *CATEGORIES, "distance_km"))
     predictions = publish(predict_hours(trips, holdout_start, f"{output}/model"), output)
-    median = _history(trips, holdout_start).agg(F.percentile_approx("transit_hours", 0.5)).first()[0]
+    median = _history(trips, holdout_start).agg(approx_median(F.col("transit_hours"))).first()[0]
     actual = F.col("actual_hours")
     measures = predictions.agg(
         F.count(actual).alias("held_out"),

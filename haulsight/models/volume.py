@@ -17,7 +17,7 @@ WEEK = 7
 # A day this far back counts half as much as yesterday.
 HALF_LIFE_DAYS = 42
 
-# The bookings that a weekday needs before a carrier's share on it counts as much as its overall share.
+# At this many bookings on a weekday, a carrier's share of them counts as much as its overall share.
 WEEKDAY_EVIDENCE = 5_000
 
 

@@ -29,7 +29,7 @@ def edit_distance_join(
 
     ``distance`` counts insertions, deletions and substitutions of single code points.
     """
-    pieces = max_distance + 1
+    pieces, length = max_distance + 1, F.length(text)
     indexed = (
         words.withColumn("_length", F.length(word))
         .withColumn("_piece", _each(0, max_distance))
@@ -37,7 +37,7 @@ def edit_distance_join(
     )
     # Some whole piece has no more edits before it than there are pieces before it.
     probes = (
-        texts.withColumn("_length", _each(F.length(text) - max_distance, F.length(text) + max_distance))
+        texts.withColumn("_length", _each(length - max_distance, length + max_distance))
         .withColumn("_piece", _each(0, max_distance))
         .withColumn("_shift", _each(-F.col("_piece"), F.col("_piece")))
         .withColumn("_content", _piece_of(F.col(text), pieces, F.col("_shift")))

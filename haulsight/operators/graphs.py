@@ -8,7 +8,9 @@ the answer is complete. Edges are expected once each, so a hub has at most one r
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulsight.functions.aggregates import sums
 from haulsight.operators.keyed import first_per_key
+from haulsight.operators.skew import salted_join
 from haulsight.sources.scratch import materialize, materialize_measured
 
 
@@ -43,7 +45,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     in MapReduce and beyond", SoCC 2014).
     """
     high, low, node = F.col("high"), F.col("low"), F.col("node")
-    ordered = edges.select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low"))
+    ordered = edges.select(F.greatest("src", "dst"), F.least("src", "dst")).toDF("high", "low")
     original = materialize(ordered.distinct())
     links = original.where(high != low)
     while True:
@@ -69,44 +71,43 @@ def _link_to_lowest(links: DataFrame) -> DataFrame:
 
 
 def pagerank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8, steps_per_pass: int = 7
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, steps_per_pass: int = 6
 ) -> DataFrame:
     """Weighted PageRank of ``src, dst, weight`` edges, as ``node, score, outbound, inbound``.
 
     A node without outgoing edges shares its score among all nodes. Iteration stops when a whole
     pass moves the scores, which sum to 1, by less than ``tolerance`` in all.
     """
-    no_weight = F.lit(0).cast(edges.schema["weight"].dataType)
-    ends = edges.select(F.stack(F.lit(2), "src", "weight", no_weight, "dst", no_weight, "weight"))
-    volumes = [F.sum(name).alias(name) for name in ("outbound", "inbound")]
-    nodes, counted = materialize_measured(
-        ends.toDF("node", "outbound", "inbound").groupBy("node").agg(*volumes), size=F.count("*")
-    )
-    size = max(counted["size"], 1)
-    moves = materialize(_moves(edges, nodes, size))
-    score = F.col("score")
-    next_score = ((1 - damping) / (size + 1) + damping * F.sum(score * F.col("chance"))).alias("score")
-    scores = moves.where(F.col("src").isNull()).select(
-        F.col("dst").alias("node"), F.lit(1 / (size + 1)).alias("score")
-    )
+    nodes, counted = materialize_measured(_volumes(edges), size=F.count("*"))
+    even_share = 1 / (counted["size"] + 1)
+    moves = materialize(_moves(edges, nodes, even_share))
+    node, score = F.col("node"), F.col("score")
+    next_score = (1 - damping) * even_share + damping * F.sum(score * F.col("chance"))
+    scores = moves.where(F.col("src").isNull()).select("dst", "chance").toDF("node", "score")
     while True:
-        before = scores.withColumnRenamed("score", "before")
+        before = scores.select(node, score.alias("before"))
         for _ in range(steps_per_pass):
-            flows = scores.join(moves, F.col("node").eqNullSafe(F.col("src")))
-            scores = flows.groupBy(F.col("dst").alias("node")).agg(next_score)
-        both = scores.unionByName(before, allowMissingColumns=True).groupBy("node")
+            flows = scores.join(moves, node.eqNullSafe(F.col("src")))
+            scores = flows.groupBy(F.col("dst").alias("node")).agg(next_score.alias("score"))
+        both = scores.unionByName(before, allowMissingColumns=True)
         scores, totals = materialize_measured(
-            both.agg(F.sum(score).alias("score"), F.sum("before").alias("before")),
+            both.groupBy(node).agg(*sums("score", "before")),
             moved=F.sum(F.abs(score - F.col("before"))),
-            on_real_nodes=F.sum(F.when(F.col("node").isNotNull(), score)),
+            without_relay=F.sum(F.when(node.isNotNull(), score)),
         )
-        scores = scores.drop("before")
         if totals["moved"] < tolerance:
-            shares = scores.withColumn("score", score / F.lit(totals["on_real_nodes"]))
-            return shares.join(nodes, "node")
+            share = score / F.lit(totals["without_relay"])
+            return scores.select(node, share.alias("score")).join(nodes, "node")
+
+
+def _volumes(edges: DataFrame) -> DataFrame:
+    """Every node with its summed ``outbound`` and ``inbound`` weight."""
+    ends = edges.select("src", "weight", F.lit(0)).union(edges.select("dst", F.lit(0), "weight"))
+    directions = ("outbound", "inbound")
+    return ends.toDF("node", *directions).groupBy("node").agg(*sums(*directions))
 
 
-def _moves(edges: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
+def _moves(edges: DataFrame, nodes: DataFrame, even_share: float) -> DataFrame:
     """The ``chance`` of going from ``src`` to ``dst``, with one more node, null, as a relay.
 
     Dead ends lead to the relay, and it leads evenly everywhere. That keeps the real nodes' scores
@@ -117,8 +118,9 @@ def _moves(edges: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
         "src", "dst", (F.col("weight") / F.col("outbound")).alias("chance")
     )
     into_relay = nodes.where(F.col("outbound") == 0).select(node, relay, F.lit(1.0))
-    everywhere = nodes.select(node).union(nodes.sparkSession.range(1, numPartitions=1).select(relay))
-    return followed.union(into_relay).union(everywhere.select(relay, node, F.lit(1 / (size + 1))))
+    only_relay = nodes.sparkSession.range(1, numPartitions=1).select(relay)
+    from_relay = nodes.select(node).union(only_relay).select(relay, node, F.lit(even_share))
+    return followed.union(into_relay).union(from_relay)
 
 
 def trace_roots(nodes: DataFrame) -> DataFrame:
@@ -133,7 +135,7 @@ def trace_roots(nodes: DataFrame) -> DataFrame:
     nodes = materialize(nodes)
     parents = nodes.select(F.col("node").alias("parent"), F.col("weight").alias("top_weight"))
     chains = materialize(
-        nodes.join(parents, "parent").select(
+        salted_join(nodes.dropna(subset=["parent"]), parents, ["parent"], "inner").select(
             "node",
             F.col("parent").alias("top"),
             "top_weight",
@@ -160,16 +162,12 @@ def trace_roots(nodes: DataFrame) -> DataFrame:
 def _extend(chains: DataFrame) -> DataFrame:
     """Lengthen each open chain by the chain that starts at its top; without one it is rooted."""
     above = chains.select(F.col("node").alias("top"), F.struct(*chains.columns).alias("above"))
-    extended = (
-        chains.where(~F.col("rooted"))
-        .join(above, "top", "left")
-        .select(
-            "node",
-            F.coalesce("above.top", "top").alias("top"),
-            F.coalesce("above.top_weight", "top_weight").alias("top_weight"),
-            F.coalesce(F.col("depth") + F.col("above.depth"), "depth").alias("depth"),
-            F.coalesce(F.col("weight") + F.col("above.weight"), "weight").alias("weight"),
-            F.coalesce("above.rooted", F.lit(True)).alias("rooted"),
-        )
+    extended = salted_join(chains.where(~F.col("rooted")), above, ["top"], "left").select(
+        "node",
+        F.coalesce("above.top", "top").alias("top"),
+        F.coalesce("above.top_weight", "top_weight").alias("top_weight"),
+        F.coalesce(F.col("depth") + F.col("above.depth"), "depth").alias("depth"),
+        F.coalesce(F.col("weight") + F.col("above.weight"), "weight").alias("weight"),
+        F.coalesce("above.rooted", F.lit(True)).alias("rooted"),
     )
     return extended.unionByName(chains.where("rooted"))

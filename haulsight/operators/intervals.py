@@ -6,6 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from haulsight.functions.aggregates import sums
 from haulsight.functions.times import period_number
 
 
@@ -18,11 +19,7 @@ def merge_spans(
     That leaves the window at most one row per period, however hot the key.
     """
     totals = [name for name in spans.columns if name not in (*keys, start, end)]
-    merged = [
-        F.min(start).alias(start),
-        F.max(end).alias(end),
-        *[F.sum(name).alias(name) for name in totals],
-    ]
+    merged = [F.min(start).alias(start), F.max(end).alias(end), *sums(*totals)]
     in_order = Window.partitionBy(*keys).orderBy(start)
     reach = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + F.lit(gap)
     return (

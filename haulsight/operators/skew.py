@@ -20,8 +20,10 @@ def _bigints(values: Iterable[int]) -> Column:
     return F.expr(f"array({', '.join(f'{value}L' for value in values)})").cast("array<bigint>")
 
 
-def hot_fingerprints(df: DataFrame, keys: Sequence[str], share: float) -> tuple[dict[int, float], int]:
-    """The ``xxhash64`` and share of each key with at least ``share`` of the rows, and the row count.
+def hot_fingerprints(
+    df: DataFrame, keys: Sequence[str], share: float
+) -> tuple[dict[int, float], int]:
+    """The share of each key with at least ``share`` of the rows, by hash, and the row count.
 
     One pass with a frequent-items sketch. It misses no such key, and overstates a share by less
     than a third of ``share``.
@@ -62,7 +64,8 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     if not hot:
         return facts.join(lookup, list(keys), how)
     parts = [math.ceil(share * partitions * SALTS_PER_PARTITION) for share in hot.values()]
-    salts = F.coalesce(F.map_from_arrays(_bigints(hot), _bigints(parts))[F.xxhash64(*keys)], F.lit(1))
+    parts_by_key = F.map_from_arrays(_bigints(hot), _bigints(parts))
+    salts = F.coalesce(parts_by_key[F.xxhash64(*keys)], F.lit(1))
     # Hashing the row gives it the same salt when a lost task is run again.
     salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

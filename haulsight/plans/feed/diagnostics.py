@@ -46,7 +46,11 @@ def column_profile(raw: DataFrame, columns: Sequence[str] = FEED_COLUMNS) -> Dat
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, rows).otherwise(0))
 
-    counted = raw.unpivot([], list(columns), "column_name", "value").groupBy("column_name", "value").count()
+    counted = (
+        raw.unpivot([], list(columns), "column_name", "value")
+        .groupBy("column_name", "value")
+        .count()
+    )
     # Keeps a column in the profile when the table is empty.
     listed = raw.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(list(columns))).alias("column_name"), F.lit(0).alias("count")
@@ -71,19 +75,16 @@ def match_city_spellings(raw: DataFrame, cities: DataFrame, max_distance: int =
 
     ``matched_city`` is null if none lies within ``max_distance``; ties go by name.
     """
+    places = F.array(strip(F.col("origin")), strip(F.col("destination")))
     mentions = (
-        raw.select(F.explode(F.array(strip(F.col("origin")), strip(F.col("destination")))).alias("spelling"))
+        raw.select(F.explode(places).alias("spelling"))
         .where(F.col("spelling") != "")
         .groupBy("spelling")
         .agg(F.count("*").alias("mentions"))
     )
     unknown = materialize(mentions.join(cities, F.col("spelling") == F.col("city"), "left_anti"))
-    near = edit_distance_join(
-        unknown.select("spelling", F.lower("spelling").alias("text")),
-        "text",
-        cities.select(F.col("city").alias("matched_city"), F.lower("city").alias("word")).distinct(),
-        "word",
-        max_distance,
-    )
+    texts = unknown.select("spelling", F.lower("spelling").alias("text"))
+    words = cities.select(F.col("city").alias("matched_city"), F.lower("city").alias("word"))
+    near = edit_distance_join(texts, "text", words.distinct(), "word", max_distance)
     nearest = first_per_key(near.drop("text", "word"), ["spelling"], ["distance", "matched_city"])
     return unknown.join(nearest, "spelling", "left")

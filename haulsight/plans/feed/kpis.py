@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from haulsight.functions.aggregates import sums
 from haulsight.functions.numeric import exact_sum, percent, ratio, round_exact, round_scaled
 from haulsight.operators.ordered import with_rank
 
@@ -66,11 +67,6 @@ def tallies() -> list[Column]:
     ]
 
 
-def added_tallies() -> list[Column]:
-    """Aggregates that roll finer ``tallies`` up into coarser ones."""
-    return [F.sum(name).alias(name) for name in TALLIES]
-
-
 def otif_pct() -> Column:
     """Over tallies: the unrounded percentage on time and in full."""
     return percent(F.col("on_time"), F.col("shipments"))
@@ -120,7 +116,7 @@ def route_stats(shipments: DataFrame) -> DataFrame:
         shipments.groupBy("origin", "destination", "carrier")
         .agg(*tallies())
         .groupBy("origin", "destination")
-        .agg(*added_tallies(), F.min_by("carrier", preference).alias("carrier"))
+        .agg(*sums(*TALLIES), F.min_by("carrier", preference).alias("carrier"))
         .dropna(subset=["origin", "destination"])
     )
     return routes.select(
@@ -148,7 +144,7 @@ def top_routes(shipments: DataFrame, top_n: int = TOP_ROUTES) -> DataFrame:
 
 
 def overall_kpis(shipments: DataFrame) -> DataFrame:
-    """One row with the volume, revenue, OTIF and mean delay of all rows; zeros if there are none."""
+    """One row with the volume, revenue, OTIF and mean delay of all rows; zeros without any."""
     return shipments.agg(*tallies()).select(
         F.col("shipments").alias("total_shipments"),
         round_exact(revenue(), 2).alias("total_revenue"),

@@ -20,6 +20,10 @@ def load_clean_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.clean_shipments(RAW_SHIPMENTS.load(spark, data_dir), LAST_DAY)
 
 
+def _parsed_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.parse_uploads(SHIPMENT_UPLOADS.load(spark, data_dir)).drop("content")
+
+
 def _one_rule(stripped: DataFrame, column: str, rule: Callable[[Column], Column]) -> DataFrame:
     return stripped.select("line_id", column, rule(F.col(column)).alias("reason"))
 
@@ -94,16 +98,21 @@ def match_city_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_uploaded_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all uploaded files in one table; unreadable files are counted in the log."""
-    parsed = materialize(uploads.parse_uploads(SHIPMENT_UPLOADS.load(spark, data_dir)).drop("content"))
+    parsed = materialize(_parsed_uploads(spark, data_dir))
     faults = uploads.unreadable_uploads(parsed).groupBy("fault")
     for fault, count, example in faults.agg(F.count("*"), F.min("upload_id")).collect():
         log.warning("Skipped %d unreadable files with %s, such as upload %d", count, fault, example)
     return uploads.uploaded_records(parsed)
 
 
+def unreadable_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The uploaded files that cannot be read, and why, so that offices can send them again."""
+    return uploads.unreadable_uploads(_parsed_uploads(spark, data_dir))
+
+
 def check_report_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which uploaded files are fit for the operations report, and what the others lack."""
-    return uploads.check_report_inputs(uploads.parse_uploads(SHIPMENT_UPLOADS.load(spark, data_dir)))
+    return uploads.check_report_inputs(_parsed_uploads(spark, data_dir))
 
 
 def require_input(spark: SparkSession, data_dir: str) -> DataFrame:

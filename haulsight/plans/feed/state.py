@@ -31,7 +31,8 @@ def status_history(shipments: DataFrame) -> DataFrame:
     days = last_per_key(states, ["shipment_id", "feed_date"], ["line_id"])
     by_day = Window.partitionBy("shipment_id").orderBy("feed_date")
     state = F.struct("carrier", "status")
-    changes = days.withColumn("_same", state.eqNullSafe(F.lag(state).over(by_day))).where("NOT _same")
+    changed = ~state.eqNullSafe(F.lag(state).over(by_day))
+    changes = days.withColumn("changed", changed).where("changed")
     return changes.select(
         "shipment_id",
         F.row_number().over(by_day).cast("bigint").alias("version_no"),
@@ -94,6 +95,7 @@ def reconcile_with_registry(shipments: DataFrame, registry: DataFrame) -> DataFr
         agrees("destination", feed["destination"]),
         require(cost_gap <= HALF_A_CENT, "cost_usd"),
     )
+    on_both_sides = feed.isNotNull() & registered.isNotNull()
     verdict = (
         F.when(registered.isNull(), "feed_only")
         .when(feed.isNull(), "registry_only")
@@ -103,7 +105,7 @@ def reconcile_with_registry(shipments: DataFrame, registry: DataFrame) -> DataFr
     return (
         side(current_rows(shipments, *fields), "feed")
         .join(side(registry, "registry"), "shipment_id", "full")
-        .withColumn("differing_fields", F.when(feed.isNotNull() & registered.isNotNull(), differing))
+        .withColumn("differing_fields", F.when(on_both_sides, differing))
         .select(
             "shipment_id",
             verdict.alias("verdict"),

@@ -5,6 +5,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from haulsight.functions.aggregates import sums
 from haulsight.functions.numeric import percent, ratio
 from haulsight.operators.quantiles import exact_quantile
 from haulsight.operators.skew import salted_join
@@ -23,7 +24,7 @@ def kpi_cube(shipments: DataFrame) -> DataFrame:
     finest = shipments.groupBy(month, "carrier", "origin").agg(*kpis.tallies())
     return (
         finest.cube("feed_month", "carrier", "origin")
-        .agg(F.grouping_id().cast("int").alias("rolled_up"), *kpis.added_tallies())
+        .agg(F.grouping_id().cast("int").alias("rolled_up"), *sums(*kpis.TALLIES))
         .select(
             "rolled_up",
             "feed_month",
@@ -39,7 +40,9 @@ def kpi_cube(shipments: DataFrame) -> DataFrame:
 
 def rolling_carrier_otif(shipments: DataFrame) -> DataFrame:
     """Per carrier and day: OTIF over the last seven calendar days, and over the seven before."""
-    daily = shipments.dropna(subset=["carrier"]).groupBy("carrier", "feed_date").agg(*kpis.tallies())
+    daily = (
+        shipments.dropna(subset=["carrier"]).groupBy("carrier", "feed_date").agg(*kpis.tallies())
+    )
     calendar = Window.partitionBy("carrier").orderBy("_day")
 
     def over_days(name: str, first: int, last: int) -> Column:

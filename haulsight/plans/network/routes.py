@@ -7,28 +7,21 @@ and never again on the registry.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulsight.functions.aggregates import approx_quantiles
 from haulsight.functions.numeric import is_finite
 from haulsight.operators.graphs import connected_components, pagerank, shortest_paths
 from haulsight.operators.skew import salted_join
 from haulsight.sources.scratch import materialize
 
 COST_QUANTILES = {"p50_cost": 0.5, "p90_cost": 0.9, "p99_cost": 0.99}
-
-# The sketch's rank error is the inverse of this.
-COST_ACCURACY = 1_000
+COST_RANK_ERROR = 0.001
 
 
 def route_costs(registry: DataFrame) -> DataFrame:
     """The estimated typical and high cost of every route; each is one of its real costs."""
-    estimates = F.percentile_approx("cost_usd", list(COST_QUANTILES.values()), COST_ACCURACY)
-    return (
-        registry.where(is_finite(F.col("cost_usd")))
-        .groupBy("origin", "destination")
-        .agg(
-            F.count("*").alias("shipments"),
-            *[estimates[place].alias(name) for place, name in enumerate(COST_QUANTILES)],
-        )
-    )
+    estimates = approx_quantiles("cost_usd", COST_QUANTILES, COST_RANK_ERROR)
+    priced = registry.where(is_finite(F.col("cost_usd")))
+    return priced.groupBy("origin", "destination").agg(F.count("*").alias("shipments"), *estimates)
 
 
 def cheapest_connections(registry: DataFrame) -> DataFrame:
@@ -58,7 +51,8 @@ def carrier_islands(registry: DataFrame) -> DataFrame:
     )
     cities = connected_components(links).select("node.*", F.col("component.city").alias("island"))
     sizes = cities.groupBy("carrier", "island").agg(F.count("*").alias("island_size"))
-    return salted_join(cities, sizes, ["carrier", "island"], "inner").select(*cities.columns, "island_size")
+    sized = salted_join(cities, sizes, ["carrier", "island"], "inner")
+    return sized.select(*cities.columns, "island_size")
 
 
 def hub_importance(registry: DataFrame) -> DataFrame:

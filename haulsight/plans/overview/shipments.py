@@ -8,12 +8,6 @@ from haulsight.plans.feed.state import current_rows
 from haulsight.plans.pages.records import current_records
 from haulsight.plans.vendors.agreement import newest_statuses
 
-STATUS_COLUMNS = ("registry_status", "feed_status", "carrier_status", "vendor_status")
-
-
-def _says(df: DataFrame, shipment_id: str, status: str, name: str) -> DataFrame:
-    return df.select(F.col(shipment_id).alias("shipment_id"), F.lower(status).alias(name))
-
 
 def status_overview(
     registry: DataFrame, shipments: DataFrame, flat_records: DataFrame, normalised: DataFrame
@@ -22,18 +16,21 @@ def status_overview(
 
     Each source is reduced to one row per shipment first, and the joins reuse that partitioning.
     """
-    others = [
-        _says(current_rows(shipments, "status"), "shipment_id", "status", "feed_status"),
-        _says(current_records(flat_records, "status_code"), "shipment_id", "status_code", "carrier_status"),
-        _says(newest_statuses(normalised), "requested_id", "normalised_status", "vendor_status"),
-    ]
-    overview = _says(registry, "shipment_id", "status", "registry_status")
-    for source in others:
-        overview = overview.join(source, "shipment_id", "left")
+    polled = newest_statuses(normalised).withColumnRenamed("requested_id", "shipment_id")
+    others = {
+        "feed_status": (current_rows(shipments, "status"), "status"),
+        "carrier_status": (current_records(flat_records, "status_code"), "status_code"),
+        "vendor_status": (polled, "normalised_status"),
+    }
+    overview = registry.select("shipment_id", F.lower("status").alias("registry_status"))
+    for name, (source, status) in others.items():
+        said = source.select("shipment_id", F.lower(status).alias(name))
+        overview = overview.join(said, "shipment_id", "left")
+    statuses = ["registry_status", *others]
     return overview.withColumns(
         {
-            "sources": sum(F.col(name).isNotNull().cast("int") for name in STATUS_COLUMNS),
-            "consistent": F.least(*STATUS_COLUMNS) == F.greatest(*STATUS_COLUMNS),
+            "sources": sum(F.col(name).isNotNull().cast("int") for name in statuses),
+            "consistent": F.least(*statuses) == F.greatest(*statuses),
         }
     )
 

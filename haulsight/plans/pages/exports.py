@@ -21,7 +21,7 @@ def page_completeness(pages: DataFrame) -> DataFrame:
         F.coalesce(page["shipments"].length(), F.lit(0)).alias("records"),
     )
     usable = described.dropna().where(F.col("page_no") >= 1)
-    complete = (F.col("missing_pages") == 0) & (F.col("expected_records") == F.col("received_records"))
+    all_records = F.col("expected_records") == F.col("received_records")
     return (
         last_per_key(usable, ["export_id", "page_no"], ["page_id"])
         .groupBy("export_id")
@@ -31,5 +31,5 @@ def page_completeness(pages: DataFrame) -> DataFrame:
             F.max("announced").alias("expected_records"),
             F.sum("records").alias("received_records"),
         )
-        .withColumn("complete", complete)
+        .withColumn("complete", (F.col("missing_pages") == 0) & all_records)
     )

@@ -11,7 +11,7 @@ from haulsight.functions.rules import holds
 from haulsight.functions.times import DAY, HOUR, elapsed, utc
 from haulsight.operators.asof import asof_join
 from haulsight.operators.quantiles import exact_quantile
-from haulsight.plans.pages.scans import ARRIVED, DELIVERED, IN_TRANSIT
+from haulsight.plans.pages.scans import ARRIVED, DELIVERED, IN_TRANSIT, SCAN_KEY
 from haulsight.sources.scratch import materialize
 
 
@@ -39,16 +39,13 @@ def hub_stays(scans: DataFrame) -> DataFrame:
 
     ``scans`` holds each scan once. ``hours`` is null while the stay is open.
     """
-    place = ["shipment_id", "location"]
-    moves = scans.where(F.col("event_type").isin(ARRIVED, IN_TRANSIT) & F.col("location").isNotNull())
-    moves = materialize(moves.select(*place, "event_type", "event_time"))
-
-    def of_type(event_type: str, time: str) -> DataFrame:
-        return moves.where(F.col("event_type") == event_type).select(*place, F.col("event_time").alias(time))
-
-    arrivals, departures = of_type(ARRIVED, "arrived_at"), of_type(IN_TRANSIT, "left_at")
+    place, kind, time = ["shipment_id", "location"], F.col("event_type"), F.col("event_time")
+    moves = materialize(scans.where(kind.isin(ARRIVED, IN_TRANSIT)).select(*SCAN_KEY).dropna())
+    arrivals = moves.where(kind == ARRIVED).select(*place, time.alias("arrived_at"))
+    departures = moves.where(kind == IN_TRANSIT).select(*place, time.alias("left_at"))
     stays = asof_join(arrivals, departures, place, "arrived_at", "left_at", forward=True)
-    return stays.select("location", elapsed(F.col("arrived_at"), F.col("left_at"), HOUR).alias("hours"))
+    hours = elapsed(F.col("arrived_at"), F.col("left_at"), HOUR)
+    return stays.select("location", hours.alias("hours"))
 
 
 def hub_dwell_times(scans: DataFrame) -> DataFrame:
@@ -59,8 +56,8 @@ def hub_dwell_times(scans: DataFrame) -> DataFrame:
         F.count_if(F.col("hours").isNull()).alias("open_stays"),
         F.avg("hours").alias("avg_hours"),
     )
-    slow = exact_quantile(stays, ["location"], "hours", Fraction(9, 10))
-    return totals.join(slow.select("location", F.col("quantile").alias("p90_hours")), "location", "left")
+    slow = exact_quantile(stays, ["location"], "hours", Fraction(9, 10)).drop("group_rows")
+    return totals.join(slow.withColumnRenamed("quantile", "p90_hours"), "location", "left")
 
 
 def stalled_shipments(scans: DataFrame, as_of: datetime, silence: timedelta = 3 * DAY) -> DataFrame:

@@ -40,7 +40,8 @@ def lookup_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answer_list_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many shipments every logged 'list' call returns."""
-    return reads.count_matches(_calls(spark, data_dir, "list"), SHIPMENT_REGISTRY.load(spark, data_dir))
+    calls = _calls(spark, data_dir, "list")
+    return reads.count_matches(calls, SHIPMENT_REGISTRY.load(spark, data_dir))
 
 
 def registry_backlog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ def filter_shipments(
 
 
 def lookup_shipments(ids: DataFrame, registry: DataFrame) -> DataFrame:
-    """Every row of ``ids`` with ``found`` and the registry's row for exactly its ``shipment_id``."""
+    """Every row of ``ids`` with ``found`` and the registry's row for its ``shipment_id``."""
     answered = salted_join(ids, registry.withColumn("found", F.lit(True)), ["shipment_id"], "left")
     found = F.col("found").isNotNull().alias("found")
     return answered.select(*ids.drop("shipment_id").columns, found, *registry.columns)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulsight.functions.rules import REASONS, accepted, reasons, require
-from haulsight.functions.text import strip
+from haulsight.functions.text import look_up, strip
 
 MIN_ID_LENGTH, MAX_ID_LENGTH = 3, 20
 MIN_PLACE_LENGTH = 2
@@ -18,9 +18,9 @@ HTTP_STATUS = {"created": 201, "duplicate": 409, "invalid": 422}
 
 
 def _judge(requests: DataFrame, carriers: DataFrame) -> DataFrame:
-    cost = F.col("cost_usd")
+    id_length, cost = F.length("shipment_id"), F.col("cost_usd")
     faults = reasons(
-        require(F.length("shipment_id").between(MIN_ID_LENGTH, MAX_ID_LENGTH), "INVALID_SHIPMENT_ID"),
+        require(id_length.between(MIN_ID_LENGTH, MAX_ID_LENGTH), "INVALID_SHIPMENT_ID"),
         require(F.col("code").isNotNull(), "INVALID_CARRIER"),
         require(F.length("origin") >= MIN_PLACE_LENGTH, "INVALID_ORIGIN"),
         require(F.length("destination") >= MIN_PLACE_LENGTH, "INVALID_DESTINATION"),
@@ -53,12 +53,11 @@ def admit_requests(requests: DataFrame, registry: DataFrame, carriers: DataFrame
         .select("request_id", F.lit(True).alias("_wins"))
     )
     outcome = F.when(~accepted(), "invalid").when(F.col("_wins"), "created").otherwise("duplicate")
-    statuses = F.create_map(*[F.lit(item) for pair in HTTP_STATUS.items() for item in pair])
     return (
         validate_requests(requests, carriers)
         .join(winners, "request_id", "left")
         .withColumn("outcome", outcome)
-        .withColumn("http_status", statuses[F.col("outcome")])
+        .withColumn("http_status", look_up(F.col("outcome"), HTTP_STATUS))
         .drop("_wins")
     )
 
@@ -101,13 +100,15 @@ def refusal_recovery(requests: DataFrame, registry: DataFrame, carriers: DataFra
         .where(F.col("invalid_requests") > 0)
     )
     first_valid = F.col("_first_valid_id")
+    registered = registry.select("shipment_id", F.lit(True).alias("_registered"))
+    existed = F.col("_registered") | (first_valid < F.col("first_invalid_id"))
     state = (
-        F.when(F.col("_registered") | (first_valid < F.col("first_invalid_id")), "already_registered")
+        F.when(existed, "already_registered")
         .when(first_valid.isNotNull(), "corrected")
         .otherwise("unresolved")
     )
     return (
-        refused.join(registry.select("shipment_id", F.lit(True).alias("_registered")), "shipment_id", "left")
+        refused.join(registered, "shipment_id", "left")
         .withColumn("state", state)
         .withColumn("corrected_by", F.when(F.col("state") == "corrected", first_valid))
         .drop("_first_valid_id", "_registered")

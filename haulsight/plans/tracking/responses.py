@@ -41,11 +41,12 @@ def classify_responses(attempts: DataFrame) -> DataFrame:
     asked = body["retry_after"].whole_number()
     wait = F.when(asked >= 0, asked).otherwise(DEFAULT_RETRY_AFTER_S)
     error = body["error"].text()
+    slow_down = F.format_string("Rate limited, retry after %ds", "retry_after")
     detail = (
-        F.when(kind == RATE_LIMITED, F.concat(F.lit("Rate limited, retry after "), "retry_after", F.lit("s")))
+        F.when(kind == RATE_LIMITED, slow_down)
         .when(kind == AUTH_ERROR, F.coalesce(error, F.lit("Auth failed")))
         .when(kind == SERVER_ERROR, F.coalesce(error, F.lit("Server error")))
-        .when(kind == UNEXPECTED, F.concat(F.lit("Unexpected status: "), code))
+        .when(kind == UNEXPECTED, F.format_string("Unexpected status: %d", code))
     )
     return (
         parsed.withColumn("response_class", status_class())

@@ -42,7 +42,7 @@ DEFAULT_POLICY = RetryPolicy()
 def retry_outcomes(
     attempts: DataFrame, policy: RetryPolicy = DEFAULT_POLICY, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Per call: its ``outcome``, the ``attempts`` used, the ``final_status`` and the ``wait_s`` due.
+    """Per call: its ``outcome``, ``attempts`` used, ``final_status`` and the ``wait_s`` due.
 
     Attempts count from 1 up to the first final answer ('success' or 'failed'), the policy's limit
     ('exhausted') or the first one missing from the log ('pending'). ``keep`` names further columns

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulsight.functions.aggregates import maxima
 from haulsight.functions.rules import holds
 from haulsight.functions.times import HOUR, elapsed
 from haulsight.operators.keyed import last_per_key
@@ -17,17 +18,17 @@ from haulsight.plans.vendors.statuses import (
 )
 from haulsight.sources.scratch import materialize
 
-# The column of ``side_by_side`` that holds each vendor's status.
+# The column that holds each vendor's status where a poll's answers stand side by side.
 STATUS_COLUMNS = {vendor.name: vendor.name.replace("vendor", "status") for vendor in VENDORS}
 
 
-def side_by_side(normalised: DataFrame) -> DataFrame:
-    """One row per poll with a status column per vendor, null without a usable answer."""
-    return normalised.groupBy("poll_id", "requested_id").agg(
-        *[
-            F.max(F.when(F.col("source_vendor") == vendor, F.col("normalised_status"))).alias(column)
+def with_status_columns(normalised: DataFrame) -> DataFrame:
+    """Put each usable answer's status in its vendor's column; the other vendors' are null."""
+    return normalised.withColumns(
+        {
+            column: F.when(F.col("source_vendor") == vendor, F.col("normalised_status"))
             for vendor, column in STATUS_COLUMNS.items()
-        ]
+        }
     )
 
 
@@ -42,7 +43,9 @@ def conflicts(normalised: DataFrame) -> DataFrame:
         first, second = (vote for other, vote in votes.items() if other != vendor)
         outvoted.append(F.when(first == second, vendor))
     return (
-        side_by_side(normalised)
+        with_status_columns(normalised)
+        .groupBy("poll_id", "requested_id")
+        .agg(*maxima(*STATUS_COLUMNS.values()))
         .where(F.least(*votes.values()) != F.greatest(*votes.values()))
         .withColumn("odd_vendor", F.coalesce(*outvoted))
     )
@@ -61,7 +64,9 @@ def status_changes(normalised: DataFrame) -> DataFrame:
         F.col("normalised_status").alias("new_status"),
     )
     series = ["requested_id", "source_vendor"]
-    steps = with_previous(answers.distinct(), "old_status", "new_status", series, "polled_at", ["poll_id"])
+    steps = with_previous(
+        answers.distinct(), "old_status", "new_status", series, "polled_at", ["poll_id"]
+    )
     old_status = F.col("old_status")
     return steps.where(~old_status.eqNullSafe(F.col("new_status"))).select(
         *answers.drop("new_status").columns,
@@ -81,7 +86,7 @@ def newest_statuses(normalised: DataFrame) -> DataFrame:
 
 def delivery_lag(normalised: DataFrame, journeys: DataFrame) -> DataFrame:
     """Per vendor: definite answers that ran ahead of the delivery scan, or lagged behind it."""
-    deliveries = journeys.select(F.col("shipment_id").alias("requested_id"), "delivered_at").dropna()
+    deliveries = journeys.select(F.col("shipment_id").alias("requested_id"), "delivered_at")
     says_delivered = (F.col("normalised_status") == "delivered").alias("says_delivered")
     answers = materialize(
         normalised.where(is_definite())
@@ -92,7 +97,7 @@ def delivery_lag(normalised: DataFrame, journeys: DataFrame) -> DataFrame:
     stale = was_delivered & ~F.col("says_delivered")
     hours_behind = elapsed(F.col("delivered_at"), F.col("polled_at"), HOUR)
     return (
-        salted_join(answers, deliveries, ["requested_id"], "inner")
+        salted_join(answers, deliveries.dropna(), ["requested_id"], "inner")
         .groupBy("source_vendor")
         .agg(
             F.count("*").alias("answers"),

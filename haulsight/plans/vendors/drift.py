@@ -39,7 +39,7 @@ def _members(objects: DataFrame) -> DataFrame:
 
 
 def schema_drift(answers: DataFrame) -> DataFrame:
-    """Every member path and JSON type per vendor: how many answers hold it, and since and until when.
+    """Every member path and JSON type per vendor: how many answers hold it, and when.
 
     Objects are entered to any depth, arrays are not. Payloads are first grouped by their shape,
     and only one payload of each shape is taken apart.

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from haulsight.functions.aggregates import approx_quantiles
 from haulsight.functions.times import HOUR, period_number, period_start
 from haulsight.plans.vendors.statuses import UNKNOWN, call_failed
 
 LATENCY_QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
-
-# The sketch's rank error is the inverse of this.
-LATENCY_ACCURACY = 10_000
+LATENCY_RANK_ERROR = 0.0001
 
 
 def scorecard(normalised: DataFrame) -> DataFrame:
@@ -33,36 +32,41 @@ def scorecard(normalised: DataFrame) -> DataFrame:
     )
 
 
-def outages(answers: DataFrame, min_calls: int = 2, failure_share: float = 0.8) -> DataFrame:
-    """Runs of clock hours in each of which at least ``failure_share`` of a vendor's calls failed.
-
-    An hour needs ``min_calls`` calls to count as bad. The window runs over hours, not calls.
-    """
-    vendor_hour = ["source_vendor", "hour"]
-    calls = answers.select(
-        "poll_id",
-        "source_vendor",
-        period_number(F.col("polled_at"), HOUR).alias("hour"),
-        F.when(call_failed(), F.col("requested_id")).alias("failed_id"),
-    ).distinct()
-    run = Window.partitionBy("source_vendor", "run")
-    bad_hours = (
-        calls.groupBy(*vendor_hour)
-        .agg(F.count("*").alias("calls"), F.count("failed_id").alias("failed"))
+def _bad_hours(calls: DataFrame, min_calls: int, failure_share: float) -> DataFrame:
+    """Each bad hour of a vendor, with the bounds and totals of the outage that it is part of."""
+    place = F.row_number().over(Window.partitionBy("source_vendor").orderBy("hour"))
+    outage = Window.partitionBy("source_vendor", "run")
+    return (
+        calls.select("poll_id", "source_vendor", "hour", call_failed().alias("failed"))
+        .distinct()
+        .groupBy("source_vendor", "hour")
+        .agg(F.count("*").alias("calls"), F.count_if("failed").alias("failed"))
         .where((F.col("calls") >= min_calls) & (F.col("failed") / F.col("calls") >= failure_share))
-        .withColumn("run", F.col("hour") - F.row_number().over(Window.partitionBy("source_vendor").orderBy("hour")))
+        .withColumn("run", F.col("hour") - place)
         .select(
-            *vendor_hour,
-            period_start(F.min("hour").over(run), HOUR).alias("started_at"),
-            period_start(F.max("hour").over(run) + 1, HOUR).alias("ended_at"),
-            F.sum("calls").over(run).alias("calls"),
-            F.sum("failed").over(run).alias("failed"),
+            "source_vendor",
+            "hour",
+            period_start(F.min("hour").over(outage), HOUR).alias("started_at"),
+            period_start(F.max("hour").over(outage) + 1, HOUR).alias("ended_at"),
+            F.sum("calls").over(outage).alias("calls"),
+            F.sum("failed").over(outage).alias("failed"),
         )
     )
+
+
+def outages(answers: DataFrame, min_calls: int = 2, failure_share: float = 0.8) -> DataFrame:
+    """Runs of clock hours in each of which at least ``failure_share`` of a vendor's calls failed.
+
+    An hour needs ``min_calls`` calls to count as bad. The windows run over hours, not calls.
+    """
+    calls = answers.withColumn("hour", period_number(F.col("polled_at"), HOUR))
     return (
-        calls.join(bad_hours, vendor_hour)
+        calls.where(call_failed())
+        .select("source_vendor", "hour", "requested_id")
+        .distinct()
+        .join(_bad_hours(calls, min_calls, failure_share), ["source_vendor", "hour"])
         .groupBy("source_vendor", "started_at", "ended_at", "calls", "failed")
-        .agg(F.count_distinct("failed_id").alias("shipments_affected"))
+        .agg(F.count_distinct("requested_id").alias("shipments_affected"))
     )
 
 
@@ -70,13 +74,10 @@ def weekly_latency(answers: DataFrame) -> DataFrame:
     """Each vendor's estimated median and tail latency per week, over the calls that it answered."""
     monday = F.trunc(F.col("polled_at").cast("date"), "week").alias("week_start")
     answered = answers.where(~call_failed() & F.col("latency_ms").isNotNull())
-    estimates = F.percentile_approx("latency_ms", list(LATENCY_QUANTILES.values()), LATENCY_ACCURACY)
+    estimates = approx_quantiles("latency_ms", LATENCY_QUANTILES, LATENCY_RANK_ERROR)
     return (
         answered.select("poll_id", "source_vendor", monday, "latency_ms")
         .distinct()
         .groupBy("source_vendor", "week_start")
-        .agg(
-            F.count("*").alias("answers"),
-            *[estimates[place].alias(name) for place, name in enumerate(LATENCY_QUANTILES)],
-        )
+        .agg(F.count("*").alias("answers"), *estimates)
     )

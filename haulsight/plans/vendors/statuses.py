@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from haulsight.functions.evaluation import once
 from haulsight.functions.json_values import JsonValue, parse_json
+from haulsight.functions.text import look_up
 
 UNKNOWN = "unknown"
 
@@ -60,8 +61,8 @@ def _read(vendor: Vendor, payload: JsonValue) -> Column:
 
 
 def _decode(code: Column) -> Column:
-    statuses = F.create_map(*[F.lit(text) for name in DEFINITE_STATUSES for text in (name.upper(), name)])
-    return F.coalesce(statuses[F.upper(code)], F.lit(UNKNOWN))
+    known = look_up(F.upper(code), {status.upper(): status for status in DEFINITE_STATUSES})
+    return F.coalesce(known, F.lit(UNKNOWN))
 
 
 def normalise_answers(answers: DataFrame, vendors: Sequence[Vendor] = VENDORS) -> DataFrame:
@@ -76,7 +77,8 @@ def normalise_answers(answers: DataFrame, vendors: Sequence[Vendor] = VENDORS) -
     complete = read["id"].isNotNull() & read["status"].isNotNull()
     verdict = F.when(complete, "usable").when(call_failed(), "failed").otherwise("malformed")
     status = F.when(read["coded"], _decode(read["status"])).otherwise(read["status"])
-    return parsed.withColumn("_read", once(F.coalesce(*[_read(v, payload) for v in vendors]))).select(
+    by_its_vendor = F.coalesce(*[_read(vendor, payload) for vendor in vendors])
+    return parsed.withColumn("_read", once(by_its_vendor)).select(
         *answers.columns,
         verdict.alias("verdict"),
         F.when(complete, read["id"]).alias("shipment_id"),

@@ -29,7 +29,8 @@ def _tomorrow(answer: JsonValue) -> JsonValue:
 
 def _well_formed(answer: JsonValue) -> Column:
     """Whether every level that the dashboard descends through is absent or a container."""
-    air, days, tomorrow = answer["current.air_quality"], answer["forecast.forecastday"], _tomorrow(answer)
+    air, days = answer["current.air_quality"], answer["forecast.forecastday"]
+    tomorrow = _tomorrow(answer)
     objects = [answer[path] for path in ("location", "current", "current.condition", "forecast")]
     objects += [tomorrow, tomorrow["day"], tomorrow["day.condition"]]
     return reduce(

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from haulsight.sources.files import list_names
+
 FORMATS = ("parquet", "json", "csv")
 
 # RFC 4180: a quote is escaped by doubling it, and a backslash is an ordinary character.
@@ -59,7 +61,13 @@ def stream_files(spark: SparkSession, folder: str, schema: str, file_format: str
 def write_files(
     df: DataFrame, folder: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
 ) -> int:
-    """Write ``df`` in place of any earlier output in ``folder``; returns the number of rows."""
+    """Write ``df`` in place of any earlier output in ``folder``; returns the number of rows.
+
+    A folder that holds anything but Spark's own part files is refused, and left as it is.
+    """
+    own_names = ("part-", *[f"{column}=" for column in partition_by])
+    if not all(name.startswith(own_names) for name in list_names(df.sparkSession, folder)):
+        raise FileExistsError(f"{folder} holds something other than an earlier output")
     written = Observation()
     counted = df.observe(written, F.count("*").alias("rows"))
     options = {"csv": _CSV_DIALECT | _TIME_FORMAT, "json": _TIME_FORMAT}.get(file_format, {})

@@ -1,15 +1,18 @@
 """Parquet tables that grow load by load and survive a stop at any point.
 
-Every load goes to a folder of its own, and counts only once Spark has put ``_SUCCESS`` there.
-Readers therefore never see half a load, finished data is never rewritten in place, and a load
-that is applied again is recognised by its id. A table takes one writer at a time.
+Every write goes to a new folder, which counts only once Spark has put ``_SUCCESS`` there. Readers
+therefore never see half a load, nothing is ever rewritten in place, and a load that is applied
+again is recognised by its id. A table takes one writer at a time.
 """
 
+import uuid
+from collections import Counter
 from collections.abc import Callable
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from haulsight.sources import files
 
@@ -17,6 +20,7 @@ ROWS, SNAPSHOT = "rows", "snapshot"
 
 
 class _Load(NamedTuple):
+    number: int
     kind: str
     load_id: str
     folder: str
@@ -26,7 +30,7 @@ class LoadTable:
     """An append-only table with a declared schema."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
-        self.spark, self.path, self.schema = spark, path, schema
+        self.spark, self.path, self.schema = spark, path, StructType.fromDDL(schema)
 
     def load_ids(self) -> list[str]:
         """The ids of the finished loads, oldest first."""
@@ -36,31 +40,40 @@ class LoadTable:
         """The table as of its last finished load; empty before the first."""
         return self._scan(self._finished())
 
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The rows that match a row of ``keys``. With few keys the table is not shuffled."""
+        return self._scan(self._finished()).join(keys.distinct(), keys.columns, "left_semi")
+
     def add(self, rows: DataFrame, load_id: str | int) -> None:
         """Add ``rows``, unless a load with this id is already finished."""
         finished = self._finished()
         if any(load.load_id == str(load_id) for load in finished):
             return
-        columns = self._scan([]).columns
-        kind, content = self._content(rows.select(*columns), finished)
-        name = f"{len(finished):09d}-{kind}-{quote(str(load_id), safe='')}"
-        writer = content.select(*columns).write.mode("overwrite")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        kind, content = self._content(rows.select(*self.schema.names), finished)
+        number = finished[-1].number + 1 if finished else 0
+        name = f"{number:09d}-{kind}-{uuid.uuid4().hex[:8]}-{quote(str(load_id), safe='')}"
+        writer = content.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self.path}/{name}")
 
     def _content(self, rows: DataFrame, finished: list[_Load]) -> tuple[str, DataFrame]:
         return ROWS, rows
 
     def _finished(self) -> list[_Load]:
-        loads = []
+        begun = []
         for name in files.list_names(self.spark, self.path):
-            if files.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                _, kind, load_id = name.split("-", 2)
-                loads.append(_Load(kind, unquote(load_id), f"{self.path}/{name}"))
-        return loads
+            number, kind, _, load_id = name.split("-", 3)
+            begun.append(_Load(int(number), kind, unquote(load_id), f"{self.path}/{name}"))
+        # A number is used until a write finishes, so only shared ones and the last are in doubt.
+        tries = Counter(load.number for load in begun + begun[-1:])
+        return [
+            load
+            for load in begun
+            if tries[load.number] == 1 or files.exists(self.spark, f"{load.folder}/_SUCCESS")
+        ]
 
-    def _scan(self, loads: list[_Load]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*[load.folder for load in loads])
+    def _scan(self, finished: list[_Load]) -> DataFrame:
+        folders = [load.folder for load in _since_snapshot(finished)]
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
 
 class MergeTable(LoadTable):
@@ -86,23 +99,23 @@ class MergeTable(LoadTable):
         self.combine, self.fold_share = combine, fold_share
 
     def read(self) -> DataFrame:
-        live = self._live(self._finished())
+        live = _since_snapshot(self._finished())
         return self.combine(self._scan(live)) if len(live) > 1 else self._scan(live)
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
-        """The stored rows for the given keys, merging nothing else."""
-        stored = self._scan(self._live(self._finished()))
-        return self.combine(stored.join(keys, keys.columns, "left_semi"))
+        return self.combine(super().read_keys(keys))
 
     def _content(self, rows: DataFrame, finished: list[_Load]) -> tuple[str, DataFrame]:
-        live = self._live(finished)
-        sizes = [files.size_in_bytes(self.spark, load.folder) for load in live]
-        if sizes and sum(sizes[1:]) < self.fold_share * sizes[0]:
+        if not finished:
+            return SNAPSHOT, self.combine(rows)
+        live = _since_snapshot(finished)
+        snapshot_size, *waiting = (files.size_in_bytes(self.spark, load.folder) for load in live)
+        if sum(waiting) < self.fold_share * snapshot_size:
             return ROWS, self.combine(rows)
-        return SNAPSHOT, self.combine(rows.unionByName(self._scan(live)) if live else rows)
+        return SNAPSHOT, self.combine(rows.unionByName(self._scan(live)))
+
 
-    @staticmethod
-    def _live(finished: list[_Load]) -> list[_Load]:
-        """The last snapshot and the loads after it."""
-        snapshots = [place for place, load in enumerate(finished) if load.kind == SNAPSHOT]
-        return finished[max(snapshots, default=0) :]
+def _since_snapshot(loads: list[_Load]) -> list[_Load]:
+    """The last snapshot, which replaces everything before it, and the loads after it."""
+    snapshots = [place for place, load in enumerate(loads) if load.kind == SNAPSHOT]
+    return loads[max(snapshots, default=0) :]

@@ -28,8 +28,6 @@ MAX_LOG_DELAY = HOUR
 # How far a log's files may land out of the order of their logged_at.
 MAX_DISORDER = "1 day"
 
-_ARRIVAL = "_arrival"
-
 
 def for_each_batch(
     stream: DataFrame,
@@ -56,19 +54,15 @@ def for_each_batch(
         return writer.start(checkpointLocation=checkpoint)
 
 
-def in_log_order(log: DataFrame) -> DataFrame:
-    """Give a streamed log a watermark on ``logged_at``.
+def without_repeats(log: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each row of a streamed log once. A key is forgotten ``MAX_DISORDER`` after it was logged.
 
-    A watermark on the event's own time would let a single wrong clock push it ahead, and Spark
-    would then drop good rows without a trace.
+    The watermark is on ``logged_at``. On the event's own time, a single wrong clock could push it
+    ahead, and Spark would then drop good rows without a trace.
     """
     arrival = F.timestamp_micros(epoch_micros(F.col("logged_at")))
-    return log.withColumn(_ARRIVAL, arrival).withWatermark(_ARRIVAL, MAX_DISORDER)
-
-
-def without_repeats(log: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each row of ``in_log_order`` once. Keys are forgotten when the watermark has passed them."""
-    return log.dropDuplicates([*key, _ARRIVAL]).drop(_ARRIVAL)
+    marked = log.withColumn("_arrival", arrival).withWatermark("_arrival", MAX_DISORDER)
+    return marked.dropDuplicates([*key, "_arrival"]).drop("_arrival")
 
 
 def logged_late(happened_at: str, max_delay: timedelta = MAX_LOG_DELAY) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from haulsight.functions.aggregates import sums
 from haulsight.jobs.incremental import REJECTED_SCHEMA
 from haulsight.operators.keyed import first_per_key
 from haulsight.plans.feed import kpis, quality
@@ -14,7 +15,6 @@ from haulsight.sources.stores import LoadTable, MergeTable
 from haulsight.sources.tables import RAW_SHIPMENTS
 from haulsight.streaming.batches import for_each_batch
 
-STATE_COLUMNS = ("shipment_id", "line_id", "feed_date", "carrier", "status", "delay_days", "cost_usd")
 STATE_SCHEMA = (
     "shipment_id string, line_id bigint, feed_date date, carrier string, status string, "
     "delay_days double, cost_usd double"
@@ -42,7 +42,7 @@ def clean_shipments(
     file_format: str = "csv",
     every: str | None = None,
 ) -> StreamingQuery:
-    """Clean feed files as they land, appending each row to ``clean`` or, with reasons, ``rejected``."""
+    """Clean feed files as they land, appending each row to ``clean`` or to ``rejected``."""
 
     def store(tagged: DataFrame, batch_id: int) -> None:
         for table, rows in zip(cleaned_tables(spark, output), quality.split_rows(tagged)):
@@ -75,16 +75,17 @@ def delay_alerts(
 
     def store(delayed: DataFrame, batch_id: int) -> None:
         first = first_per_key(delayed, ["shipment_id"], ["line_id"])
-        alerts.add(first.join(alerts.read(), "shipment_id", "left_anti"), batch_id)
+        raised = alerts.read_keys(delayed.select("shipment_id"))
+        alerts.add(first.join(raised, "shipment_id", "left_anti"), batch_id)
 
     shipments = quality.clean_shipments(RAW_SHIPMENTS.stream(spark, source, file_format), as_of)
-    delayed = shipments.where(F.col("delay_days") > delay_threshold).select(*STATE_COLUMNS)
+    delayed = shipments.where(F.col("delay_days") > delay_threshold).to(alerts.schema)
     return for_each_batch(delayed, store, checkpoint, every)
 
 
 def _tally_table(spark: SparkSession, output: str) -> MergeTable:
     def add_up(tallies: DataFrame) -> DataFrame:
-        return tallies.groupBy("carrier").agg(*kpis.added_tallies())
+        return tallies.groupBy("carrier").agg(*sums(*kpis.TALLIES))
 
     return MergeTable(spark, f"{output}/carriers", TALLY_SCHEMA, add_up, fold_share=0)
 
@@ -114,13 +115,13 @@ def carrier_kpis(
     tallies = _tally_table(spark, output)
 
     def store(rows: DataFrame, batch_id: int) -> None:
-        before = standing.read_keys(rows.select("shipment_id").distinct())
+        before = standing.read_keys(rows.select("shipment_id"))
         # The tallies go first, because their change is worked out from the old standing rows.
         tallies.add(_tally_change(before, current_rows(before.unionByName(rows))), batch_id)
         standing.add(rows, batch_id)
 
     shipments = quality.clean_shipments(RAW_SHIPMENTS.stream(spark, source, file_format), as_of)
-    return for_each_batch(shipments.select(*STATE_COLUMNS), store, checkpoint, every)
+    return for_each_batch(shipments.to(standing.schema), store, checkpoint, every)
 
 
 def read_carrier_kpis(spark: SparkSession, output: str) -> DataFrame:

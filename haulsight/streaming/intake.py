@@ -28,4 +28,5 @@ def intake(
     def store(requests: DataFrame, _batch_id: int) -> None:
         stored.apply(requests, CARRIERS.read(spark, carriers))
 
-    return for_each_batch(CREATE_REQUESTS.stream(spark, source, file_format), store, checkpoint, every)
+    arriving = CREATE_REQUESTS.stream(spark, source, file_format)
+    return for_each_batch(arriving, store, checkpoint, every)

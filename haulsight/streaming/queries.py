@@ -50,7 +50,9 @@ def _backfill(
     def start(*inboxes: str) -> StreamingQuery:
         return job(spark, *inboxes, output, checkpoint, file_format=file_format, **options)
 
-    loads = [as_loads(table.load(spark, data_dir), ARRIVAL_ORDER[table], file_format) for table in tables]
+    loads = [
+        as_loads(table.load(spark, data_dir), ARRIVAL_ORDER[table], file_format) for table in tables
+    ]
     replay(spark, start, *loads)
     return output
 
@@ -107,7 +109,8 @@ def stream_weather_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_vendor_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """One result per poll of the streamed vendor answers."""
-    return vendors.read_polls(spark, _backfill(spark, data_dir, vendors.vendor_polls, VENDOR_ANSWERS))
+    output = _backfill(spark, data_dir, vendors.vendor_polls, VENDOR_ANSWERS)
+    return vendors.read_polls(spark, output)
 
 
 def stream_polling_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,5 +133,7 @@ def stream_error_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_tracking_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vendor status that stands in for each server error of the tracking service."""
-    output = _backfill(spark, data_dir, fallback.tracking_fallback, TRACKING_ATTEMPTS, VENDOR_ANSWERS)
+    output = _backfill(
+        spark, data_dir, fallback.tracking_fallback, TRACKING_ATTEMPTS, VENDOR_ANSWERS
+    )
     return fallback.read_fallbacks(spark, output)

@@ -35,7 +35,7 @@ def tracking_events(
     quarantine = LoadTable(spark, f"{output}/unparsable", CARRIER_PAGES.schema)
 
     def store(news: DataFrame, batch_id: int) -> None:
-        is_scan = F.col("page_id").isNull()
+        is_scan = F.col("shipment_id").isNotNull()
         events.add(news.where(is_scan), batch_id)
         quarantine.add(news.where(~is_scan), batch_id)
 

@@ -4,14 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from haulsight.functions.aggregates import sums
 from haulsight.functions.numeric import percent
 from haulsight.operators.keyed import last_per_key
 from haulsight.plans.tracking import responses, retries
 from haulsight.sources.stores import LoadTable, MergeTable
 from haulsight.sources.tables import TRACKING_ATTEMPTS
-from haulsight.streaming.batches import for_each_batch, in_log_order, logged_late, without_repeats
+from haulsight.streaming.batches import for_each_batch, logged_late, without_repeats
 
-OUTCOME_SCHEMA = "request_id bigint, outcome string, attempts bigint, final_status int, wait_s double"
+OUTCOME_SCHEMA = (
+    "request_id bigint, outcome string, attempts bigint, final_status int, wait_s double"
+)
 
 WINDOW_LENGTH, WINDOW_SLIDE = "60 minutes", "15 minutes"
 
@@ -65,8 +68,7 @@ def retry_outcomes(
 
 def _windows_table(spark: SparkSession, output: str) -> MergeTable:
     def add_up(counts: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in WINDOW_COUNTS]
-        return counts.groupBy("caller", "window_start").agg(*sums)
+        return counts.groupBy("caller", "window_start").agg(*sums(*WINDOW_COUNTS))
 
     return MergeTable(spark, f"{output}/windows", WINDOW_SCHEMA, add_up)
 
@@ -100,8 +102,9 @@ def error_windows(
         windows.add(_as_window_counts(batch.where(~logged_late("sent_at"))), batch_id)
         late.add(batch.where(logged_late("sent_at")), batch_id)
 
-    attempts = in_log_order(TRACKING_ATTEMPTS.stream(spark, source, file_format))
-    return for_each_batch(without_repeats(attempts, ["request_id", "attempt"]), store, checkpoint, every)
+    attempts = TRACKING_ATTEMPTS.stream(spark, source, file_format)
+    once_each = without_repeats(attempts, ["request_id", "attempt"])
+    return for_each_batch(once_each, store, checkpoint, every)
 
 
 def read_error_windows(spark: SparkSession, output: str) -> DataFrame:

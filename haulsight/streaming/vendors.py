@@ -11,17 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from haulsight.functions.aggregates import maxima
 from haulsight.operators.intervals import merge_spans
-from haulsight.plans.vendors.agreement import STATUS_COLUMNS
+from haulsight.plans.vendors.agreement import STATUS_COLUMNS, with_status_columns
 from haulsight.plans.vendors.statuses import call_failed, normalise_answers
 from haulsight.sources.stores import LoadTable, MergeTable
 from haulsight.sources.tables import VENDOR_ANSWERS
-from haulsight.streaming.batches import for_each_batch, in_log_order, logged_late, without_repeats
+from haulsight.streaming.batches import for_each_batch, logged_late, without_repeats
 
 SESSION_GAP = timedelta(minutes=30)
 
-POLL_SCHEMA = "poll_id bigint, requested_id string, calls bigint, unreachable boolean, " + ", ".join(
-    f"{column} string" for column in STATUS_COLUMNS.values()
+_STATUS_FIELDS = ", ".join(f"{column} string" for column in STATUS_COLUMNS.values())
+POLL_SCHEMA = (
+    f"poll_id bigint, requested_id string, calls bigint, unreachable boolean, {_STATUS_FIELDS}"
 )
 SESSION_SCHEMA = (
     "requested_id string, first_polled_at timestamp_ntz, last_polled_at timestamp_ntz, "
@@ -46,7 +48,7 @@ def _merge_answers(
         table.add(as_rows(batch.where(~logged_late("polled_at"))), batch_id)
         late.add(batch.where(logged_late("polled_at")), batch_id)
 
-    once_each = without_repeats(in_log_order(answers), ["poll_id", "source_vendor"])
+    once_each = without_repeats(answers, ["poll_id", "source_vendor"])
     return for_each_batch(once_each, store, checkpoint, every)
 
 
@@ -55,20 +57,15 @@ def _polls_table(spark: SparkSession, output: str) -> MergeTable:
         return parts.groupBy("poll_id", "requested_id").agg(
             F.sum("calls").alias("calls"),
             F.bool_and("unreachable").alias("unreachable"),
-            *[F.max(column).alias(column) for column in STATUS_COLUMNS.values()],
+            *maxima(*STATUS_COLUMNS.values()),
         )
 
     return MergeTable(spark, f"{output}/polls", POLL_SCHEMA, gather)
 
 
 def _as_poll_parts(answers: DataFrame) -> DataFrame:
-    own_status = {
-        column: F.when(F.col("source_vendor") == vendor, F.col("normalised_status"))
-        for vendor, column in STATUS_COLUMNS.items()
-    }
-    return normalise_answers(answers).withColumns(
-        own_status | {"calls": F.lit(1), "unreachable": call_failed()}
-    )
+    parts = with_status_columns(normalise_answers(answers))
+    return parts.withColumns({"calls": F.lit(1), "unreachable": call_failed()})
 
 
 def vendor_polls(
@@ -109,7 +106,9 @@ def sessions_table(spark: SparkSession, output: str) -> MergeTable:
     """The sessions that ``polling_sessions`` keeps."""
 
     def join_up(spans: DataFrame) -> DataFrame:
-        return merge_spans(spans, ["requested_id"], "first_polled_at", "last_polled_at", SESSION_GAP)
+        return merge_spans(
+            spans, ["requested_id"], "first_polled_at", "last_polled_at", SESSION_GAP
+        )
 
     return MergeTable(spark, f"{output}/sessions", SESSION_SCHEMA, join_up)
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from haulsight.functions.aggregates import maxima
 from haulsight.functions.rules import REASONS, accepted
 from haulsight.plans.weather.panel import RECENCY, dashboard_slots
 from haulsight.plans.weather.readings import DASHBOARD_COLUMNS, DASHBOARD_SCHEMA, validate_weather
@@ -19,13 +20,14 @@ PANEL_SCHEMA = (
 
 
 def _newest(df: DataFrame, *keys: str) -> DataFrame:
-    return df.groupBy(*keys).agg(*[F.max(name).alias(name) for name in ("last_answer", "reading")])
+    return df.groupBy(*keys).agg(*maxima("last_answer", "reading"))
 
 
 def _panel_table(spark: SparkSession, output: str) -> MergeTable:
-    return MergeTable(
-        spark, f"{output}/panel", PANEL_SCHEMA, lambda df: _newest(df, "slot", "query_city"), fold_share=0
-    )
+    def per_slot(rows: DataFrame) -> DataFrame:
+        return _newest(rows, "slot", "query_city")
+
+    return MergeTable(spark, f"{output}/panel", PANEL_SCHEMA, per_slot, fold_share=0)
 
 
 def weather_panel(

@@ -16,17 +16,48 @@ from tests.support import at
 IDS = ["HOT"] * 10 + [f"SH{number}" for number in range(20)] + ["sh1", "SH1 ", "", "😀😀😀"]
 CITIES = ["Avon"] * 6 + ["Bree"] * 4 + ["Çay, Upper", "avon", "Ψελ", "Dale ", "a -> b", "～", "😀"]
 CARRIERS = ["ACME"] * 5 + ["ZEPHRUN"] * 2 + ["BOLT", "acme", " Bolt\u2003", "NOBODY", ""]
-STATUSES = ["delivered"] * 4 + ["in_transit", "delayed", "pending", "Delivered", "unknown", "lost", ""]
+STATUSES = (
+    ["delivered"] * 4 + ["in_transit", "delayed", "pending", "Delivered", "unknown", "lost", ""]
+)
 
 ODD_CELLS = [None, "", " ", "N/A", " nan\t", "NULL", "\x1c", 'a "b",\r\nc\\', "Avn", "Bre e"]
 ODD_VALUES = {
     "carrier_email": ["a@b.c", "a b@c.de", "a@b.de\nx", "é@b.de", "\xa0a@b.de\u3000"],
-    "est_delivery": ["2025-3-31", "2025-04-01", "2025-02-29", "0000-01-01", "2025", "2025-001-5"],
+    "est_delivery": ["2025-3-31", "2025-04-01", "2025-02-29", "0000-1-1", "0001-1-1", "2025"],
     "delay_days": ["-0.5", "-1", "3.0", "3.5", "+4", "1e1", "3d", "inf", "1e19", ".5", "٣", "0x1"],
     "cost_usd": ["0", "-0.01", "10000", "10000.01", "1e3", "5.", "$5", "1,5", "1e999", "9000"],
 }
-ODD_MEMBERS = [None, "", "7", "70.0", " 7", 7, 3.0, 70.5, -1, 1e2, 101, True, [], [1], {}, {"a.b": 1}]
-ODD_PAYLOADS = [None, "", "{}", "[]", "null", "7", '"x"', "<html>", '{"a":', '{"a":1} x', "404 Gone"]
+ODD_MEMBERS = [
+    None,
+    "",
+    "7",
+    "70.0",
+    " 7",
+    7,
+    3.0,
+    70.5,
+    -1,
+    1e2,
+    101,
+    True,
+    [],
+    [1],
+    {},
+    {"a.b": 1},
+]
+ODD_PAYLOADS = [
+    None,
+    "",
+    "{}",
+    "[]",
+    "null",
+    "7",
+    '"x"',
+    "<html>",
+    '{"a":',
+    '{"a":1} x',
+    "404 Gone",
+]
 LOG_DELAYS = [timedelta(seconds=1)] * 6 + [
     timedelta(hours=1),
     timedelta(hours=1, microseconds=1),
@@ -71,17 +102,23 @@ class _Maker(random.Random):
             "cost_usd": self.choice(["10", "10.005", "40", "40.01", "99.99"]),
         }
         return {
-            name: self.sometimes(self.sometimes(cell, ODD_CELLS, 0.04), ODD_VALUES.get(name, [cell]), 0.2)
+            name: self.sometimes(
+                self.sometimes(cell, ODD_CELLS, 0.04), ODD_VALUES.get(name, [cell]), 0.2
+            )
             for name, cell in usual.items()
         }
 
     def feed(self) -> list[dict]:
         days = [date(2025, 2, 20) + timedelta(days) for days in (0, 1, 6, 7, 8, 13, 14, 20)]
-        rows = self.with_copies([self.cells() | {"feed_date": self.choice(days)} for _ in range(600)])
+        rows = self.with_copies(
+            [self.cells() | {"feed_date": self.choice(days)} for _ in range(600)]
+        )
         return [row | {"line_id": 2**60 + place} for place, row in enumerate(rows)]
 
     def upload(self) -> str | None:
-        header = self.sample(FEED_COLUMNS, self.choice([9, 9, 8, 7])) + self.sometimes([], [["carrier"]])
+        header = (
+            self.sample(FEED_COLUMNS, self.choice([9, 9, 8, 7])) + self.sometimes([], [["carrier"]])
+        )
 
         def line(cells: dict) -> str:
             quoted = ['"' + (cells[name] or "").replace('"', '""') + '"' for name in header]
@@ -96,11 +133,20 @@ class _Maker(random.Random):
             return {"city": self.choice(CITIES), "state": "QA"}
 
         def event() -> dict:
-            stamp = self.time().isoformat(timespec="seconds") + self.choice(["Z", "Z", "+05:30", "-00:30"])
-            odd_stamps = ["2025-02-30T00:00:00Z", "2025-03-01", "2024-12-30T00:00:00Z", stamp + "\n"]
+            stamp = self.time().isoformat(timespec="seconds") + self.choice(
+                ["Z", "Z", "+05:30", "-00:30"]
+            )
+            odd_stamps = [
+                "2025-02-30T00:00:00Z",
+                "2025-03-01",
+                "2024-12-30T00:00:00Z",
+                stamp + "\n",
+            ]
             return {
                 "ts": self.sometimes(stamp, odd_stamps),
-                "type": self.choice(["PICKUP", "ARRIVED", "IN_TRANSIT", "HELD"] * 2 + ["DELIVERED"]),
+                "type": self.choice(
+                    ["PICKUP", "ARRIVED", "IN_TRANSIT", "HELD"] * 2 + ["DELIVERED"]
+                ),
                 "location": self.choice(CITIES[:11]),
             }
 
@@ -108,9 +154,16 @@ class _Maker(random.Random):
         return {
             "id": self.choice(ids),
             "reference": self.choice([*ids, *["ORDER"] * 30]),
-            "status": {"code": self.choice(STATUSES).upper(), "updated_at": 'said "soon",\nor \\ not'},
+            "status": {
+                "code": self.choice(STATUSES).upper(),
+                "updated_at": 'said "soon",\nor \\ not',
+            },
             "carrier": {"name": "", "code": self.choice(CARRIERS), "service_type": "ROAD"},
-            "route": {"origin": place(), "destination": place(), "distance_km": self.randrange(900)},
+            "route": {
+                "origin": place(),
+                "destination": place(),
+                "distance_km": self.randrange(900),
+            },
             "events": [event() for _ in range(self.randrange(5))],
             "charges": {
                 "base": self.choice([0.1, 50]),
@@ -122,8 +175,14 @@ class _Maker(random.Random):
         }
 
     def page(self) -> str | None:
-        meta = {"request_id": f"EX{self.randrange(25)}", "total_records": 3, "page": self.randrange(4)}
-        return self.payload({"meta": meta, "shipments": [self.record() for _ in range(self.randrange(7))]})
+        meta = {
+            "request_id": f"EX{self.randrange(25)}",
+            "total_records": 3,
+            "page": self.randrange(4),
+        }
+        return self.payload(
+            {"meta": meta, "shipments": [self.record() for _ in range(self.randrange(7))]}
+        )
 
     def weather(self) -> str | None:
         day = {"maxtemp_c": "3.5", "mintemp_c": -2, "condition": {"text": "Rain"}}
@@ -139,17 +198,23 @@ class _Maker(random.Random):
 
     def answers(self, poll_id: int) -> list[tuple]:
         asked, polled_at, rows = self.choice(IDS), self.time(), []
-        for vendor in self.sample(["vendor_a", "vendor_b", "vendor_c", "vendor_x"], self.choice([1, 3, 4, 4])):
+        for vendor in self.sample(
+            ["vendor_a", "vendor_b", "vendor_c", "vendor_x"], self.choice([1, 3, 4, 4])
+        ):
             said, named = self.choice(STATUSES), self.sometimes(asked, IDS)
             document = {
                 "vendor_b": {"shipmentRef": named, "trackingState": said.upper()},
                 "vendor_c": {"shipment": {"identifier": named, "state": {"code": said}}},
                 "vendor_x": {"a": {"b": 2, "": {"c": {"d": None}}}, "a.b": 1},
             }.get(vendor, {"id": named, "current_status": said})
-            payload = self.sometimes(self.payload(document), [None], 0.7 if vendor == "vendor_b" else 0.2)
+            payload = self.sometimes(
+                self.payload(document), [None], 0.7 if vendor == "vendor_b" else 0.2
+            )
             time = self.sometimes(polled_at, [self.time()])
             logged_at, latency = time + self.choice(LOG_DELAYS), self.choice([None, 5, 80, 900])
-            rows.append((poll_id, vendor, self.sometimes(asked, IDS), time, logged_at, latency, payload))
+            rows.append(
+                (poll_id, vendor, self.sometimes(asked, IDS), time, logged_at, latency, payload)
+            )
         return rows
 
     def attempts(self, request_id: int) -> list[tuple]:
@@ -160,12 +225,18 @@ class _Maker(random.Random):
             body = self.payload(record if code == 200 else {"error": "Busy", "retry_after": 2})
             logged_at = sent_at + self.choice(LOG_DELAYS)
             if self.random() > 0.1:
-                rows.append((request_id, attempt, self.choice("ab"), asked, sent_at, logged_at, code, body))
+                rows.append(
+                    (request_id, attempt, self.choice("ab"), asked, sent_at, logged_at, code, body)
+                )
             sent_at += timedelta(seconds=self.choice([1.999999, 2, 4, 60, -1]))
         return rows
 
     def booking(self) -> tuple:
-        return self.choice(CITIES), self.choice(CITIES), self.choice([10.0, 40.0, 99.99, 0.0, math.nan])
+        return (
+            self.choice(CITIES),
+            self.choice(CITIES),
+            self.choice([10.0, 40.0, 99.99, 0.0, math.nan]),
+        )
 
     def request(self, request_id: int) -> tuple:
         new_ids = [f"NEW{number}" for number in range(30)] + ["ab", "x" * 20, "x" * 21, None]
@@ -196,11 +267,21 @@ def awkward_tables(seed: int) -> dict[tables.Table, list]:
         tables.HUB_CITIES: list(enumerate([*CITIES[4:], "Nowhere"])),
         tables.CARRIERS: [("ACME", "Acme", 1), ("BOLT", "Bolt, Ltd.", 3), ("IDLE", "Idle", 2)],
         tables.SHIPMENT_REGISTRY: [
-            (shipment_id, make.choice(CARRIERS), make.choice(STATUSES), *make.booking(), make.time())
+            (
+                shipment_id,
+                make.choice(CARRIERS),
+                make.choice(STATUSES),
+                *make.booking(),
+                make.time(),
+            )
             for shipment_id in registered
         ],
         tables.CREATE_REQUESTS: make.with_copies([make.request(n) for n in range(200)]),
         tables.REGISTRY_CALLS: calls,
-        tables.VENDOR_ANSWERS: make.with_copies([row for n in range(250) for row in make.answers(n)]),
-        tables.TRACKING_ATTEMPTS: make.with_copies([row for n in range(250) for row in make.attempts(n)]),
+        tables.VENDOR_ANSWERS: make.with_copies(
+            [row for n in range(250) for row in make.answers(n)]
+        ),
+        tables.TRACKING_ATTEMPTS: make.with_copies(
+            [row for n in range(250) for row in make.attempts(n)]
+        ),
     }

@@ -26,7 +26,9 @@ def at(hours: float = 0, **more: float) -> datetime:
     return datetime(2025, 3, 9) + timedelta(hours=hours, **more)
 
 
-def feed_row(line_id: int, shipment_id: str | None = "SH1", day: int = 1, **cells: str | None) -> dict:
+def feed_row(
+    line_id: int, shipment_id: str | None = "SH1", day: int = 1, **cells: str | None
+) -> dict:
     """A made-up row of the raw feed that is clean unless ``cells`` spoil it."""
     return {
         "line_id": line_id,

@@ -53,7 +53,12 @@ def test_files_keep_every_cell_intact(spark, tmp_path, file_format):
     draw = random.Random(1)
     pieces = ["a", ",", '"', "\\", "\n", "\r", "\r\n", " ", "\t", "#", "é", "😀"]
     rows = [
-        (n, at(2.5, microseconds=n), *["".join(draw.choices(pieces, k=n % 5)) for _ in range(2)], None)
+        (
+            n,
+            at(2.5, microseconds=n),
+            *["".join(draw.choices(pieces, k=n % 5)) for _ in range(2)],
+            None,
+        )
         for n in range(2000)
     ]
     schema = "id bigint, time timestamp_ntz, a string, b string, c string"
@@ -61,6 +66,13 @@ def test_files_keep_every_cell_intact(spark, tmp_path, file_format):
     assert_rows(read_files(spark, f"{tmp_path}/out", schema, file_format), rows)
 
 
+def test_a_folder_with_other_content_is_never_replaced(spark, tmp_path):
+    Path(tmp_path, "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        write_files(spark.range(1), str(tmp_path))
+    assert Path(tmp_path, "notes.txt").read_text() == "keep"
+
+
 def test_files_with_different_headers_never_fill_the_wrong_columns(spark, tmp_path):
     Path(tmp_path, "one.csv").write_text("a,b\n1,2\n")
     Path(tmp_path, "two.csv").write_text("b,a\n2,1\n")
@@ -96,6 +108,8 @@ def test_uploads_bind_by_their_own_headers(spark, data_dir, documents, caplog):
     ]
     assert_rows(queries.read_uploaded_csv(spark, data_dir), expected)
     assert "UNCLOSED_QUOTE" in caplog.text
+    unreadable = [(upload_id,) for upload_id, document in documents.items() if not document]
+    assert rows_of(queries.unreadable_uploads(spark, data_dir), "upload_id") == unreadable
 
 
 def test_report_inputs_get_the_first_verdict_that_applies(spark, data_dir, documents):
@@ -104,7 +118,9 @@ def test_report_inputs_get_the_first_verdict_that_applies(spark, data_dir, docum
             return "unreadable", None, None
         header, records = document
         missing = ";".join(name for name in REPORT_COLUMNS if name not in header)
-        return "missing_columns" if missing else "ok" if records else "no_rows", missing, len(records)
+        return (
+            "missing_columns" if missing else "ok" if records else "no_rows", missing, len(records)
+        )
 
     expected = [(upload_id, *verdict(document)) for upload_id, document in documents.items()]
     assert_rows(queries.check_report_inputs(spark, data_dir), expected)
@@ -120,7 +136,9 @@ def test_uploads_are_judged_like_the_feed(spark, data_dir, documents, tmp_path):
     as_feed = [(line_id, AS_OF, *cells) for line_id, (_, _, cells) in enumerate(lines)]
     write_table(RAW_SHIPMENTS.path(str(tmp_path)), RAW_SHIPMENTS, as_feed)
     counts = {upload_id: [0, 0] for upload_id in documents}
-    for line_id, reasons in spec_rows(str(tmp_path), "tag_rejections", "line_id, rejection_reasons"):
+    for line_id, reasons in spec_rows(
+        str(tmp_path), "tag_rejections", "line_id, rejection_reasons"
+    ):
         upload_id, has_delay, _ = lines[line_id]
         counts[upload_id][reasons != ("" if has_delay else "INVALID_DELAY")] += 1
 

@@ -23,7 +23,9 @@ def test_strip_agrees_with_python(spark):
     spaces = [chr(point) for point in range(sys.maxunicode) if chr(point).isspace()]
     edges = [*spaces, "", "~", "!", "é", "😀", "\N{ZERO WIDTH SPACE}", "\x00"]
     texts = [left + core + right for left in edges for right in edges for core in ("", "a b")]
-    stripped = evaluate(spark, "string", texts, lambda x: strip(x, WHITE_SPACE + SEPARATOR_CONTROLS))
+    stripped = evaluate(
+        spark, "string", texts, lambda x: strip(x, WHITE_SPACE + SEPARATOR_CONTROLS)
+    )
     assert stripped == [text.strip() for text in texts]
 
 

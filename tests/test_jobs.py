@@ -45,15 +45,34 @@ def feed_file(tmp_path):
 
 def test_the_feed_is_cleaned_and_reported_from_the_command_line(spark, feed_file, tmp_path, capsys):
     cleaned, report = tmp_path / "cleaned", tmp_path / "report"
-    main(["job", "clean-shipments", f"--source={feed_file}", f"--output={cleaned}", "--as-of=2025-03-31"])
-    assert json.loads(capsys.readouterr().out) == {"total_count": 5, "clean_count": 4, "rejected_count": 1}
-    assert csv_rows(cleaned / "clean", "shipment_id", "no.te")[0] == ("A1", 'two\nlines, "quoted" \\')
+    main(
+        [
+            "job",
+            "clean-shipments",
+            f"--source={feed_file}",
+            f"--output={cleaned}",
+            "--as-of=2025-03-31",
+        ]
+    )
+    assert json.loads(capsys.readouterr().out) == {
+        "total_count": 5,
+        "clean_count": 4,
+        "rejected_count": 1,
+    }
+    assert csv_rows(cleaned / "clean", "shipment_id", "no.te")[0] == (
+        "A1", 'two\nlines, "quoted" \\'
+    )
     assert csv_rows(cleaned / "rejected", "rejection_reasons") == [
         ("MISSING_SHIPMENT_ID;INVALID_EMAIL;FUTURE_DELIVERY_DATE;NEGATIVE_DELAY",)
     ]
 
-    main(["job", "operations-report", f"--source={cleaned}/clean", f"--output={report}", "--top-n=2"])
-    assert csv_rows(report / "carriers", "carrier", "avg_cost_per_ship") == [("ACME", "225.25"), ("BOLT", "75.25")]
+    main(
+        ["job", "operations-report", f"--source={cleaned}/clean", f"--output={report}", "--top-n=2"]
+    )
+    assert csv_rows(report / "carriers", "carrier", "avg_cost_per_ship") == [
+        ("ACME", "225.25"),
+        ("BOLT", "75.25"),
+    ]
     assert csv_rows(report / "flagged", "shipment_id", "delay_days") == [("B1", "5")]
     assert_rows(
         reporting.report_lines(spark, str(report)),
@@ -79,7 +98,15 @@ def test_every_command_explains_itself(capsys):
 
 
 def test_a_query_is_written_from_the_command_line(spark, awkward_dir, tmp_path):
-    main(["query", "list_carriers", f"--data-dir={awkward_dir}", f"--output={tmp_path}", "--file-format=csv"])
+    main(
+        [
+            "query",
+            "list_carriers",
+            f"--data-dir={awkward_dir}",
+            f"--output={tmp_path}",
+            "--file-format=csv",
+        ]
+    )
     assert csv_rows(tmp_path / "list_carriers", "code") == [("ACME",), ("BOLT",), ("IDLE",)]
 
 
@@ -111,7 +138,11 @@ def test_the_report_refuses_unusable_input_before_writing(spark, tmp_path, conte
 
 
 def test_unreadable_uploads_are_set_aside_whole(spark, tmp_path):
-    sent = [(1, at(), "good.csv", FEED), (2, at(), "cut.csv", 'a\n"open'), (3, at(), "none.csv", None)]
+    sent = [
+        (1, at(), "good.csv", FEED),
+        (2, at(), "cut.csv", 'a\n"open'),
+        (3, at(), "none.csv", None),
+    ]
     source = write_table(tmp_path / "uploads", tables.SHIPMENT_UPLOADS, sent)
     cleaning.clean_uploads(spark, source, str(tmp_path), AS_OF)
     assert stored(spark, tmp_path / "unreadable", "upload_id", "content", "fault") == [
@@ -154,16 +185,24 @@ def test_an_interrupted_upsert_keeps_the_old_table_and_then_completes(spark, tmp
     def upsert():
         incremental.upsert_shipments(spark, str(loads), output, AS_OF, "parquet")
 
-    write_table(loads / "1", tables.RAW_SHIPMENTS, [feed_row(1, "A", day=5), feed_row(2, "B", day=5)])
+    write_table(
+        loads / "1", tables.RAW_SHIPMENTS, [feed_row(1, "A", day=5), feed_row(2, "B", day=5)]
+    )
     upsert()
-    second = [feed_row(3, "A", day=4), feed_row(4, "B", day=5), feed_row(5, "A", day=6, cost_usd="-1")]
+    second = [
+        feed_row(3, "A", day=4),
+        feed_row(4, "B", day=5),
+        feed_row(5, "A", day=6, cost_usd="-1"),
+    ]
     write_table(loads / "2", tables.RAW_SHIPMENTS, second)
     with stopped_at("current"):
         upsert()
     assert rows_of(current.read(), "shipment_id", "line_id") == [("A", 1), ("B", 2)]
     upsert()
     assert rows_of(current.read(), "shipment_id", "line_id") == [("A", 1), ("B", 4)]
-    assert stored(spark, f"{output}/rejected", "line_id", "rejection_reasons") == [(5, "INVALID_COST")]
+    assert stored(
+        spark, f"{output}/rejected", "line_id", "rejection_reasons"
+    ) == [(5, "INVALID_COST")]
 
 
 def test_pages_that_cannot_be_used_are_quarantined(spark, tmp_path):
@@ -173,7 +212,10 @@ def test_pages_that_cannot_be_used_are_quarantined(spark, tmp_path):
 
     counts = publishing.flatten_pages(spark, source, str(tmp_path), "parquet")
     assert counts == {"records": 2, "unparsable_pages": 1}
-    assert sorted(csv_rows(tmp_path / "preview", "shipment_id", "total_charge")) == [("", ""), ("A", "9.5")]
+    assert sorted(csv_rows(tmp_path / "preview", "shipment_id", "total_charge")) == [
+        ("", ""),
+        ("A", "9.5"),
+    ]
 
     incremental.merge_pages(spark, str(tmp_path / "loads"), str(tmp_path), "parquet")
     assert stored(spark, tmp_path / "unidentified", "page_id", "item_no") == [(1, 2)]
@@ -218,14 +260,21 @@ def test_a_malformed_answer_does_not_fail_its_poll(spark, tmp_path):
     answers = [(*call, "SH1", at(), at(), 5, payload) for call, payload in payloads.items()]
     source = write_table(tmp_path / "answers", tables.VENDOR_ANSWERS, answers * 2)
     publishing.vendor_status(spark, source, str(tmp_path))
-    assert stored(spark, tmp_path / "statuses", "source_vendor", "normalised_status") == [("vendor_b", "delayed")]
+    assert stored(spark, tmp_path / "statuses", "source_vendor", "normalised_status") == [
+        ("vendor_b", "delayed")
+    ]
     assert stored(spark, tmp_path / "malformed", "poll_id", "source_vendor") == [(1, "vendor_a")]
     assert stored(spark, tmp_path / "unreachable", "poll_id", "failed_calls") == [(2, 2)]
 
 
 def test_tracking_results_follow_the_given_policy(spark, tmp_path):
     record = '{"shipment_id": "SH1", "carrier": "ACME", "status": "delayed", "delay_days": "2"}'
-    replies = {(1, 1): (500, "{}"), (1, 2): (503, '{"error": "Busy"}'), (1, 3): (200, record), (2, 1): (200, record)}
+    replies = {
+        (1, 1): (500, "{}"),
+        (1, 2): (503, '{"error": "Busy"}'),
+        (1, 3): (200, record),
+        (2, 1): (200, record),
+    }
     attempts = [(*key, "worker", "SH1", at(), at(), *reply) for key, reply in replies.items()]
     source = write_table(tmp_path / "attempts", tables.TRACKING_ATTEMPTS, attempts)
     publishing.tracking_results(spark, source, str(tmp_path), max_attempts=2, backoff_base=3.0)

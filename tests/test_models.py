@@ -6,13 +6,22 @@ The hand-built rows are made up for these tests.
 import json
 import math
 import random
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from haulsight.models import anomalies, consensus, costs, lateness, queries, segments, transit_time, volume
+from haulsight.models import (
+    anomalies,
+    consensus,
+    costs,
+    lateness,
+    queries,
+    segments,
+    transit_time,
+    volume,
+)
 from haulsight.models.supervised import read_predictions
 from haulsight.period import HOLDOUT_START, LAST_DAY
 from haulsight.plans.feed.quality import clean_shipments
@@ -23,7 +32,9 @@ CUTOFF = datetime(2025, 3, 1)
 
 
 def test_lateness_is_ranked_well_and_calibrated(spark, sample_dir, tmp_path):
-    quality = lateness.predict_late_delivery(spark, sample_dir, str(tmp_path), HOLDOUT_START, LAST_DAY)
+    quality = lateness.predict_late_delivery(
+        spark, sample_dir, str(tmp_path), HOLDOUT_START, LAST_DAY
+    )
     predictions = rows_of(read_predictions(spark, str(tmp_path)))
 
     label = "if(lower(status) = 'delivered', delay_days > 0, NULL)"
@@ -32,7 +43,9 @@ def test_lateness_is_ranked_well_and_calibrated(spark, sample_dir, tmp_path):
     expected = [(key, labels.get(key)) for key, created_at in bookings if created_at >= CUTOFF]
     assert_rows([row[:2] for row in predictions], expected)
 
-    late, punctual = (np.array([p for _, known, p in predictions if known is kind]) for kind in (True, False))
+    late, punctual = (
+        np.array([p for _, known, p in predictions if known is kind]) for kind in (True, False)
+    )
     area = (late[:, None] > punctual).mean()
     assert area >= 0.62
     assert quality["area_under_roc"] == pytest.approx(area, abs=0.01)
@@ -49,8 +62,14 @@ def test_lateness_ignores_the_outcomes_that_it_scores(spark, tmp_path, history):
 
     def probabilities(outcome):
         rows = [(f"old{n}", at(days=-30), late, "ACME") for n, late in enumerate(history)]
-        rows += [("seen", at(), outcome, "ACME"), ("unseen", at(), outcome, "BOLT"), ("blank", at())]
-        scored = lateness.predict_lateness(frame(spark, schema, rows), HOLDOUT_START, f"{tmp_path}/m")
+        rows += [
+            ("seen", at(), outcome, "ACME"),
+            ("unseen", at(), outcome, "BOLT"),
+            ("blank", at()),
+        ]
+        scored = lateness.predict_lateness(
+            frame(spark, schema, rows), HOLDOUT_START, f"{tmp_path}/m"
+        )
         return rows_of(scored, "shipment_id", "late_probability")
 
     if_late = probabilities(True)
@@ -59,7 +78,11 @@ def test_lateness_ignores_the_outcomes_that_it_scores(spark, tmp_path, history):
 
 
 def test_transit_hours_beat_the_median(spark, sample_dir):
-    trips = spec_rows(sample_dir, "journey_ends", "* REPLACE (if(transit_hours >= 0, transit_hours, NULL) AS transit_hours)")
+    trips = spec_rows(
+        sample_dir,
+        "journey_ends",
+        "* REPLACE (if(transit_hours >= 0, transit_hours, NULL) AS transit_hours)",
+    )
     median = np.median([hours for _, _, end, hours in trips if hours is not None and end < CUTOFF])
     predictions = rows_of(queries.predict_transit_hours(spark, sample_dir))
     expected = [(key, hours) for key, start, _, hours in trips if start and start >= CUTOFF]
@@ -121,9 +144,13 @@ def test_the_volume_forecast_continues_trend_and_weekly_pattern(spark):
 
     rows = [("ACME", at(days=day)) for day in range(-56, 0) for _ in range(bookings(day))]
     rows += [("ACME", at(days=1))] * 9000 + [("NEW", at(days=1))]
-    forecast = volume.forecast_volume(frame(spark, "carrier string, created_at timestamp_ntz", rows), at().date())
+    forecast = volume.forecast_volume(
+        frame(spark, "carrier string, created_at timestamp_ntz", rows), at().date()
+    )
     days = rows_of(forecast)
-    assert [row[:3] for row in days] == [("ACME", at(days=d).date(), 9000 * (d == 1)) for d in range(14)]
+    assert [row[:3] for row in days] == [
+        ("ACME", at(days=d).date(), 9000 * (d == 1)) for d in range(14)
+    ]
     assert [row[3] for row in days] == pytest.approx([bookings(day) for day in range(14)], rel=0.01)
 
 
@@ -141,7 +168,10 @@ def test_route_segments_are_compact(spark, sample_dir):
 
 def test_a_single_route_gets_a_segment(spark):
     raw = frame(spark, RAW_SHIPMENTS.schema, [feed_row(n, f"SH{n}") for n in range(3)])
-    assert_rows(segments.segment_routes(clean_shipments(raw, LAST_DAY)), [("Avon", "Bree", 3, 0.0, 100.0, 0)])
+    assert_rows(
+        segments.segment_routes(clean_shipments(raw, LAST_DAY)),
+        [("Avon", "Bree", 3, 0.0, 100.0, 0)],
+    )
 
 
 def test_consensus_recovers_planted_reliability_and_beats_the_majority(spark):
@@ -151,30 +181,45 @@ def test_consensus_recovers_planted_reliability_and_beats_the_majority(spark):
     rows, majority_hits = [], 0
     for poll_id, truth in enumerate(truths):
         wrong = [status for status in consensus.STATUSES if status != truth]
-        votes = [truth if draw.random() < skill else draw.choice(wrong) for skill in planted.values()]
+        votes = [
+            truth if draw.random() < skill else draw.choice(wrong) for skill in planted.values()
+        ]
         rows += [(poll_id, "SH1", "SH1", vendor, vote) for vendor, vote in zip(planted, votes)]
         majority_hits += max(votes, key=votes.count) == truth
     rows += [(9000, "SH1", None, "vendor_a", None), (9001, "SH1", "SH2", "vendor_b", "delayed")]
-    schema = "poll_id bigint, requested_id string, shipment_id string, source_vendor string, normalised_status string"
+    schema = (
+        "poll_id bigint, requested_id string, shipment_id string, source_vendor string, "
+        "normalised_status string"
+    )
 
     polls = consensus.poll_votes(frame(spark, schema, rows))
     model = consensus.Consensus.fit(polls)
     assert model.accuracy() == pytest.approx(planted, abs=0.04)
-    inferred = rows_of(consensus.true_statuses(polls, model), "poll_id", "true_status", "votes", "confidence")
+    inferred = rows_of(
+        consensus.true_statuses(polls, model), "poll_id", "true_status", "votes", "confidence"
+    )
     hits = sum(row[1] == truth for row, truth in zip(inferred, truths))
     assert hits > max(0.93 * len(truths), majority_hits)
-    assert [(votes, confidence < 0.3) for _, _, votes, confidence in inferred[-2:]] == [(0, True)] * 2
+    assert [
+        (votes, confidence < 0.3) for _, _, votes, confidence in inferred[-2:]
+    ] == [(0, True)] * 2
 
 
 def test_planted_odd_journeys_stand_out_and_a_slow_route_does_not(spark):
     draw = random.Random(2)
 
-    def shipment(name, stops=("Hub",), pace=5.0, destination="Bree", last="DELIVERED", first="PICKUP"):
+    def shipment(
+        name, stops=("Hub",), pace=5.0, destination="Bree", last="DELIVERED", first="PICKUP"
+    ):
         visits = [(kind, stop) for stop in stops for kind in ("ARRIVED", "IN_TRANSIT")]
         steps = [(first, "Avon"), *visits, *([(last, destination)] if last else [])]
         pace *= draw.uniform(0.8, 1.25)
         events = [
-            {"ts": at(place * pace).isoformat(timespec="seconds") + "Z", "type": kind, "location": where}
+            {
+                "ts": at(place * pace).isoformat(timespec="seconds") + "Z",
+                "type": kind,
+                "location": where,
+            }
             for place, (kind, where) in enumerate(steps)
         ]
         return {"id": name, "route": {"destination": {"city": destination}}, "events": events}
@@ -186,7 +231,9 @@ def test_planted_odd_journeys_stand_out_and_a_slow_route_does_not(spark):
         shipment("misrouted", stops=("Hub", "Elsewhere", "Hub"), pace=2.5),
         shipment("never picked up", first="HELD"),
     ]
-    pages = frame(spark, CARRIER_PAGES.schema, [(1, at(days=20), json.dumps({"shipments": records}))])
+    pages = frame(
+        spark, CARRIER_PAGES.schema, [(1, at(days=20), json.dumps({"shipments": records}))]
+    )
     odd = anomalies.odd_journeys(pages).where(F.col("is_odd"))
     assert rows_of(odd, "shipment_id", "main_reason") == [
         ("lost", "silence"),
@@ -198,8 +245,13 @@ def test_planted_odd_journeys_stand_out_and_a_slow_route_does_not(spark):
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 def test_every_poll_and_every_scanned_shipment_is_scored(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    polls = rows_of(queries.infer_true_status(spark, data_dir), "poll_id", "requested_id", "confidence")
-    assert_rows([row[:2] for row in polls], spec_rows(data_dir, "vendor_verdicts", "DISTINCT poll_id, requested_id"))
+    polls = rows_of(
+        queries.infer_true_status(spark, data_dir), "poll_id", "requested_id", "confidence"
+    )
+    assert_rows(
+        [row[:2] for row in polls],
+        spec_rows(data_dir, "vendor_verdicts", "DISTINCT poll_id, requested_id"),
+    )
     assert all(0.25 <= row[2] <= 1 for row in polls)
 
     journeys = rows_of(queries.detect_odd_journeys(spark, data_dir), "shipment_id", "oddness")

@@ -86,8 +86,16 @@ def test_hub_importance_solves_the_pagerank_equations(registry):
 def test_roots_are_traced_through_long_chains_and_loops_are_recognised(spark):
     chain = [(f"N{depth}", f"N{depth - 1}", 1.0) for depth in range(38)]
     fan = [(f"F{number}", "N0", 0.5) for number in range(20)]
-    loops = [("self", "self", 1.0), ("a", "b", 1.0), ("b", "c", 1.0), ("c", "a", 1.0), ("tail", "a", 1.0)]
-    nodes = frame(spark, "node string, parent string, weight double", [*chain, *fan, *loops, ("x", None, 1.0)])
+    loops = [
+        ("self", "self", 1.0),
+        ("a", "b", 1.0),
+        ("b", "c", 1.0),
+        ("c", "a", 1.0),
+        ("tail", "a", 1.0),
+    ]
+    nodes = frame(
+        spark, "node string, parent string, weight double", [*chain, *fan, *loops, ("x", None, 1.0)]
+    )
     expected = [(f"N{depth}", "N0", depth, depth + 1.0) for depth in range(1, 38)]
     expected += [(name, "N0", 1, 1.5) for name, _, _ in fan]
     expected += [(name, None, None, None) for name, _, _ in loops]

@@ -88,7 +88,9 @@ def test_asof_join_finds_the_nearest_row(spark, forward, within):
 
 def test_spans_merge_exactly_up_to_the_gap(spark):
     gap = timedelta(minutes=30)
-    rows = [(key, time, time + timedelta(hours=3 * (n % 17 == 0)), 1) for key, time, n in timeline(6)]
+    rows = [
+        (key, time, time + timedelta(hours=3 * (n % 17 == 0)), 1) for key, time, n in timeline(6)
+    ]
     expected = []
     for group in grouped(rows):
         expected.append(group[0])
@@ -133,7 +135,9 @@ def test_salted_join_is_exact_and_spreads_the_hot_key(spark):
     known = {"hot": 1, "k7": 2, "unused": 3}
     facts = frame(spark, "id int, key string", enumerate(keys))
     with default_settings(spark, NO_SHORTCUTS):
-        joined = salted_join(facts, frame(spark, "key string, v int", known.items()), ["key"], "left")
+        joined = salted_join(
+            facts, frame(spark, "key string, v int", known.items()), ["key"], "left"
+        )
         rows = joined.select("id", "key", "v", F.spark_partition_id()).collect()
     assert_rows([row[:3] for row in rows], [(n, key, known.get(key)) for n, key in enumerate(keys)])
     assert max(Counter(row[3] for row in rows).values()) < len(keys) / 2

@@ -55,7 +55,9 @@ def test_filters_and_column_choices_reach_the_scan(plan_of):
     assert "origin" not in plan_of("overall_kpis", "formatted")
 
 
-@pytest.mark.parametrize("name", ["lookup_shipments", "admit_requests", "shipment_overview", "weather_skipped"])
+@pytest.mark.parametrize(
+    "name", ["lookup_shipments", "admit_requests", "shipment_overview", "weather_skipped"]
+)
 def test_nothing_is_broadcast_unless_spark_finds_it_small(spark, plan_of, name):
     with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert "Broadcast" not in plan_of(name)

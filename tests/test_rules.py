@@ -1,4 +1,4 @@
-"""The business rules, case by case, with the expected verdicts written out. All rows are made up."""
+"""The business rules, case by case, with the verdicts written out. All rows are made up."""
 
 import json
 import math
@@ -97,7 +97,9 @@ def test_request_rules(spark):
 def test_only_the_filters_are_case_folded(spark, status, carrier, expected):
     rows = [("A", "ACME", "delayed"), ("B", "ACME", "pending"), ("C", "acme", "Delayed")]
     registry = frame(spark, "shipment_id string, carrier string, status string", rows)
-    assert rows_of(filter_shipments(registry, status, carrier), "shipment_id") == list(zip(expected))
+    assert rows_of(
+        filter_shipments(registry, status, carrier), "shipment_id"
+    ) == list(zip(expected))
 
 
 def test_vendor_rules(spark):

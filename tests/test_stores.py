@@ -32,7 +32,9 @@ def test_a_failed_write_leaves_the_last_table_readable(spark, tmp_path):
     rows = frame(spark, SCHEMA, [("a", 1)])
     table.add(rows, "first")
     with pytest.raises(Exception, match="simulated stop"):
-        table.add(rows.withColumn("amount", F.raise_error("simulated stop").cast("bigint")), "second")
+        table.add(
+            rows.withColumn("amount", F.raise_error("simulated stop").cast("bigint")), "second"
+        )
     assert_rows(table.read(), [("a", 1)])
 
     table.add(rows, "other")
@@ -48,7 +50,9 @@ def test_small_loads_do_not_rewrite_a_large_table(spark, tmp_path):
     for load_id in (1, 2, 3):
         table.add(frame(spark, SCHEMA, [("k5", 1), ("new", 1)]), load_id)
     assert len(list(tmp_path.glob("*snapshot*"))) == 1
-    assert_rows(table.read_keys(frame(spark, "key string", [("k5",), ("new",)])), [("k5", 8), ("new", 3)])
+    assert_rows(
+        table.read_keys(frame(spark, "key string", [("k5",), ("new",)])), [("k5", 8), ("new", 3)]
+    )
 
     for load_id in (4, 5):
         table.add(frame(spark, SCHEMA, large), load_id)

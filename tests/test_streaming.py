@@ -46,7 +46,9 @@ def rig(spark, tmp_path):
 
 
 def answer(poll_id, vendor, hours, status=None, logged=None):
-    payload = status and json.dumps({"id": "SH1", "current_status": status, "trackingState": status})
+    payload = status and json.dumps(
+        {"id": "SH1", "current_status": status, "trackingState": status}
+    )
     return poll_id, f"vendor_{vendor}", "SH1", at(hours), at(logged or hours), 5, payload
 
 
@@ -79,11 +81,15 @@ def test_a_shipment_takes_its_figures_along_to_a_new_carrier(spark, rig, stop_at
     job = rig(feed.carrier_kpis, tables.RAW_SHIPMENTS, as_of=AS_OF)
 
     def figures():
-        return rows_of(feed.read_carrier_kpis(spark, job.output), "carrier", "shipments", "total_revenue")
+        return rows_of(
+            feed.read_carrier_kpis(spark, job.output), "carrier", "shipments", "total_revenue"
+        )
 
     job.deliver([feed_row(1, "A", day=2), feed_row(2, "B", day=2, carrier="BOLT")])
     assert figures() == [("ACME", 1, 100.0), ("BOLT", 1, 100.0)]
-    moved, outdated = feed_row(3, "A", day=3, carrier="BOLT", cost_usd="0.1"), feed_row(4, "B", day=1)
+    moved, outdated = (
+        feed_row(3, "A", day=3, carrier="BOLT", cost_usd="0.1"), feed_row(4, "B", day=1)
+    )
     job.deliver([moved, outdated], stop_at=stop_at)
     assert figures() == [("BOLT", 2, 100.1)]
 
@@ -126,7 +132,10 @@ def test_a_poll_is_gathered_across_batches_without_repeats_or_late_rows(spark, r
     first = answer(1, "b", 0, "DELAYED")
     job.deliver([first], stop_at="late_answers")
     job.deliver([first, answer(1, "a", 0, "lost", logged=1), answer(1, "c", 0, logged=1.01)])
-    assert_rows(vendors.read_polls(spark, job.output), [(1, "SH1", 2, 2, "vendor_a=lost;vendor_b=delayed", False)])
+    assert_rows(
+        vendors.read_polls(spark, job.output),
+        [(1, "SH1", 2, 2, "vendor_a=lost;vendor_b=delayed", False)],
+    )
     assert job.stored("late_answers", "source_vendor") == [("vendor_c",)]
 
 
@@ -153,7 +162,9 @@ def test_a_wrong_clock_does_not_make_other_attempts_late(spark, rig):
     job.deliver([attempt(1, 200, hours=9000, logged=2)], stop_at="late_attempts")
     job.deliver([attempt(2, 500, hours=2.25)])
     job.deliver([attempt(3, 200, hours=2.25, logged=3)])
-    windows = rows_of(tracking.read_error_windows(spark, job.output), "window_start", "attempts", "error_pct")
+    windows = rows_of(
+        tracking.read_error_windows(spark, job.output), "window_start", "attempts", "error_pct"
+    )
     assert windows[:4] == [(at(start), 2, 50.0) for start in (1.5, 1.75, 2, 2.25)]
     assert [count for _, count, _ in windows[4:]] == [1] * 4
 
@@ -164,7 +175,11 @@ def test_a_fallback_improves_when_the_vendor_log_catches_up(spark, rig):
     def statuses():
         return rows_of(fallback.read_fallbacks(spark, job.output), "attempt", "fallback_status")
 
-    job.deliver([attempt(1, 500, hours=24), attempt(2, 503, hours=25)], [answer(1, "a", 0, "pending")])
+    job.deliver(
+        [attempt(1, 500, hours=24), attempt(2, 503, hours=25)], [answer(1, "a", 0, "pending")]
+    )
     assert statuses() == [(1, "pending"), (2, None)]
-    job.deliver([], [answer(2, "b", 24.5, "DELAYED"), answer(2, "a", 24.5, "held")], stop_at="fallbacks")
+    job.deliver(
+        [], [answer(2, "b", 24.5, "DELAYED"), answer(2, "a", 24.5, "held")], stop_at="fallbacks"
+    )
     assert statuses() == [(1, "pending"), (2, "held")]
