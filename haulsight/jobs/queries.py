@@ -10,7 +10,7 @@ from haulsight.plans.pages.records import FLAT_SCHEMA
 from haulsight.plans.vendors.reach import shipments_polled
 from haulsight.sources import formats
 from haulsight.sources.replay import as_files, as_loads
-from haulsight.sources.scratch import scratch_path
+from haulsight.sources.scratch import scratch_path, scratch_scope
 from haulsight.sources.tables import (
     CARRIER_PAGES,
     CARRIERS,
@@ -41,8 +41,9 @@ def write_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_shipments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed row as the cleaner wrote it, to either output."""
     output = scratch_path(spark, "cleaned-feed")
-    feed = as_files(RAW_SHIPMENTS.load(spark, data_dir), "csv")
-    cleaning.clean_shipments(spark, feed, output, LAST_DAY)
+    with scratch_scope(spark):
+        feed = as_files(RAW_SHIPMENTS.load(spark, data_dir), "csv")
+        cleaning.clean_shipments(spark, feed, output, LAST_DAY)
     clean = formats.scan_csv(spark, f"{output}/clean", RAW_SHIPMENTS.schema)
     rejected = formats.scan_csv(spark, f"{output}/rejected", incremental.REJECTED_SCHEMA)
     return clean.unionByName(rejected, allowMissingColumns=True).fillna("", REASONS)
@@ -58,23 +59,26 @@ def clean_uploads_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def operations_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the operations report on the clean feed."""
     output = scratch_path(spark, "operations-report")
-    reporting.operations_report(spark, as_files(clean_rows(spark, data_dir), "csv"), output)
+    with scratch_scope(spark):
+        reporting.operations_report(spark, as_files(clean_rows(spark, data_dir), "csv"), output)
     return reporting.report_lines(spark, output)
 
 
 def daily_close_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily carrier summaries after the feed has been closed load by load."""
     output = scratch_path(spark, "daily-close")
-    loads = as_loads(RAW_SHIPMENTS.load(spark, data_dir), "line_id")
-    incremental.daily_close(spark, loads, output, LAST_DAY, "parquet")
+    with scratch_scope(spark):
+        loads = as_loads(RAW_SHIPMENTS.load(spark, data_dir), "line_id")
+        incremental.daily_close(spark, loads, output, LAST_DAY, "parquet")
     return incremental.daily_summaries(spark, output)
 
 
 def upsert_current_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shipment's latest state after the feed has been merged load by load."""
     output = scratch_path(spark, "current-shipments")
-    loads = as_loads(RAW_SHIPMENTS.load(spark, data_dir), "line_id")
-    incremental.upsert_shipments(spark, loads, output, LAST_DAY, "parquet")
+    with scratch_scope(spark):
+        loads = as_loads(RAW_SHIPMENTS.load(spark, data_dir), "line_id")
+        incremental.upsert_shipments(spark, loads, output, LAST_DAY, "parquet")
     return incremental.current_shipments(spark, output).read()
 
 
@@ -88,7 +92,9 @@ def shipment_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def flatten_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat shipment table that was written from the carrier pages."""
     output = scratch_path(spark, "flat-pages")
-    publishing.flatten_pages(spark, as_files(CARRIER_PAGES.load(spark, data_dir), "json"), output)
+    with scratch_scope(spark):
+        pages = as_files(CARRIER_PAGES.load(spark, data_dir), "json")
+        publishing.flatten_pages(spark, pages, output)
     schema = f"page_id bigint, item_no bigint, {FLAT_SCHEMA}"
     return formats.scan_csv(spark, f"{output}/shipments", schema)
 
@@ -96,8 +102,9 @@ def flatten_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_page_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shipment's newest flat record after the pages have been merged load by load."""
     output = scratch_path(spark, "page-shipments")
-    loads = as_loads(CARRIER_PAGES.load(spark, data_dir), "page_id")
-    incremental.merge_pages(spark, loads, output, "parquet")
+    with scratch_scope(spark):
+        loads = as_loads(CARRIER_PAGES.load(spark, data_dir), "page_id")
+        incremental.merge_pages(spark, loads, output, "parquet")
     return incremental.page_shipments(spark, output).read().drop("item_no")
 
 

@@ -43,11 +43,10 @@ class Registry:
 
     def apply(self, requests: DataFrame, carriers: DataFrame) -> dict[str, int]:
         """Decide the requests not decided before, and return how many had each outcome."""
-        numbers = requests.select("request_id")
-        undecided = requests.dropDuplicates(["request_id"])
-        for table in (self._shipments, self._refused):
-            undecided = undecided.join(table.read_keys(numbers), "request_id", "left_anti")
         taken = self._shipments.read_keys(requests.select("shipment_id"))
+        refused = self._refused.read_keys(requests.select("request_id"))
+        decided = taken.select("request_id").dropna().union(refused.select("request_id"))
+        undecided = requests.distinct().join(decided, "request_id", "left_anti")
         with cached(admit_requests(undecided, taken, carriers)) as decisions:
             counts = dict.fromkeys(HTTP_STATUS, 0)
             counts.update(decisions.groupBy("outcome").count().collect())

@@ -10,7 +10,7 @@ import json
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulsight.plans.vendors.statuses import DEFINITE_STATUSES, UNKNOWN, VENDORS
@@ -26,6 +26,10 @@ _COMBINATIONS = np.array(list(np.ndindex(*[len(VOTES)] * len(VENDORS))))
 VERDICT_SCHEMA = (
     "true_status string, confidence double, most_trusted_vendor string, vendor_accuracy double"
 )
+RELIABILITY_SCHEMA = (
+    "source_vendor string, true_status string, reported_status string, chance double, "
+    "vendor_accuracy double"
+)
 
 MAX_ITERATIONS = 1_000
 TOLERANCE = 1e-9
@@ -54,10 +58,15 @@ def poll_votes(normalised: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Consensus:
-    """How common each status is, and ``confusion[vendor, status, vote]``, a vote's probability."""
+    """What was learned from ``polls`` polls.
+
+    ``prevalence[status]`` is how common a status is, and ``confusion[vendor, status, vote]`` how
+    likely a vote is if the vendor answers at all.
+    """
 
     prevalence: np.ndarray
     confusion: np.ndarray
+    polls: int
 
     @classmethod
     def fit(cls, polls: DataFrame) -> "Consensus":
@@ -80,7 +89,7 @@ class Consensus:
         confusion = cast / cast[:, :, 1:].sum(axis=2, keepdims=True)
         confusion[:, :, 0] = 1
         prevalence = polls.sum(axis=0) + PRIOR_VOTES
-        return cls(prevalence / prevalence.sum(), confusion)
+        return cls(prevalence / prevalence.sum(), confusion, round(polls.sum()))
 
     def posterior(self) -> np.ndarray:
         """For each combination of votes, the probability of each status."""
@@ -98,6 +107,28 @@ class Consensus:
         }
 
 
+def _literal(records: list[dict], schema: str) -> Column:
+    return F.from_json(F.lit(json.dumps(records)), f"array<struct<{schema}>>")
+
+
+def vendor_reliability(spark: SparkSession, model: Consensus) -> DataFrame:
+    """The ``chance`` of each thing that a vendor may say, given the shipment's true status."""
+    accuracy = model.accuracy()
+    rows = [
+        {
+            "source_vendor": vendor.name,
+            "true_status": status,
+            "reported_status": vote,
+            "chance": chance,
+            "vendor_accuracy": accuracy[vendor.name],
+        }
+        for vendor, confusion in zip(VENDORS, model.confusion)
+        for status, chances in zip(STATUSES, confusion)
+        for vote, chance in zip(VOTES[1:], chances[1:])
+    ]
+    return spark.tvf.inline(_literal(rows if model.polls else [], RELIABILITY_SCHEMA))
+
+
 def true_statuses(polls: DataFrame, model: Consensus) -> DataFrame:
     """Every poll's likeliest status, its probability, and the most trusted vendor that answered.
 
@@ -116,6 +147,5 @@ def true_statuses(polls: DataFrame, model: Consensus) -> DataFrame:
                 "vendor_accuracy": accuracy.get(trusted),
             }
         )
-    by_combination = F.from_json(F.lit(json.dumps(verdicts)), f"array<struct<{VERDICT_SCHEMA}>>")
-    judged = polls.withColumn("verdict", by_combination[F.col("combination")])
+    judged = polls.withColumn("verdict", _literal(verdicts, VERDICT_SCHEMA)[F.col("combination")])
     return judged.select("poll_id", "requested_id", "votes", "verdict.*")

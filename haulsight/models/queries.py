@@ -54,6 +54,12 @@ def infer_true_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return consensus.true_statuses(polls, consensus.Consensus.fit(polls))
 
 
+def vendor_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which statuses each vendor mistakes for which, learned from the vendors' agreement."""
+    polls = consensus.poll_votes(load_normalised_answers(spark, data_dir))
+    return consensus.vendor_reliability(spark, consensus.Consensus.fit(polls))
+
+
 def detect_odd_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each shipment's scan sequence and timing are for its route."""
     return anomalies.odd_journeys(CARRIER_PAGES.load(spark, data_dir))

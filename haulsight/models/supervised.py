@@ -11,7 +11,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulsight.functions.numeric import exact_sum, ratio
 from haulsight.sources.formats import write_files
+from haulsight.sources.scratch import materialize_measured
 
 log = logging.getLogger(__name__)
 
@@ -20,9 +22,16 @@ TOLERANCE = 1e-4
 MAX_HASH_BITS = 22
 
 
-def _hash_size(rows: int) -> int:
-    """Room enough to keep the categories of ``rows`` examples mostly apart."""
-    return 2 ** min(max(10, (2 * rows).bit_length()), MAX_HASH_BITS)
+def _condense(training: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One weighted row per distinct example. A linear model learns the same from these."""
+    mean_label = [] if "label" in keys else [ratio(exact_sum("label"), F.count("*")).alias("label")]
+    condensed = training.groupBy(*keys).agg(F.count("*").alias("weight"), *mean_label)
+    return condensed.sortWithinPartitions(*keys)
+
+
+def _hash_size(categories: int) -> int:
+    """Room enough to keep this many categories mostly apart."""
+    return 2 ** min((4 * categories + 1000).bit_length(), MAX_HASH_BITS)
 
 
 def train_and_score(
@@ -39,20 +48,27 @@ def train_and_score(
     simply has no effect. ``shrinkage`` is about how many rows a category needs to get half its
     effect. ``estimate`` is a probability for a classifier, and null if ``training`` is empty.
     """
-    rows = training.count()
-    if not rows:
+    is_classifier = learner is LogisticRegression
+    examples, found = materialize_measured(
+        _condense(training, [*features, "label"] if is_classifier else features),
+        rows=F.sum("weight"),
+        categories=sum(F.approx_count_distinct(name) for name in features),
+    )
+    if not found["rows"]:
         log.warning("There is nothing to learn from, so no model is saved at %s", model_path)
         return unseen.withColumn("estimate", F.lit(None).cast("double"))
-    hasher = FeatureHasher(
-        inputCols=list(features), outputCol="features", numFeatures=_hash_size(rows)
-    )
+    size, penalty = _hash_size(found["categories"]), shrinkage / found["rows"]
+    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=size)
     linear = learner(
-        regParam=shrinkage / rows, standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE
+        weightCol="weight",
+        regParam=penalty,
+        standardization=False,
+        maxIter=MAX_ITERATIONS,
+        tol=TOLERANCE,
     )
-    Pipeline(stages=[hasher, linear]).fit(training).write().overwrite().save(model_path)
+    Pipeline(stages=[hasher, linear]).fit(examples).write().overwrite().save(model_path)
 
     scored = PipelineModel.load(model_path).transform(unseen)
-    is_classifier = learner is LogisticRegression
     estimate = vector_to_array(F.col("probability"))[1] if is_classifier else F.col("prediction")
     return scored.select(*unseen.columns, estimate.alias("estimate"))
 

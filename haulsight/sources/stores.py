@@ -73,7 +73,9 @@ class LoadTable:
 
     def _scan(self, finished: list[_Load]) -> DataFrame:
         folders = [load.folder for load in _since_snapshot(finished)]
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        rows = self.spark.read.schema(self.schema).parquet(*folders)
+        # The limit tells the planner that the table is empty, so it drops joins with it.
+        return rows if folders else rows.limit(0)
 
 
 class MergeTable(LoadTable):

@@ -10,7 +10,7 @@ from haulsight.functions.rules import REASONS
 from haulsight.jobs.registration import Registry
 from haulsight.period import LAST_DAY
 from haulsight.sources.replay import as_loads, replay
-from haulsight.sources.scratch import scratch_path
+from haulsight.sources.scratch import scratch_path, scratch_scope
 from haulsight.sources.tables import (
     CARRIER_PAGES,
     CARRIERS,
@@ -45,15 +45,18 @@ def _backfill(
     **options: object,
 ) -> str:
     """Replay ``tables`` through ``job`` into a scratch output, and return that output."""
-    output, checkpoint = scratch_path(spark, job.__name__), scratch_path(spark, "checkpoint")
-
-    def start(*inboxes: str) -> StreamingQuery:
-        return job(spark, *inboxes, output, checkpoint, file_format=file_format, **options)
-
-    loads = [
-        as_loads(table.load(spark, data_dir), ARRIVAL_ORDER[table], file_format) for table in tables
-    ]
-    replay(spark, start, *loads)
+    output = scratch_path(spark, job.__name__)
+    with scratch_scope(spark):
+        checkpoint = scratch_path(spark, "checkpoint")
+
+        def start(*inboxes: str) -> StreamingQuery:
+            return job(spark, *inboxes, output, checkpoint, file_format=file_format, **options)
+
+        loads = [
+            as_loads(table.load(spark, data_dir), ARRIVAL_ORDER[table], file_format)
+            for table in tables
+        ]
+        replay(spark, start, *loads)
     return output
 
 

@@ -195,6 +195,10 @@ def test_consensus_recovers_planted_reliability_and_beats_the_majority(spark):
     polls = consensus.poll_votes(frame(spark, schema, rows))
     model = consensus.Consensus.fit(polls)
     assert model.accuracy() == pytest.approx(planted, abs=0.04)
+    reliability = consensus.vendor_reliability(spark, model)
+    for vendor, truth, reported, chance, _ in rows_of(reliability):
+        expected = planted[vendor] if reported == truth else (1 - planted[vendor]) / 3
+        assert chance == pytest.approx(0 if reported == "other" else expected, abs=0.06)
     inferred = rows_of(
         consensus.true_statuses(polls, model), "poll_id", "true_status", "votes", "confidence"
     )
