@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from haulsight.functions.rules import REASONS
 from haulsight.plans.feed import kpis, quality, state
 from haulsight.plans.pages import records
-from haulsight.session import shuffle_partitions
+from haulsight.session import tasks_for
 from haulsight.sources import files
 from haulsight.sources.scratch import cached
 from haulsight.sources.stores import LoadTable, MergeTable
@@ -103,12 +103,12 @@ def _replace_partitions(df: DataFrame, folder: str, *partition_by: str) -> None:
     writer.parquet(folder, mode="overwrite", partitionBy=list(partition_by))
 
 
-def _restate(spark: SparkSession, output: str, days: list[date]) -> None:
+def _restate(spark: SparkSession, output: str, days: list[date], tasks: int) -> None:
     folders = [f"{output}/clean/feed_date={day}" for day in days]
     reader = spark.read.schema(f"{RAW_SHIPMENTS.schema}, load string")
     stored = reader.option("basePath", f"{output}/clean").parquet(*folders)
     summaries = kpis.carrier_kpis(quality.with_types(stored), per=["feed_date"])
-    by_day = summaries.repartition(shuffle_partitions(spark), "feed_date")
+    by_day = summaries.repartition(min(len(days), tasks), "feed_date")
     _replace_partitions(by_day, f"{output}/summaries", "feed_date")
 
 
@@ -125,15 +125,16 @@ def daily_close(
     files.make_folder(spark, f"{output}/summaries")
     applied, restated = 0, set()
     for name, raw in _new_loads(RAW_SHIPMENTS, source, file_format, ledger):
+        tasks = tasks_for(spark, files.size_in_bytes(spark, f"{source}/{name}"))
         # Ranges give each day few files, yet share a heavy day among many tasks.
-        by_day = raw.repartitionByRange(shuffle_partitions(spark), "feed_date", "line_id")
+        by_day = raw.repartitionByRange(tasks, "feed_date", "line_id")
         with cached(quality.tag_rejections(by_day, as_of)) as tagged:
             clean, rejected = quality.split_rows(tagged.withColumn("load", F.lit(name)))
             _replace_partitions(clean, f"{output}/clean", "feed_date", "load")
             _replace_partitions(rejected, f"{output}/rejected", "feed_date", "load")
             days = [row.feed_date for row in clean.select("feed_date").distinct().collect()]
             if days:
-                _restate(spark, output, days)
+                _restate(spark, output, days, tasks)
             ledger.add(tagged.groupBy("feed_date").agg(*quality.quality_counts()), name)
         applied += 1
         restated.update(days)

@@ -1,7 +1,8 @@
-"""Spark settings."""
+"""Spark settings and sizing."""
 
+import math
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -11,6 +12,9 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# How many bytes of compressed input are worth a task, and how many one task should get at most.
+MIN_TASK_BYTES, MAX_TASK_BYTES = 128 * 1024, 128 * 1024**2
+
 
 def get_session(app_name: str = "haulsight") -> SparkSession:
     """The command line's session; the master and all sizing come from ``spark-submit``."""
@@ -22,14 +26,29 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, size_in_bytes: int) -> int:
+    """How many tasks suit an input: one per core if it is large enough, and more if it is huge."""
+    worthwhile = min(spark.sparkContext.defaultParallelism, size_in_bytes // MIN_TASK_BYTES)
+    return max(1, worthwhile, math.ceil(size_in_bytes / MAX_TASK_BYTES))
+
+
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Inside the block, use those of ``settings`` for which the session has no value of its own."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Use ``settings`` inside the block, and put the session's own values back afterwards."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager[None]:
+    """``with_settings`` for just those settings that the session has no value for."""
+    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+    return with_settings(spark, unset)

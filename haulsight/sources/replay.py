@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from haulsight.functions.times import epoch_micros
+from haulsight.session import tasks_for, with_settings
 from haulsight.sources import files
 from haulsight.sources.formats import write_files
 from haulsight.sources.scratch import scratch_path
@@ -50,8 +51,13 @@ def replay(spark: SparkSession, start: Callable[..., StreamingQuery], *sources:
     waiting = [files.list_names(spark, source) for source in sources]
     for inbox in inboxes:
         files.make_folder(spark, inbox)
+    # The first start fixes the number of state partitions, so it is fitted to the whole input.
+    size = sum(files.size_in_bytes(spark, source) for source in sources)
+    sizing = {"spark.sql.shuffle.partitions": str(tasks_for(spark, size))}
     for turn in range(max(1, *map(len, waiting))):
         for source, inbox, names in zip(sources, inboxes, waiting):
             if turn < len(names):
                 files.rename(spark, f"{source}/{names[turn]}", f"{inbox}/{names[turn]}")
-        start(*inboxes).awaitTermination()
+        with with_settings(spark, sizing):
+            query = start(*inboxes)
+        query.awaitTermination()

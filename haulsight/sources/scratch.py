@@ -12,6 +12,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from haulsight.session import with_defaults
 from haulsight.sources.files import resolve
 
 SETTING = "spark.checkpoint.dir"
@@ -76,7 +77,11 @@ def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame,
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` in the executors' memory and disks while several writes read it."""
+    # Without this, Spark would keep every shuffle partition, and each would become a tiny file.
+    coalescing = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with with_defaults(df.sparkSession, coalescing):
+        df.persist()
     try:
-        yield df.persist()
+        yield df
     finally:
         df.unpersist()

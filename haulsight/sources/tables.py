@@ -5,19 +5,17 @@ from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
+from haulsight.session import tasks_for
 from haulsight.sources.files import data_file_sizes
 from haulsight.sources.formats import read_files, stream_files
 
-# A task is not worth starting for less, and a file of more is expected to split by itself.
-MIN_TASK_BYTES, MAX_TASK_BYTES = 128 * 1024, 128 * 1024**2
-
 
 def _on_all_cores(df: DataFrame, path: str) -> DataFrame:
     """Spread an input of a few modest files over the cores. A large input is never shuffled."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     sizes = list(islice(data_file_sizes(df.sparkSession, path), cores))
-    tasks = min(cores, sum(sizes) // MIN_TASK_BYTES)
-    if 2 * len(sizes) < tasks and sum(sizes) < cores * MAX_TASK_BYTES:
+    tasks = tasks_for(df.sparkSession, sum(sizes))
+    if 2 * len(sizes) < tasks <= cores:
         return df.repartition(tasks)
     return df
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from haulsight.functions.times import HOUR, epoch_micros
-from haulsight.session import default_settings
+from haulsight.session import with_defaults
 from haulsight.sources.scratch import materialize_measured, scratch_scope
 
 # A query takes these when it starts, unless the session says otherwise.
@@ -50,7 +50,7 @@ def for_each_batch(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(handle).outputMode(mode).trigger(**trigger)
-    with default_settings(stream.sparkSession, STREAM_SETTINGS):
+    with with_defaults(stream.sparkSession, STREAM_SETTINGS):
         return writer.start(checkpointLocation=checkpoint)
 
 

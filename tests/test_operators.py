@@ -15,7 +15,7 @@ from haulsight.operators.intervals import merge_spans
 from haulsight.operators.ordered import with_previous, with_rank, with_row_number
 from haulsight.operators.quantiles import exact_quantile
 from haulsight.operators.skew import heavy_hitters, salted_join
-from haulsight.session import default_settings
+from haulsight.session import with_settings
 from tests.support import assert_rows, at, edit_distance, frame
 
 TIMELINE = "key string, time timestamp_ntz, id int"
@@ -58,7 +58,7 @@ def test_previous_values_are_handed_across_slices_even_when_null(spark):
 
 def test_rank_runs_on_across_partitions(spark):
     rows = timeline(3)
-    with default_settings(spark, NO_SHORTCUTS):
+    with with_settings(spark, NO_SHORTCUTS):
         ranked = with_rank(frame(spark, TIMELINE, rows), "rank", ["key", "time", "id"])
     assert_rows(ranked, [(*row, rank) for rank, row in enumerate(sorted(rows), 1)])
 
@@ -134,7 +134,7 @@ def test_salted_join_is_exact_and_spreads_the_hot_key(spark):
     keys = ["hot"] * 6000 + [None] * 2000 + [f"k{number}" for number in range(4000)]
     known = {"hot": 1, "k7": 2, "unused": 3}
     facts = frame(spark, "id int, key string", enumerate(keys))
-    with default_settings(spark, NO_SHORTCUTS):
+    with with_settings(spark, NO_SHORTCUTS):
         joined = salted_join(
             facts, frame(spark, "key string, v int", known.items()), ["key"], "left"
         )

@@ -3,7 +3,7 @@
 import pytest
 
 from haulsight.catalog import all_queries
-from haulsight.session import default_settings
+from haulsight.session import with_settings
 
 QUERIES = all_queries()
 PLAN_QUERIES = [name for name, query in QUERIES.items() if ".plans." in query.__module__]
@@ -59,5 +59,5 @@ def test_filters_and_column_choices_reach_the_scan(plan_of):
     "name", ["lookup_shipments", "admit_requests", "shipment_overview", "weather_skipped"]
 )
 def test_nothing_is_broadcast_unless_spark_finds_it_small(spark, plan_of, name):
-    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert "Broadcast" not in plan_of(name)
