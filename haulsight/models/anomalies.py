@@ -20,7 +20,7 @@ from haulsight.functions.times import HOUR, elapsed
 from haulsight.operators.ordered import with_previous
 from haulsight.operators.skew import salted_join
 from haulsight.plans.pages.records import current_records
-from haulsight.plans.pages.scans import ARRIVED, DELIVERED, SCAN_KEY, listed_events
+from haulsight.plans.pages.scans import ARRIVED, DELIVERED, SCAN_KEY, SCAN_ORDER, listed_events
 from haulsight.sources.scratch import materialize
 
 ROUTE = ("origin_city", "destination_city")
@@ -37,14 +37,8 @@ ODD_SCORE = 3.0
 
 def _steps(scans: DataFrame) -> DataFrame:
     """Each scan against the one before: that scan's type, the change of place and the gap."""
-    steps = with_previous(
-        scans.withColumn("scan", F.struct(*SCAN_KEY[1:])),
-        "before",
-        "scan",
-        ["shipment_id"],
-        "event_time",
-        ["event_type", "location"],
-    )
+    whole = scans.withColumn("scan", F.struct(*SCAN_ORDER))
+    steps = with_previous(whole, "before", "scan", ["shipment_id"], SCAN_ORDER)
     return steps.select(
         "shipment_id",
         "event_time",

@@ -3,12 +3,11 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulsight.functions.times import HOUR, MICROSECOND, epoch_micros
-from haulsight.operators.ordered import SLICE, earlier_slices
-from haulsight.sources.scratch import materialize
+from haulsight.operators.keyed import Order, last_per_key
+from haulsight.operators.ordered import with_previous
 
 
 def asof_join(
@@ -17,10 +16,9 @@ def asof_join(
     keys: Sequence[str],
     left_time: str,
     right_time: str,
-    tie_break: Sequence[Column | str] = (),
+    tie_break: Order = (),
     within: timedelta | None = None,
     forward: bool = False,
-    slice_width: timedelta = HOUR,
 ) -> DataFrame:
     """Give every ``left`` row the columns of its key's latest ``right`` row at or before it.
 
@@ -28,47 +26,29 @@ def asof_join(
     The columns are null without a match, or if the match is further away than ``within``. Apart
     from ``keys``, the two sides must not share a column name.
 
-    No pairs are formed. Both sides are laid on one timeline per key, which is cut into slices
-    so that a hot key is sorted by many tasks. Each slice starts with the best ``right`` row of
-    the slices before it.
+    No pairs are formed. Both sides are sorted into one timeline, on which each ``left`` row takes
+    the last ``right`` row before it.
     """
-    values = [name for name in right.columns if name not in keys]
-    direction = -1 if forward else 1
 
-    def position(time: str) -> Column:
-        return (epoch_micros(F.col(time)) * direction).alias("_at")
+    def on_timeline(side: DataFrame, time: str, name: str) -> DataFrame:
+        row = F.struct(*side.drop(*keys).columns)
+        return side.select(*keys, F.col(time).alias("_time"), row.alias(name))
 
-    own_columns = F.struct(*[name for name in left.columns if name not in keys])
-    askers = left.select(*keys, position(left_time), own_columns.alias("_asker"))
-    offer = F.struct(position(right_time), *tie_break, F.struct(*values).alias("_row"))
-    offers = right.dropna(subset=[*keys, right_time]).select(
-        *keys, position(right_time), offer.alias("_offer")
+    moment = [*keys, right_time]
+    best = last_per_key(right.dropna(subset=moment), moment, [right_time, *tie_break])
+    timeline = on_timeline(left, left_time, "_left").unionByName(
+        on_timeline(best, right_time, "_right"), allowMissingColumns=True
     )
-    timeline = materialize(askers.unionByName(offers, allowMissingColumns=True)).withColumn(
-        SLICE, F.floor(F.col("_at") / (slice_width // MICROSECOND))
-    )
-
-    asks = F.col("_asker").isNotNull()
-    carried_in = (
-        timeline.groupBy(*keys, SLICE)
-        .agg(F.max("_offer").alias("_best"), F.bool_or(asks).alias("_asked"))
-        .withColumn("_offer", F.max("_best").over(earlier_slices(keys)))
-        .where(F.col("_asked") & F.col("_offer").isNotNull())
-        .select(*keys, SLICE, "_offer", "_offer._at")
-    )
-    so_far = (
-        Window.partitionBy(*keys, SLICE)
-        .orderBy("_at", asks)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    matched = (
-        timeline.unionByName(carried_in, allowMissingColumns=True)
-        .withColumn("_match", F.max("_offer").over(so_far))
-        .where(asks)
-    )
-    if within is not None:
-        near = F.col("_at") - F.col("_match._at") <= within // MICROSECOND
-        matched = matched.withColumn("_match", F.when(near, F.col("_match")))
-    return matched.select(
-        *[name if name in keys else f"_asker.{name}" for name in left.columns], "_match._row.*"
+    is_left = F.col("_left").isNotNull()
+    # The hash lets the sort split even the rows that share their key and time.
+    order = [F.desc("_time") if forward else F.asc("_time"), is_left, F.hash("_left")]
+    matched = with_previous(timeline, "_match", "_right", keys, order, ignore_nulls=True)
+
+    distance = F.abs(F.col("_time") - F.col("_match")[right_time])
+    near = distance.isNotNull() if within is None else distance <= F.lit(within)
+    own_columns = [name if name in keys else f"_left.{name}" for name in left.columns]
+    return (
+        matched.where(is_left)
+        .withColumn("_match", F.when(near, F.col("_match")))
+        .select(*own_columns, "_match.*")
     )

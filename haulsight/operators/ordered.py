@@ -1,43 +1,68 @@
 """Row numbers and predecessors without one window over all the rows of a key.
 
-A key's timeline is cut into slices. Windows run inside each slice, in parallel, and a second
-window passes one summary row per slice along the timeline. The calendar bounds that second
-window, however many rows the key has. Keys and times must not be null.
+A distributed sort cuts the table into slices of about equal size, so a hot key spans many slices
+however its rows bunch together. No step needs more than a slice, or one row from each slice.
 """
 
 from collections.abc import Sequence
-from datetime import timedelta
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulsight.functions.times import HOUR, period_number
+from haulsight.operators.keyed import Order
+from haulsight.operators.skew import salted_join
 from haulsight.sources.scratch import materialize
 
-SLICE = "_slice"
+_PRECEDING = (Window.unboundedPreceding, -1)
 
 
-def earlier_slices(keys: Sequence[str]) -> WindowSpec:
-    """Over one row per key and slice: the key's slices before the current one."""
-    return Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+def _sorted_slices(df: DataFrame, order: Order) -> DataFrame:
+    """``df`` with each row's ``_slice`` and a ``_place`` that rises with ``order``.
 
+    It is stored because the sort cuts by sampling: a second evaluation could cut elsewhere.
+    """
+    marks = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    return materialize(df.orderBy(*order).withColumns(marks))
 
-def with_row_number(
-    df: DataFrame,
-    name: str,
-    keys: Sequence[str],
-    time: str,
-    tie_break: Sequence[str] = (),
-    slice_width: timedelta = HOUR,
-) -> DataFrame:
-    """Number each key's rows from 1 by ``time``, then by ``tie_break``."""
-    sliced = materialize(df.withColumn(SLICE, period_number(F.col(time), slice_width)))
-    rows_before = F.coalesce(F.sum("count").over(earlier_slices(keys)), F.lit(0))
-    offsets = sliced.groupBy(*keys, SLICE).count().select(*keys, SLICE, rows_before.alias(name))
-    inside = Window.partitionBy(*keys, SLICE).orderBy(time, *tie_break)
-    number = F.col(name) + F.row_number().over(inside)
-    return sliced.join(offsets, [*keys, SLICE]).select(*df.columns, number.alias(name))
+
+def _position(slices: DataFrame) -> Column:
+    """Each row's position in the whole table, from 1. Only the slices' sizes are collected."""
+    sizes = sorted(slices.groupBy("_slice").agg(F.min("_place"), F.count("*")).collect())
+    first_positions = accumulate((size for _, _, size in sizes), initial=1)
+    shifts = {number: first - place for (number, place, _), first in zip(sizes, first_positions)}
+    by_slice = [shifts.get(number, 0) for number in range(max(shifts, default=0) + 1)]
+    return F.col("_place") + F.lit(by_slice)[F.col("_slice")]
+
+
+def _carried_in(slices: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each slice, the last ``_note`` that earlier slices left for its first key."""
+    key, note = F.struct(*keys), F.col("_note")
+    first_key = F.struct(F.min(key).alias("_key"), F.lit(None).alias("_note"))
+    last_note = F.max_by(F.struct(key.alias("_key"), note), note["_place"])
+    earlier = Window.partitionBy("_key").orderBy("_slice").rangeBetween(*_PRECEDING)
+    return (
+        slices.groupBy("_slice")
+        .agg(F.array(first_key, last_note).alias("_ends"))
+        .select("_slice", F.inline("_ends"))
+        .withColumn("_carried", F.max(note).over(earlier))
+        .where(note.isNull() & F.col("_carried").isNotNull())
+        .select("_slice", "_key.*", F.col("_carried").alias("_note"))
+    )
+
+
+def with_rank(df: DataFrame, name: str, order: Order) -> DataFrame:
+    """Number all rows from 1 by ``order``."""
+    slices = _sorted_slices(df, order)
+    return slices.select(*df.columns, _position(slices).alias(name))
+
+
+def with_row_number(df: DataFrame, name: str, keys: Sequence[str], order: Order) -> DataFrame:
+    """Number each key's rows from 1 by ``order``; rows with a null key get no number."""
+    ranked = with_rank(df, "_rank", [*keys, *order])
+    firsts = ranked.groupBy(*keys).agg(F.min("_rank").alias("_first"))
+    number = F.col("_rank") - F.col("_first") + 1
+    return salted_join(ranked, firsts, keys, "left").select(*df.columns, number.alias(name))
 
 
 def with_previous(
@@ -45,38 +70,23 @@ def with_previous(
     name: str,
     value: str,
     keys: Sequence[str],
-    time: str,
-    tie_break: Sequence[str] = (),
-    slice_width: timedelta = HOUR,
+    order: Order,
+    ignore_nulls: bool = False,
 ) -> DataFrame:
-    """Add the ``value`` of the key's preceding row, by ``time`` and then ``tie_break``."""
-    inside = Window.partitionBy(*keys, SLICE).orderBy(time, *tie_break)
-    whole_slice = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rows = df.withColumn(SLICE, period_number(F.col(time), slice_width)).withColumns(
-        {
-            name: F.lag(value).over(inside),
-            "_opens_slice": F.row_number().over(inside) == 1,
-            "_closing_value": F.last(value).over(whole_slice),
-        }
-    )
-    handed_over = F.lag("_closing_value").over(Window.partitionBy(*keys).orderBy(SLICE))
-    openers = rows.where("_opens_slice").withColumn(name, handed_over)
-    return rows.where(~F.col("_opens_slice")).unionByName(openers).select(*df.columns, name)
-
+    """Add the ``value`` of the key's preceding row by ``order``, or its last non-null one.
 
-def with_rank(df: DataFrame, name: str, order: Sequence[Column | str]) -> DataFrame:
-    """Number all rows from 1 by ``order``, with a distributed sort instead of a one-task window.
-
-    Only the size of each sorted partition is collected.
+    The window runs inside each slice. Only a slice's first key can continue from earlier slices,
+    so one row per slice is all that has to be carried over.
     """
-    placed = materialize(
-        df.orderBy(*order).withColumns(
-            {"_part": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-        )
+    note = F.struct("_place", F.col(value).alias("value"))
+    noted = _sorted_slices(df, [*keys, *order]).withColumn(
+        "_note", F.when(F.col(value).isNotNull(), note) if ignore_nulls else note
+    )
+    # A carried row has no place, so it sorts ahead of the slice's own rows.
+    before = Window.partitionBy("_slice", *keys).orderBy("_place").rowsBetween(*_PRECEDING)
+    return (
+        noted.unionByName(_carried_in(noted, keys), allowMissingColumns=True)
+        .withColumn(name, F.last("_note", ignorenulls=True).over(before)["value"])
+        .where(F.col("_place").isNotNull())
+        .select(*df.columns, name)
     )
-    parts = sorted(placed.groupBy("_part").agg(F.min("_place"), F.count("*")).collect())
-    first_ranks = accumulate((size for _, _, size in parts), initial=1)
-    shifts = {part: rank - place for (part, place, _), rank in zip(parts, first_ranks)}
-    by_part = [shifts.get(part, 0) for part in range(max(shifts, default=0) + 1)]
-    rank = F.col("_place") + F.lit(by_part)[F.col("_part")]
-    return placed.select(*df.columns, rank.alias(name))

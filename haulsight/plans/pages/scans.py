@@ -11,8 +11,9 @@ from haulsight.plans.pages.records import FIELDS, RECENCY, read_members
 
 PICKUP, ARRIVED, IN_TRANSIT, DELIVERED = "PICKUP", "ARRIVED", "IN_TRANSIT", "DELIVERED"
 
-# Scans that agree in all of these are the same scan.
-SCAN_KEY = ("shipment_id", "event_time", "event_type", "location")
+# The order of a shipment's scans. Scans that agree in the whole key are the same scan.
+SCAN_ORDER = ("event_time", "event_type", "location")
+SCAN_KEY = ("shipment_id", *SCAN_ORDER)
 
 
 def listed_events(pages: DataFrame, *record_columns: str) -> DataFrame:
@@ -45,10 +46,8 @@ def distinct_scans(pages: DataFrame) -> DataFrame:
 
 def tracking_events(pages: DataFrame) -> DataFrame:
     """Each shipment's scan trail, numbered from 1 by time, then type, then location."""
-    numbered = with_row_number(
-        distinct_scans(pages), "step_no", ["shipment_id"], "event_time", ["event_type", "location"]
-    )
-    return numbered.select("shipment_id", "step_no", *SCAN_KEY[1:], "first_seen_at")
+    numbered = with_row_number(distinct_scans(pages), "step_no", ["shipment_id"], SCAN_ORDER)
+    return numbered.select("shipment_id", "step_no", *SCAN_ORDER, "first_seen_at")
 
 
 def journeys(pages: DataFrame, *record_columns: str) -> DataFrame:

@@ -63,10 +63,8 @@ def status_changes(normalised: DataFrame) -> DataFrame:
         "polled_at",
         F.col("normalised_status").alias("new_status"),
     )
-    series = ["requested_id", "source_vendor"]
-    steps = with_previous(
-        answers.distinct(), "old_status", "new_status", series, "polled_at", ["poll_id"]
-    )
+    series, order = ["requested_id", "source_vendor"], ["polled_at", "poll_id"]
+    steps = with_previous(answers.distinct(), "old_status", "new_status", series, order)
     old_status = F.col("old_status")
     return steps.where(~old_status.eqNullSafe(F.col("new_status"))).select(
         *answers.drop("new_status").columns,

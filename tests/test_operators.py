@@ -24,9 +24,16 @@ TIMELINE = "key string, time timestamp_ntz, id int"
 NO_SHORTCUTS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "16",
 }
 
 
+@pytest.fixture(autouse=True)
+def many_partitions(spark):
+    with with_settings(spark, NO_SHORTCUTS):
+        yield
+
+
 def timeline(seed, keys=("hot", "hot", "hot", "a", "b", "c"), size=300):
     draw = random.Random(seed)
     return [(draw.choice(keys), at(draw.randrange(400) / 4), number) for number in range(size)]
@@ -41,7 +48,7 @@ def grouped(rows):
 
 def test_row_numbers_run_on_across_slices(spark):
     rows = timeline(1)
-    numbered = with_row_number(frame(spark, TIMELINE, rows), "n", ["key"], "time", ["id"])
+    numbered = with_row_number(frame(spark, TIMELINE, rows), "n", ["key"], ["time", "id"])
     assert_rows(numbered, [(*row, n) for group in grouped(rows) for n, row in enumerate(group, 1)])
 
 
@@ -53,13 +60,12 @@ def test_previous_values_are_handed_across_slices_even_when_null(spark):
         for group in grouped(rows)
         for place, row in enumerate(group)
     ]
-    assert_rows(with_previous(df, "before", "value", ["key"], "time", ["id"]), expected)
+    assert_rows(with_previous(df, "before", "value", ["key"], ["time", "id"]), expected)
 
 
 def test_rank_runs_on_across_partitions(spark):
     rows = timeline(3)
-    with with_settings(spark, NO_SHORTCUTS):
-        ranked = with_rank(frame(spark, TIMELINE, rows), "rank", ["key", "time", "id"])
+    ranked = with_rank(frame(spark, TIMELINE, rows), "rank", ["key", "time", "id"])
     assert_rows(ranked, [(*row, rank) for rank, row in enumerate(sorted(rows), 1)])
 
 
@@ -86,6 +92,15 @@ def test_asof_join_finds_the_nearest_row(spark, forward, within):
     assert_rows(joined, [(*row, *nearest(*row[:2])) for row in left])
 
 
+def test_asof_join_splits_a_key_whose_rows_all_share_one_moment(spark):
+    burst = frame(spark, TIMELINE, [("hot", at(1), number) for number in range(8000)])
+    offers = frame(spark, "key string, offered timestamp_ntz", [("hot", at(1))] * 8000)
+    joined = asof_join(burst, offers, ["key"], "time", "offered")
+    rows = joined.select("offered", F.spark_partition_id()).collect()
+    assert [offered for offered, _ in rows] == [at(1)] * 8000
+    assert max(Counter(part for _, part in rows).values()) < 8000 / 3
+
+
 def test_spans_merge_exactly_up_to_the_gap(spark):
     gap = timedelta(minutes=30)
     rows = [
@@ -134,13 +149,10 @@ def test_salted_join_is_exact_and_spreads_the_hot_key(spark):
     keys = ["hot"] * 6000 + [None] * 2000 + [f"k{number}" for number in range(4000)]
     known = {"hot": 1, "k7": 2, "unused": 3}
     facts = frame(spark, "id int, key string", enumerate(keys))
-    with with_settings(spark, NO_SHORTCUTS):
-        joined = salted_join(
-            facts, frame(spark, "key string, v int", known.items()), ["key"], "left"
-        )
-        rows = joined.select("id", "key", "v", F.spark_partition_id()).collect()
+    joined = salted_join(facts, frame(spark, "key string, v int", known.items()), ["key"], "left")
+    rows = joined.select("id", "key", "v", F.spark_partition_id()).collect()
     assert_rows([row[:3] for row in rows], [(n, key, known.get(key)) for n, key in enumerate(keys)])
-    assert max(Counter(row[3] for row in rows).values()) < len(keys) / 2
+    assert max(Counter(row[3] for row in rows).values()) < len(keys) / 8
 
 
 def test_heavy_hitters_are_exact_behind_a_long_tail(spark):
