@@ -16,7 +16,7 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[4]")
         .config(map=SESSION_SETTINGS)
         .config("spark.sql.shuffle.partitions", "4")
-        .config("spark.driver.memory", "3g")
+        .config("spark.driver.memory", "2g")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         # No result may depend on the session's zone. This one skips an hour on 2025-03-09.

@@ -114,27 +114,26 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple])
     assert len(got) == len(wanted), f"got {len(got)} rows, wanted {len(wanted)}"
 
 
-def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view for each table of a data folder."""
-    connection = duckdb.connect()
-    for path in Path(data_dir).glob("*.parquet"):
-        connection.read_parquet(str(path)).create_view(path.stem)
-    return connection
+def run_sql(data_dir: str, statement: str) -> list[tuple]:
+    """The rows of a statement, run by an in-process DuckDB over the tables of a data folder."""
+    with duckdb.connect() as connection:
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{path}')")
+        return connection.execute(statement).fetchall()
 
 
 def spec_rows(data_dir: str, name: str, select: str = "*") -> list[tuple]:
     """The rows that a SQL specification gives for a data folder."""
-    return duck(data_dir).execute(f"SELECT {select} FROM ({spec(name)})").fetchall()
+    return run_sql(data_dir, f"SELECT {select} FROM ({spec(name)})")
 
 
 def assert_meets_spec(result: DataFrame, data_dir: str, name: str) -> None:
     """Assert that a result has the columns, types and rows of its SQL specification."""
-    connection = duck(data_dir)
-    expected = connection.sql(spec(name))
-    spark_names = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
-    types = [spark_names.get(str(kind).lower(), str(kind).lower()) for kind in expected.types]
-    assert result.dtypes == list(zip(expected.columns, types))
-    rows = expected.fetchall()
+    spark_names = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
+    described = run_sql(data_dir, f"DESCRIBE {spec(name)}")
+    columns = [(column, spark_names.get(kind, kind.lower())) for column, kind, *_ in described]
+    assert result.dtypes == columns
+    rows = spec_rows(data_dir, name)
     assert rows, "these tables do not exercise the query"
     assert_rows(result, rows)
 

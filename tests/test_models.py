@@ -7,6 +7,7 @@ import json
 import math
 import random
 from datetime import date, datetime
+from itertools import product
 
 import numpy as np
 import pytest
@@ -26,9 +27,13 @@ from haulsight.models.supervised import read_predictions
 from haulsight.period import HOLDOUT_START, LAST_DAY
 from haulsight.plans.feed.quality import clean_shipments
 from haulsight.sources.tables import CARRIER_PAGES, RAW_SHIPMENTS
-from tests.support import assert_rows, at, feed_row, frame, rows_of, spec_rows
+from tests.support import assert_rows, at, feed_row, frame, rows_of, run_sql, spec_rows
 
 CUTOFF = datetime(2025, 3, 1)
+VOTES_SCHEMA = (
+    "poll_id bigint, requested_id string, shipment_id string, source_vendor string, "
+    "normalised_status string"
+)
 
 
 def test_lateness_is_ranked_well_and_calibrated(spark, sample_dir, tmp_path):
@@ -39,7 +44,7 @@ def test_lateness_is_ranked_well_and_calibrated(spark, sample_dir, tmp_path):
 
     label = "if(lower(status) = 'delivered', delay_days > 0, NULL)"
     labels = dict(spec_rows(sample_dir, "current_feed_rows", f"shipment_id, {label}"))
-    bookings = spec_rows(sample_dir, "write_csv", "shipment_id, created_at")
+    bookings = run_sql(sample_dir, "SELECT shipment_id, created_at FROM shipment_registry")
     expected = [(key, labels.get(key)) for key, created_at in bookings if created_at >= CUTOFF]
     assert_rows([row[:2] for row in predictions], expected)
 
@@ -187,18 +192,10 @@ def test_consensus_recovers_planted_reliability_and_beats_the_majority(spark):
         rows += [(poll_id, "SH1", "SH1", vendor, vote) for vendor, vote in zip(planted, votes)]
         majority_hits += max(votes, key=votes.count) == truth
     rows += [(9000, "SH1", None, "vendor_a", None), (9001, "SH1", "SH2", "vendor_b", "delayed")]
-    schema = (
-        "poll_id bigint, requested_id string, shipment_id string, source_vendor string, "
-        "normalised_status string"
-    )
 
-    polls = consensus.poll_votes(frame(spark, schema, rows))
+    polls = consensus.poll_votes(frame(spark, VOTES_SCHEMA, rows))
     model = consensus.Consensus.fit(polls)
     assert model.accuracy() == pytest.approx(planted, abs=0.04)
-    reliability = consensus.vendor_reliability(spark, model)
-    for vendor, truth, reported, chance, _ in rows_of(reliability):
-        expected = planted[vendor] if reported == truth else (1 - planted[vendor]) / 3
-        assert chance == pytest.approx(0 if reported == "other" else expected, abs=0.06)
     inferred = rows_of(
         consensus.true_statuses(polls, model), "poll_id", "true_status", "votes", "confidence"
     )
@@ -209,6 +206,26 @@ def test_consensus_recovers_planted_reliability_and_beats_the_majority(spark):
     ] == [(0, True)] * 2
 
 
+def test_vendor_reliability_is_recovered_from_votes_in_exact_proportion(spark):
+    odds = {"vendor_a": 7, "vendor_b": 17, "vendor_c": 2}
+    polls = [
+        votes
+        for truth in consensus.STATUSES
+        for votes in product(*[[*consensus.STATUSES, *[truth] * (n - 1)] for n in odds.values()])
+    ]
+    rows = [
+        (poll_id, "SH1", "SH1", vendor, vote)
+        for poll_id, votes in enumerate(polls * 10)
+        for vendor, vote in zip(odds, votes)
+    ]
+    model = consensus.Consensus.fit(consensus.poll_votes(frame(spark, VOTES_SCHEMA, rows)))
+    learned = rows_of(consensus.vendor_reliability(spark, model))
+    assert len(learned) == 3 * 4 * 5
+    for vendor, truth, reported, chance, _ in learned:
+        ways = {truth: odds[vendor], "other": 0}.get(reported, 1)
+        assert chance == pytest.approx(ways / (odds[vendor] + 3), abs=0.002)
+
+
 def test_planted_odd_journeys_stand_out_and_a_slow_route_does_not(spark):
     draw = random.Random(2)
 

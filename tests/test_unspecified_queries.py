@@ -7,7 +7,7 @@ import pytest
 
 from haulsight.catalog import all_queries
 from haulsight.functions.text import WHITE_SPACE
-from tests.support import assert_rows, duck, edit_distance, rows_of, spec_rows
+from tests.support import assert_rows, edit_distance, rows_of, run_sql, spec_rows
 
 QUERIES = all_queries()
 
@@ -31,40 +31,42 @@ def assert_quantiles(result, groups, quantiles, error):
 
 
 def test_route_costs_stay_within_their_rank_error(spark, data_dir):
-    groups = duck(data_dir).execute(
+    groups = run_sql(
+        data_dir,
         "SELECT origin, destination, list(cost_usd) FROM shipment_registry"
-        " WHERE isfinite(cost_usd) GROUP BY ALL"
+        " WHERE isfinite(cost_usd) GROUP BY ALL",
     )
     result = QUERIES["approx_route_costs"](spark, data_dir)
-    assert_quantiles(result, groups.fetchall(), (0.5, 0.9, 0.99), error=0.01)
+    assert_quantiles(result, groups, (0.5, 0.9, 0.99), error=0.01)
 
 
 def test_vendor_latency_stays_within_its_rank_error(spark, data_dir):
-    groups = duck(data_dir).execute(
+    groups = run_sql(
+        data_dir,
         "SELECT source_vendor, date_trunc('week', polled_at)::DATE, list(latency_ms)"
         " FROM (SELECT DISTINCT * FROM vendor_answers)"
-        " WHERE payload IS NOT NULL AND latency_ms IS NOT NULL GROUP BY ALL"
+        " WHERE payload IS NOT NULL AND latency_ms IS NOT NULL GROUP BY ALL",
     )
     result = QUERIES["approx_vendor_latency"](spark, data_dir)
-    assert_quantiles(result, groups.fetchall(), (0.5, 0.95, 0.99), error=0.002)
+    assert_quantiles(result, groups, (0.5, 0.95, 0.99), error=0.002)
 
 
 def test_shipments_polled_stay_within_five_percent(spark, data_dir):
-    exact = duck(data_dir).execute(
+    exact = run_sql(
+        data_dir,
         "SELECT period, count(*), count(DISTINCT requested_id) FROM (SELECT requested_id,"
         " unnest([strftime(polled_at, '%Y-%m-%d'), strftime(polled_at, '%Y-%m'), 'all']) AS period"
-        " FROM vendor_answers) GROUP BY period ORDER BY period"
+        " FROM vendor_answers) GROUP BY period ORDER BY period",
     )
     estimated = rows_of(QUERIES["approx_shipments_polled"](spark, data_dir))
-    for estimate, truth in zip(estimated, exact.fetchall(), strict=True):
+    for estimate, truth in zip(estimated, exact, strict=True):
         assert estimate[:2] == truth[:2]
         assert estimate[2] == pytest.approx(truth[2], rel=0.05)
 
 
 def test_city_spellings_agree_with_comparing_every_pair(spark, data_dir):
-    tables = duck(data_dir)
-    cities = {city for (city,) in tables.execute("SELECT city FROM hub_cities").fetchall()}
-    places = tables.execute("SELECT unnest([origin, destination]) FROM raw_shipments").fetchall()
+    cities = {city for (city,) in run_sql(data_dir, "SELECT city FROM hub_cities")}
+    places = run_sql(data_dir, "SELECT unnest([origin, destination]) FROM raw_shipments")
     mentions = Counter(place.strip(WHITE_SPACE) for (place,) in places if place)
 
     def nearest(spelling):
