@@ -88,18 +88,24 @@ def _add_command(commands: argparse._SubParsersAction, function: Callable) -> No
     )
     parser.set_defaults(function=function)
     for name, parameter in list(inspect.signature(function).parameters.items())[1:]:
-        if name == "name":
-            parser.add_argument(name, choices=all_queries(), metavar="NAME", help="see 'list'")
-            continue
-        default = datetime.now(UTC).date() if name == "as_of" else parameter.default
-        required = default is parameter.empty
+        _add_option(parser, name, parameter)
+
+
+def _add_option(parser: argparse.ArgumentParser, name: str, parameter: inspect.Parameter) -> None:
+    flag = "--" + name.replace("_", "-")
+    default = datetime.now(UTC).date() if name == "as_of" else parameter.default
+    if name == "name":
+        parser.add_argument(name, choices=all_queries(), metavar="NAME", help="see 'list'")
+    elif parameter.annotation is bool:
+        parser.add_argument(flag, action="store_true")
+    else:
         parser.add_argument(
-            "--" + name.replace("_", "-"),
+            flag,
             type=_PARSERS.get(parameter.annotation, str),
             choices=FORMATS if name == "file_format" else None,
-            required=required,
+            required=default is parameter.empty,
             default=default,
-            help=None if required else f"default: {default}",
+            help=None if default is parameter.empty else f"default: {default}",
         )
 
 

@@ -23,13 +23,17 @@ def _write_apart(tagged: DataFrame, output: str) -> dict[str, int]:
     }
 
 
-def clean_shipments(spark: SparkSession, source: str, output: str, as_of: date) -> dict[str, int]:
+def clean_shipments(
+    spark: SparkSession, source: str, output: str, as_of: date, splittable: bool = False
+) -> dict[str, int]:
     """Clean the shipment CSV feed, so that reports are made from sound rows only.
 
     Strips the cells and applies the five quality rules; a delivery date after ``as_of`` lies in
     the future. Writes the CSV folders ``clean`` and ``rejected``, the latter with reasons.
+    ``splittable`` promises that no cell holds a line break, so large files are read in parallel.
     """
-    with cached(tag_rejections(scan_csv(spark, source), as_of)) as tagged:
+    raw = scan_csv(spark, source, splittable=splittable)
+    with cached(tag_rejections(raw, as_of)) as tagged:
         return _write_apart(tagged, output)
 
 

@@ -6,11 +6,15 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haulsight.functions.aggregates import sums
 from haulsight.session import shuffle_partitions
 
-# No key with a smaller share of the rows counts as hot, so there are at most 1,000 hot keys.
+# No key needs salting below this share of the rows, which bounds the number of hot keys.
 MIN_HOT_SHARE = 0.001
 
+# The sketches of a huge table's partitions are too many for one task to merge.
+SKETCH_MERGERS = 256
+
 # Salts fall into partitions at random, so it takes several small ones to fill each evenly.
 SALTS_PER_PARTITION = 16
 
@@ -23,18 +27,27 @@ def _bigints(values: Iterable[int]) -> Column:
 def hot_fingerprints(
     df: DataFrame, keys: Sequence[str], share: float
 ) -> tuple[dict[int, float], int]:
-    """The share of each key with at least ``share`` of the rows, by hash, and the row count.
+    """The estimated share of the hot keys, by their ``xxhash64``, and the number of rows.
 
-    One pass with a frequent-items sketch. It misses no such key, and overstates a share by less
-    than a third of ``share``.
+    Every key with at least ``share`` of the rows is there, and some with a little less. It takes
+    one pass with frequent-items sketches, and collects at most ``4 / share`` keys.
     """
-    most = math.ceil(2 / share)
-    top, total = (
+    most = math.ceil(4 / share)
+    sketches = (
         df.select(F.xxhash64(*keys).alias("key"))
-        .agg(F.expr(f"approx_top_k(key, {most}, {5 * most})"), F.count("*"))
-        .first()
+        .groupBy(F.spark_partition_id() % SKETCH_MERGERS)
+        .agg(
+            F.expr(f"approx_top_k(key, {most}, {3 * most})").alias("top"),
+            F.count("*").alias("count"),
+        )
     )
-    return {key: count / total for key, count in top if count / total >= share}, total
+    # The entry without a key stands for all rows.
+    entries = F.array_append("top", F.struct(F.lit(None).cast("bigint").alias("item"), "count"))
+    summed = sketches.select(F.inline(entries)).groupBy("item").agg(*sums("count"))
+    counts = dict(summed.orderBy(F.desc("count"), "item").take(most))
+    total = counts.pop(None, 0)
+    shares = {key: count / total for key, count in counts.items()}
+    return {key: estimate for key, estimate in shares.items() if estimate >= share / 2}, total
 
 
 def heavy_hitters(df: DataFrame, key: str, share: float) -> DataFrame:
@@ -60,7 +73,7 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     is an aggregate. Neither side has to be small. The key columns of ``facts`` are read twice.
     """
     partitions = shuffle_partitions(facts.sparkSession)
-    hot, _ = hot_fingerprints(facts, keys, max(MIN_HOT_SHARE, 0.25 / partitions))
+    hot, _ = hot_fingerprints(facts, keys, max(MIN_HOT_SHARE, 0.5 / partitions))
     if not hot:
         return facts.join(lookup, list(keys), how)
     parts = [math.ceil(share * partitions * SALTS_PER_PARTITION) for share in hot.values()]

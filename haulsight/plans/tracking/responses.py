@@ -63,7 +63,7 @@ def classify_responses(attempts: DataFrame) -> DataFrame:
 
 
 def check_response_schema(responses: DataFrame) -> DataFrame:
-    """Judge each ``body`` as a shipment record.
+    """Validate each ``body`` as a shipment record.
 
     Adds ``rejection_reasons`` and, for a body that passes, its members as the struct ``record``.
     """

@@ -8,7 +8,7 @@ from haulsight.functions.times import HOUR, period_number, period_start
 from haulsight.plans.vendors.statuses import UNKNOWN, call_failed
 
 LATENCY_QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
-LATENCY_RANK_ERROR = 0.0001
+LATENCY_RANK_ERROR = 0.0005
 
 
 def scorecard(normalised: DataFrame) -> DataFrame:

@@ -34,14 +34,18 @@ _CSV_READING = _CSV_DIALECT | {
 _TIME_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
-def scan_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def scan_csv(
+    spark: SparkSession, path: str, schema: str | None = None, splittable: bool = False
+) -> DataFrame:
     """Read CSV files that share a header. Without ``schema``, every column is text.
 
     The header names the columns, so their order is free. A file whose header differs from the
-    others fails the read rather than filling the wrong columns. Because cells may hold line
-    breaks, one file is read by one task: deliver a large feed as many files.
+    others fails the read rather than filling the wrong columns.
+
+    Because cells may hold line breaks, each file is read by one task. If it is known that none
+    does, ``splittable`` lets many tasks share a large file.
     """
-    return spark.read.options(**_CSV_READING).csv(path, schema=schema)
+    return spark.read.options(**_CSV_READING).csv(path, schema=schema, multiLine=not splittable)
 
 
 def read_files(spark: SparkSession, path: str, schema: str, file_format: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Intermediate results, kept on shared storage so that they outlive any executor.
 
-This is the only module that removes anything, and it removes only the scratch folders that it
-named itself, at random, in the same run.
+Only folders that this module named itself, at random and in the same run, are ever removed.
 """
 
 import tempfile

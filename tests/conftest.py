@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
         .config(map=SESSION_SETTINGS)
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.driver.memory", "2g")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -Xms2g")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         # No result may depend on the session's zone. This one skips an hour on 2025-03-09.
@@ -29,7 +30,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    """Realistic tables, large enough to judge the models on."""
+    """Realistic tables, large enough to measure the models on."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

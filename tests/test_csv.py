@@ -14,6 +14,7 @@ from haulsight.jobs.queries import clean_uploads_job
 from haulsight.plans.feed import queries, uploads
 from haulsight.plans.feed.kpis import REPORT_COLUMNS
 from haulsight.plans.feed.quality import FEED_COLUMNS
+from haulsight.session import with_settings
 from haulsight.sources.csv_text import parse_documents
 from haulsight.sources.formats import FORMATS, read_files, scan_csv, write_files
 from haulsight.sources.tables import RAW_SHIPMENTS, SHIPMENT_UPLOADS
@@ -73,6 +74,14 @@ def test_a_folder_with_other_content_is_never_replaced(spark, tmp_path):
     assert Path(tmp_path, "notes.txt").read_text() == "keep"
 
 
+def test_a_splittable_file_is_shared_among_tasks(spark, tmp_path):
+    Path(tmp_path, "one.csv").write_text("a,b\n" + '1,"x, ""y"""\n' * 1000)
+    with with_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        rows = scan_csv(spark, str(tmp_path), splittable=True)
+        assert rows.rdd.getNumPartitions() > 10
+        assert_rows(rows, [("1", 'x, "y"')] * 1000)
+
+
 def test_files_with_different_headers_never_fill_the_wrong_columns(spark, tmp_path):
     Path(tmp_path, "one.csv").write_text("a,b\n1,2\n")
     Path(tmp_path, "two.csv").write_text("b,a\n2,1\n")

@@ -155,8 +155,10 @@ def test_salted_join_is_exact_and_spreads_the_hot_key(spark):
     assert max(Counter(row[3] for row in rows).values()) < len(keys) / 8
 
 
-def test_heavy_hitters_are_exact_behind_a_long_tail(spark):
+@pytest.mark.parametrize("clustered", [False, True])
+def test_heavy_hitters_are_exact_behind_a_long_tail(spark, clustered):
     keys = [f"k{number}" for number in range(6451)] + ["hot"] * 3350 + ["in"] * 100 + ["out"] * 99
-    random.Random(9).shuffle(keys)
+    if not clustered:
+        random.Random(9).shuffle(keys)
     hitters = heavy_hitters(frame(spark, "key string", zip([*keys, None])), "key", 0.01)
     assert_rows(hitters, [("hot", 3350, 10_000), ("in", 100, 10_000)])

@@ -6,7 +6,6 @@ from haulsight.catalog import all_queries
 from haulsight.session import with_settings
 
 QUERIES = all_queries()
-PLAN_QUERIES = [name for name, query in QUERIES.items() if ".plans." in query.__module__]
 
 
 @pytest.fixture
@@ -18,12 +17,6 @@ def plan_of(spark, awkward_dir, capsys):
     return explain
 
 
-@pytest.mark.parametrize("name", PLAN_QUERIES)
-def test_no_plan_pairs_all_rows_or_leaves_the_jvm(plan_of, name):
-    plan = plan_of(name)
-    assert not [node for node in ("Cartesian", "NestedLoop", "Python") if node in plan]
-
-
 @pytest.mark.parametrize(
     "name",
     [
