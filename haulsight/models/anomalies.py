@@ -1,22 +1,25 @@
 """Scoring journeys by how unusual they are, to catch misrouted or lost goods early.
 
-A journey gets four scores, each in standard deviations above what is normal:
+A journey gets five scores, each in standard deviations above what is normal:
 
 - ``sequence``: its least likely step, such as leaving a hub at which it never arrived;
+- ``place``: the place on its way that the fewest shipments of its route pass;
 - ``silence``: its longest time without a scan;
 - ``duration``: its time under way;
 - ``detour``: its number of arrivals at hubs.
 
 What is normal for the last three comes from the other delivered shipments of the route, and from
-the route's length where those are few. Undelivered shipments are measured up to the last time that
-their record was fetched, so they stand out as soon as they exceed a normal whole journey.
+the route's length where those are few. The clock keeps running for undelivered shipments, so they
+stand out as soon as they exceed a normal whole journey.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulsight.functions.aggregates import sums
-from haulsight.functions.times import HOUR, elapsed
+from haulsight.functions.times import HOUR, elapsed, utc
 from haulsight.operators.ordered import with_previous
 from haulsight.operators.skew import salted_join
 from haulsight.plans.pages.records import current_records
@@ -69,13 +72,27 @@ def _trails(steps: DataFrame) -> DataFrame:
     )
 
 
-def _measured(trails: DataFrame, records: DataFrame) -> DataFrame:
+def _rarest_places(scans: DataFrame, records: DataFrame) -> DataFrame:
+    """Per shipment: the visits of its route to its rarest place, over those to the commonest."""
+    stops = scans.select("shipment_id", "location").dropna().distinct()
+    visits = materialize(stops.join(records.select("shipment_id", "route"), "shipment_id"))
+    place = ["route", "location"]
+    chance = F.col("count") / F.max("count").over(Window.partitionBy("route"))
+    chances = visits.groupBy(*place).count().select(*place, chance.alias("chance"))
+    rated = salted_join(visits, chances, place, "inner")
+    return rated.groupBy("shipment_id").agg(F.min("chance").alias("rarest_place"))
+
+
+def _surprise(chance: str) -> Column:
+    """A chance of exp(-z * z / 2) counts as lying z standard deviations out."""
+    return F.zeroifnull(F.sqrt(2 * F.log(1 / F.col(chance))))
+
+
+def _measured(journeys: DataFrame, as_of: datetime) -> DataFrame:
     last_scan = F.col("last_scan")
-    last_fetch = F.when(~F.col("delivered"), F.col("fetched_at"))
-    known_until = F.greatest(last_scan, last_fetch)
-    return trails.join(records, "shipment_id").withColumns(
+    known_until = F.greatest(last_scan, F.when(~F.col("delivered"), utc(as_of)))
+    return journeys.withColumns(
         {
-            "route": F.to_json(F.struct(*ROUTE)),
             "length": F.log1p(F.when(F.col("distance_km") >= 0, F.col("distance_km"))),
             "silence": F.log1p(F.greatest("longest_gap", elapsed(last_scan, known_until, HOUR))),
             "duration": F.log1p(elapsed(F.col("first_scan"), known_until, HOUR)),
@@ -116,18 +133,22 @@ def _against_route(journeys: DataFrame) -> DataFrame:
     return with_peers.withColumns({name: excess(name) for name in MEASURES})
 
 
-def odd_journeys(pages: DataFrame) -> DataFrame:
-    """Every scanned shipment's four scores, the highest as ``oddness``, and which one that is."""
+def odd_journeys(pages: DataFrame, as_of: datetime) -> DataFrame:
+    """Every scanned shipment's five scores, the highest as ``oddness``, and which one that is."""
     described = [*ROUTE, "distance_km"]
     events = materialize(listed_events(pages, *described))
-    scans = events.select(*SCAN_KEY).dropna(subset=["event_time", "event_type"]).distinct()
-    trails = _trails(materialize(_steps(scans)))
-    journeys = materialize(_measured(trails, current_records(events, *described)))
-
-    # A chance of exp(-z * z / 2) is as rare as lying z standard deviations out.
-    surprise = F.sqrt(2 * F.log(1 / F.col("rarest_step")))
-    scored = _against_route(_against_length(journeys)).withColumn("sequence", surprise)
-    names = ("sequence", *MEASURES)
+    records = current_records(events, *described).withColumn("route", F.to_json(F.struct(*ROUTE)))
+    scans = events.select(*SCAN_KEY).dropna(subset=["event_time", "event_type"])
+    journeys = (
+        _trails(materialize(_steps(scans.distinct())))
+        .join(records, "shipment_id")
+        .join(_rarest_places(scans, records), "shipment_id", "left")
+    )
+    timed = _against_route(_against_length(materialize(_measured(journeys, as_of))))
+    scored = timed.withColumns(
+        {"sequence": _surprise("rarest_step"), "place": _surprise("rarest_place")}
+    )
+    names = ("sequence", "place", *MEASURES)
     worst = F.greatest(
         *[F.struct(F.col(name).alias("score"), F.lit(name).alias("name")) for name in names]
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulsight.models import anomalies, consensus, costs, lateness, segments, transit_time, volume
 from haulsight.models.supervised import read_predictions
-from haulsight.period import FORECAST_START, HOLDOUT_START, LAST_DAY
+from haulsight.period import CLOSING_TIME, FORECAST_START, HOLDOUT_START, LAST_DAY
 from haulsight.plans.feed.queries import load_clean_shipments
 from haulsight.plans.pages.queries import load_flat_records
 from haulsight.plans.vendors.queries import load_normalised_answers
@@ -62,4 +62,4 @@ def vendor_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_odd_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each shipment's scan sequence and timing are for its route."""
-    return anomalies.odd_journeys(CARRIER_PAGES.load(spark, data_dir))
+    return anomalies.odd_journeys(CARRIER_PAGES.load(spark, data_dir), CLOSING_TIME)

@@ -38,7 +38,9 @@ def segment_routes(shipments: DataFrame, segments: int = 5, seed: int = 0) -> Da
     """
     profile = F.struct("shipments", "avg_delay_days", "avg_cost")
     varied = F.min(profile) < F.max(profile)
-    routes, found = materialize_measured(route_profiles(shipments), varied=varied)
+    # K-means starts from sampled rows, so a fixed order makes the result repeatable.
+    in_order = route_profiles(shipments).sortWithinPartitions("origin", "destination")
+    routes, found = materialize_measured(in_order, varied=varied)
     if not found["varied"]:
         return routes.withColumn("segment", F.lit(0))
     points = routes.withColumn("log_shipments", F.log("shipments"))

@@ -249,16 +249,18 @@ def test_planted_odd_journeys_stand_out_and_a_slow_route_does_not(spark):
     records += [shipment(f"far{number}", pace=15, destination="Dale") for number in range(30)]
     records += [
         shipment("lost", last=None),
-        shipment("misrouted", stops=("Hub", "Elsewhere", "Hub"), pace=2.5),
+        shipment("circling", stops=("Hub", "Avon", "Hub"), pace=2.5),
+        shipment("misrouted", stops=("Elsewhere",)),
         shipment("never picked up", first="HELD"),
     ]
     pages = frame(
         spark, CARRIER_PAGES.schema, [(1, at(days=20), json.dumps({"shipments": records}))]
     )
-    odd = anomalies.odd_journeys(pages).where(F.col("is_odd"))
+    odd = anomalies.odd_journeys(pages, as_of=at(days=20)).where(F.col("is_odd"))
     assert rows_of(odd, "shipment_id", "main_reason") == [
+        ("circling", "detour"),
         ("lost", "silence"),
-        ("misrouted", "detour"),
+        ("misrouted", "place"),
         ("never picked up", "sequence"),
     ]
 
