@@ -25,7 +25,7 @@ STREAM_SETTINGS = {
 # A row logged longer than this after it happened is too late to count.
 MAX_LOG_DELAY = HOUR
 
-# How far a log's files may land out of the order of their logged_at.
+# By default, how far a log's rows may land out of the order of their logged_at.
 MAX_DISORDER = "1 day"
 
 
@@ -54,14 +54,14 @@ def for_each_batch(
         return writer.start(checkpointLocation=checkpoint)
 
 
-def without_repeats(log: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each row of a streamed log once. A key is forgotten ``MAX_DISORDER`` after it was logged.
+def without_repeats(log: DataFrame, key: Sequence[str], max_disorder: str) -> DataFrame:
+    """Each row of a streamed log once. A key is forgotten ``max_disorder`` after it was logged.
 
     The watermark is on ``logged_at``. On the event's own time, a single wrong clock could push it
     ahead, and Spark would then drop good rows without a trace.
     """
     arrival = F.timestamp_micros(epoch_micros(F.col("logged_at")))
-    marked = log.withColumn("_arrival", arrival).withWatermark("_arrival", MAX_DISORDER)
+    marked = log.withColumn("_arrival", arrival).withWatermark("_arrival", max_disorder)
     return marked.dropDuplicates([*key, "_arrival"]).drop("_arrival")
 
 

@@ -10,7 +10,7 @@ from haulsight.operators.keyed import last_per_key
 from haulsight.plans.tracking import responses, retries
 from haulsight.sources.stores import LoadTable, MergeTable
 from haulsight.sources.tables import TRACKING_ATTEMPTS
-from haulsight.streaming.batches import for_each_batch, logged_late, without_repeats
+from haulsight.streaming.batches import MAX_DISORDER, for_each_batch, logged_late, without_repeats
 
 OUTCOME_SCHEMA = (
     "request_id bigint, outcome string, attempts bigint, final_status int, wait_s double"
@@ -88,6 +88,7 @@ def error_windows(
     source: str,
     output: str,
     checkpoint: str,
+    max_disorder: str = MAX_DISORDER,
     file_format: str = "parquet",
     every: str | None = None,
 ) -> StreamingQuery:
@@ -103,7 +104,7 @@ def error_windows(
         late.add(batch.where(logged_late("sent_at")), batch_id)
 
     attempts = TRACKING_ATTEMPTS.stream(spark, source, file_format)
-    once_each = without_repeats(attempts, ["request_id", "attempt"])
+    once_each = without_repeats(attempts, ["request_id", "attempt"], max_disorder)
     return for_each_batch(once_each, store, checkpoint, every)
 
 

@@ -17,7 +17,7 @@ from haulsight.plans.vendors.agreement import STATUS_COLUMNS, with_status_column
 from haulsight.plans.vendors.statuses import call_failed, normalise_answers
 from haulsight.sources.stores import LoadTable, MergeTable
 from haulsight.sources.tables import VENDOR_ANSWERS
-from haulsight.streaming.batches import for_each_batch, logged_late, without_repeats
+from haulsight.streaming.batches import MAX_DISORDER, for_each_batch, logged_late, without_repeats
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -36,6 +36,13 @@ def late_answers(spark: SparkSession, output: str) -> LoadTable:
     return LoadTable(spark, f"{output}/late_answers", VENDOR_ANSWERS.schema)
 
 
+def _distinct_answers(
+    spark: SparkSession, source: str, file_format: str, max_disorder: str
+) -> DataFrame:
+    logged = VENDOR_ANSWERS.stream(spark, source, file_format)
+    return without_repeats(logged, ["poll_id", "source_vendor"], max_disorder)
+
+
 def _merge_answers(
     answers: DataFrame,
     as_rows: Callable[[DataFrame], DataFrame],
@@ -48,8 +55,7 @@ def _merge_answers(
         table.add(as_rows(batch.where(~logged_late("polled_at"))), batch_id)
         late.add(batch.where(logged_late("polled_at")), batch_id)
 
-    once_each = without_repeats(answers, ["poll_id", "source_vendor"])
-    return for_each_batch(once_each, store, checkpoint, every)
+    return for_each_batch(answers, store, checkpoint, every)
 
 
 def _polls_table(spark: SparkSession, output: str) -> MergeTable:
@@ -73,6 +79,7 @@ def vendor_polls(
     source: str,
     output: str,
     checkpoint: str,
+    max_disorder: str = MAX_DISORDER,
     file_format: str = "parquet",
     every: str | None = None,
 ) -> StreamingQuery:
@@ -80,7 +87,7 @@ def vendor_polls(
 
     Keeps ``polls``; answers logged more than an hour late go to ``late_answers`` instead.
     """
-    answers = VENDOR_ANSWERS.stream(spark, source, file_format)
+    answers = _distinct_answers(spark, source, file_format, max_disorder)
     polls, late = _polls_table(spark, output), late_answers(spark, output)
     return _merge_answers(answers, _as_poll_parts, polls, late, checkpoint, every)
 
@@ -129,6 +136,7 @@ def polling_sessions(
     source: str,
     output: str,
     checkpoint: str,
+    max_disorder: str = MAX_DISORDER,
     file_format: str = "parquet",
     every: str | None = None,
 ) -> StreamingQuery:
@@ -137,6 +145,6 @@ def polling_sessions(
     A pause of over 30 minutes ends a burst. Keeps ``sessions``; answers logged more than an hour
     late go to ``late_answers`` instead.
     """
-    answers = VENDOR_ANSWERS.stream(spark, source, file_format)
+    answers = _distinct_answers(spark, source, file_format, max_disorder)
     sessions, late = sessions_table(spark, output), late_answers(spark, output)
     return _merge_answers(answers, _as_sessions, sessions, late, checkpoint, every)

@@ -139,6 +139,13 @@ def test_a_poll_is_gathered_across_batches_without_repeats_or_late_rows(spark, r
     assert job.stored("late_answers", "source_vendor") == [("vendor_c",)]
 
 
+def test_a_held_up_file_counts_within_the_allowed_disorder(spark, rig):
+    job = rig(vendors.vendor_polls, tables.VENDOR_ANSWERS, max_disorder="7 days")
+    for poll_id, hours in enumerate([144, 145, 1]):
+        job.deliver([answer(poll_id, "a", hours, "delayed")])
+    assert rows_of(vendors.read_polls(spark, job.output), "poll_id") == [(0,), (1,), (2,)]
+
+
 def test_a_later_row_can_join_two_sessions(spark, rig):
     job = rig(vendors.polling_sessions, tables.VENDOR_ANSWERS)
     sessions = vendors.sessions_table(spark, job.output)
