@@ -56,18 +56,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         if not totals["inner_nodes"]:
             break
-        lowered = links.join(around, low == node).select(high, F.col("component").alias("low"))
-        links = materialize(_link_to_lowest(materialize(lowered.distinct())))
+        links = materialize(_link_to_lowest(materialize(_lower_links(links, around))))
     loops = original.where(high == low).select(high.alias("node"), low.alias("component"))
     return around.drop("links").unionByName(loops.join(around, "node", "left_anti"))
 
 
+def _lower_links(links: DataFrame, around: DataFrame) -> DataFrame:
+    """Move the low end of every link to the lowest node around that end."""
+    joined = salted_join(links, around.withColumnRenamed("node", "low"), ["low"], "inner")
+    return joined.select("high", F.col("component").alias("low")).distinct()
+
+
 def _link_to_lowest(links: DataFrame) -> DataFrame:
     """Link every node, and all its lower neighbours, to the lowest of them."""
     lowest = links.groupBy("high").agg(F.min("low").alias("lowest"))
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    rewired = links.join(lowest, "high").select(moved.alias("high"), F.col("lowest").alias("low"))
-    return rewired.distinct()
+    joined = salted_join(links, lowest, ["high"], "inner")
+    return joined.select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
 
 
 def pagerank(
