@@ -5,9 +5,10 @@ Only folders that this module named itself, at random and in the same run, are e
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -16,6 +17,9 @@ from haulsight.sources.files import resolve
 
 SETTING = "spark.checkpoint.dir"
 
+# Once a table is written, nothing reads the shuffles that made it. Their disk is freed at once.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _scoped_paths: ContextVar[list[str] | None] = ContextVar("scoped_paths", default=None)
 
 
@@ -55,15 +59,31 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             system.delete(location, True)
 
 
+def _store(df: DataFrame, path: str) -> DataFrame:
+    with with_defaults(df.sparkSession, _FREE_SHUFFLES):
+        df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` now and return it as a scan of a scratch table.
 
     This cuts the lineage and lets several plans share one evaluation. Unlike ``checkpoint()``,
     a table also tells the planner its true size, so later joins broadcast only what is small.
     """
-    path = scratch_path(df.sparkSession, "table")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _store(df, scratch_path(df.sparkSession, "table"))
+
+
+def keeps_only_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a DataFrame store its result, and remove its other scratch tables."""
+
+    @wraps(step)
+    def run(df: DataFrame, *args, **kwargs) -> DataFrame:
+        path = scratch_path(df.sparkSession, "table")
+        with scratch_scope(df.sparkSession):
+            return _store(step(df, *args, **kwargs), path)
+
+    return run
 
 
 def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
