@@ -90,7 +90,7 @@ class Forest:
             left = np.flatnonzero(shared[:-gap] >= np.minimum(depth[:-gap], depth[gap:]))
             yield left, left + gap
 
-    def _links(self, rows: pa.RecordBatch) -> pa.RecordBatch:
+    def links(self, rows: pa.RecordBatch) -> pa.RecordBatch:
         """Stars over the candidates whose sketches agree as well as those of a true pair must."""
         agreeing = self.threshold + (1 - self.threshold) / 4
         most_differing = SKETCH_VALUES - surely_reached(SKETCH_VALUES, agreeing, self.miss_rate)
@@ -103,10 +103,10 @@ class Forest:
         nodes = rows["src"].to_numpy()
         return pa.record_batch({"src": nodes, "dst": nodes[roots]}).filter(roots != each)
 
-    def _walk(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def walk(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The links in each stretch of sorted rows, and the rows whose region may go on outside."""
         for rows in rebatched(batches, ROWS_PER_BATCH):
-            links = self._links(rows)
+            links = self.links(rows)
             absent = pa.nulls(len(links), pa.binary())
             yield links.append_column("path", absent).append_column("sketch", absent)
             region = offsets_of(self._shared_depths(rows) < self.min_depth)
@@ -114,34 +114,35 @@ class Forest:
             seam = rows.filter(near_start & (region == 0) | near_start[::-1] & (region == region[-1]))
             yield seam.add_column(1, "dst", pa.nulls(len(seam), pa.int64()))
 
-    def likely_links(self, sets: DataFrame) -> DataFrame:
-        """Stored ``src, dst`` links that connect the likely pairs among ``node, signature`` rows.
-
-        There is at most one link per set and tree, apart from the seams. Those are the few rows
-        at the ends of each task's stretch, which are brought together in a second step.
-        """
-        paths = [
-            F.concat(
-                F.lit(tree.to_bytes(TREE_BYTES)),
-                F.substring("signature", SKETCH_BYTES + tree * self.max_depth + 1, self.max_depth),
-            )
-            for tree in range(self.trees)
-        ]
-        rows = sets.select(
-            F.col("node").alias("src"),
-            F.explode(F.array(*paths)).alias("path"),
-            F.substring("signature", 1, SKETCH_BYTES).alias("sketch"),
-        )
-        walked = materialize(
-            rows.repartitionByRange("path", "src")
-            .sortWithinPartitions("path", "src")
-            .mapInArrow(self._walk, f"{_LINKS}, path binary, sketch binary")
-        )
 
-        def stitch(seam: pa.Table) -> pa.Table:
-            in_order = seam.sort_by([("path", "ascending"), ("src", "ascending")])
-            return pa.table(self._links(pa.concat_batches(in_order.to_batches())))
+def likely_links(sets: DataFrame, forest: Forest) -> DataFrame:
+    """Stored ``src, dst`` links that connect the likely pairs among ``node, signature`` rows.
 
-        region = F.substring("path", 1, TREE_BYTES + self.min_depth)
-        seams = walked.where(F.col("dst").isNull()).groupBy(region).applyInArrow(stitch, _LINKS)
-        return walked.select("src", "dst").dropna().union(materialize(seams))
+    There is at most one link per set and tree, apart from the seams. Those are the few rows
+    at the ends of each task's stretch, which are brought together in a second step.
+    """
+    paths = [
+        F.concat(
+            F.lit(tree.to_bytes(TREE_BYTES)),
+            F.substring("signature", SKETCH_BYTES + tree * forest.max_depth + 1, forest.max_depth),
+        )
+        for tree in range(forest.trees)
+    ]
+    rows = sets.select(
+        F.col("node").alias("src"),
+        F.explode(F.array(*paths)).alias("path"),
+        F.substring("signature", 1, SKETCH_BYTES).alias("sketch"),
+    )
+    walked = materialize(
+        rows.repartitionByRange("path", "src")
+        .sortWithinPartitions("path", "src")
+        .mapInArrow(forest.walk, f"{_LINKS}, path binary, sketch binary")
+    )
+
+    def stitch(seam: pa.Table) -> pa.Table:
+        in_order = seam.sort_by([("path", "ascending"), ("src", "ascending")])
+        return pa.table(forest.links(pa.concat_batches(in_order.to_batches())))
+
+    region = F.substring("path", 1, TREE_BYTES + forest.min_depth)
+    seams = walked.where(F.col("dst").isNull()).groupBy(region).applyInArrow(stitch, _LINKS)
+    return walked.select("src", "dst").dropna().union(materialize(seams))

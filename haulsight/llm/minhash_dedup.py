@@ -27,8 +27,8 @@ from haulsight.llm.arrays import (
 )
 from haulsight.llm.candidates import block_pairs
 from haulsight.llm.components import connected_components, join_roots, named_components
-from haulsight.llm.lsh_forest import Forest
-from haulsight.llm.texts import NOT_SPACE, Texts, text_udf
+from haulsight.llm.lsh_forest import Forest, likely_links
+from haulsight.llm.texts import NOT_SPACE, Texts, row_key, text_udf
 from haulsight.operators.skew import salted_join
 from haulsight.sources.scratch import keeps_only_result, materialize, materialize_measured
 
@@ -118,23 +118,18 @@ class ShingleSearch:
         return pairs.applyInArrow(lambda members: self.link(members), "src bigint, dst bigint")
 
 
-def _row_key() -> Column:
-    """Tells documents apart even if their ids are null or repeated."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
-
-
 def _block_among(blocks: str) -> Column:
     return F.pmod(F.xxhash64("node"), blocks)
 
 
 def _members(docs: DataFrame, nodes: DataFrame, search: ShingleSearch) -> DataFrame:
     """The nodes that have candidates, with their ``neighbourhood``, its ``blocks`` and full sets."""
-    found = connected_components(search.forest.likely_links(nodes)).toDF("node", "neighbourhood")
+    found = connected_components(likely_links(nodes, search.forest)).toDF("node", "neighbourhood")
     members = materialize(found.join(nodes.select("node", "key", "n_shingles"), "node"))
     sizes = members.groupBy("neighbourhood").agg(
         F.ceil(F.sum(search.load())).alias("blocks"), F.min("n_shingles").alias("smallest")
     )
-    texts = docs.select(_row_key(), "text")
+    texts = docs.select(row_key(), "text")
     return (
         texts.join(salted_join(members, sizes, ["neighbourhood"], "inner"), "key")
         .dropDuplicates(["node"])
@@ -193,7 +188,7 @@ def _crowd_components(crowds: DataFrame, search: ShingleSearch) -> DataFrame:
 def _verdicts(docs: DataFrame, search: ShingleSearch) -> DataFrame:
     """For each row its ``key``, ``n_shingles``, and as ``leader`` the key of the row that stays."""
     summary = search.summary("text").alias("summary")
-    rows = materialize(docs.select(_row_key(), summary).select("key", "summary.*"))
+    rows = materialize(docs.select(row_key(), summary).select("key", "summary.*"))
     worded = rows.where(F.col("n_shingles") > 0)
     seniority = F.struct(F.col("key.doc_id").isNull().alias("unnamed"), "key")
     nodes = materialize(
@@ -243,5 +238,5 @@ def drop_near_duplicates(docs: DataFrame, search: ShingleSearch = ShingleSearch(
     equal in id and text any one stays.
     """
     staying = _verdicts(docs, search).where(F.col("key") == F.col("leader")).distinct()
-    rows = docs.select(_row_key(), F.struct("*").alias("row"))
+    rows = docs.select(row_key(), F.struct("*").alias("row"))
     return rows.dropDuplicates(["key"]).join(staying, "key", "left_semi").select("row.*")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulsight.llm.arrays import binary_array, offsets_of, owners_of, ranges
-from haulsight.llm.texts import text_blocks
+from haulsight.llm.texts import text_blocks, valid_text
 from haulsight.llm.tokenization import Encoder
 from haulsight.operators.ordered import with_rank
 from haulsight.sources.scratch import materialize
@@ -67,7 +67,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
                 rows = slice(first, first + DOCUMENTS_PER_BATCH)
                 yield pieces_of(block["doc_id"][rows], encoded[rows])
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("bigint"), valid_text())
     return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 
 

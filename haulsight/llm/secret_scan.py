@@ -15,9 +15,8 @@ from typing import NamedTuple
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from haulsight.llm.texts import text_udf
+from haulsight.llm.texts import text_udf, valid_text
 
 ENTROPY = "entropy"
 
@@ -163,7 +162,7 @@ def find_secrets(docs: DataFrame, scanner: Scanner = Scanner()) -> DataFrame:
         lambda texts: pa.array(scanner.scan(texts), _FINDINGS),
         "array<struct<kind: string, start: bigint, end: bigint>>",
     )
-    return docs.withColumn("secrets", scan(F.make_valid_utf8("text")))
+    return docs.withColumn("secrets", scan(valid_text()))
 
 
 def redact_secrets(
@@ -184,4 +183,4 @@ def redact_secrets(
     def redact(texts: pa.Array) -> pa.Array:
         return pa.array(map(masked, texts.to_pylist(), scanner.scan(texts)), pa.string())
 
-    return docs.withColumn("text", text_udf(redact, "string")(F.make_valid_utf8("text")))
+    return docs.withColumn("text", text_udf(redact, "string")(valid_text()))

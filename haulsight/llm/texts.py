@@ -31,6 +31,17 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
+def valid_text(name: str = "text") -> Column:
+    """A text column that Python can decode: bytes that are not UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(name).alias(name)
+
+
+def row_key() -> Column:
+    """A ``key`` that tells documents apart even if their ids are null or repeated."""
+    doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
+    return F.struct(doc_id, F.xxhash64("text").alias("text_hash")).alias("key")
+
+
 def _block_bounds(texts: pa.Array, size: int) -> Iterator[tuple[int, int]]:
     lengths = pc.binary_length(texts).fill_null(0).to_numpy()
     return pairwise(run_bounds(offsets_of(lengths + ROW_BYTES)[1:] // size).tolist())
