@@ -5,9 +5,24 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulsight.llm import chunk_dedup, embedding_dedup, minhash_dedup, packing, secret_scan
+from haulsight.llm import (
+    chunk_dedup,
+    decontamination,
+    embedding_dedup,
+    html_extraction,
+    minhash_dedup,
+    packing,
+    quality,
+    secret_scan,
+    suffix_dedup,
+    toxicity,
+)
 from haulsight.llm.lsh_forest import Forest
-from haulsight.llm.tables import DOCUMENTS, EMBEDDINGS
+from haulsight.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
+from haulsight.llm.training import in_fold
+
+# The scores from which a document counts as good, and as toxic.
+GOOD_SCORE, TOXIC_SCORE = 0.3, 0.7
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 1024
@@ -20,6 +35,17 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_dedup.embedding_duplicates(EMBEDDINGS.load(spark, data_dir), search)
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, copied or reworded, and the evidence."""
+    leaks = decontamination.find_leaks(DOCUMENTS.load(spark, data_dir), BENCHMARK.load(spark, data_dir))
+    return leaks.select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size("leaks").cast("bigint").alias("n_items"),
+        "leaks",
+    )
+
+
 def minhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents, linked by sharing 85% or more of their five-word shingles."""
     search = minhash_dedup.ShingleSearch(Forest(threshold=0.85))
@@ -47,6 +73,54 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to strings of 400 bytes that occur twice, and a digest of the rest."""
+    search = suffix_dedup.RepeatSearch(length=400)
+    return suffix_dedup.remove_repeated_strings(DOCUMENTS.load(spark, data_dir), search).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def _predictions(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good, learned without the labels of a held-out fifth."""
+    held_out = in_fold(5, 0)
+    docs = DOCUMENTS.load(spark, data_dir).withColumn("size_class", F.floor(F.log2("n_chars")))
+    model = quality.train_quality(docs, LABELS.load(spark, data_dir).where(~held_out), ["size_class"])
+    return _predictions(model.score(docs), held_out, GOOD_SCORE)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_extraction.extract_main_text(PAGES.load(spark, data_dir)).select(
+        "page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars")
+    )
+
+
+def _held_out_from_toxicity() -> Column:
+    return in_fold(3, 1)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The classifier for a data folder, learned without the labels of a held-out third."""
+    labels = LABELS.load(spark, data_dir).where(~_held_out_from_toxicity())
+    return toxicity.train_toxicity(DOCUMENTS.load(spark, data_dir), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic."""
+    scored = toxicity_model(spark, data_dir).score(DOCUMENTS.load(spark, data_dir))
+    return _predictions(scored, _held_out_from_toxicity(), TOXIC_SCORE)
+
+
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of ``docs`` goes, with a checksum in place of its ids.
 
