@@ -144,7 +144,8 @@ class _Index:
         owners, evidence = [], []
         candidates = np.flatnonzero(cosines >= self.search.min_cosine)
         for passage, number in zip(*np.divmod(candidates, len(self.pieces))):
-            piece, owner, first = self.pieces[number], strides.owners[passage], strides.first[passage]
+            piece = self.pieces[number]
+            owner, first = strides.owners[passage], strides.first[passage]
             start = max(first - len(piece.words), offsets[owner])
             stop = min(first + 2 * STRIDE + len(piece.words), offsets[owner + 1])
             if confirmed := self._check(piece, words[start:stop]):
@@ -193,7 +194,8 @@ def _search_block(texts: DataFrame, pieces: list[Piece], search: LeakSearch) ->
 def _matches(
     docs: DataFrame, benchmark: DataFrame, search: LeakSearch, answer: str | None
 ) -> DataFrame:
-    texts, pieces = docs.select(row_key(), valid_text()), _pieces(benchmark, answer, search.min_words)
+    texts = docs.select(row_key(), valid_text())
+    pieces = _pieces(benchmark, answer, search.min_words)
     matches = docs.sparkSession.createDataFrame([], _MATCHES).limit(0)
     while block := list(islice(pieces, search.block_pieces)):
         matches = matches.union(_search_block(texts, block, search))

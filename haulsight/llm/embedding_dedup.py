@@ -76,13 +76,16 @@ class CollisionSearch:
             for vectors, size in np.unique(shapes, axis=0).tolist():
                 rows = batch.filter((shapes == (vectors, size)).all(axis=1))
                 divisions, planes = self.layout(vectors)
-                normals = np.random.default_rng([self.seed, 0]).normal(size=(size, divisions * planes))
+                random = np.random.default_rng([self.seed, 0])
+                normals = random.normal(size=(size, divisions * planes))
                 sides = _unit_vectors(rows["embedding"]) @ normals > 0
                 cells = sides.reshape(len(rows), divisions, planes) @ (1 << np.arange(planes))
                 offsets = divisions * np.arange(len(rows) + 1)
                 yield rows.append_column("cells", list_array(cells.ravel(), offsets))
 
-    def colliding(self, queries: np.ndarray, others: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    def colliding(
+        self, queries: np.ndarray, others: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray]]:
         """For a few queries at a time: the first one's number, and which others pass the count."""
         size = queries.shape[1]
         lines = np.random.default_rng([self.seed, 1]).normal(size=(self.projections, size))
@@ -144,9 +147,9 @@ def _links(nodes: DataFrame, search: CollisionSearch) -> DataFrame:
     sized = salted_join(vectors, sizes, ["space"], "inner")
     schema = sized.withColumn("cells", F.lit(None).cast("array<bigint>")).schema
     placed = materialize(sized.mapInArrow(search.with_cells, schema))
-    members = placed.select("*", F.posexplode("cells").alias("division", "cell")).select(
-        *_CELL, "node", "copies", "embedding", F.slice("cells", 1, "division").alias("earlier_cells")
-    )
+    earlier_cells = F.slice("cells", 1, "division").alias("earlier_cells")
+    in_each_cell = placed.select("*", F.posexplode("cells").alias("division", "cell"))
+    members = in_each_cell.select(*_CELL, "node", "copies", "embedding", earlier_cells)
     blocks = F.ceil(F.col("count") / search.block_size).alias("blocks")
     cells = members.groupBy(*_CELL).count().where(F.col("count") > 1).select(*_CELL, blocks)
     blocked = salted_join(members, cells, _CELL, "inner").withColumns(

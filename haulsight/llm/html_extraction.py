@@ -135,7 +135,8 @@ def _generalise(batches: Iterator[pa.RecordBatch], read: Callable) -> Iterator[p
 
 
 def _host() -> Column:
-    return F.lower(F.regexp_extract("url", r"^(?:[^/?#]*//)?(?:[^/?#]*@)?([^/?#]*)", 1)).alias("host")
+    after_scheme_and_user = r"^(?:[^/?#]*//)?(?:[^/?#]*@)?([^/?#]*)"
+    return F.lower(F.regexp_extract("url", after_scheme_and_user, 1)).alias("host")
 
 
 def induce_wrappers(pages: DataFrame) -> DataFrame:
@@ -152,8 +153,9 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
         together = partial.repartition(*keys).sortWithinPartitions("host", "text")
         return together.mapInArrow(lambda batches: _generalise(batches, from_json), partial.schema)
 
-    hosted = pages.select(_host(), valid_text("html").alias("text")).where("host != '' AND text != ''")
-    partial = hosted.mapInArrow(from_pages, "host string, text string")
+    hosted = pages.select(_host(), valid_text("html").alias("text"))
+    usable = hosted.where("host != '' AND text != ''")
+    partial = usable.mapInArrow(from_pages, "host string, text string")
     wrappers = merged(merged(partial, "host", F.pmod(F.xxhash64("text"), HOST_PARTS)), "host")
     return materialize(wrappers.toDF("host", "wrapper"))
 
@@ -172,7 +174,9 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     def extract(htmls: pa.Array, of_host: pa.Array) -> pa.Array:
         load = lru_cache(from_json)
         pairs = ((html.as_py() or "", wrapper.as_py()) for html, wrapper in zip(htmls, of_host))
-        return pa.array([main_text(parse_page(html), known and load(known)) for html, known in pairs])
+        return pa.array(
+            [main_text(parse_page(html), known and load(known)) for html, known in pairs]
+        )
 
     wrappers = induce_wrappers(pages) if wrappers is None else wrappers
     rows = pages.drop("text").select(_host(), F.struct("*").alias("row"))

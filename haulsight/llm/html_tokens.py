@@ -21,6 +21,7 @@ _TOKEN = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_TELLING_ATTRIBUTE = re.compile("class|hidden|id|role|style", re.IGNORECASE)
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
@@ -65,6 +66,8 @@ _DESCRIBING_WORDS = set("category free has layout no open tag with without".spli
 
 def _describe(tag: str, attributes: str) -> tuple[str, bool]:
     """An element's first class or its id, without digits, and whether it is furniture."""
+    if not _TELLING_ATTRIBUTE.search(attributes):
+        return "", tag in _FURNITURE_TAGS
     found = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names, own_id = found.get("class", "").split(), found.get("id", "")
     # The id of a heading or section is often just its title.
@@ -107,8 +110,8 @@ class _Page:
 
     def end_block(self) -> None:
         if self.parts and (text := " ".join("".join(self.parts).split())):
-            block = ((self.blocks, text),)
-            slot = Slot(1, self.plain_chars, xxh3_64_intdigest(text.encode()), self.page_hash, block)
+            text_hash = xxh3_64_intdigest(text.encode())
+            slot = Slot(1, self.plain_chars, text_hash, self.page_hash, ((self.blocks, text),))
             self.stack[-1].children.append(Term(TEXT if self.plain_chars else LINKS, slot=slot))
             self.blocks += 1
         self.parts, self.plain_chars = [], 0
@@ -118,7 +121,7 @@ class _Page:
             self.parts += " " * (tag in ("br", "hr"))
             return
         self.in_link |= tag == "a" and "href" in attributes.lower()
-        label, furniture = _describe(tag, attributes) if attributes else ("", tag in _FURNITURE_TAGS)
+        label, furniture = _describe(tag, attributes)
         # In code, a class such as "comment" is syntax colouring.
         furniture &= not self.open_tags["pre"]
         if tag not in _BLOCKS and not furniture and not self.open_tags[tag]:
@@ -126,7 +129,8 @@ class _Page:
         self.end_block()
         while tag in _BLOCKS and self.stack[-1].tag in ("p", *_IMPLIED_ENDS.get(tag, ())):
             self.close()
-        if tag == "main" or tag == "h1" and self.stack[-1] == _Open("article", self.stack[-1].label):
+        parent = self.stack[-1]
+        if tag == "main" or tag == "h1" and parent.tag == "article" and not parent.furniture:
             # A form or box around the main content is a frame, whatever it is called.
             for around in self.stack[:MAX_DEPTH]:
                 around.furniture &= around.tag not in ("div", "form")

@@ -153,18 +153,29 @@ class _Level:
                     queued = queue.pop(lane, 2 * self.block)
                     # What the last queued suffixes induce into their own lane joins their block.
                     closing = not queue.holds(lane)
-                    heads, carried = np.vstack([queued, given.pop(lane, closing * 2 * self.block)]).T
-                    lengths = np.zeros(len(heads), np.int64)
+                    arrived = given.pop(lane, 2 * self.block if closing else 0)
+                    tuples = np.vstack([queued, arrived])
+                    heads, lengths = tuples[:, 0], np.zeros(len(tuples), np.int64)
                     led = np.flatnonzero(closing & (induces.take(heads) == 2))
-                    lengths[led] = heads[led] - chain_starts[np.searchsorted(chain_ends, heads[led])]
-                    block = self._block(heads, carried, len(queued), lengths, last, direction, limit)
+                    chains = np.searchsorted(chain_ends, heads[led])
+                    lengths[led] = heads[led] - chain_starts[chains]
+                    block = self._block(tuples, len(queued), lengths, last, direction, limit)
                     last = block.suffixes[-1]
                     yield block
                     action = induces.take(block.suffixes)
                     self._induce(queue, block, np.flatnonzero(action == 1 if closing else action))
 
-    def _block(self, heads, carried, queued, lengths, last, direction, limit) -> Block:
-        """Sort the heads, of which the first are ``queued``, and the chains before them."""
+    def _block(
+        self,
+        tuples: np.ndarray,
+        queued: int,
+        lengths: np.ndarray,
+        last: int,
+        direction: int,
+        limit: int,
+    ) -> Block:
+        """Sort tuples, of which the first are ``queued``, with the chains of ``lengths`` before."""
+        heads, carried = tuples.T
         suffixes = np.concatenate([heads, ranges(heads - lengths, lengths)])
         sizes = queued, len(heads) - queued, len(suffixes) - len(heads)
         kinds = np.repeat([_QUEUED, _GIVEN, _CHAINED], sizes)

@@ -111,7 +111,8 @@ class Forest:
             yield links.append_column("path", absent).append_column("sketch", absent)
             region = offsets_of(self._shared_depths(rows) < self.min_depth)
             near_start = np.arange(len(rows)) < self.neighbours
-            seam = rows.filter(near_start & (region == 0) | near_start[::-1] & (region == region[-1]))
+            near_end = near_start[::-1]
+            seam = rows.filter(near_start & (region == 0) | near_end & (region == region[-1]))
             yield seam.add_column(1, "dst", pa.nulls(len(seam), pa.int64()))
 
 

@@ -123,7 +123,7 @@ def _block_among(blocks: str) -> Column:
 
 
 def _members(docs: DataFrame, nodes: DataFrame, search: ShingleSearch) -> DataFrame:
-    """The nodes that have candidates, with their ``neighbourhood``, its ``blocks`` and full sets."""
+    """The nodes that have candidates, with their sets, ``neighbourhood`` and its ``blocks``."""
     found = connected_components(likely_links(nodes, search.forest)).toDF("node", "neighbourhood")
     members = materialize(found.join(nodes.select("node", "key", "n_shingles"), "node"))
     sizes = members.groupBy("neighbourhood").agg(
@@ -150,7 +150,8 @@ def _can_have_partner(crowds: DataFrame, threshold: float) -> DataFrame:
     )
     size, own = F.col("n_shingles"), F.coalesce("count", F.lit(0))
     least_union = F.greatest(size, own + F.col("smallest"))
-    return crowds.join(private, "node", "left").where(size - own >= F.floor(threshold * least_union))
+    shares_enough = size - own >= F.floor(threshold * least_union)
+    return crowds.join(private, "node", "left").where(shares_enough)
 
 
 def _crowd_components(crowds: DataFrame, search: ShingleSearch) -> DataFrame:
@@ -198,7 +199,9 @@ def _verdicts(docs: DataFrame, search: ShingleSearch) -> DataFrame:
     )
 
     crowded = F.col("blocks") > 1
-    members, totals = materialize_measured(_members(docs, nodes, search), crowded=F.count_if(crowded))
+    members, totals = materialize_measured(
+        _members(docs, nodes, search), crowded=F.count_if(crowded)
+    )
     one_block = members.where(~crowded).withColumns({"block": F.lit(0), "probes": F.lit(1)})
     components = search.compare(one_block).toDF("node", "component")
     if totals["crowded"]:

@@ -68,7 +68,9 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
                 yield pieces_of(block["doc_id"][rows], encoded[rows])
 
     texts = docs.select(F.col("doc_id").cast("bigint"), valid_text())
-    return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    return texts.mapInArrow(
+        cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary"
+    )
 
 
 def _fill(waiting: np.ndarray, capacity: int) -> list[int]:
@@ -160,7 +162,6 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
     """
     placed = place_pieces(cut_pieces(docs, tokenizer_path, capacity, end_id), capacity)
     in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "piece", "ids")))
-    return placed.groupBy("sequence_id").agg(
-        F.aggregate(in_order["ids"], F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
-        F.transform(in_order, lambda piece: piece.dropFields("ids")).alias("pieces"),
-    )
+    ids = F.aggregate(in_order["ids"], F.lit(b""), lambda joined, more: F.concat(joined, more))
+    pieces = F.transform(in_order, lambda piece: piece.dropFields("ids"))
+    return placed.groupBy("sequence_id").agg(ids.alias("ids"), pieces.alias("pieces"))

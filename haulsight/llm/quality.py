@@ -5,6 +5,7 @@ text, and a bar is fine unless it is every second word. The machine learns a wei
 such pair as the product of two short vectors.
 """
 
+import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulsight.llm.arrays import list_parts, offsets_of, opens_run, owners_of, run_bounds
+from haulsight.llm.arrays import list_parts, opens_run, owners_of, run_bounds
 from haulsight.llm.texts import NOT_SPACE, Texts
 from haulsight.llm.training import (
     SparseRows,
@@ -30,16 +31,18 @@ WORD_BUCKETS, METADATA_BUCKETS = 2**15, 2**10
 # A statistic, from 0 to 1, is shared between the two nearest of this many evenly spaced features.
 KNOTS = 9
 
-# Upper-case letters, digits, white space, sentence marks, other ASCII symbols, and all the rest.
-_BYTE_CLASSES = np.array(
-    [
-        [one.isupper(), one.isdigit(), one.isspace(), one in b".,;:?", not one.isalpha(), 1].index(1)
-        if one.isascii()
-        else 5
-        for one in (bytes([byte]) for byte in range(256))
-    ],
-    np.uint8,
+# The kinds of characters whose shares of a text are among its statistics.
+_CHARACTER_KINDS = (
+    string.ascii_uppercase,
+    string.digits,
+    string.whitespace,
+    ".,;:?",
+    "".join(symbol for symbol in string.punctuation if symbol not in ".,;:?"),
 )
+_KIND_OF = np.zeros(256, np.uint8)
+for _kind, _characters in enumerate(_CHARACTER_KINDS, 1):
+    _KIND_OF[list(_characters.encode())] = _kind
+
 _IN_LINE = np.arange(256) != ord("\n")
 
 STATISTICS = 13
@@ -72,10 +75,15 @@ def text_features(column: pa.Array, metadata: pa.Array) -> SparseRows:
     def tally(rows: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
         return np.bincount(rows, weights, minlength=count)
 
-    classes = np.append(_BYTE_CLASSES.take(texts.data), np.uint8(5))
-    class_counts = [np.add.reduceat(classes == n, texts.offsets[:-1], dtype="i4") for n in range(5)]
+    kinds, first_bytes = np.append(_KIND_OF.take(texts.data), np.uint8(0)), texts.offsets[:-1]
+    kind_counts = [
+        np.add.reduceat(kinds == kind + 1, first_bytes, dtype=np.int32) * (texts.lengths > 0)
+        for kind in range(len(_CHARACTER_KINDS))
+    ]
+    # After the kinds: repeated words, doubled words, short words, repeated lines, and the chance
+    # that two words drawn from the text are equal.
     shares = [
-        *(counted * per_byte * (texts.lengths > 0) for counted in class_counts),
+        *(counted * per_byte for counted in kind_counts),
         (n_words - tally(holders)) * per_word,
         tally(owners[~opens_run(words, owners)]) * per_word,
         tally(owners[ends - starts <= 3]) * per_word,
@@ -90,7 +98,8 @@ def text_features(column: pa.Array, metadata: pa.Array) -> SparseRows:
     ]
     position = np.transpose(statistics) * (KNOTS - 1)
     below = np.minimum(position.astype(np.int64), KNOTS - 2)
-    knots, upper_part = (1 + KNOTS * np.arange(STATISTICS) + below).ravel(), (position - below).ravel()
+    knots = (1 + KNOTS * np.arange(STATISTICS) + below).ravel()
+    upper_part = (position - below).ravel()
     each = np.arange(count).repeat(STATISTICS)
     tags, n_tags = list_parts(metadata)
     return SparseRows.assemble(

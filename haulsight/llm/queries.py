@@ -37,8 +37,8 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, copied or reworded, and the evidence."""
-    leaks = decontamination.find_leaks(DOCUMENTS.load(spark, data_dir), BENCHMARK.load(spark, data_dir))
-    return leaks.select(
+    docs, benchmark = DOCUMENTS.load(spark, data_dir), BENCHMARK.load(spark, data_dir)
+    return decontamination.find_leaks(docs, benchmark).select(
         "doc_id",
         (F.size("leaks") > 0).alias("contaminated"),
         F.size("leaks").cast("bigint").alias("n_items"),
@@ -74,7 +74,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses to strings of 400 bytes that occur twice, and a digest of the rest."""
+    """What each document loses to repeated strings of 400 bytes, and a digest of the rest."""
     search = suffix_dedup.RepeatSearch(length=400)
     return suffix_dedup.remove_repeated_strings(DOCUMENTS.load(spark, data_dir), search).select(
         "doc_id",
@@ -94,7 +94,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being good, learned without the labels of a held-out fifth."""
     held_out = in_fold(5, 0)
     docs = DOCUMENTS.load(spark, data_dir).withColumn("size_class", F.floor(F.log2("n_chars")))
-    model = quality.train_quality(docs, LABELS.load(spark, data_dir).where(~held_out), ["size_class"])
+    labels = LABELS.load(spark, data_dir).where(~held_out)
+    model = quality.train_quality(docs, labels, metadata=["size_class"])
     return _predictions(model.score(docs), held_out, GOOD_SCORE)
 
 

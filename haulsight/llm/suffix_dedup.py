@@ -23,7 +23,6 @@ from haulsight.llm.arrays import (
     mix,
     offsets_of,
     opens_run,
-    ranges,
     run_bounds,
     window_hashes,
     window_minima,

@@ -81,7 +81,9 @@ def to_json(wrapper: Term) -> str:
     """A wrapper as text, without the blocks of any page."""
 
     def plain(term: Term) -> list:
-        return [*_key(term), [*map(plain, term.children)], term.optional, term.slot and term.slot[:4]]
+        return [
+            *_key(term), [*map(plain, term.children)], term.optional, term.slot and term.slot[:4]
+        ]
 
     return json.dumps(plain(wrapper), separators=(",", ":"))
 

@@ -41,7 +41,9 @@ def test_the_gradient_equals_finite_differences():
 def test_features_are_scaled_by_their_log_count_ratio():
     counts = np.zeros((2, 2**HASH_BITS))
     texts = ["ab"] * 30 + ["cd"] * 30 + ["AB", "cd"] * 2
-    count_holders(counts, pa.record_batch({"text": texts, "label": [1] * 30 + [0] * 30 + [0, 1] * 2}))
+    count_holders(
+        counts, pa.record_batch({"text": texts, "label": [1] * 30 + [0] * 30 + [0, 1] * 2})
+    )
     rows = NgramFeatures.from_counts(counts, most=10)(pa.array(["ab", "cd"]))
     ratio = np.log((30 / 0.5 + 2) / (2 / 0.5 + 2))
     assert rows.sizes.tolist() == [4, 1]

@@ -60,7 +60,9 @@ def test_copies_and_rewordings_are_found_and_nothing_else(spark, search):
         return [item, shouted, edited(item, item.count(" ") // 5, number)][number // len(ITEMS)]
 
     texts = [inside(disguised(n), n) for n in range(360)] + [prose(300, n) for n in range(360, 900)]
-    leaks = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, enumerate(ITEMS)), search)
+    leaks = find_leaks(
+        documents(spark, enumerate(texts)), benchmark(spark, enumerate(ITEMS)), search
+    )
     assert pairs(leaks) == {(n, n % len(ITEMS)) for n in range(360)}
 
 
@@ -84,7 +86,9 @@ def test_odd_rows(spark):
     clean = [(1, None), (2, ""), (3, "too short"), (4, "..."), (None, "harmless")]
     long = f"{prose(200_000, 'long')} {ITEMS[2]} {ITEMS[1]}"
     docs = documents(spark, [*clean, (4, ITEMS[1]), (4, ITEMS[1]), (None, long)])
-    odd_items = [(1, ITEMS[1]), (1, ITEMS[1]), (None, ITEMS[2]), (3, None), (4, ""), (5, "too short")]
+    odd_items = [
+        (1, ITEMS[1]), (1, ITEMS[1]), (None, ITEMS[2]), (3, None), (4, ""), (5, "too short")
+    ]
     assert_rows(
         find_leaks(docs, benchmark(spark, odd_items)).selectExpr("doc_id", "string(leaks.item_id)"),
         [(n, "[]") for n, _ in clean] + [(4, "[1]"), (4, "[1]"), (None, "[null, 1]")],

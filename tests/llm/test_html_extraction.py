@@ -38,7 +38,9 @@ def test_mismatches_become_slots_and_groups(htmls, expression):
 
 
 FRAGMENTS = "<div> </div> <p> </p> <li> <ul> </ul> <td> <tr> <nav> <article> <a href=x> a b < <!--"
-SOUP = st.lists(st.sampled_from([*FRAGMENTS.split(), "<div class=x>", " "]), max_size=40).map("".join)
+SOUP = st.lists(
+    st.sampled_from([*FRAGMENTS.split(), "<div class=x>", " "]), max_size=40
+).map("".join)
 
 
 @settings(max_examples=300, deadline=None, database=None)
@@ -56,7 +58,7 @@ def test_alignment_with_any_wrapper_loses_no_block(others, html):
     "html, text",
     [
         ("<article><h1> A\n b </h1><p>c<b>d</b><br>e<p>f</article>", "A b cd e f"),
-        ("<p>&amp;lt; &#233;&#x41;&nbsp;&copy; 1 < 2 &#" + "9" * 5000, "&lt; éA © 1 < 2 �"),
+        ("<p>&amp;lt; &#233;&#x41;&nbsp;&copy; 1 < 2 &#" + "9" * 5000, "&lt; éA © 1 < 2 \ufffd"),
         ('<title>t</title><p>a<script>x = "</p>"</script>b<!-- <p>c -->d<style>p {}', "abd"),
         ('<P title="a > b">c</P><p hidden>d<p style="display: none">e', "c"),
         ("<nav>a</nav><article></article><div>b</div><footer>c", ""),

@@ -62,7 +62,7 @@ ODD_ROWS = [
     (5, " tWO\nWORDS ", 1, 4),
     (None, "two words", 1, 4),
     (5, "words two", 1, 5),
-    (6, "two words", 1, 6),
+    (6, "two\u00a0words", 1, 6),
     (7, "É", 1, 7),
     (8, "é", 1, 8),
     (None, "la " * 50, 1, None),

@@ -18,7 +18,9 @@ from haulsight.llm.tokenization import Encoder
 from tests.llm.corpora import documents, prose
 from tests.support import assert_rows, rows_of
 
-FRAGMENTS = [*" \n\t\x1c\x85\xa0 　'.,!s7é日—😀\x00", " ", "  ", "the", "'ll", "<|endoftext|>"]
+FRAGMENTS = [
+    *" \n\t\x1c\x85\xa0\u2003\u3000'.,!s7é日—😀\x00", " ", "  ", "the", "'ll", "<|endoftext|>"
+]
 
 
 def tokenizer_path(name="byte_bpe_50k.json"):
@@ -81,7 +83,9 @@ def test_patterns_equal_packing_piece_by_piece(lengths):
 def test_sequences_are_tight_and_unpack_to_the_documents(spark):
     pick = random.Random(1)
     texts = [prose(pick.randrange(60), n) for n in range(400)] + [None, prose(30_000, "long")]
-    sequences = pack_documents(documents(spark, enumerate(texts)), tokenizer_path(), 128, 2).collect()
+    sequences = pack_documents(
+        documents(spark, enumerate(texts)), tokenizer_path(), 128, 2
+    ).collect()
     parts = defaultdict(dict)
     for sequence in sequences:
         ids, place = np.frombuffer(sequence.ids, "<u4").tolist(), 0
@@ -91,7 +95,9 @@ def test_sequences_are_tight_and_unpack_to_the_documents(spark):
             parts[piece.doc_id][piece.piece] = ids[piece.offset : place]
         assert place == len(ids) <= 128
     wanted = [[*ids, 2] for ids in map(plain_encoder(tokenizer_path()), texts)]
-    assert [[i for _, ids in sorted(parts[n].items()) for i in ids] for n in sorted(parts)] == wanted
+    assert [
+        [i for _, ids in sorted(parts[n].items()) for i in ids] for n in sorted(parts)
+    ] == wanted
     assert len(sequences) <= 1.01 * sum(map(len, wanted)) / 128
 
 

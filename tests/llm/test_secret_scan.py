@@ -22,7 +22,7 @@ HEX = "9f86d081884c7d659a2feaa0c55ad015"
         ('😀 API_key" =  \'hunter22', [("assign", 2, 23)]),
         ("passwd: hunter2", []),
         ("token=secret: aaaaaaaa", []),
-        ("ſecret=aaaaaaaa toKen=aaaaaaaa token\t=aaaaaaaa", []),
+        ("ſecret=aaaaaaaa to\u212aen=aaaaaaaa token\t=aaaaaaaa", []),
         ("AKIA" + "A" * 11 + " xAKIA" + "A" * 12, [("access", 17, 33)]),
         ("a" * 31 + "G" + "0" * 32, [("hex", 32, 64)]),
         (f"token={HEX}", [("assign", 0, 38), ("hex", 6, 38), ("entropy", 6, 38)]),

@@ -24,7 +24,9 @@ def test_a_queue_spills_keeps_its_order_and_leaves_nothing(tmp_path):
         assert queue.pop(0, 3)[:, 0].tolist() == [180, 182, 184]
         assert queue.pop(0, 4)[:, 0].tolist() == [186, 188, 0, 2]
         assert queue.pop(0, 4)[:, 0].tolist() == [4, 6, 8, 20]
-        assert queue.pop(1, 1000).tolist() == pairs.reshape(10, 2, 5, 2)[:, 1].reshape(-1, 2).tolist()
+        assert queue.pop(1, 1000).tolist() == pairs.reshape(
+            10, 2, 5, 2
+        )[:, 1].reshape(-1, 2).tolist()
         assert queue.holds(0) and not queue.holds(1)
     assert not list(tmp_path.iterdir())
 
@@ -32,7 +34,9 @@ def test_a_queue_spills_keeps_its_order_and_leaves_nothing(tmp_path):
 def test_suffixes_and_common_prefixes_equal_plain_sorting(tmp_path):
     @settings(max_examples=300, deadline=None, database=None)
     @given(
-        st.lists(st.tuples(st.lists(st.integers(1, 4), max_size=12), st.integers(1, 6)), max_size=5),
+        st.lists(
+            st.tuples(st.lists(st.integers(1, 4), max_size=12), st.integers(1, 6)), max_size=5
+        ),
         st.sampled_from([1, 3, 10, 500]),
         st.sampled_from([64, 10**6]),
         st.sampled_from([1, 3, 20, 1000]),
