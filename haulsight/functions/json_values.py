@@ -19,6 +19,11 @@ from haulsight.functions.numeric import finite_or_null, parse_number
 # The one type to which Spark converts JSON strings and no other kind of value.
 ONLY_TEXT = "binary"
 
+# Spark's parser refuses even valid JSON with a longer text, name or number, or deeper nesting.
+MAX_TEXT_CHARS, MAX_NAME_CHARS, MAX_DIGITS, MAX_DEPTH = 20_000_000, 50_000, 1000, 999
+
+_QUOTED = r'"(?:[^"\\]++|\\.)*+"'
+
 
 @dataclass(frozen=True, eq=False)
 class JsonValue:
@@ -120,3 +125,28 @@ def parse_json(df: DataFrame, column: str) -> tuple[DataFrame, JsonValue]:
     parsed = df.withColumn(name, F.try_parse_json(sealed))
     intact = F.when(envelope[1].cast("bigint") == seal, envelope.variant)
     return parsed.withColumn(name, once(intact)), envelope[0]
+
+
+def with_parser_limit(refused: DataFrame, column: str) -> DataFrame:
+    """Add ``parser_limit`` to quarantined rows: the limit that their text exceeds, if any.
+
+    Such a text may be sound JSON that only Spark cannot read.
+    """
+
+    def any_longer(pattern: str, limit: int) -> Column:
+        found = F.regexp_extract_all(column, F.lit(pattern), 1)
+        return F.array_max(F.transform(found, F.length)) > limit + len('""')
+
+    def follow(depths: Column, bracket: Column) -> Column:
+        depth = depths[0] + F.when(bracket.isin("[", "{"), 1).otherwise(-1)
+        return F.array(depth, F.greatest(depth, depths[1]))
+
+    unquoted = F.regexp_replace(column, _QUOTED, "")
+    brackets = F.regexp_extract_all(unquoted, F.lit(r"[\[\]{}]"), 0)
+    limit = (
+        F.when(any_longer(f"({_QUOTED})", MAX_TEXT_CHARS), "LONG_TEXT")
+        .when(any_longer(rf"({_QUOTED})\s*:|{_QUOTED}", MAX_NAME_CHARS), "LONG_NAME")
+        .when(unquoted.rlike(f"(?<![0-9])[0-9]{{{MAX_DIGITS + 1}}}"), "LONG_NUMBER")
+        .when(F.aggregate(brackets, F.lit([0, 0]), follow)[1] > MAX_DEPTH, "DEEP_NESTING")
+    )
+    return refused.withColumn("parser_limit", limit)

@@ -1,6 +1,7 @@
 """Strict number parsing, and arithmetic whose result does not depend on partitioning."""
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +12,9 @@ NUMERAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 # Leaves Spark room to add several amounts without giving up decimal places.
 EXACT = "decimal(34,12)"
 
+# Holds every digit of a double from 0.001 up, but only sums below 10**18.
+FINE = "decimal(38,20)"
+
 
 def is_numeral(text: Column) -> Column:
     """Whether ``text`` is a decimal numeral. A plain cast would also take ``3d`` and ``inf``."""
@@ -35,9 +39,10 @@ def parse_number(text: Column) -> Column:
     return F.when(is_numeral(text), finite_or_null(text.try_cast("double")))
 
 
-def exact_sum(name: str) -> Column:
+def exact_sum(values: Column | str, decimal_type: str = EXACT) -> Column:
     """Aggregate: the decimal sum of a column's non-null values, 0 if there are none."""
-    return F.coalesce(F.sum(F.col(name).cast(EXACT)), F.lit(0))
+    column = F.col(values) if isinstance(values, str) else values
+    return F.coalesce(F.sum(column.cast(decimal_type)), F.lit(0))
 
 
 def exact_difference(amount: Column, *parts: Column) -> Column:
@@ -77,3 +82,8 @@ def round_scaled(number: Column, places: int) -> Column:
 def clamp(number: Column, low: float, high: float) -> Column:
     """``number`` moved into the range from ``low`` to ``high``; null gives ``low``."""
     return F.least(F.greatest(number, F.lit(low)), F.lit(high))
+
+
+def bigint_array(values: Iterable[int]) -> Column:
+    """An array literal, sent to Spark in one piece."""
+    return F.expr(f"array({', '.join(f'{value}L' for value in values)})").cast("array<bigint>")

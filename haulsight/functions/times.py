@@ -70,3 +70,8 @@ def period_number(time: Column, width: timedelta) -> Column:
 def period_start(number: Column, width: timedelta) -> Column:
     """The time at which a period of ``period_number`` starts."""
     return utc(EPOCH) + F.lit(width) * number
+
+
+def day_number(name: str) -> Column:
+    """The day of a time column, counted from 1970."""
+    return F.unix_date(F.col(name).cast("date"))

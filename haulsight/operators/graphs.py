@@ -1,8 +1,8 @@
 """Graph algorithms as repeated joins.
 
 Each pass is written to shared storage, which keeps plans short and lets a job survive the loss
-of executors. The loops read nothing but a few totals gathered during that write, and run until
-the answer is complete. Edges are expected once each, so a hub has at most one row per node.
+of executors, and is removed once the next one is there. The loops read nothing but a few totals
+gathered during that write, and run until the answer is complete. Edges are expected once each.
 """
 
 from pyspark.sql import DataFrame
@@ -10,8 +10,25 @@ from pyspark.sql import functions as F
 
 from haulsight.functions.aggregates import sums
 from haulsight.operators.keyed import first_per_key
-from haulsight.operators.skew import salted_join
-from haulsight.sources.scratch import materialize, materialize_measured
+from haulsight.operators.skew import salted_join, salts_per_key, with_every_salt, with_salt
+from haulsight.sources.scratch import keeps_only_result, materialize, materialize_measured, release
+
+
+class SplitEdges:
+    """Stored edges whose hubs are found once, and then shared among many tasks in every pass."""
+
+    def __init__(self, edges: DataFrame):
+        self._edges, self._salts = edges, salts_per_key(edges, ["src"])
+
+    def leaving(self, nodes: DataFrame) -> DataFrame:
+        """Each edge beside the row whose ``node`` is its ``src``; null matches null."""
+        same = F.col("node").eqNullSafe(F.col("src"))
+        if self._salts is None:
+            return self._edges.join(nodes, same)
+        copies = with_every_salt(nodes.withColumnRenamed("node", "src"), self._salts)
+        copies = copies.withColumnsRenamed({"src": "node", "_salt": "_copy"})
+        same_part = same & (F.col("_salt") == F.col("_copy"))
+        return with_salt(self._edges, self._salts).join(copies, same_part).drop("_salt", "_copy")
 
 
 def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
@@ -21,22 +38,26 @@ def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
     only the edges of nodes that the pass before made cheaper. Every pass reads ``edges``, so it
     should be a stored table.
     """
-    nowhere = F.lit(None).cast(edges.schema["src"].dataType)
-    best = sources.withColumns({"cost": F.lit(0.0), "previous": nowhere, "cheaper": F.lit(True)})
-    while True:
-        best, totals = materialize_measured(best, cheaper=F.count_if("cheaper"))
-        if not totals["cheaper"]:
-            return best.drop("cheaper")
-        offers = edges.join(best.where("cheaper"), F.col("src") == F.col("node")).select(
+    split, nowhere = SplitEdges(edges), F.lit(None).cast(edges.schema["src"].dataType)
+    start = sources.withColumns({"cost": F.lit(0.0), "previous": nowhere, "cheaper": F.lit(True)})
+    best, totals = materialize_measured(start, cheaper=F.count("*"))
+    while totals["cheaper"]:
+        offers = split.leaving(best.where("cheaper")).select(
             F.col("dst").alias("node"),
             (F.col("cost") + F.col("weight")).alias("cost"),
             F.col("src").alias("previous"),
             "cheaper",
         )
-        candidates = best.withColumn("cheaper", F.lit(False)).unionByName(offers)
-        best = first_per_key(candidates, ["node"], ["cost", "cheaper", "previous"])
+        before, candidates = best, best.withColumn("cheaper", F.lit(False)).unionByName(offers)
+        best, totals = materialize_measured(
+            first_per_key(candidates, ["node"], ["cost", "cheaper", "previous"]),
+            cheaper=F.count_if("cheaper"),
+        )
+        release(before)
+    return best.drop("cheaper")
 
 
+@keeps_only_result
 def connected_components(edges: DataFrame) -> DataFrame:
     """Every ``node`` of undirected ``src, dst`` edges, with its ``component``'s lowest node.
 
@@ -47,7 +68,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     high, low, node = F.col("high"), F.col("low"), F.col("node")
     ordered = edges.select(F.greatest("src", "dst"), F.least("src", "dst")).toDF("high", "low")
     original = materialize(ordered.distinct())
-    links = original.where(high != low)
+    links, rewired = original.where(high != low), []
     while True:
         ends = links.select(F.explode(F.array(high, low)).alias("node"), low)
         around, totals = materialize_measured(
@@ -56,7 +77,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         if not totals["inner_nodes"]:
             break
-        links = materialize(_link_to_lowest(materialize(_lower_links(links, around))))
+        lowered = materialize(_lower_links(links, around))
+        spent = [around, lowered, *rewired]
+        links = materialize(_link_to_lowest(lowered))
+        rewired = [links]
+        release(*spent)
     loops = original.where(high == low).select(high.alias("node"), low.alias("component"))
     return around.drop("links").unionByName(loops.join(around, "node", "left_anti"))
 
@@ -75,6 +100,7 @@ def _link_to_lowest(links: DataFrame) -> DataFrame:
     return joined.select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
 
 
+@keeps_only_result
 def pagerank(
     edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, steps_per_pass: int = 6
 ) -> DataFrame:
@@ -88,11 +114,12 @@ def pagerank(
     moves = materialize(_moves(edges, nodes, even_share))
     node, score = F.col("node"), F.col("score")
     next_score = (1 - damping) * even_share + damping * F.sum(score * F.col("chance"))
-    scores = moves.where(F.col("src").isNull()).select("dst", "chance").toDF("node", "score")
+    start = moves.where(F.col("src").isNull()).select("dst", "chance").toDF("node", "score")
+    split, scores = SplitEdges(moves), materialize(start)
     while True:
-        before = scores.select(node, score.alias("before"))
+        stored, before = scores, scores.select(node, score.alias("before"))
         for _ in range(steps_per_pass):
-            flows = scores.join(moves, node.eqNullSafe(F.col("src")))
+            flows = split.leaving(scores)
             scores = flows.groupBy(F.col("dst").alias("node")).agg(next_score.alias("score"))
         both = scores.unionByName(before, allowMissingColumns=True)
         scores, totals = materialize_measured(
@@ -100,6 +127,7 @@ def pagerank(
             moved=F.sum(F.abs(score - F.col("before"))),
             without_relay=F.sum(F.when(node.isNotNull(), score)),
         )
+        release(stored)
         if totals["moved"] < tolerance:
             share = score / F.lit(totals["without_relay"])
             return scores.select(node, share.alias("score")).join(nodes, "node")
@@ -119,7 +147,7 @@ def _moves(edges: DataFrame, nodes: DataFrame, even_share: float) -> DataFrame:
     in proportion, and lets steps follow each other without a total being collected in between.
     """
     node, relay = F.col("node"), F.lit(None).cast(nodes.schema["node"].dataType)
-    followed = edges.join(nodes, F.col("src") == node).select(
+    followed = salted_join(edges, nodes.withColumnRenamed("node", "src"), ["src"], "inner").select(
         "src", "dst", (F.col("weight") / F.col("outbound")).alias("chance")
     )
     into_relay = nodes.where(F.col("outbound") == 0).select(node, relay, F.lit(1.0))
@@ -151,7 +179,9 @@ def trace_roots(nodes: DataFrame) -> DataFrame:
     )
     open_before = None
     while True:
-        chains, totals = materialize_measured(_extend(chains), open=F.count_if(~F.col("rooted")))
+        shorter = chains
+        chains, totals = materialize_measured(_extend(shorter), open=F.count_if(~F.col("rooted")))
+        release(shorter)
         if totals["open"] in (0, open_before):
             break
         open_before = totals["open"]

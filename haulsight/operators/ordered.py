@@ -4,14 +4,14 @@ A distributed sort cuts the table into slices of about equal size, so a hot key
 however its rows bunch together. No step needs more than a slice, or one row from each slice.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from haulsight.functions.numeric import bigint_array
 from haulsight.operators.keyed import Order
-from haulsight.operators.skew import salted_join
 from haulsight.sources.scratch import materialize
 
 _PRECEDING = (Window.unboundedPreceding, -1)
@@ -26,13 +26,18 @@ def _sorted_slices(df: DataFrame, order: Order) -> DataFrame:
     return materialize(df.orderBy(*order).withColumns(marks))
 
 
+def _of_slice(values: Mapping[int, int]) -> Column:
+    """The value for a row's slice."""
+    listed = (values.get(number, 0) for number in range(max(values, default=0) + 1))
+    return bigint_array(listed)[F.col("_slice")]
+
+
 def _position(slices: DataFrame) -> Column:
     """Each row's position in the whole table, from 1. Only the slices' sizes are collected."""
     sizes = sorted(slices.groupBy("_slice").agg(F.min("_place"), F.count("*")).collect())
     first_positions = accumulate((size for _, _, size in sizes), initial=1)
     shifts = {number: first - place for (number, place, _), first in zip(sizes, first_positions)}
-    by_slice = [shifts.get(number, 0) for number in range(max(shifts, default=0) + 1)]
-    return F.col("_place") + F.lit(by_slice)[F.col("_slice")]
+    return F.col("_place") + _of_slice(shifts)
 
 
 def _carried_in(slices: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -58,11 +63,22 @@ def with_rank(df: DataFrame, name: str, order: Order) -> DataFrame:
 
 
 def with_row_number(df: DataFrame, name: str, keys: Sequence[str], order: Order) -> DataFrame:
-    """Number each key's rows from 1 by ``order``; rows with a null key get no number."""
-    ranked = with_rank(df, "_rank", [*keys, *order])
-    firsts = ranked.groupBy(*keys).agg(F.min("_rank").alias("_first"))
-    number = F.col("_rank") - F.col("_first") + 1
-    return salted_join(ranked, firsts, keys, "left").select(*df.columns, number.alias(name))
+    """Number each key's rows from 1 by ``order``; null is a key like any other.
+
+    Rows are numbered inside their slice. Only a slice's first key can have begun earlier, so one
+    count per slice is all that has to be carried over.
+    """
+    slices, key, place = _sorted_slices(df, [*keys, *order]), F.struct(*keys), F.col("_place")
+    last_run = F.max(F.struct(key, -place))
+    ends = slices.groupBy("_slice").agg(F.min(key), F.min(place), last_run, F.max(place))
+    first_places, carried, open_key, open_rows = {}, {}, None, 0
+    for number, first_key, first, (last_key, minus_start), last in sorted(ends.collect()):
+        first_places[number], carried[number] = first, open_rows * (first_key == open_key)
+        open_key = last_key
+        open_rows = last + minus_start + 1 + carried[number] * (first_key == last_key)
+    start = F.min(place).over(Window.partitionBy("_slice", *keys))
+    before = F.when(start == _of_slice(first_places), _of_slice(carried)).otherwise(0)
+    return slices.select(*df.columns, (before + place - start + 1).alias(name))
 
 
 def with_previous(

@@ -1,12 +1,13 @@
 """Finding hot keys, and joining without sending one of them to a single task."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulsight.functions.aggregates import sums
+from haulsight.functions.numeric import bigint_array
 from haulsight.session import shuffle_partitions
 
 # No key needs salting below this share of the rows, which bounds the number of hot keys.
@@ -19,11 +20,6 @@ SKETCH_MERGERS = 256
 SALTS_PER_PARTITION = 16
 
 
-def _bigints(values: Iterable[int]) -> Column:
-    """An array literal, sent to Spark in one piece."""
-    return F.expr(f"array({', '.join(f'{value}L' for value in values)})").cast("array<bigint>")
-
-
 def hot_fingerprints(
     df: DataFrame, keys: Sequence[str], share: float
 ) -> tuple[dict[int, float], int]:
@@ -65,6 +61,27 @@ def heavy_hitters(df: DataFrame, key: str, share: float) -> DataFrame:
     )
 
 
+def salts_per_key(facts: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Into how many parts a row's key is split, by its share of ``facts``; None if none is hot."""
+    partitions = shuffle_partitions(facts.sparkSession)
+    hot, _ = hot_fingerprints(facts, keys, max(MIN_HOT_SHARE, 0.5 / partitions))
+    if not hot:
+        return None
+    parts = [math.ceil(share * partitions * SALTS_PER_PARTITION) for share in hot.values()]
+    parts_by_key = F.map_from_arrays(bigint_array(hot), bigint_array(parts))
+    return F.coalesce(parts_by_key[F.xxhash64(*keys)], F.lit(1))
+
+
+def with_salt(facts: DataFrame, salts: Column) -> DataFrame:
+    """Put each row into one part of its key. A hash does, so that a rerun task does the same."""
+    return facts.withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), salts))
+
+
+def with_every_salt(lookup: DataFrame, salts: Column) -> DataFrame:
+    """Copy each row for all parts of its key."""
+    return lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+
+
 def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join many ``facts`` to a ``lookup`` with one row per key; ``how`` is "inner" or "left".
 
@@ -72,14 +89,8 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     row is copied for each part. Adaptive execution splits skewed joins too, but not where a side
     is an aggregate. Neither side has to be small. The key columns of ``facts`` are read twice.
     """
-    partitions = shuffle_partitions(facts.sparkSession)
-    hot, _ = hot_fingerprints(facts, keys, max(MIN_HOT_SHARE, 0.5 / partitions))
-    if not hot:
+    salts = salts_per_key(facts, keys)
+    if salts is None:
         return facts.join(lookup, list(keys), how)
-    parts = [math.ceil(share * partitions * SALTS_PER_PARTITION) for share in hot.values()]
-    parts_by_key = F.map_from_arrays(_bigints(hot), _bigints(parts))
-    salts = F.coalesce(parts_by_key[F.xxhash64(*keys)], F.lit(1))
-    # Hashing the row gives it the same salt when a lost task is run again.
-    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), salts))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    copied = with_every_salt(lookup, salts)
+    return with_salt(facts, salts).join(copied, [*keys, "_salt"], how).drop("_salt")

@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -21,6 +22,7 @@ SETTING = "spark.checkpoint.dir"
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _scoped_paths: ContextVar[list[str] | None] = ContextVar("scoped_paths", default=None)
+_stored_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -55,23 +57,30 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _scoped_paths.reset(token)
         for path in paths:
-            system, location = resolve(spark, path)
-            system.delete(location, True)
+            _remove(spark, path)
 
 
-def _store(df: DataFrame, path: str) -> DataFrame:
+def _remove(spark: SparkSession, path: str) -> None:
+    system, location = resolve(spark, path)
+    system.delete(location, True)
+
+
+def _store(df: DataFrame, path: str, apart_by: str | None = None) -> DataFrame:
     with with_defaults(df.sparkSession, _FREE_SHUFFLES):
-        df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+        df.write.parquet(path, partitionBy=apart_by)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _stored_paths[table] = path
+    return table
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, apart_by: str | None = None) -> DataFrame:
     """Compute ``df`` now and return it as a scan of a scratch table.
 
     This cuts the lineage and lets several plans share one evaluation. Unlike ``checkpoint()``,
     a table also tells the planner its true size, so later joins broadcast only what is small.
+    A filter on the text column ``apart_by`` reads only the files of the values that it wants.
     """
-    return _store(df, scratch_path(df.sparkSession, "table"))
+    return _store(df, scratch_path(df.sparkSession, "table"), apart_by)
 
 
 def keeps_only_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -93,14 +102,7 @@ def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame,
     return materialize(df.observe(observation, *named)), observation.get
 
 
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``df`` in the executors' memory and disks while several writes read it."""
-    # Without this, Spark would keep every shuffle partition, and each would become a tiny file.
-    coalescing = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
-    with with_defaults(df.sparkSession, coalescing):
-        df.persist()
-    try:
-        yield df
-    finally:
-        df.unpersist()
+def release(*tables: DataFrame) -> None:
+    """Remove the scratch tables behind results of ``materialize`` that nothing will read again."""
+    for table in tables:
+        _remove(table.sparkSession, _stored_paths.pop(table))

@@ -5,12 +5,14 @@ import random
 from collections import Counter, defaultdict
 from datetime import timedelta
 from fractions import Fraction
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from haulsight.operators.asof import asof_join
 from haulsight.operators.fuzzy import edit_distance_join
+from haulsight.operators.graphs import SplitEdges, pagerank, shortest_paths
 from haulsight.operators.intervals import merge_spans
 from haulsight.operators.ordered import with_previous, with_rank, with_row_number
 from haulsight.operators.quantiles import exact_quantile
@@ -162,3 +164,22 @@ def test_heavy_hitters_are_exact_behind_a_long_tail(spark, clustered):
         random.Random(9).shuffle(keys)
     hitters = heavy_hitters(frame(spark, "key string", zip([*keys, None])), "key", 0.01)
     assert_rows(hitters, [("hot", 3350, 10_000), ("in", 100, 10_000)])
+
+
+def test_a_hub_is_spread_over_tasks_and_each_pass_is_removed(spark):
+    edges = spark.range(1, 4001).selectExpr("0L AS src", "id AS dst", "1.0D AS weight")
+    hub = spark.range(1).toDF("node")
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": "4",
+    }
+    with with_settings(spark, settings):
+        per_task = SplitEdges(edges).leaving(hub).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(count for _, count in per_task) == 4000
+    assert max(count for _, count in per_task) < 1600
+
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    assert shortest_paths(edges, hub).count() == pagerank(edges).count() == 4001
+    assert len(set(shared.iterdir()) - before) == 2
