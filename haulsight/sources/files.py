@@ -1,9 +1,12 @@
 """The few file system calls that Spark's reader and writer do not offer.
 
-They go through Hadoop, so they take any path that Spark takes. Only names and sizes are read.
+They go through Hadoop, so they take any path that Spark takes. No table data passes through.
 """
 
-from collections.abc import Iterator
+import re
+import uuid
+from contextlib import closing
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -13,7 +16,7 @@ _HIDDEN = ("_", ".")
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system for a path, and the path itself."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -38,14 +41,26 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def data_file_sizes(spark: SparkSession, path: str) -> Iterator[int]:
-    """The size of each visible file at or under ``path``, listed only as far as it is consumed."""
+def literal_path(uri: str) -> str:
+    """The path under which Spark's readers find just the file with this URI."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri))
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file, which appears whole or not at all."""
+    folder, _, name = path.rpartition("/")
+    draft = f"{folder}/_{name}-{uuid.uuid4().hex}"
+    system, location = resolve(spark, draft)
+    with closing(system.create(location, False)) as file:
+        file.write(text.encode())
+    rename(spark, draft, path)
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text that ``write_note`` wrote."""
     system, location = resolve(spark, path)
-    listing = system.listFiles(location, True) if system.exists(location) else None
-    while listing is not None and listing.hasNext():
-        status = listing.next()
-        if not status.getPath().getName().startswith(_HIDDEN):
-            yield status.getLen()
+    with closing(system.open(location)) as file:
+        return file.readAllBytes().decode()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

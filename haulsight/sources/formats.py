@@ -1,81 +1,287 @@
 """Rows in Parquet, JSON lines or CSV files.
 
-CSV files have a header, and their cells keep commas, quotes, line breaks and padding.
+CSV files have a header, and their cells keep commas, quotes, line breaks and padding. A record
+that cannot be read as a row is never cut or guessed at. The ``receive`` functions keep it whole
+in the column ``UNREADABLE``, for a job to set aside, and the plain readers stop at it.
 """
 
+import csv
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from haulsight.sources.files import list_names
+from haulsight.functions.evaluation import once
+from haulsight.sources.files import list_names, literal_path
+from haulsight.sources.scratch import materialize
 
 FORMATS = ("parquet", "json", "csv")
 
+# Null for a sound row. Otherwise it holds the record, and the row's other columns mean nothing.
+UNREADABLE = "_unreadable"
+UNREADABLE_SCHEMA = "file string, text string, fault string"
+
 # RFC 4180: a quote is escaped by doubling it, and a backslash is an ordinary character.
 _CSV_DIALECT = {
-    "header": True,
     "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
+# Spark needs some text to stand for null, or it would read "" as null too. These noncharacters
+# are that text, so a cell that holds just them is read as null.
+NULL_MARKER = "\uffff\ufffe"
+
 _CSV_READING = _CSV_DIALECT | {
-    "multiLine": True,
     "charToEscapeQuoteEscaping": '"',
-    # Check every file's header instead of trusting the position of its columns.
-    "enforceSchema": False,
-    # Only a bare empty cell is null, and "" stays empty: no text holds these two noncharacters.
-    "nullValue": "\uffff\ufffe",
+    "nullValue": NULL_MARKER,
 }
 
+# Spark gives a record's text only if its cells do not fit the schema, so the schema has too many.
+_SPARE_CELLS = 8
+
+_CELL = r'(?:"[^"]*+(?:""[^"]*+)*+"[ \t]*+|(?!")[^,]*+)'
+
 # Spark's default for text formats would cut times to milliseconds.
 _TIME_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_WRITING = {"csv": _CSV_DIALECT | _TIME_FORMAT | {"header": True}, "json": _TIME_FORMAT}
 
 
-def scan_csv(
-    spark: SparkSession, path: str, schema: str | None = None, splittable: bool = False
+def _file() -> Column:
+    return F.col("_metadata.file_path").alias("file")
+
+
+def _csv_records(
+    reader: DataFrameReader | DataStreamReader, path: str | list[str], width: int, splittable: bool
 ) -> DataFrame:
-    """Read CSV files that share a header. Without ``schema``, every column is text.
+    """Every record's ``file``, where its ``split`` starts, its first ``cells`` and its ``text``."""
+    cells = [f"cell{place}" for place in range(width + _SPARE_CELLS)]
+    schema = ", ".join(f"{name} string" for name in (*cells, "text"))
+    text = F.coalesce("text", F.to_csv(F.struct(*cells), _CSV_DIALECT))
+    records = reader.options(**_CSV_READING).csv(
+        path, schema, multiLine=not splittable, columnNameOfCorruptRecord="text"
+    )
+    split = F.col("_metadata.file_block_start").alias("split")
+    return records.select(_file(), split, F.array(*cells).alias("cells"), text.alias("text"))
+
+
+def _cell_count(text: str) -> Column:
+    return F.regexp_count(F.concat(F.lit(","), text), F.lit(rf"\G,{_CELL}"))
+
+
+def _csv_fault(width: Column) -> Column:
+    text = F.col("text")
+    # Plain searches settle most records: those without quotes, and without commas to spare.
+    badly_quoted = text.contains('"') & ~text.rlike(rf"\A{_CELL}(?:,{_CELL})*+\z")
+    spare_commas = F.call_function("substring_index", text, F.lit(","), width) != text
+    too_long = spare_commas & (_cell_count("text") > width)
+    return F.when(badly_quoted, "UNCLOSED_QUOTE").when(too_long, "LONG_RECORD")
+
+
+def _unreadable(fault: Column) -> Column:
+    record = F.struct("file", "text", fault.alias("fault"))
+    return once(F.when(fault.isNotNull(), record)).alias(UNREADABLE)
+
 
-    The header names the columns, so their order is free. A file whose header differs from the
-    others fails the read rather than filling the wrong columns.
+def _by_header(
+    spark: SparkSession, path: str, splittable: bool
+) -> list[tuple[list[str], DataFrame]]:
+    """Each distinct header of the files at ``path``, with the records of the files that have it."""
+    lines = spark.read.text(path).where(F.col("_metadata.file_block_start") == 0)
+    first_lines = (
+        lines.where(F.trim("value") != "")
+        .select(_file(), "value", F.monotonically_increasing_id().alias("place"))
+        .groupBy("file")
+        # With a set among the aggregates, Spark hashes the few files instead of sorting all lines.
+        .agg(F.min_by("value", "place").alias("line"), F.collect_set("file")[0].alias("uri"))
+    )
+    headers = sorted(first_lines.groupBy("line").agg(F.collect_list("uri")).collect())
+    groups = []
+    for line, uris in headers:
+        header = next(csv.reader([line]))
+        paths = path if len(headers) == 1 else list(map(literal_path, uris))
+        reader = spark.read.option("header", True)
+        groups.append((header, _csv_records(reader, paths, len(header), splittable)))
+    return groups
+
+
+def union_by_name(parts: Sequence[DataFrame]) -> DataFrame:
+    """The rows of all parts; a column that a part lacks is null there."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+
+
+def receive_csv(spark: SparkSession, path: str, splittable: bool = False) -> list[DataFrame]:
+    """The CSV files at ``path`` as text columns and ``UNREADABLE``: one table for each header.
+
+    A record with more cells than its header is a LONG_RECORD, and one whose quotes do not pair
+    up is an UNCLOSED_QUOTE, with all the lines that it swallowed. The missing cells of a short
+    record are null. A blank or repeated name in a header gets its position appended.
 
     Because cells may hold line breaks, each file is read by one task. If it is known that none
     does, ``splittable`` lets many tasks share a large file.
     """
-    return spark.read.options(**_CSV_READING).csv(path, schema=schema, multiLine=not splittable)
+    tables = []
+    for header, records in _by_header(spark, path, splittable):
+        folded = [name.lower() for name in header]
+        names = [
+            name if name and folded.index(name.lower()) == place else f"{name}_{place}"
+            for place, name in enumerate(header)
+        ]
+        cells = [F.col("cells")[place].alias(name) for place, name in enumerate(names)]
+        tables.append(records.select(*cells, _unreadable(_csv_fault(F.lit(len(header))))))
+    return tables or [no_rows(spark, f"{UNREADABLE} struct<{UNREADABLE_SCHEMA}>")]
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """A table that the planner knows to be empty."""
+    return spark.read.schema(schema).parquet().limit(0)
+
+
+def _typed(
+    records: DataFrame, cells: list[Column], fault: Column, schema: str, required: Sequence[str]
+) -> DataFrame:
+    """Cast text ``cells`` to ``schema``. A cell that fails, or is required and null, is a fault."""
+    columns, faults = [], [fault]
+    for cell, field in zip(cells, StructType.fromDDL(schema)):
+        value = cell.try_cast(field.dataType)
+        spoilt = value.isNull() if field.name in required else value.isNull() & (cell != "")
+        columns.append(value.alias(field.name))
+        faults.append(F.when(spoilt, f"INVALID_{field.name.upper()}"))
+    return records.select(*columns, _unreadable(F.coalesce(*faults)))
+
+
+def _json_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    lines = reader.text(path).select(_file(), F.col("value").alias("text"))
+    return lines.where(F.trim("text") != "")
 
 
-def read_files(spark: SparkSession, path: str, schema: str, file_format: str) -> DataFrame:
-    """Read the columns of ``schema``, bound by name, from the files at ``path``."""
+def _from_json(lines: DataFrame, schema: str, required: Sequence[str]) -> DataFrame:
+    names = StructType.fromDDL(schema).names
+    members = ", ".join(f"{name}: string" for name in names)
+    # Inside an array, anything after the line's first value is an error rather than ignored.
+    values = F.from_json(F.concat(F.lit("["), "text", F.lit("]")), f"array<struct<{members}>>")
+    first = F.get("values", 0)
+    fault = F.when(first.isNull() | (F.size("values") > 1), "NOT_A_JSON_OBJECT")
+    parsed = lines.withColumn("values", once(values))
+    return _typed(parsed, [first[name] for name in names], fault, schema, required)
+
+
+def receive_files(
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    file_format: str,
+    required: Sequence[str] = (),
+    splittable: bool = False,
+) -> DataFrame:
+    """The columns of ``schema``, bound by name, and ``UNREADABLE`` from the files at ``path``."""
+    if file_format == "json":
+        return _from_json(_json_lines(spark.read, path), schema, required)
+    parts = [no_rows(spark, f"{schema}, {UNREADABLE} struct<{UNREADABLE_SCHEMA}>")]
     if file_format != "csv":
+        return union_by_name([*parts, spark.read.load(path, file_format, schema)])
+    for header, records in _by_header(spark, path, splittable):
+        cells = [
+            F.col("cells")[header.index(name)] if name in header else F.lit(None).cast("string")
+            for name in StructType.fromDDL(schema).names
+        ]
+        parts.append(_typed(records, cells, _csv_fault(F.lit(len(header))), schema, required))
+    return union_by_name(parts)
+
+
+def split_unreadable(received: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sound rows, and the ``file``, ``text`` and ``fault`` of the other records."""
+    sound = F.col(UNREADABLE).isNull()
+    return received.where(sound).drop(UNREADABLE), received.where(~sound).select(f"{UNREADABLE}.*")
+
+
+def _all_sound(received: DataFrame) -> DataFrame:
+    record = F.col(UNREADABLE)
+    complaint = F.format_string("%s in %s: %.200s", record["fault"], record["file"], record["text"])
+    sound = F.when(record.isNull(), True).otherwise(F.raise_error(complaint))
+    return received.where(sound).drop(UNREADABLE)
+
+
+def read_files(
+    spark: SparkSession, path: str, schema: str, file_format: str, splittable: bool = False
+) -> DataFrame:
+    """The rows of ``receive_files``. An unreadable record fails the read."""
+    if file_format == "parquet":
         return spark.read.load(path, file_format, schema)
-    typed = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(schema)]
-    return scan_csv(spark, path).select(*typed)
+    return _all_sound(receive_files(spark, path, schema, file_format, splittable=splittable))
+
+
+def scan_csv(spark: SparkSession, path: str, splittable: bool = False) -> DataFrame:
+    """The rows of ``receive_csv`` in one table. An unreadable record fails the read."""
+    return _all_sound(union_by_name(receive_csv(spark, path, splittable)))
 
 
-def stream_files(spark: SparkSession, folder: str, schema: str, file_format: str) -> DataFrame:
-    """Read files as they land anywhere under ``folder``. A CSV header must match ``schema``."""
-    options = _CSV_READING if file_format == "csv" else {}
-    return spark.readStream.load(folder, file_format, schema, recursiveFileLookup=True, **options)
+def read_written_csv(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:
+    """What ``write_csv`` wrote, which needs none of the checks on files from elsewhere."""
+    return spark.read.options(**_CSV_READING).csv(
+        folder, schema, header=True, multiLine=True, enforceSchema=False, mode="FAILFAST"
+    )
+
+
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The name, as ``file``, and the whole ``text`` of each file in a folder, even an empty one."""
+
+    def name_in(uri: Column) -> Column:
+        return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
+
+    # Spark lists an empty file, but gives no row for it. Sizes are known without reading.
+    contents = spark.read.load(folder, "binaryFile")
+    name = name_in(F.col("_metadata.file_path")).alias("file")
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(contents.inputFiles(), pa.string())}))
+    empty = listed.select(name_in(F.col("uri"))).subtract(contents.select(name))
+    texts = contents.select(name, F.col("content").cast("string").alias("text"))
+    return texts.union(empty.withColumn("text", F.lit("")))
+
+
+def stream_files(
+    spark: SparkSession, folder: str, schema: str, file_format: str, splittable: bool = False
+) -> DataFrame:
+    """The records of files as they land anywhere under ``folder``, for ``receive_batch``."""
+    reader = spark.readStream.option("recursiveFileLookup", True)
+    if file_format == "csv":
+        return _csv_records(reader, folder, len(StructType.fromDDL(schema)), splittable)
+    if file_format == "json":
+        return _json_lines(reader, folder)
+    return reader.load(folder, file_format, schema)
+
+
+def receive_batch(
+    records: DataFrame, schema: str, file_format: str, required: Sequence[str] = ()
+) -> DataFrame:
+    """A batch of streamed JSON or CSV records as ``receive_files`` would give it."""
+    if file_format == "json":
+        return _from_json(records, schema, required)
+    place = F.struct("split", F.monotonically_increasing_id())
+    numbered = materialize(records.withColumn("place", place))
+    first = F.min_by(F.struct("place", "cells", "text"), "place").alias("header")
+    headers = numbered.groupBy("file").agg(first).withColumn("width", _cell_count("header.text"))
+    rows = numbered.join(materialize(headers), "file").where("place != header.place")
+    cells = [
+        F.get("cells", F.array_position("header.cells", name).cast("int") - 1)
+        for name in StructType.fromDDL(schema).names
+    ]
+    return _typed(rows, cells, _csv_fault(F.col("width")), schema, required)
 
 
 def write_files(
     df: DataFrame, folder: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
 ) -> int:
-    """Write ``df`` in place of any earlier output in ``folder``; returns the number of rows.
-
-    A folder that holds anything but Spark's own part files is refused, and left as it is.
-    """
-    own_names = ("part-", *[f"{column}=" for column in partition_by])
-    if not all(name.startswith(own_names) for name in list_names(df.sparkSession, folder)):
-        raise FileExistsError(f"{folder} holds something other than an earlier output")
+    """Write ``df`` to a new or empty ``folder``; returns the number of rows."""
+    if list_names(df.sparkSession, folder):
+        raise FileExistsError(f"{folder} is not empty")
     written = Observation()
     counted = df.observe(written, F.count("*").alias("rows"))
-    options = {"csv": _CSV_DIALECT | _TIME_FORMAT, "json": _TIME_FORMAT}.get(file_format, {})
-    counted.write.save(folder, file_format, "overwrite", list(partition_by), **options)
+    options = _WRITING.get(file_format, {})
+    counted.write.save(folder, file_format, "append", list(partition_by), **options)
     return written.get["rows"]
 
 

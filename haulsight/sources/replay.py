@@ -4,14 +4,15 @@ This is how history is backfilled through the same jobs that handle live data. E
 delivered exactly once and unchanged.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+from pyarrow import RecordBatch
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from haulsight.functions.times import epoch_micros
-from haulsight.session import tasks_for, with_settings
 from haulsight.sources import files
 from haulsight.sources.formats import write_files
 from haulsight.sources.scratch import scratch_path
@@ -26,6 +27,27 @@ def as_files(df: DataFrame, file_format: str) -> str:
     return folder
 
 
+def as_documents(documents: DataFrame) -> str:
+    """Write each ``name, text`` row as one file, which no Spark writer can, to a scratch folder.
+
+    A null text is an empty file. Returns the folder.
+    """
+    folder = scratch_path(documents.sparkSession, "documents")
+    files.make_folder(documents.sparkSession, folder)
+
+    def write(batches: Iterator[RecordBatch]) -> Iterator[RecordBatch]:
+        system, path = FileSystem.from_uri(folder)
+        for batch in batches:
+            for name, text in zip(batch["name"].to_pylist(), batch["text"].to_pylist()):
+                with system.open_output_stream(f"{path}/{name}", compression=None) as file:
+                    file.write(text or b"")
+            yield batch.select(["name"])
+
+    contents = documents.select("name", F.col("text").cast("binary"))
+    contents.mapInArrow(write, "name string").write.save(format="noop", mode="append")
+    return folder
+
+
 def as_loads(df: DataFrame, order: str, file_format: str = "parquet", loads: int = LOADS) -> str:
     """Cut ``df`` into about equal ranges of the column ``order``, in one write.
 
@@ -51,13 +73,8 @@ def replay(spark: SparkSession, start: Callable[..., StreamingQuery], *sources:
     waiting = [files.list_names(spark, source) for source in sources]
     for inbox in inboxes:
         files.make_folder(spark, inbox)
-    # The first start fixes the number of state partitions, so it is fitted to the whole input.
-    size = sum(files.size_in_bytes(spark, source) for source in sources)
-    sizing = {"spark.sql.shuffle.partitions": str(tasks_for(spark, size))}
     for turn in range(max(1, *map(len, waiting))):
         for source, inbox, names in zip(sources, inboxes, waiting):
             if turn < len(names):
                 files.rename(spark, f"{source}/{names[turn]}", f"{inbox}/{names[turn]}")
-        with with_settings(spark, sizing):
-            query = start(*inboxes)
-        query.awaitTermination()
+        start(*inboxes).awaitTermination()

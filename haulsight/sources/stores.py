@@ -1,92 +1,165 @@
 """Parquet tables that grow load by load and survive a stop at any point.
 
-Every write goes to a new folder, which counts only once Spark has put ``_SUCCESS`` there. Readers
-therefore never see half a load, nothing is ever rewritten in place, and a load that is applied
-again is recognised by its id. A table takes one writer at a time.
+Every write goes to a new folder, which counts only once a numbered note names it among the
+table's parts. Readers therefore never see half a load, nothing is rewritten in place, and no
+folder is ever listed. A load that is applied again is recognised by its id. A table takes one
+writer at a time.
 """
 
+import hashlib
+import json
 import uuid
-from collections import Counter
-from collections.abc import Callable
-from typing import NamedTuple
-from urllib.parse import quote, unquote
+from bisect import bisect
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from haulsight.sources import files
 
-ROWS, SNAPSHOT = "rows", "snapshot"
+BUCKETS = 4096
 
+# The unit in which the rows of other buckets are skipped.
+ROW_GROUP_BYTES = 8 * 1024**2
 
-class _Load(NamedTuple):
-    number: int
-    kind: str
-    load_id: str
-    folder: str
+# A table without buckets leaves parts of this size alone.
+LARGE_PART_BYTES = 1024**3
 
 
 class LoadTable:
-    """An append-only table with a declared schema."""
+    """An append-only table with a declared schema.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+    A part is folded together with the later ones once these reach ``fold_share`` of its size, so
+    the parts stay few and a row is rewritten only a few times.
+
+    ``bucket`` is an integer made from a row's key, such as a hash or a day. Rows are stored by
+    it, which lets ``read_keys`` skip the buckets that it is not asked for.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        bucket: Column | None = None,
+        fold_share: float = 4,
+    ) -> None:
         self.spark, self.path, self.schema = spark, path, StructType.fromDDL(schema)
+        self.bucket, self.fold_share = bucket, fold_share
 
-    def load_ids(self) -> list[str]:
-        """The ids of the finished loads, oldest first."""
-        return [load.load_id for load in self._finished()]
+    def is_new(self) -> bool:
+        """Whether no load has been finished yet."""
+        return not files.exists(self.spark, self._note_path(0))
+
+    def has_load(self, load_id: str | int) -> bool:
+        """Whether a load with this id is finished."""
+        is_last = self._last_note()["load_id"] == str(load_id)
+        return is_last or files.exists(self.spark, self._mark_path(load_id))
 
     def read(self) -> DataFrame:
         """The table as of its last finished load; empty before the first."""
-        return self._scan(self._finished())
+        return self._read(lambda rows: rows)
+
+    def read_buckets(self, buckets: Iterable[int]) -> DataFrame:
+        """The rows in some buckets; numbers that differ by ``BUCKETS`` are the same bucket."""
+        return self._read(lambda rows: rows.where(_among(buckets)))
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
-        """The rows that match a row of ``keys``. With few keys the table is not shuffled."""
-        return self._scan(self._finished()).join(keys.distinct(), keys.columns, "left_semi")
+        """The rows that match a row of the stored table ``keys``, where null matches null."""
+        wanted, touched = keys.distinct().toDF(*[f"_{name}" for name in keys.columns]), F.lit(True)
+        if self.bucket is not None and not self.is_new():
+            touched = _among(buckets_of(keys, self.bucket))
+        same = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in keys.columns]
+        return self._read(lambda rows: rows.where(touched).join(wanted, same, "left_semi"))
+
+    def unseen(self, rows: DataFrame, *key: str) -> DataFrame:
+        """Those of the stored ``rows`` whose ``key`` is not in this table."""
+        known = self.read_keys(rows.select(*key)).select(F.struct(*key).alias("_key"))
+        return rows.join(known, F.struct(*key) == F.col("_key"), "left_anti")
 
     def add(self, rows: DataFrame, load_id: str | int) -> None:
         """Add ``rows``, unless a load with this id is already finished."""
-        finished = self._finished()
-        if any(load.load_id == str(load_id) for load in finished):
+        if self.has_load(load_id):
             return
-        kind, content = self._content(rows.select(*self.schema.names), finished)
-        number = finished[-1].number + 1 if finished else 0
-        name = f"{number:09d}-{kind}-{uuid.uuid4().hex[:8]}-{quote(str(load_id), safe='')}"
-        writer = content.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/{name}")
-
-    def _content(self, rows: DataFrame, finished: list[_Load]) -> tuple[str, DataFrame]:
-        return ROWS, rows
-
-    def _finished(self) -> list[_Load]:
-        begun = []
-        for name in files.list_names(self.spark, self.path):
-            number, kind, _, load_id = name.split("-", 3)
-            begun.append(_Load(int(number), kind, unquote(load_id), f"{self.path}/{name}"))
-        # A number is used until a write finishes, so only shared ones and the last are in doubt.
-        tries = Counter(load.number for load in begun + begun[-1:])
-        return [
-            load
-            for load in begun
-            if tries[load.number] == 1 or files.exists(self.spark, f"{load.folder}/_SUCCESS")
-        ]
-
-    def _scan(self, finished: list[_Load]) -> DataFrame:
-        folders = [load.folder for load in _since_snapshot(finished)]
-        rows = self.spark.read.schema(self.schema).parquet(*folders)
+        parts, rows = self._last_note()["parts"], rows.select(*self.schema.names)
+        kept = self._parts_to_keep([size for _, size in parts])
+        if kept < len(parts):
+            rows = rows.unionByName(self._scan(parts[kept:]).drop("_bucket"))
+        self._commit(self.combine(rows), load_id, parts[:kept])
+
+    def replace(self, rows: DataFrame, load_id: str | int) -> None:
+        """Make ``rows`` the whole table, unless a load with this id is already finished."""
+        if not self.has_load(load_id):
+            self._commit(self.combine(rows.select(*self.schema.names)), load_id, [])
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        """Rows of several loads in the table's form."""
+        return rows
+
+    def _parts_to_keep(self, sizes: list[int]) -> int:
+        later = sum(sizes)
+        for place, size in enumerate(sizes):
+            later -= size
+            if later >= self.fold_share * size and self._worth_folding(size):
+                return place
+        return len(sizes)
+
+    def _worth_folding(self, size: int) -> bool:
+        return self.bucket is not None or size < LARGE_PART_BYTES
+
+    def _commit(self, rows: DataFrame, load_id: str | int, kept: list) -> None:
+        last = self._last_note()
+        number = last["number"] + 1
+        folder = f"{number:09d}-{uuid.uuid4().hex[:8]}"
+        writer = rows.write
+        if self.bucket is not None:
+            bucketed = rows.withColumn("_bucket", _bucket_number(self.bucket))
+            writer = bucketed.hint("rebalance", "_bucket").sortWithinPartitions("_bucket").write
+            writer = writer.option("parquet.block.size", ROW_GROUP_BYTES)
+        writer.parquet(f"{self.path}/{folder}")
+        if last["load_id"] is not None:
+            files.make_folder(self.spark, self._mark_path(last["load_id"]))
+        parts = [*kept, (folder, files.size_in_bytes(self.spark, f"{self.path}/{folder}"))]
+        note = {"number": number, "load_id": str(load_id), "parts": parts}
+        files.write_note(self.spark, self._note_path(number), json.dumps(note))
+
+    def _note_path(self, number: int) -> str:
+        return f"{self.path}/_notes/{number}"
+
+    def _mark_path(self, load_id: str | int) -> str:
+        return f"{self.path}/_applied/{hashlib.sha256(str(load_id).encode()).hexdigest()}"
+
+    def _last_note(self) -> dict:
+        def missing(number: int) -> bool:
+            return not files.exists(self.spark, self._note_path(number))
+
+        beyond = 0
+        while not missing(beyond):
+            beyond = 2 * beyond + 1
+        if not beyond:
+            return {"number": -1, "load_id": None, "parts": []}
+        count = bisect(range(beyond), False, beyond // 2 + 1, key=missing)
+        return json.loads(files.read_note(self.spark, self._note_path(count - 1)))
+
+    def _read(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        parts = self._last_note()["parts"]
+        rows = choose(self._scan(parts)).drop("_bucket")
+        return self.combine(rows) if len(parts) > 1 else rows
+
+    def _scan(self, parts: list) -> DataFrame:
+        reader = self.spark.read.schema(StructType(list(self.schema)).add("_bucket", "integer"))
+        rows = reader.parquet(*[f"{self.path}/{folder}" for folder, _ in parts])
         # The limit tells the planner that the table is empty, so it drops joins with it.
-        return rows if folders else rows.limit(0)
+        return rows if parts else rows.limit(0)
 
 
 class MergeTable(LoadTable):
     """A table in which a load's rows are merged with the stored ones by ``combine``.
 
     ``combine`` reduces rows to the table's form, for example to the newest per key or to sums
-    per key. Combining already combined parts must equal combining everything at once.
-
-    Rewriting a huge table for each small load would be wasteful. A load is stored beside the
-    last snapshot and merged on reading, until the waiting loads reach ``fold_share`` of the
-    snapshot's size. Then a new snapshot is written, so writes stay proportional to the input.
+    per key. Combining already combined parts must equal combining everything at once. Parts that
+    are not yet folded together are merged on reading.
     """
 
     def __init__(
@@ -95,29 +168,30 @@ class MergeTable(LoadTable):
         path: str,
         schema: str,
         combine: Callable[[DataFrame], DataFrame],
-        fold_share: float = 0.25,
+        bucket: Column | None = None,
+        fold_share: float = 0.5,
     ) -> None:
-        super().__init__(spark, path, schema)
-        self.combine, self.fold_share = combine, fold_share
+        super().__init__(spark, path, schema, bucket, fold_share)
+        self.combine = combine
 
-    def read(self) -> DataFrame:
-        live = _since_snapshot(self._finished())
-        return self.combine(self._scan(live)) if len(live) > 1 else self._scan(live)
+    def _worth_folding(self, size: int) -> bool:
+        return True
 
-    def read_keys(self, keys: DataFrame) -> DataFrame:
-        return self.combine(super().read_keys(keys))
-
-    def _content(self, rows: DataFrame, finished: list[_Load]) -> tuple[str, DataFrame]:
-        if not finished:
-            return SNAPSHOT, self.combine(rows)
-        live = _since_snapshot(finished)
-        snapshot_size, *waiting = (files.size_in_bytes(self.spark, load.folder) for load in live)
-        if sum(waiting) < self.fold_share * snapshot_size:
-            return ROWS, self.combine(rows)
-        return SNAPSHOT, self.combine(rows.unionByName(self._scan(live)))
-
-
-def _since_snapshot(loads: list[_Load]) -> list[_Load]:
-    """The last snapshot, which replaces everything before it, and the loads after it."""
-    snapshots = [place for place, load in enumerate(loads) if load.kind == SNAPSHOT]
-    return loads[max(snapshots, default=0) :]
+
+def by_id_range(name: str) -> Column:
+    """A ``bucket`` for ids that rise over time, so that a batch of recent ones touches few."""
+    return F.shiftright(name, 16)
+
+
+def buckets_of(rows: DataFrame, bucket: Column) -> list[int]:
+    """The buckets that ``rows`` fall into, at most ``BUCKETS`` of them."""
+    return [number for (number,) in rows.select(_bucket_number(bucket)).distinct().collect()]
+
+
+def _bucket_number(bucket: Column) -> Column:
+    return F.pmod(F.coalesce(bucket, F.lit(0)), F.lit(BUCKETS)).cast("int")
+
+
+def _among(buckets: Iterable[int]) -> Column:
+    numbers = ", ".join(str(number % BUCKETS) for number in buckets)
+    return F.expr(f"_bucket IN ({numbers})") if numbers else F.lit(False)

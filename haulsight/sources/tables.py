@@ -1,35 +1,22 @@
 """The input tables and their declared schemas. All times are UTC."""
 
 from dataclasses import dataclass
-from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulsight.session import tasks_for
-from haulsight.sources.files import data_file_sizes
-from haulsight.sources.formats import read_files, stream_files
-
-
-def _on_all_cores(df: DataFrame, path: str) -> DataFrame:
-    """Spread an input of a few modest files over the cores. A large input is never shuffled."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    sizes = list(islice(data_file_sizes(df.sparkSession, path), cores))
-    tasks = tasks_for(df.sparkSession, sum(sizes))
-    if 2 * len(sizes) < tasks <= cores:
-        return df.repartition(tasks)
-    return df
+from haulsight.sources.formats import read_files, receive_files
 
 
 @dataclass(frozen=True)
 class Table:
     """An input table. A data folder keeps it as ``<name>.parquet``.
 
-    A table that ``needs_parsing`` costs far more work per row than its compressed size suggests.
+    A record of a text file that lacks a ``required`` column is no row of the table.
     """
 
     name: str
     schema: str
-    needs_parsing: bool = False
+    required: tuple[str, ...] = ()
 
     def path(self, data_dir: str) -> str:
         """Where a data folder keeps the table."""
@@ -41,12 +28,13 @@ class Table:
 
     def read(self, spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
         """The table's rows in the files at ``path``."""
-        rows = read_files(spark, path, self.schema, file_format)
-        return _on_all_cores(rows, path) if self.needs_parsing else rows
+        return read_files(spark, path, self.schema, file_format)
 
-    def stream(self, spark: SparkSession, folder: str, file_format: str = "parquet") -> DataFrame:
-        """The table's rows as files land anywhere under ``folder``."""
-        return stream_files(spark, folder, self.schema, file_format)
+    def receive(
+        self, spark: SparkSession, path: str, file_format: str, splittable: bool = False
+    ) -> DataFrame:
+        """Like ``read``, but unreadable records are marked instead of failing the read."""
+        return receive_files(spark, path, self.schema, file_format, self.required, splittable)
 
 
 # The daily shipment feed, cell by cell. line_id is unique and gives the order of arrival.
@@ -55,28 +43,28 @@ RAW_SHIPMENTS = Table(
     "line_id bigint, feed_date date, shipment_id string, carrier string, status string, "
     "carrier_email string, origin string, destination string, est_delivery string, "
     "delay_days string, cost_usd string",
-    needs_parsing=True,
+    required=("line_id", "feed_date"),
 )
 
 # Whole CSV files sent by offices, one per row.
 SHIPMENT_UPLOADS = Table(
     "shipment_uploads",
     "upload_id bigint, uploaded_at timestamp_ntz, file_name string, content string",
-    needs_parsing=True,
+    required=("upload_id", "uploaded_at", "file_name"),
 )
 
 # JSON pages of the carrier platform's export. Rows with equal page_id are copies.
 CARRIER_PAGES = Table(
     "carrier_pages",
     "page_id bigint, fetched_at timestamp_ntz, payload string",
-    needs_parsing=True,
+    required=("page_id", "fetched_at"),
 )
 
 # JSON answers of the weather service. Rows with equal fetch_id are copies.
 WEATHER_PAYLOADS = Table(
     "weather_payloads",
     "fetch_id bigint, query_city string, fetched_at timestamp_ntz, payload string",
-    needs_parsing=True,
+    required=("fetch_id", "query_city", "fetched_at"),
 )
 
 # The cities on the weather dashboard, one per slot.
@@ -97,6 +85,7 @@ CREATE_REQUESTS = Table(
     "create_requests",
     "request_id bigint, received_at timestamp_ntz, shipment_id string, carrier string, "
     "origin string, destination string, cost_usd double",
+    required=("request_id", "received_at"),
 )
 
 # Logged 'get' and 'list' calls to the registry, one per call_id.
@@ -111,7 +100,7 @@ VENDOR_ANSWERS = Table(
     "vendor_answers",
     "poll_id bigint, source_vendor string, requested_id string, polled_at timestamp_ntz, "
     "logged_at timestamp_ntz, latency_ms bigint, payload string",
-    needs_parsing=True,
+    required=("poll_id", "source_vendor", "requested_id", "polled_at", "logged_at"),
 )
 
 # Every try of a call to the tracking service. Rows with equal request_id and attempt are copies.
@@ -119,5 +108,5 @@ TRACKING_ATTEMPTS = Table(
     "tracking_attempts",
     "request_id bigint, attempt int, caller string, shipment_id string, sent_at timestamp_ntz, "
     "logged_at timestamp_ntz, status_code int, body string",
-    needs_parsing=True,
+    required=("request_id", "attempt", "caller", "sent_at", "logged_at", "status_code"),
 )
