@@ -16,3 +16,6 @@ HOLDOUT_START = date(2025, 3, 1)
 
 # The first of the fourteen days that are forecast.
 FORECAST_START = date(2025, 3, 18)
+
+# The last day of each month of the period.
+MONTH_ENDS = (date(2025, 1, 31), date(2025, 2, 28), LAST_DAY)

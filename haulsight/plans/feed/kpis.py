@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulsight.functions.aggregates import sums
-from haulsight.functions.numeric import exact_sum, percent, ratio, round_exact, round_scaled
+from haulsight.functions.aggregates import maxima, sums
+from haulsight.functions.numeric import FINE, exact_sum, percent, ratio, round_exact, round_scaled
 from haulsight.operators.ordered import with_rank
 
 # The columns without which no report can be made.
@@ -25,7 +25,21 @@ REPORT_COLUMNS = (
 )
 
 # What ``tallies`` gives. Tallies of separate rows add up.
-TALLIES = ("shipments", "delivered", "in_transit", "on_time", "delay_sum", "revenue")
+TALLIES = (
+    "shipments",
+    "delivered",
+    "in_transit",
+    "on_time",
+    "delays",
+    "delay_sum",
+    "huge_delay_sum",
+    "costs",
+    "revenue",
+)
+
+# The rules put no useful limit on a delay. Those from here up have few decimal places, and are
+# summed apart in a type with more room before the point.
+HUGE_DELAY = 100_000
 
 DELAY_THRESHOLD = 3.0
 TOP_ROUTES = 5
@@ -35,12 +49,17 @@ class UnusableInput(ValueError):
     """The input of a job is missing, empty or lacks columns."""
 
 
-def require_input(df: DataFrame, columns: Sequence[str] = REPORT_COLUMNS) -> DataFrame:
-    """Pass ``df`` through, or raise ``UnusableInput`` if it lacks ``columns`` or has no rows."""
+def require_columns(df: DataFrame, columns: Sequence[str] = REPORT_COLUMNS) -> DataFrame:
+    """Pass ``df`` through, or raise ``UnusableInput`` if it lacks ``columns``."""
     missing = [name for name in columns if name not in df.columns]
     if missing:
         raise UnusableInput(f"The input lacks required columns: {', '.join(missing)}")
-    if df.isEmpty():
+    return df
+
+
+def require_input(df: DataFrame, columns: Sequence[str] = REPORT_COLUMNS) -> DataFrame:
+    """Pass ``df`` through, or raise ``UnusableInput`` if it lacks ``columns`` or has no rows."""
+    if require_columns(df, columns).isEmpty():
         raise UnusableInput("The input has no rows")
     return df
 
@@ -57,24 +76,40 @@ def is_on_time() -> Column:
 
 def tallies() -> list[Column]:
     """Aggregates: the counts and exact sums that the KPIs are made from."""
+    delay = F.col("delay_days")
+    huge = F.abs(delay) >= HUGE_DELAY
     return [
         F.count("*").alias("shipments"),
         F.count_if(has_status("delivered")).alias("delivered"),
         F.count_if(has_status("in_transit")).alias("in_transit"),
         F.count_if(is_on_time()).alias("on_time"),
-        exact_sum("delay_days").alias("delay_sum"),
-        exact_sum("cost_usd").alias("revenue"),
+        F.count(delay).alias("delays"),
+        exact_sum(F.when(~huge, delay), FINE).alias("delay_sum"),
+        exact_sum(F.when(huge, delay)).alias("huge_delay_sum"),
+        F.count("cost_usd").alias("costs"),
+        exact_sum("cost_usd", FINE).alias("revenue"),
     ]
 
 
+def tally_by(shipments: DataFrame, *keys: str) -> DataFrame:
+    """The tallies and ``max_delay`` per key.
+
+    The figures below take this result in place of the shipments, so that one fine tally can feed
+    several of them.
+    """
+    if set(TALLIES) < set(shipments.columns):
+        return shipments.groupBy(*keys).agg(*sums(*TALLIES), *maxima("max_delay"))
+    return shipments.groupBy(*keys).agg(*tallies(), F.max("delay_days").alias("max_delay"))
+
+
 def otif_pct() -> Column:
     """Over tallies: the unrounded percentage on time and in full."""
     return percent(F.col("on_time"), F.col("shipments"))
 
 
 def mean_delay() -> Column:
-    """Over tallies: the unrounded mean delay in days."""
-    return ratio(F.col("delay_sum"), F.col("shipments"))
+    """Over tallies: the unrounded mean of the known delays, in days."""
+    return ratio(F.col("delay_sum").cast("double") + F.col("huge_delay_sum"), F.col("delays"))
 
 
 def revenue() -> Column:
@@ -84,11 +119,7 @@ def revenue() -> Column:
 
 def carrier_kpis(shipments: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Volume, OTIF, delay and revenue for each named carrier, and each value of ``per``."""
-    totals = (
-        shipments.groupBy(*per, "carrier")
-        .agg(*tallies(), F.max("delay_days").alias("max_delay"), F.count("cost_usd").alias("costs"))
-        .where(F.col("carrier").isNotNull())
-    )
+    totals = tally_by(shipments, *per, "carrier").where(F.col("carrier").isNotNull())
     return totals.select(
         *per,
         "carrier",
@@ -113,8 +144,7 @@ def route_stats(shipments: DataFrame) -> DataFrame:
     """Volume, mean delay, revenue and the most used carrier of every directed route."""
     preference = F.struct(F.col("carrier").isNull(), -F.col("shipments"), "carrier")
     routes = (
-        shipments.groupBy("origin", "destination", "carrier")
-        .agg(*tallies())
+        tally_by(shipments, "origin", "destination", "carrier")
         .groupBy("origin", "destination")
         .agg(*sums(*TALLIES), F.min_by("carrier", preference).alias("carrier"))
         .dropna(subset=["origin", "destination"])
@@ -145,7 +175,7 @@ def top_routes(shipments: DataFrame, top_n: int = TOP_ROUTES) -> DataFrame:
 
 def overall_kpis(shipments: DataFrame) -> DataFrame:
     """One row with the volume, revenue, OTIF and mean delay of all rows; zeros without any."""
-    return shipments.agg(*tallies()).select(
+    return tally_by(shipments).select(
         F.col("shipments").alias("total_shipments"),
         round_exact(revenue(), 2).alias("total_revenue"),
         F.coalesce(round_exact(otif_pct(), 1), F.lit(0.0)).alias("overall_otif"),

@@ -31,6 +31,9 @@ MISSING_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan")
 # A whole address of the form local@domain.tld.
 EMAIL = r"\A[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}\z"
 
+# The only fault that time alone mends.
+FUTURE_DELIVERY_DATE = "FUTURE_DELIVERY_DATE"
+
 MIN_COST, MAX_COST = 0.0, 10_000.0
 BIGINT_LIMIT = 2.0**63
 
@@ -64,14 +67,16 @@ def check_cost(cost: Column, low: float = MIN_COST, high: float = MAX_COST) -> C
 def check_delivery_date(est_delivery: Column, as_of: date) -> Column:
     """INVALID_DELIVERY_DATE without a real date; FUTURE_DELIVERY_DATE for one after ``as_of``."""
     return F.when(parse_date(est_delivery).isNull(), "INVALID_DELIVERY_DATE").when(
-        est_delivery.try_cast("date") > as_of, "FUTURE_DELIVERY_DATE"
+        est_delivery.try_cast("date") > as_of, FUTURE_DELIVERY_DATE
     )
 
 
 def check_delay(delay: Column) -> Column:
     """INVALID_DELAY without a usable number; NEGATIVE_DELAY if its whole part is below zero."""
     days = delay.try_cast("double")
-    usable = is_numeral(delay) & (days >= -BIGINT_LIMIT) & (days < BIGINT_LIMIT)
+    # A double cannot tell the last bigints from the numbers just beyond them.
+    at_limit = delay.try_cast("decimal(38,18)").try_cast("bigint").isNotNull()
+    usable = is_numeral(delay) & ((F.abs(days) < BIGINT_LIMIT) | at_limit)
     return F.when(~holds(usable), "INVALID_DELAY").when(days <= -1, "NEGATIVE_DELAY")
 
 

@@ -17,7 +17,8 @@ SELECT *,
     THEN 'INVALID_COST' END AS cost_reason,
   CASE WHEN due IS NULL THEN 'INVALID_DELIVERY_DATE'
     WHEN due > DATE '2025-03-31' THEN 'FUTURE_DELIVERY_DATE' END AS date_reason,
-  CASE WHEN try_cast(trunc(delay) AS BIGINT) IS NULL THEN 'INVALID_DELAY'
+  CASE WHEN delay IS NULL OR (abs(delay) >= 2 ** 63 AND try_cast(delay_days AS BIGINT) IS NULL)
+    THEN 'INVALID_DELAY'
     WHEN trunc(delay) < 0 THEN 'NEGATIVE_DELAY' END AS delay_reason,
   concat_ws(';', id_reason, email_reason, cost_reason, date_reason, delay_reason)
     AS rejection_reasons

@@ -69,7 +69,7 @@ def route_carrier_ranking(shipments: DataFrame, min_deliveries: int = 5) -> Data
         current.where(kpis.has_status("delivered"))
         .dropna(subset=lane)
         .groupBy(*lane)
-        .agg(*kpis.tallies(), F.count("cost_usd").alias("costs"))
+        .agg(*kpis.tallies())
         .where(F.col("shipments") >= min_deliveries)
         .select(
             *lane,

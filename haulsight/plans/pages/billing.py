@@ -1,12 +1,13 @@
 """Bills, orders and replacements, from each shipment's current flat record."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulsight.functions.numeric import exact_difference
+from haulsight.functions.numeric import exact_difference, is_finite
 from haulsight.functions.rules import holds
 from haulsight.operators.graphs import trace_roots
 from haulsight.plans.pages.records import current_records
+from haulsight.plans.pages.scans import journeys
 
 ONE_CENT = 0.01
 CHARGE_PARTS = ("base_charge", "fuel_surcharge", "gst_charge")
@@ -29,6 +30,43 @@ def charge_audit(flat: DataFrame) -> DataFrame:
     return audited.where(F.col("problem").isNotNull())
 
 
+def settle_bills(pages: DataFrame, registry: DataFrame) -> DataFrame:
+    """Each shipment's current bill beside its booking and its delivery scan, with a ``verdict``.
+
+    A bill is 'payable' only if the shipment was booked with that carrier at that price, to half
+    a cent, and was scanned as delivered.
+    """
+    bookings = registry.select("shipment_id", "carrier", F.col("cost_usd").alias("booked_cost"))
+    code, billed, booked = F.col("carrier_code"), F.col("total_charge"), F.col("booked_cost")
+    same_price = is_finite(booked) & (F.abs(exact_difference(billed, booked)) <= ONE_CENT / 2)
+    verdict = (
+        F.when(F.col("carrier").isNull(), "unbooked")
+        .when(code.isNull() | billed.isNull(), "incomplete")
+        .when(code != F.col("carrier"), "wrong_carrier")
+        .when(~same_price, "price_differs")
+        .when(F.col("delivered_at").isNull(), "undelivered")
+        .otherwise("payable")
+    )
+    bills = journeys(pages, "carrier_code", "total_charge").join(bookings, "shipment_id", "left")
+    return bills.select(
+        "shipment_id", code, billed, booked, "delivered_at", verdict.alias("verdict")
+    )
+
+
+def is_payable() -> Column:
+    """Whether a settled bill may be paid. All others are withheld."""
+    return F.col("verdict") == "payable"
+
+
+def carrier_statements(settled: DataFrame) -> DataFrame:
+    """The number and the sum of each carrier's payable and withheld bills."""
+    measures = []
+    for name, chosen in (("payable", is_payable()), ("withheld", ~is_payable())):
+        amount = F.coalesce(F.sum(F.when(chosen, F.col("total_charge"))), F.lit(0.0))
+        measures += [F.count_if(chosen).alias(f"{name}_bills"), amount.alias(f"{name}_amount")]
+    return settled.groupBy("carrier_code").agg(*measures)
+
+
 def order_otif(flat: DataFrame) -> DataFrame:
     """Per order number: ``otif`` is true only if all its shipments were delivered without delay."""
     delivered = F.upper("status_code") == "DELIVERED"

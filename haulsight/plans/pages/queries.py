@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulsight.period import CLOSING_TIME, FIRST_DAY, LAST_DAY
-from haulsight.plans.pages import billing, exports, records, scans, transit
+from haulsight.plans.pages import billing, deliveries, exports, records, scans, transit
 from haulsight.sources.tables import CARRIER_PAGES, CARRIERS
 
 
@@ -76,3 +76,13 @@ def in_flight_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shipments picked up, delivered and under way on each day of the period."""
     journeys = scans.journeys(CARRIER_PAGES.load(spark, data_dir))
     return transit.in_flight_by_day(journeys, FIRST_DAY, LAST_DAY)
+
+
+def audit_reported_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries whose reported delay disagrees with the carrier's own scans."""
+    return deliveries.audit_reported_delays(CARRIER_PAGES.load(spark, data_dir))
+
+
+def delivery_time_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share delivered within each number of days, per carrier and service."""
+    return deliveries.delivery_time_curves(CARRIER_PAGES.load(spark, data_dir), CLOSING_TIME)

@@ -6,7 +6,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulsight.functions.json_values import ONLY_TEXT, JsonValue, layout, parse_json
+from haulsight.functions.json_values import (
+    ONLY_TEXT,
+    JsonValue,
+    layout,
+    parse_json,
+    with_parser_limit,
+)
 from haulsight.operators.keyed import last_per_key
 
 
@@ -58,35 +64,53 @@ FLAT_SCHEMA = ", ".join(f"{field.name} {field.data_type}" for field in FIELDS)
 PREVIEW_COLUMNS = ("shipment_id", "carrier_code", "status_code", "origin_city", "total_charge")
 
 RECENCY = ("fetched_at", "page_id", "item_no")
+UNPARSABLE_SCHEMA = "page_id bigint, fetched_at timestamp_ntz, payload string, parser_limit string"
+
+RECORD_LAYOUT = {field.path: field.member_type() for field in FIELDS}
 
 
 def _items(pages: DataFrame, record_type: str) -> DataFrame:
+    """One row per listed item, or one for a page without any, which may be ``unparsable``."""
     parsed, page = parse_json(pages, "payload")
-    listed = F.posexplode(page["shipments"].cast(f"array<{record_type}>"))
-    items = parsed.select("page_id", "fetched_at", listed.alias("item_no", "record"))
-    return items.withColumn("item_no", F.col("item_no").cast("bigint"))
+    unparsable = F.when(~page.is_object() & page.is_absent(), F.struct(*pages.columns))
+    listed = F.posexplode_outer("_listed").alias("item_no", "record")
+    return (
+        parsed.withColumn("unparsable", unparsable)
+        .withColumn("_listed", page["shipments"].cast(f"array<{record_type}>"))
+        .select("page_id", "fetched_at", "unparsable", listed)
+        .withColumn("item_no", F.col("item_no").cast("bigint"))
+    )
 
 
 def explode_pages(pages: DataFrame) -> DataFrame:
     """One row per object in each page's ``shipments``: its ``item_no`` and Variant ``record``."""
-    return _items(pages, "variant").where(JsonValue(F.col("record")).is_object())
+    return _items(pages, "variant").where(JsonValue(F.col("record")).is_object()).drop("unparsable")
 
 
-def read_members(pages: DataFrame, members: Mapping[str, str]) -> DataFrame:
-    """Like ``explode_pages``, with ``record`` as a struct of just these paths and types."""
-    return _items(pages, layout(members)).where(F.col("record").isNotNull())
+def read_members(
+    pages: DataFrame, members: Mapping[str, str], wanted: Column, keep_unparsable: bool = False
+) -> DataFrame:
+    """The ``wanted`` items of the pages, with ``record`` as a struct of these paths and types.
 
+    With ``keep_unparsable``, a page that is not JSON gives one row, which holds the page in the
+    column ``unparsable``. One parse can so feed both a result and its quarantine.
+    """
+    items = _items(pages, layout(members))
+    if keep_unparsable:
+        return items.where(wanted | F.col("unparsable").isNotNull())
+    return items.where(wanted).drop("unparsable")
 
-def unparsable_pages(pages: DataFrame) -> DataFrame:
-    """The pages whose payload is missing or not JSON."""
-    parsed, page = parse_json(pages, "payload")
-    return parsed.where(~page.is_object() & page.is_absent()).select(*pages.columns)
+
+def unparsable_pages(items: DataFrame) -> DataFrame:
+    """The pages that ``keep_unparsable`` kept: those whose payload is missing or not JSON."""
+    return with_parser_limit(items.dropna(subset="unparsable").select("unparsable.*"), "payload")
 
 
-def flatten_shipments(pages: DataFrame) -> DataFrame:
+def flatten_shipments(pages: DataFrame, keep_unparsable: bool = False) -> DataFrame:
     """Every record of every page as a flat row. A page delivered twice gives its rows twice."""
-    items = read_members(pages, {field.path: field.member_type() for field in FIELDS})
-    return items.select(*RECENCY, *[field.column() for field in FIELDS])
+    items = read_members(pages, RECORD_LAYOUT, F.col("record").isNotNull(), keep_unparsable)
+    others = items.drop(*RECENCY, "record").columns
+    return items.select(*RECENCY, *[field.column() for field in FIELDS], *others)
 
 
 def preview_shipments(flat: DataFrame) -> DataFrame:

@@ -16,15 +16,17 @@ SCAN_ORDER = ("event_time", "event_type", "location")
 SCAN_KEY = ("shipment_id", *SCAN_ORDER)
 
 
-def listed_events(pages: DataFrame, *record_columns: str) -> DataFrame:
+def listed_events(
+    pages: DataFrame, *record_columns: str, keep_unparsable: bool = False
+) -> DataFrame:
     """Each identified record once per listed event, or once with nulls if it lists none."""
     fields = [field for field in FIELDS if field.name in ("shipment_id", *record_columns)]
     event = layout(dict.fromkeys(("ts", "type", "location"), ONLY_TEXT))
     members = {field.path: field.member_type() for field in fields} | {"events": f"array<{event}>"}
     return (
-        read_members(pages, members)
-        .select(*RECENCY, *[field.column() for field in fields], "record.events")
-        .where(F.col("shipment_id").isNotNull())
+        read_members(pages, members, F.col("record.id").isNotNull(), keep_unparsable)
+        .select("*", *[field.column() for field in fields], "record.events")
+        .drop("record")
         .withColumn("event", F.explode_outer("events"))
         .withColumn("event_time", once(parse_instant(F.col("event.ts").cast("string"))))
         .withColumn("event_type", F.col("event.type").cast("string"))
@@ -33,10 +35,14 @@ def listed_events(pages: DataFrame, *record_columns: str) -> DataFrame:
     )
 
 
+def is_scan() -> Column:
+    """Whether a listed event is dated and typed."""
+    return F.col("event_time").isNotNull() & F.col("event_type").isNotNull()
+
+
 def scan_sightings(pages: DataFrame) -> DataFrame:
-    """Every dated and typed scan, in UTC, once for each time that a page lists it."""
-    events = listed_events(pages).select(*SCAN_KEY, "fetched_at")
-    return events.dropna(subset=["event_time", "event_type"])
+    """Every scan, in UTC, once for each time that a page lists it."""
+    return listed_events(pages).where(is_scan()).select(*SCAN_KEY, "fetched_at")
 
 
 def distinct_scans(pages: DataFrame) -> DataFrame:

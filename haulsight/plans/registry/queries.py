@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from haulsight.functions.rules import REASONS
 from haulsight.period import CLOSING_TIME
 from haulsight.plans.registry import reads, requests
+from haulsight.sources.scratch import materialize
 from haulsight.sources.tables import CARRIERS, CREATE_REQUESTS, REGISTRY_CALLS, SHIPMENT_REGISTRY
 
 
@@ -70,3 +71,8 @@ def register_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
 def refused_request_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which shipments with an invalid request were corrected later, and which never were."""
     return requests.refusal_recovery(*_intake_tables(spark, data_dir))
+
+
+def double_booked_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shipments registered again under an id that differs only in case or padding."""
+    return requests.double_bookings(materialize(register_shipments(spark, data_dir)))

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from haulsight.functions.times import DAY, elapsed, utc
 from haulsight.operators.skew import salted_join
+from haulsight.sources.formats import union_by_name
+
+FILTERS = ("status_filter", "carrier_filter")
 
 
 def list_carriers(carriers: DataFrame) -> DataFrame:
@@ -35,31 +38,66 @@ def lookup_shipments(ids: DataFrame, registry: DataFrame) -> DataFrame:
     return answered.select(*ids.drop("shipment_id").columns, found, *registry.columns)
 
 
+def _under_each_filter(rows: DataFrame) -> DataFrame:
+    """Each row once for every ``status_filter, carrier_filter`` that it passes; '' is no filter."""
+    for name in ("status", "carrier"):
+        passed = F.array_distinct(F.array(name, F.lit("")))
+        rows = rows.withColumn(f"{name}_filter", F.explode(passed))
+    return rows
+
+
+def _asked_filters() -> list[Column]:
+    return [
+        F.coalesce(F.lower("status"), F.lit("")).alias("status_filter"),
+        F.coalesce(F.upper("carrier"), F.lit("")).alias("carrier_filter"),
+    ]
+
+
+def _match_counts(registry: DataFrame) -> DataFrame:
+    counts = _under_each_filter(registry.groupBy("status", "carrier").count())
+    return counts.groupBy(*FILTERS).agg(F.sum("count").alias("match_count"))
+
+
 def count_matches(calls: DataFrame, registry: DataFrame) -> DataFrame:
     """How many shipments ``filter_shipments`` returns for each call's status and carrier.
 
-    The registry is counted once for every possible pair of filters, with '' for "no filter", so
-    that a call joins to one row and not to all the shipments that it matches.
+    The registry is counted once for every possible pair of filters, so that a call joins to one
+    row and not to all the shipments that it matches.
     """
+    filters = calls.select("call_id", *_asked_filters())
+    answered = salted_join(filters, _match_counts(registry), FILTERS, "left")
+    return answered.select("call_id", "match_count").fillna(0, "match_count")
 
-    def filters_passing(name: str) -> Column:
-        return F.explode(F.array_distinct(F.array(name, F.lit(""))))
 
-    counts = (
-        registry.groupBy("status", "carrier")
-        .count()
-        .withColumn("status", filters_passing("status"))
-        .withColumn("carrier", filters_passing("carrier"))
-        .groupBy("status", "carrier")
-        .agg(F.sum("count").alias("match_count"))
-    )
-    filters = calls.select(
-        "call_id",
-        F.coalesce(F.lower("status"), F.lit("")).alias("status"),
-        F.coalesce(F.upper("carrier"), F.lit("")).alias("carrier"),
+def extract(calls: DataFrame, registry: DataFrame) -> DataFrame:
+    """The whole answer to each different 'get' or 'list' call, once however often it was made.
+
+    One row per request and matching shipment. A request that matches nothing has one row without
+    a shipment, whose ``http_status`` is 404 for a get.
+    """
+
+    def requests(kind: str, *arguments: Column) -> DataFrame:
+        same = calls.where(F.col("kind") == kind).groupBy("kind", *arguments)
+        return same.agg(F.min("call_id").alias("first_call_id"), F.count("*").alias("calls"))
+
+    gets = requests("get", F.col("shipment_id").alias("asked_id"))
+    lists = requests("list", *_asked_filters())
+    answers = [
+        gets.join(registry, F.col("asked_id") == F.col("shipment_id"), "left"),
+        salted_join(_under_each_filter(registry), lists, FILTERS, "inner"),
+        lists.join(_match_counts(registry), list(FILTERS), "left_anti"),
+    ]
+    not_found = (F.col("kind") == "get") & F.col("shipment_id").isNull()
+    return union_by_name(answers).select(
+        "first_call_id",
+        "kind",
+        "asked_id",
+        F.nullif("status_filter", F.lit("")).alias("asked_status"),
+        F.nullif("carrier_filter", F.lit("")).alias("asked_carrier"),
+        "calls",
+        F.when(not_found, 404).otherwise(200).alias("http_status"),
+        *registry.columns,
     )
-    answered = salted_join(filters, counts, ["status", "carrier"], "left")
-    return answered.select("call_id", "match_count").fillna(0, "match_count")
 
 
 def backlog(registry: DataFrame, carriers: DataFrame, as_of: datetime) -> DataFrame:

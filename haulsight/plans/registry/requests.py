@@ -4,11 +4,12 @@ The first valid request for an id that is not yet registered creates it. Ids com
 ``request_id`` gives the order, and an invalid request reserves nothing.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulsight.functions.rules import REASONS, accepted, reasons, require
 from haulsight.functions.text import look_up, strip
+from haulsight.operators.skew import salted_join
 
 MIN_ID_LENGTH, MAX_ID_LENGTH = 3, 20
 MIN_PLACE_LENGTH = 2
@@ -113,3 +114,29 @@ def refusal_recovery(requests: DataFrame, registry: DataFrame, carriers: DataFra
         .withColumn("corrected_by", F.when(F.col("state") == "corrected", first_valid))
         .drop("_first_valid_id", "_registered")
     )
+
+
+def double_bookings(registry: DataFrame) -> DataFrame:
+    """Shipments whose id differs from an older one's only in case or padding.
+
+    ``same_details`` tells whether carrier, origin and destination look alike as well.
+    """
+
+    def folded(name: str) -> Column:
+        return F.upper(strip(F.col(name)))
+
+    details = F.array(*map(folded, ("carrier", "origin", "destination")))
+    rows = registry.withColumns({"lookalike": folded("shipment_id"), "details": details})
+    oldest = F.min(F.struct("created_at", "shipment_id", "details"))
+    originals = rows.groupBy("lookalike").agg(oldest.alias("original"), F.count("*").alias("ids"))
+    return (
+        salted_join(rows, originals.where(F.col("ids") > 1), ["lookalike"], "inner")
+        .where(F.col("shipment_id") != F.col("original.shipment_id"))
+        .select(
+            "shipment_id",
+            F.col("original.shipment_id").alias("original_id"),
+            "created_at",
+            "cost_usd",
+            (F.col("details") == F.col("original.details")).alias("same_details"),
+        )
+    )

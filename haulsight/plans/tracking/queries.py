@@ -30,3 +30,9 @@ def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def retry_policy_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The retries that came too often, after a final answer or too soon."""
     return retries.policy_breaches(TRACKING_ATTEMPTS.load(spark, data_dir))
+
+
+def retry_policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The successes and waiting that each of 18 retry policies would have given."""
+    policies = [retries.RetryPolicy(limit, base) for limit in range(1, 7) for base in (1.5, 2, 3)]
+    return retries.compare_policies(TRACKING_ATTEMPTS.load(spark, data_dir), policies)

@@ -30,59 +30,112 @@ class RetryPolicy:
 
     def wait_due(self) -> Column:
         """The seconds to wait after a classified attempt; null if it must not be retried."""
-        kind = F.col("response_class")
-        return F.when(kind == RATE_LIMITED, F.col("retry_after").cast("double")).when(
-            kind == SERVER_ERROR, F.pow(F.lit(self.backoff_base), "attempt")
-        )
+        return _wait_due(F.struct(*_SLOT), F.col("attempt"), F.lit(self.backoff_base))
 
 
 DEFAULT_POLICY = RetryPolicy()
 
+_SLOT = ("status_code", "response_class", "retry_after")
 
-def retry_outcomes(
-    attempts: DataFrame, policy: RetryPolicy = DEFAULT_POLICY, keep: Sequence[str] = ()
-) -> DataFrame:
-    """Per call: its ``outcome``, ``attempts`` used, ``final_status`` and the ``wait_s`` due.
 
-    Attempts count from 1 up to the first final answer ('success' or 'failed'), the policy's limit
-    ('exhausted') or the first one missing from the log ('pending'). ``keep`` names further columns
-    to take from the last attempt used.
+def _wait_due(answer: Column, attempt: Column | int, backoff_base: Column) -> Column:
+    kind = answer["response_class"]
+    return F.when(kind == RATE_LIMITED, answer["retry_after"].cast("double")).when(
+        kind == SERVER_ERROR, F.pow(backoff_base, attempt)
+    )
 
-    One aggregate holds a slot for each allowed attempt. Its size is fixed, and neither repeats
-    nor order change it, so the same plan serves a table and a stream.
+
+def attempt_slots(
+    attempts: DataFrame, size: int, keep: Sequence[str] = (), earlier: DataFrame | None = None
+) -> DataFrame:
+    """Per call, ``slots`` with the classified answer to each of its first ``size`` attempts.
+
+    The aggregate has a fixed size, and neither repeats nor order change it. So it can also take
+    in the ``earlier`` slots of a stream's calls.
     """
-    numbers = range(1, policy.max_attempts + 1)
-    answer = F.struct(
-        "status_code",
-        (F.col("response_class") == OK).alias("ok"),
-        policy.wait_due().alias("wait"),
-        *keep,
-    )
-    classified = classify_responses(attempts).withColumn("answer", answer)
-    slots = [F.max(F.when(F.col("attempt") == number, F.col("answer"))) for number in numbers]
-    calls = classified.groupBy("request_id").agg(F.array(*slots).alias("slots"))
+    answer = F.struct(*_SLOT, *keep).alias("answer")
+    answers = classify_responses(attempts).select("request_id", "attempt", answer)
+    if earlier is not None:
+        held = earlier.select("request_id", F.posexplode("slots"))
+        answers = answers.union(held.withColumn("pos", F.col("pos") + 1))
+    slots = [F.max(F.when(F.col("attempt") == n + 1, F.col("answer"))) for n in range(size)]
+    return answers.groupBy("request_id").agg(F.array(*slots).alias("slots"))
+
 
-    waits = [F.col("slots")[number - 1]["wait"] for number in numbers]
+def _judged(calls: DataFrame, size: int, max_attempts: Column, backoff_base: Column) -> DataFrame:
+    waits = [_wait_due(F.col("slots")[place], place + 1, backoff_base) for place in range(size)]
     first_without_wait = [F.when(wait.isNull(), place) for place, wait in enumerate(waits)]
-    retried, final, last = F.col("retried"), F.col("final"), F.col("last")
+    retried, final = F.col("retried"), F.col("final")
     outcome = (
-        F.when(final["ok"], "success")
+        F.when(final["response_class"] == OK, "success")
         .when(final.isNotNull(), "failed")
-        .when(retried == policy.max_attempts, "exhausted")
+        .when(retried == max_attempts, "exhausted")
         .otherwise("pending")
     )
     waited = sum(F.when(retried > place, wait).otherwise(0.0) for place, wait in enumerate(waits))
     return (
-        calls.withColumn("retried", F.coalesce(*first_without_wait, F.lit(policy.max_attempts)))
-        .withColumn("final", F.get("slots", retried))
+        calls.withColumn("retried", F.least(*first_without_wait, max_attempts))
+        .withColumn("final", F.when(retried < max_attempts, F.get("slots", retried)))
         .withColumn("last", F.coalesce(final, F.get("slots", retried - 1)))
         .select(
-            "request_id",
+            *calls.columns,
+            "last",
             outcome.alias("outcome"),
             (retried + final.isNotNull().cast("bigint")).alias("attempts"),
-            last["status_code"].alias("final_status"),
+            F.col("last.status_code").alias("final_status"),
             waited.alias("wait_s"),
-            *[last[name].alias(name) for name in keep],
+        )
+    )
+
+
+def judge_slots(calls: DataFrame, policy: RetryPolicy) -> DataFrame:
+    """Add the columns of ``retry_outcomes``, and the ``last`` slot used, to ``attempt_slots``."""
+    limit = policy.max_attempts
+    return _judged(calls, limit, F.lit(limit), F.lit(policy.backoff_base))
+
+
+def retry_outcomes(
+    attempts: DataFrame, policy: RetryPolicy = DEFAULT_POLICY, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Per call: its ``outcome``, ``attempts`` used, ``final_status`` and the ``wait_s`` due.
+
+    Attempts count from 1 up to the first final answer ('success' or 'failed'), the policy's limit
+    ('exhausted') or the first one missing from the log ('pending'). ``keep`` names further columns
+    to take from the last attempt used.
+    """
+    calls = judge_slots(attempt_slots(attempts, policy.max_attempts, keep), policy)
+    return calls.select("*", *[f"last.{name}" for name in keep]).drop("slots", "last")
+
+
+def compare_policies(attempts: DataFrame, policies: Sequence[RetryPolicy]) -> DataFrame:
+    """For each policy, the outcomes and the waiting that it would give on the logged responses.
+
+    The log is parsed and shuffled once, whatever the number of policies.
+    """
+    size = max(policy.max_attempts for policy in policies)
+    settings = ["max_attempts", "backoff_base"]
+    each = F.array(
+        *[F.struct(F.lit(p.max_attempts), F.lit(float(p.backoff_base))) for p in policies]
+    )
+    calls = attempt_slots(attempts, size).select("slots", F.inline(each).alias(*settings))
+    outcome, wait = F.col("outcome"), F.col("wait_s")
+    # A row without a call for each policy keeps it in the result of an empty log.
+    unused = attempts.sparkSession.tvf.inline(each).toDF(*settings)
+    return (
+        _judged(calls, size, *map(F.col, settings))
+        .unionByName(unused, allowMissingColumns=True)
+        .groupBy(*settings)
+        .agg(
+            F.count(outcome).alias("calls"),
+            F.count_if(outcome == "success").alias("succeeded"),
+            *[
+                F.count_if(outcome == name).alias(name)
+                for name in ("failed", "exhausted", "pending")
+            ],
+            F.sum(F.zeroifnull("attempts")).alias("attempts"),
+            F.sum(F.zeroifnull(wait)).alias("total_wait_s"),
+            F.max(wait).alias("max_wait_s"),
+            F.avg(F.when(outcome == "success", wait)).alias("avg_success_wait_s"),
         )
     )
 
@@ -90,13 +143,16 @@ def retry_outcomes(
 def call_results(attempts: DataFrame, policy: RetryPolicy = DEFAULT_POLICY) -> DataFrame:
     """Per call: the validated shipment record, or the error that ended it, and its last response.
 
-    ``result`` is the retry outcome, with a success split into 'accepted' and 'schema_breach'.
+    ``result`` is the retry outcome, with a success split into 'accepted' and 'schema_breach'. A
+    delay too large for the record's column is a breach as well.
     """
     calls = check_response_schema(retry_outcomes(attempts, policy, keep=["body", "message"]))
+    unstorable = accepted() & F.col("record.delay_days").isNull()
+    calls = calls.withColumn(REASONS, F.when(unstorable, "INVALID_DELAY").otherwise(F.col(REASONS)))
     outcome = F.col("outcome")
     succeeded = outcome == "success"
     result = F.when(~succeeded, outcome).when(accepted(), "accepted").otherwise("schema_breach")
-    return calls.withColumn("record", F.when(succeeded, F.col("record"))).select(
+    return calls.withColumn("record", F.when(succeeded & accepted(), F.col("record"))).select(
         "request_id",
         result.alias("result"),
         "record.*",

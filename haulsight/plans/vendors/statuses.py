@@ -113,16 +113,17 @@ def precedence() -> Column:
 
 
 def unify_vendor_status(normalised: DataFrame) -> DataFrame:
-    """Each usable answer once, with its ``raw`` payload. Vendors that disagree all stay."""
+    """The usable answers with their ``raw`` payloads. Vendors that disagree all stay."""
     columns = ["poll_id", "source_vendor", "requested_id", "shipment_id", "normalised_status"]
-    return normalised.where(is_usable()).select(*columns, F.col("payload").alias("raw")).distinct()
+    return normalised.where(is_usable()).select(*columns, F.col("payload").alias("raw"))
 
 
-def unreachable_shipments(answers: DataFrame) -> DataFrame:
-    """The polls in which no vendor sent anything, not even a malformed answer."""
-    calls = answers.select(
-        "poll_id", "requested_id", "source_vendor", "polled_at", call_failed().alias("failed")
-    )
+def unreachable_shipments(answers: DataFrame, failed: Column | None = None) -> DataFrame:
+    """The polls in which no vendor sent anything, not even a malformed answer.
+
+    Where it is already known which calls ``failed``, the payloads need not be read.
+    """
+    calls = answers.withColumn("failed", call_failed() if failed is None else failed)
     return (
         calls.groupBy("poll_id", "requested_id")
         .agg(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulsight.functions.rules import REASONS
 from haulsight.plans.feed.queries import load_clean_shipments
-from haulsight.plans.weather import bookings, panel, readings
+from haulsight.plans.weather import bookings, forecasts, panel, readings
 from haulsight.sources.tables import HUB_CITIES, SHIPMENT_REGISTRY, WEATHER_PAYLOADS
 
 
@@ -48,3 +48,8 @@ def delay_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
         SHIPMENT_REGISTRY.load(spark, data_dir),
         WEATHER_PAYLOADS.load(spark, data_dir),
     )
+
+
+def weather_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each forecast for tomorrow beside the readings of that day."""
+    return forecasts.forecast_accuracy(WEATHER_PAYLOADS.load(spark, data_dir))

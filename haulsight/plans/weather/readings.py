@@ -57,11 +57,12 @@ def _required_fields(answer: JsonValue) -> dict[str, Column]:
     }
 
 
-def validate_weather(answers: DataFrame) -> DataFrame:
+def validate_weather(answers: DataFrame, with_observed: bool = False) -> DataFrame:
     """Add the ten dashboard columns and ``rejection_reasons`` to rows with a JSON ``payload``.
 
     An answer of the wrong shape is MALFORMED_PAYLOAD and nothing else. Absent members always
     pass, so ``{}`` is a valid answer of defaults, and numerals sent as text count as numbers.
+    ``with_observed`` adds ``observed_temp_c`` and ``observed_condition``, which have no defaults.
     """
     parsed, answer = parse_json(answers, "payload")
     day = _tomorrow(answer)["day"]
@@ -89,7 +90,12 @@ def validate_weather(answers: DataFrame) -> DataFrame:
         require(reduce(operator.and_, optionals_fit), "INVALID_OPTIONAL"),
     )
     verdict = once(F.when(_well_formed(answer), faults).otherwise(MALFORMED_PAYLOAD))
-    return flat.select(*answers.columns, *DASHBOARD_COLUMNS, verdict.alias(REASONS))
+    observed = [
+        F.when(~answer["current"][path].is_absent(), F.col(name)).alias(f"observed_{name}")
+        for name, path in (("temp_c", "temp_c"), ("condition", "condition.text"))
+        if with_observed
+    ]
+    return flat.select(*answers.columns, *DASHBOARD_COLUMNS, *observed, verdict.alias(REASONS))
 
 
 def valid_readings(answers: DataFrame) -> DataFrame:
