@@ -14,28 +14,34 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from haulsight.catalog import all_queries
-from haulsight.jobs import cleaning, incremental, publishing, registration, reporting
+from haulsight.jobs import cleaning, holding, incremental, publishing, registration, reporting
 from haulsight.models import costs, lateness, transit_time
 from haulsight.plans.feed.kpis import UnusableInput
 from haulsight.session import get_session
-from haulsight.sources.formats import FORMATS, write_files
+from haulsight.sources.formats import FORMATS
+from haulsight.sources.outputs import publish
 from haulsight.sources.scratch import scratch_scope
 from haulsight.streaming import fallback, feed, intake, scans, tracking, vendors, weather
+from haulsight.streaming.batches import ForeignCheckpoint
 
 JOBS = (
     cleaning.clean_shipments,
     cleaning.clean_uploads,
+    holding.release_held_rows,
     reporting.operations_report,
     incremental.daily_close,
     incremental.upsert_shipments,
     incremental.merge_pages,
     publishing.flatten_pages,
+    publishing.ingest_page_files,
+    publishing.settle_bills,
     publishing.weather_panel,
     publishing.vendor_status,
     publishing.tracking_results,
     publishing.status_history,
     publishing.polling_summaries,
     registration.register_shipments,
+    registration.registry_extract,
     lateness.predict_late_delivery,
     transit_time.predict_transit_hours,
     costs.estimate_missing_costs,
@@ -71,7 +77,7 @@ def query(
     """
     result = all_queries()[name](spark, data_dir)
     if output:
-        return {"rows": write_files(result, f"{output}/{name}", file_format)}
+        return {"rows": publish(spark, output, **{file_format: {name: result}})[name]}
     result.show(truncate=40)
     return None
 
@@ -98,6 +104,8 @@ def _add_option(parser: argparse.ArgumentParser, name: str, parameter: inspect.P
         parser.add_argument(name, choices=all_queries(), metavar="NAME", help="see 'list'")
     elif parameter.annotation is bool:
         parser.add_argument(flag, action="store_true")
+    elif parameter.annotation == Sequence[str]:
+        parser.add_argument(flag, nargs="+", default=default)
     else:
         parser.add_argument(
             flag,
@@ -138,7 +146,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     try:
         with scratch_scope(spark):
             outcome = function(spark, **options)
-    except UnusableInput as refusal:
+    except (UnusableInput, ForeignCheckpoint) as refusal:
         parser.exit(1, f"haulsight: {refusal}\n")
     if isinstance(outcome, StreamingQuery):
         outcome.awaitTermination()

@@ -2,39 +2,43 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from haulsight.functions.rules import REASONS, accepted
 from haulsight.plans.feed import uploads
 from haulsight.plans.feed.quality import quality_counts, split_rows, tag_rejections
-from haulsight.sources.formats import scan_csv, write_csv, write_files
-from haulsight.sources.scratch import cached
+from haulsight.sources.formats import UNREADABLE, receive_csv, union_by_name
+from haulsight.sources.outputs import publish
+from haulsight.sources.scratch import materialize, scratch_scope
 from haulsight.sources.tables import SHIPMENT_UPLOADS
 
 
-def _write_apart(tagged: DataFrame, output: str) -> dict[str, int]:
-    clean, rejected = split_rows(tagged)
-    clean_count = write_csv(clean, f"{output}/clean")
-    rejected_count = write_csv(rejected, f"{output}/rejected")
-    return {
-        "total_count": clean_count + rejected_count,
-        "clean_count": clean_count,
-        "rejected_count": rejected_count,
-    }
-
-
 def clean_shipments(
     spark: SparkSession, source: str, output: str, as_of: date, splittable: bool = False
 ) -> dict[str, int]:
     """Clean the shipment CSV feed, so that reports are made from sound rows only.
 
-    Strips the cells and applies the five quality rules; a delivery date after ``as_of`` lies in
-    the future. Writes the CSV folders ``clean`` and ``rejected``, the latter with reasons.
-    ``splittable`` promises that no cell holds a line break, so large files are read in parallel.
+    Each file is read by its own header. Cells are stripped and the five quality rules applied; a
+    delivery date after ``as_of`` lies in the future. Writes the CSV folders ``clean`` and
+    ``rejected``, the latter with reasons, and the table ``unreadable`` of broken records.
     """
-    raw = scan_csv(spark, source, splittable=splittable)
-    with cached(tag_rejections(raw, as_of)) as tagged:
-        return _write_apart(tagged, output)
+    parts = [tag_rejections(part, as_of) for part in receive_csv(spark, source, splittable)]
+    sink = F.when(F.col(UNREADABLE).isNotNull(), "unreadable").when(accepted(), "clean")
+    with scratch_scope(spark):
+        tagged = union_by_name(parts).withColumn("_sink", sink.otherwise("rejected"))
+        stored = materialize(tagged, apart_by="_sink")
+        clean, rejected, unreadable = (
+            stored.where(F.col("_sink") == name).drop("_sink")
+            for name in ("clean", "rejected", "unreadable")
+        )
+        written = publish(
+            spark,
+            output,
+            csv={"clean": clean.drop(UNREADABLE, REASONS), "rejected": rejected.drop(UNREADABLE)},
+            parquet={"unreadable": unreadable.select(f"{UNREADABLE}.*")},
+        )
+    return {"total_count": sum(written.values())} | {f"{n}_count": c for n, c in written.items()}
 
 
 def clean_uploads(spark: SparkSession, source: str, output: str, as_of: date) -> dict[str, int]:
@@ -44,16 +48,19 @@ def clean_uploads(spark: SparkSession, source: str, output: str, as_of: date) ->
     the table ``unreadable`` of files that were set aside, and the table ``files`` of counts per
     file. One bad file never affects another.
     """
-    with (
-        cached(uploads.parse_uploads(SHIPMENT_UPLOADS.read(spark, source))) as parsed,
-        cached(uploads.tag_uploaded_records(parsed, as_of)) as tagged,
-    ):
-        summary = _write_apart(tagged, output)
-        unreadable = write_files(uploads.unreadable_uploads(parsed), f"{output}/unreadable")
+    with scratch_scope(spark):
+        parsed = materialize(uploads.parse_uploads(SHIPMENT_UPLOADS.read(spark, source)))
+        tagged = materialize(uploads.tag_uploaded_records(parsed, as_of))
         per_file = (
             parsed.select("upload_id", "file_name", F.col("fault").isNull().alias("readable"))
             .join(tagged.groupBy("upload_id").agg(*quality_counts()), "upload_id", "left")
             .fillna(0)
         )
-        listed = write_files(per_file, f"{output}/files")
-    return summary | {"files": listed, "unreadable": unreadable}
+        written = publish(
+            spark,
+            output,
+            csv=dict(zip(("clean", "rejected"), split_rows(tagged))),
+            parquet={"files": per_file, "unreadable": uploads.unreadable_uploads(parsed)},
+        )
+    counts = {f"{name}_count": written.pop(name) for name in ("clean", "rejected")}
+    return {"total_count": sum(counts.values())} | counts | written

@@ -7,7 +7,7 @@ A load's name is its identity: a run skips the loads that an earlier run finishe
 the table that records it as finished is always written last.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,8 @@ from haulsight.plans.feed import kpis, quality, state
 from haulsight.plans.pages import records
 from haulsight.session import tasks_for
 from haulsight.sources import files
-from haulsight.sources.scratch import cached
+from haulsight.sources.quarantine import receive_load
+from haulsight.sources.scratch import materialize, scratch_scope
 from haulsight.sources.stores import LoadTable, MergeTable
 from haulsight.sources.tables import CARRIER_PAGES, RAW_SHIPMENTS, Table
 
@@ -38,15 +39,29 @@ DAY_SUMMARY_SCHEMA = (
 )
 
 
-def _new_loads(
-    table: Table, source: str, file_format: str, ledger: LoadTable
-) -> Iterator[tuple[str, DataFrame]]:
-    if not files.exists(ledger.spark, source):
+def _apply_new_loads(
+    table: Table,
+    source: str,
+    output: str,
+    ledger: LoadTable,
+    apply: Callable[[DataFrame, str], None],
+    file_format: str,
+    splittable: bool,
+) -> dict[str, int]:
+    """Call ``apply`` with the rows and the name of each load that ``ledger`` does not have."""
+    spark = ledger.spark
+    if not files.exists(spark, source):
         raise FileNotFoundError(f"There is no folder of loads at {source}")
-    finished = set(ledger.load_ids())
-    for name in files.list_names(ledger.spark, source):
-        if name not in finished:
-            yield name, table.read(ledger.spark, f"{source}/{name}", file_format)
+    counts = {"loads_applied": 0, "unreadable": 0}
+    for name in files.list_names(spark, source):
+        if not ledger.has_load(name):
+            with scratch_scope(spark):
+                path = f"{source}/{name}"
+                rows, unreadable = receive_load(spark, table, path, output, file_format, splittable)
+                apply(rows, name)
+            counts["loads_applied"] += 1
+            counts["unreadable"] += unreadable
+    return counts
 
 
 def current_shipments(spark: SparkSession, output: str) -> MergeTable:
@@ -55,7 +70,12 @@ def current_shipments(spark: SparkSession, output: str) -> MergeTable:
 
 
 def upsert_shipments(
-    spark: SparkSession, source: str, output: str, as_of: date, file_format: str = "csv"
+    spark: SparkSession,
+    source: str,
+    output: str,
+    as_of: date,
+    file_format: str = "csv",
+    splittable: bool = False,
 ) -> dict[str, int]:
     """Merge loads of the feed into a typed table with each shipment's latest state.
 
@@ -63,14 +83,13 @@ def upsert_shipments(
     """
     current = current_shipments(spark, output)
     quarantine = LoadTable(spark, f"{output}/rejected", REJECTED_SCHEMA)
-    applied = 0
-    for name, raw in _new_loads(RAW_SHIPMENTS, source, file_format, current):
-        with cached(quality.tag_rejections(raw, as_of)) as tagged:
-            clean, rejected = quality.split_rows(tagged)
-            quarantine.add(rejected, name)
-            current.add(quality.with_types(clean), name)
-        applied += 1
-    return {"loads_applied": applied}
+
+    def apply(raw: DataFrame, name: str) -> None:
+        clean, rejected = quality.split_rows(materialize(quality.tag_rejections(raw, as_of)))
+        quarantine.add(rejected, name)
+        current.add(quality.with_types(clean), name)
+
+    return _apply_new_loads(RAW_SHIPMENTS, source, output, current, apply, file_format, splittable)
 
 
 def page_shipments(spark: SparkSession, output: str) -> MergeTable:
@@ -79,22 +98,29 @@ def page_shipments(spark: SparkSession, output: str) -> MergeTable:
 
 
 def merge_pages(
-    spark: SparkSession, source: str, output: str, file_format: str = "json"
+    spark: SparkSession,
+    source: str,
+    output: str,
+    file_format: str = "json",
+    splittable: bool = False,
 ) -> dict[str, int]:
     """Merge loads of carrier pages into a table with each shipment's newest flat record.
 
-    Keeps the table ``current``; records without an id go to ``unidentified``. The order of the
-    loads does not matter.
+    Keeps the table ``current``; records without an id go to ``unidentified``, and pages that are
+    not JSON to ``unparsable``. The order of the loads does not matter.
     """
     current = page_shipments(spark, output)
     quarantine = LoadTable(spark, f"{output}/unidentified", PAGE_SHIPMENT_SCHEMA)
-    applied = 0
-    for name, pages in _new_loads(CARRIER_PAGES, source, file_format, current):
-        with cached(records.flatten_shipments(pages)) as flat:
-            quarantine.add(flat.where(F.col("shipment_id").isNull()).distinct(), name)
-            current.add(flat, name)
-        applied += 1
-    return {"loads_applied": applied}
+    unparsable = LoadTable(spark, f"{output}/unparsable", records.UNPARSABLE_SCHEMA)
+
+    def apply(pages: DataFrame, name: str) -> None:
+        items = materialize(records.flatten_shipments(pages, keep_unparsable=True))
+        flat = items.where(F.col("unparsable").isNull())
+        unparsable.add(records.unparsable_pages(items).distinct(), name)
+        quarantine.add(flat.where(F.col("shipment_id").isNull()).distinct(), name)
+        current.add(flat, name)
+
+    return _apply_new_loads(CARRIER_PAGES, source, output, current, apply, file_format, splittable)
 
 
 def _replace_partitions(df: DataFrame, folder: str, *partition_by: str) -> None:
@@ -113,7 +139,12 @@ def _restate(spark: SparkSession, output: str, days: list[date], tasks: int) ->
 
 
 def daily_close(
-    spark: SparkSession, source: str, output: str, as_of: date, file_format: str = "csv"
+    spark: SparkSession,
+    source: str,
+    output: str,
+    as_of: date,
+    file_format: str = "csv",
+    splittable: bool = False,
 ) -> dict[str, int]:
     """Clean and report day by day, restating the days that late rows change.
 
@@ -123,22 +154,24 @@ def daily_close(
     """
     ledger = LoadTable(spark, f"{output}/quality", DAY_QUALITY_SCHEMA)
     files.make_folder(spark, f"{output}/summaries")
-    applied, restated = 0, set()
-    for name, raw in _new_loads(RAW_SHIPMENTS, source, file_format, ledger):
+    restated = set()
+
+    def apply(raw: DataFrame, name: str) -> None:
         tasks = tasks_for(spark, files.size_in_bytes(spark, f"{source}/{name}"))
         # Ranges give each day few files, yet share a heavy day among many tasks.
         by_day = raw.repartitionByRange(tasks, "feed_date", "line_id")
-        with cached(quality.tag_rejections(by_day, as_of)) as tagged:
-            clean, rejected = quality.split_rows(tagged.withColumn("load", F.lit(name)))
-            _replace_partitions(clean, f"{output}/clean", "feed_date", "load")
-            _replace_partitions(rejected, f"{output}/rejected", "feed_date", "load")
-            days = [row.feed_date for row in clean.select("feed_date").distinct().collect()]
-            if days:
-                _restate(spark, output, days, tasks)
-            ledger.add(tagged.groupBy("feed_date").agg(*quality.quality_counts()), name)
-        applied += 1
+        tagged = materialize(quality.tag_rejections(by_day, as_of))
+        clean, rejected = quality.split_rows(tagged.withColumn("load", F.lit(name)))
+        _replace_partitions(clean, f"{output}/clean", "feed_date", "load")
+        _replace_partitions(rejected, f"{output}/rejected", "feed_date", "load")
+        days = [row.feed_date for row in clean.select("feed_date").distinct().collect()]
+        if days:
+            _restate(spark, output, days, tasks)
+        ledger.add(tagged.groupBy("feed_date").agg(*quality.quality_counts()), name)
         restated.update(days)
-    return {"loads_applied": applied, "days_restated": len(restated)}
+
+    counts = _apply_new_loads(RAW_SHIPMENTS, source, output, ledger, apply, file_format, splittable)
+    return counts | {"days_restated": len(restated)}
 
 
 def daily_summaries(spark: SparkSession, output: str) -> DataFrame:

@@ -1,15 +1,16 @@
 """Each batch job run over a data folder's tables, returning what it stored in a scratch folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from haulsight.functions.rules import REASONS
-from haulsight.jobs import cleaning, incremental, publishing, registration, reporting
-from haulsight.period import LAST_DAY
+from haulsight.jobs import cleaning, holding, incremental, publishing, registration, reporting
+from haulsight.period import LAST_DAY, MONTH_ENDS
 from haulsight.plans.feed.queries import clean_rows
 from haulsight.plans.pages.records import FLAT_SCHEMA
 from haulsight.plans.vendors.reach import shipments_polled
 from haulsight.sources import formats
-from haulsight.sources.replay import as_files, as_loads
+from haulsight.sources.replay import as_documents, as_files, as_loads
 from haulsight.sources.scratch import scratch_path, scratch_scope
 from haulsight.sources.tables import (
     CARRIER_PAGES,
@@ -17,6 +18,7 @@ from haulsight.sources.tables import (
     CREATE_REQUESTS,
     HUB_CITIES,
     RAW_SHIPMENTS,
+    REGISTRY_CALLS,
     SHIPMENT_REGISTRY,
     SHIPMENT_UPLOADS,
     TRACKING_ATTEMPTS,
@@ -35,7 +37,7 @@ def write_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry exported as CSV files, and read back with its types."""
     output = scratch_path(spark, "registry-export")
     formats.write_csv(SHIPMENT_REGISTRY.load(spark, data_dir), output)
-    return formats.scan_csv(spark, output, SHIPMENT_REGISTRY.schema)
+    return formats.read_written_csv(spark, output, SHIPMENT_REGISTRY.schema)
 
 
 def clean_shipments_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,8 +46,8 @@ def clean_shipments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     with scratch_scope(spark):
         feed = as_files(RAW_SHIPMENTS.load(spark, data_dir), "csv")
         cleaning.clean_shipments(spark, feed, output, LAST_DAY)
-    clean = formats.scan_csv(spark, f"{output}/clean", RAW_SHIPMENTS.schema)
-    rejected = formats.scan_csv(spark, f"{output}/rejected", incremental.REJECTED_SCHEMA)
+    clean = formats.read_written_csv(spark, f"{output}/clean", RAW_SHIPMENTS.schema)
+    rejected = formats.read_written_csv(spark, f"{output}/rejected", incremental.REJECTED_SCHEMA)
     return clean.unionByName(rejected, allowMissingColumns=True).fillna("", REASONS)
 
 
@@ -96,7 +98,7 @@ def flatten_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
         pages = as_files(CARRIER_PAGES.load(spark, data_dir), "json")
         publishing.flatten_pages(spark, pages, output)
     schema = f"page_id bigint, item_no bigint, {FLAT_SCHEMA}"
-    return formats.scan_csv(spark, f"{output}/shipments", schema)
+    return formats.read_written_csv(spark, f"{output}/shipments", schema)
 
 
 def merge_page_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,3 +155,48 @@ def tracking_results_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "delay_days bigint, message string"
     )
     return spark.read.schema(schema).parquet(*[f"{output}/{name}" for name in written])
+
+
+def ingest_page_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdict on each page, taken in as a file of its own, and any text set aside."""
+    output = scratch_path(spark, "page-files")
+    pages = CARRIER_PAGES.load(spark, data_dir).dropDuplicates(["page_id"])
+    sent = pages.select(F.format_string("%d.json", "page_id"), "payload").toDF("name", "text")
+    with scratch_scope(spark):
+        publishing.ingest_page_files(spark, as_documents(sent), output)
+    verdicts, broken = (spark.read.parquet(f"{output}/{name}") for name in ("files", "unparsable"))
+    return verdicts.join(broken, "file", "left").select(
+        F.substring_index("file", ".", 1).cast("bigint").alias("page_id"),
+        *verdicts.drop("file").columns,
+        F.col("text").alias("quarantined_text"),
+    )
+
+
+def registry_extract_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registry's whole answer to each different logged call."""
+    output = scratch_path(spark, "registry-extract")
+    registry, calls = SHIPMENT_REGISTRY.path(data_dir), REGISTRY_CALLS.path(data_dir)
+    registration.registry_extract(spark, registry, output, calls=calls)
+    return spark.read.parquet(f"{output}/answers")
+
+
+def release_held_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The state of every feed row after one run at each month's end."""
+    output = scratch_path(spark, "held-rows")
+    run = sum((F.col("feed_date") > end).cast("int") for end in MONTH_ENDS[:-1])
+    with scratch_scope(spark):
+        for number, as_of in enumerate(MONTH_ENDS):
+            new_rows = as_files(RAW_SHIPMENTS.load(spark, data_dir).where(run == number), "parquet")
+            holding.release_held_rows(spark, new_rows, output, as_of, "parquet")
+    history = ["entered_on", "entry_reasons", "state", "cleared_on"]
+    return holding.judged_rows(spark, output).select(
+        "line_id", "shipment_id", "est_delivery", *history
+    )
+
+
+def settle_carrier_bills_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every carrier bill as payable or withheld, beside its booking and its delivery."""
+    output = scratch_path(spark, "settled-bills")
+    pages, registry = CARRIER_PAGES.path(data_dir), SHIPMENT_REGISTRY.path(data_dir)
+    publishing.settle_bills(spark, pages, registry, output)
+    return spark.read.parquet(f"{output}/payable", f"{output}/withheld")

@@ -1,15 +1,24 @@
-"""The stored shipment registry, and the job that applies create requests to it."""
+"""The stored shipment registry, and the jobs that add to it and extract from it."""
 
 import uuid
+from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from haulsight.functions.rules import REASONS
+from haulsight.plans.registry import reads
 from haulsight.plans.registry.requests import HTTP_STATUS, admit_requests, new_shipments
-from haulsight.sources.scratch import cached
-from haulsight.sources.stores import LoadTable
-from haulsight.sources.tables import CARRIERS, CREATE_REQUESTS, SHIPMENT_REGISTRY
+from haulsight.sources.formats import write_files
+from haulsight.sources.outputs import staged
+from haulsight.sources.scratch import materialize, materialize_measured, scratch_scope
+from haulsight.sources.stores import LoadTable, by_id_range
+from haulsight.sources.tables import CARRIERS, CREATE_REQUESTS, REGISTRY_CALLS, SHIPMENT_REGISTRY
+
+STORED_SCHEMA = f"{SHIPMENT_REGISTRY.schema}, request_id bigint"
+REFUSED_SCHEMA = f"{CREATE_REQUESTS.schema}, outcome string, {REASONS} string"
 
 
 class Registry:
@@ -20,12 +29,13 @@ class Registry:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._shipments = LoadTable(
-            spark, f"{path}/shipments", f"{SHIPMENT_REGISTRY.schema}, request_id bigint"
-        )
-        self._refused = LoadTable(
-            spark, f"{path}/refused", f"{CREATE_REQUESTS.schema}, outcome string, {REASONS} string"
-        )
+        by_shipment, by_request = F.xxhash64("shipment_id"), by_id_range("request_id")
+        self._shipments = LoadTable(spark, f"{path}/shipments", STORED_SCHEMA, by_shipment)
+        self._refused = LoadTable(spark, f"{path}/refused", REFUSED_SCHEMA, by_request)
+
+    def is_new(self) -> bool:
+        """Whether no shipment has been stored yet."""
+        return self._shipments.is_new()
 
     def shipments(self) -> DataFrame:
         """The registered shipments."""
@@ -37,19 +47,23 @@ class Registry:
 
     def seed(self, shipments: DataFrame) -> None:
         """Start a new registry as a copy of ``shipments``; one already in use stays as it is."""
-        if not self._shipments.load_ids():
+        if self.is_new():
             unrequested = shipments.withColumn("request_id", F.lit(None).cast("bigint"))
             self._shipments.add(unrequested, "seed")
 
     def apply(self, requests: DataFrame, carriers: DataFrame) -> dict[str, int]:
         """Decide the requests not decided before, and return how many had each outcome."""
-        taken = self._shipments.read_keys(requests.select("shipment_id"))
-        refused = self._refused.read_keys(requests.select("request_id"))
-        decided = taken.select("request_id").dropna().union(refused.select("request_id"))
-        undecided = requests.distinct().join(decided, "request_id", "left_anti")
-        with cached(admit_requests(undecided, taken, carriers)) as decisions:
-            counts = dict.fromkeys(HTTP_STATUS, 0)
-            counts.update(decisions.groupBy("outcome").count().collect())
+        outcomes = {name: F.count_if(F.col("outcome") == name) for name in HTTP_STATUS}
+        with scratch_scope(requests.sparkSession):
+            # Each table is probed once, and only in the buckets that the requests fall into.
+            taken = self._shipments.read_keys(requests.select("shipment_id"))
+            refused = self._refused.read_keys(requests.select("request_id"))
+            both = taken.unionByName(refused.select("request_id"), allowMissingColumns=True)
+            known = materialize(both.select("request_id", "shipment_id"))
+            undecided = requests.distinct().join(known, "request_id", "left_anti")
+            decisions, counts = materialize_measured(
+                admit_requests(undecided, known, carriers), **outcomes
+            )
             # Refusals go first: after a stop in between, the winners are simply decided again.
             load_id = uuid.uuid4().hex
             if counts["duplicate"] or counts["invalid"]:
@@ -78,3 +92,44 @@ def register_shipments(
     return open_registry(spark, registry, seed).apply(
         CREATE_REQUESTS.read(spark, requests), CARRIERS.read(spark, carriers)
     )
+
+
+def read_registry(spark: SparkSession, path: str) -> DataFrame:
+    """The shipments at ``path``, whether that is a stored registry or a plain table."""
+    stored = Registry(spark, path)
+    return SHIPMENT_REGISTRY.read(spark, path) if stored.is_new() else stored.shipments()
+
+
+def _as_calls(
+    spark: SparkSession, status: str | None, carrier: str | None, ids: Sequence[str]
+) -> DataFrame:
+    listing = [(0, "list", None, status, carrier)] if status or carrier or not ids else []
+    lookups = [(number, "get", one, None, None) for number, one in enumerate(ids, 1)]
+    texts = dict.fromkeys(("kind", "shipment_id", "status", "carrier"), pa.string())
+    schema = pa.schema({"call_id": pa.int64()} | texts)
+    return spark.createDataFrame(pa.table(list(zip(*listing, *lookups)), schema=schema))
+
+
+def registry_extract(
+    spark: SparkSession,
+    registry: str,
+    output: str,
+    status: str | None = None,
+    carrier: str | None = None,
+    ids: Sequence[str] = (),
+    calls: str | None = None,
+) -> dict[str, int]:
+    """Extract the registered shipments with a status and carrier, or with given ids.
+
+    Without any of these, all shipments are listed. ``calls`` may instead name a table of many
+    requests. Writes the table ``answers``, and the ids that were ``not_found``.
+    """
+    if calls and (status or carrier or ids):
+        raise ValueError("Give either a table of calls, or filters and ids.")
+    asked = REGISTRY_CALLS.read(spark, calls) if calls else _as_calls(spark, status, carrier, ids)
+    answers = reads.extract(asked, read_registry(spark, registry))
+    with staged(spark, output) as staging:
+        rows = write_files(answers, f"{staging}/answers")
+        misses = spark.read.parquet(f"{staging}/answers").where(F.col("http_status") == 404)
+        not_found = write_files(misses.select("asked_id", "calls"), f"{staging}/not_found")
+    return {"answers": rows, "not_found": not_found}

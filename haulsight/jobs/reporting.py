@@ -8,8 +8,15 @@ from pyspark.sql import functions as F
 from haulsight.functions.numeric import parse_number
 from haulsight.plans.feed import kpis
 from haulsight.sources import files
-from haulsight.sources.formats import scan_csv, write_csv
-from haulsight.sources.scratch import cached
+from haulsight.sources.formats import (
+    UNREADABLE,
+    read_written_csv,
+    receive_csv,
+    split_unreadable,
+    union_by_name,
+)
+from haulsight.sources.outputs import publish
+from haulsight.sources.scratch import materialize, scratch_scope
 
 # The columns of ``report_lines``, with their types.
 LINE_TYPES = {
@@ -34,11 +41,13 @@ LINE_NAMES = {
 }
 
 
-def _read_clean_shipments(spark: SparkSession, source: str) -> DataFrame:
+def _receive_shipments(spark: SparkSession, source: str, splittable: bool) -> DataFrame:
     if not files.exists(spark, source) or not files.size_in_bytes(spark, source):
         raise kpis.UnusableInput(f"There is no input at {source}")
-    shipments = kpis.require_input(scan_csv(spark, source))
-    used = [name for name in shipments.columns if name in ("line_id", *kpis.REPORT_COLUMNS)]
+    parts = receive_csv(spark, source, splittable)
+    shipments = union_by_name([kpis.require_columns(part) for part in parts])
+    wanted = ("line_id", *kpis.REPORT_COLUMNS, UNREADABLE)
+    used = [name for name in shipments.columns if name in wanted]
     numbers = {name: parse_number(F.col(name)) for name in ("delay_days", "cost_usd")}
     return shipments.select(*used).withColumns(numbers)
 
@@ -49,6 +58,7 @@ def operations_report(
     output: str,
     top_n: int = kpis.TOP_ROUTES,
     delay_threshold: float = kpis.DELAY_THRESHOLD,
+    splittable: bool = False,
 ) -> dict[str, int]:
     """Turn the cleaner's CSV output into the operations report.
 
@@ -56,23 +66,27 @@ def operations_report(
     ``flagged`` (every row over ``delay_threshold`` days late). Missing or empty input, or input
     without a needed column, is refused before anything is written.
     """
-    with cached(_read_clean_shipments(spark, source)) as shipments:
-        parts = {
-            "overall": kpis.overall_kpis(shipments),
-            "carriers": kpis.carriers_by_volume(shipments),
-            "routes": kpis.top_routes(shipments, top_n),
+    with scratch_scope(spark):
+        received = materialize(_receive_shipments(spark, source, splittable))
+        shipments, unreadable = split_unreadable(received)
+        kpis.require_input(shipments)
+        totals = materialize(kpis.tally_by(shipments, "origin", "destination", "carrier"))
+        sections = {
+            "overall": kpis.overall_kpis(totals),
+            "carriers": kpis.carriers_by_volume(totals),
+            "routes": kpis.top_routes(totals, top_n),
             "flagged": kpis.flag_delayed(shipments, delay_threshold),
         }
-        return {name: write_csv(part, f"{output}/{name}") for name, part in parts.items()}
+        return publish(spark, output, csv=sections, parquet={"unreadable": unreadable})
 
 
 def report_lines(spark: SparkSession, output: str) -> DataFrame:
     """A written report as one table, with sections for the whole, carriers, routes and flags."""
-    flagged = scan_csv(spark, f"{output}/flagged").agg(F.count("*").alias("shipments"))
+    flagged = read_written_csv(spark, f"{output}/flagged").agg(F.count("*").alias("shipments"))
     sections = {
-        "overall": scan_csv(spark, f"{output}/overall"),
-        "carrier": scan_csv(spark, f"{output}/carriers"),
-        "route": scan_csv(spark, f"{output}/routes"),
+        "overall": read_written_csv(spark, f"{output}/overall"),
+        "carrier": read_written_csv(spark, f"{output}/carriers"),
+        "route": read_written_csv(spark, f"{output}/routes"),
         "flagged": flagged,
     }
     return reduce(DataFrame.union, [_as_lines(name, part) for name, part in sections.items()])

@@ -1,6 +1,7 @@
 -- uses: retry_outcomes, response_verdicts
 SELECT o.request_id,
-  CASE WHEN outcome <> 'success' THEN outcome WHEN rejection_reasons = '' THEN 'accepted'
+  CASE WHEN outcome <> 'success' THEN outcome
+    WHEN rejection_reasons = '' AND try_cast(delay AS BIGINT) IS NOT NULL THEN 'accepted'
     ELSE 'schema_breach' END AS result,
   CASE WHEN result = 'accepted' THEN doc ->> '$.shipment_id' END AS shipment_id,
   CASE WHEN result = 'accepted' THEN doc ->> '$.carrier' END AS carrier,
