@@ -4,6 +4,6 @@ Every job returns its running query. With ``every`` (such as "1 minute") it keep
 it takes what has landed and stops, which suits a scheduler. Either way it resumes from its
 ``checkpoint`` without losing or doubling a row. A checkpoint and an output belong together.
 
-A job with ``max_disorder`` remembers rows for that long to recognise repeats. Spark drops rows that
-land further out of ``logged_at`` order, so set it to the longest hold-up that a file can have.
+What a job must remember is in its output tables and nowhere else. There is no watermark, so files
+may land in any order and however late.
 """

@@ -1,68 +1,110 @@
 """What the streaming jobs share: starting a query, and reading a log that repeats rows."""
 
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from haulsight.functions.times import HOUR, epoch_micros
-from haulsight.session import with_defaults
-from haulsight.sources.scratch import materialize_measured, scratch_scope
-
-# A query takes these when it starts, unless the session says otherwise.
-STREAM_SETTINGS = {
-    # State grows with the number of keys, so it is kept off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # No result waits for a watermark, so a batch without data would have nothing to store.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
+from haulsight.functions.times import HOUR, period_number
+from haulsight.sources import files, formats
+from haulsight.sources.quarantine import set_aside_unreadable
+from haulsight.sources.scratch import materialize, scratch_scope
+from haulsight.sources.stores import LoadTable
+from haulsight.sources.tables import Table
 
 # A row logged longer than this after it happened is too late to count.
 MAX_LOG_DELAY = HOUR
 
-# By default, how far a log's rows may land out of the order of their logged_at.
-MAX_DISORDER = "1 day"
-
-
-def for_each_batch(
-    stream: DataFrame,
-    store: Callable[[DataFrame, int], object],
-    checkpoint: str,
-    every: str | None,
-    mode: str = "append",
-) -> StreamingQuery:
-    """Start a query that hands each non-empty batch and its id to ``store``.
-
-    After a failure Spark hands over the same batch again, so ``store`` must be idempotent. The
-    batch is computed once, in full, however many outputs ``store`` writes or skips.
-    """
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(batch.sparkSession):
-            rows, counted = materialize_measured(batch, size=F.count("*"))
-            if counted["size"]:
-                store(rows, batch_id)
-
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(handle).outputMode(mode).trigger(**trigger)
-    with with_defaults(stream.sparkSession, STREAM_SETTINGS):
-        return writer.start(checkpointLocation=checkpoint)
-
-
-def without_repeats(log: DataFrame, key: Sequence[str], max_disorder: str) -> DataFrame:
-    """Each row of a streamed log once. A key is forgotten ``max_disorder`` after it was logged.
-
-    The watermark is on ``logged_at``. On the event's own time, a single wrong clock could push it
-    ahead, and Spark would then drop good rows without a trace.
+# The file by which a checkpoint and its output know each other.
+PAIRING = "_pairing"
+
+
+class ForeignCheckpoint(ValueError):
+    """A checkpoint and an output do not belong together."""
+
+
+@dataclass(frozen=True)
+class Stream:
+    """Where a streaming job keeps its results and its progress, and how its files are read."""
+
+    spark: SparkSession
+    output: str
+    checkpoint: str
+    file_format: str
+    every: str | None
+    splittable: bool = False
+
+    def start(
+        self, sources: Mapping[Table, str], store: Callable[..., object], exclusive: bool = True
+    ) -> StreamingQuery:
+        """Call ``store`` with each batch's rows of every source folder, and a load id.
+
+        After a failure Spark hands over the same batch again, with the same id, so ``store`` must
+        be idempotent. Records that are no rows go to the output's table ``unreadable`` instead.
+
+        Another checkpoint would deliver all files again, and another output would lack the ones
+        delivered so far. Both are refused if the job is ``exclusive``.
+        """
+        run = self._pair(exclusive)
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            load_id = f"{run}-{batch_id}"
+            with scratch_scope(batch.sparkSession):
+                store(*[self._rows(batch, table, load_id) for table in sources], load_id)
+
+        arriving = [self._arriving(table, folder) for table, folder in sources.items()]
+        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
+        writer = formats.union_by_name(arriving).writeStream.foreachBatch(handle).trigger(**trigger)
+        return writer.start(checkpointLocation=self.checkpoint)
+
+    def _arriving(self, table: Table, folder: str) -> DataFrame:
+        """A source's records, each as one struct, so that all sources fit into one stream."""
+        records = formats.stream_files(
+            self.spark, folder, table.schema, self.file_format, self.splittable
+        )
+        return records.select(F.struct("*").alias(table.name))
+
+    def _pair(self, exclusive: bool) -> str:
+        """The checkpoint's name for itself, which is noted in the output on the first start."""
+        own, other = (f"{folder}/{PAIRING}" for folder in (self.checkpoint, self.output))
+        if not files.exists(self.spark, own):
+            files.write_note(self.spark, own, uuid.uuid4().hex)
+        name = files.read_note(self.spark, own)
+        if not exclusive:
+            return name
+        unused = not files.exists(self.spark, f"{self.checkpoint}/offsets")
+        if unused and not files.exists(self.spark, other):
+            files.write_note(self.spark, other, name)
+        if not files.exists(self.spark, other) or files.read_note(self.spark, other) != name:
+            raise ForeignCheckpoint(f"{self.output} was not written with {self.checkpoint}")
+        return name
+
+    def _rows(self, batch: DataFrame, table: Table, load_id: str) -> DataFrame:
+        records = batch.where(F.col(table.name).isNotNull()).select(f"{table.name}.*")
+        if self.file_format == "parquet":
+            return records
+        received = formats.receive_batch(records, table.schema, self.file_format, table.required)
+        return set_aside_unreadable(received, self.output, f"{load_id}-{table.name}")[0]
+
+
+@contextmanager
+def first_deliveries(log: DataFrame, output: str, load_id: str, *key: str) -> Iterator[DataFrame]:
+    """The rows of a batch that no batch has brought before, once each, however late they land.
+
+    Their keys join the output's table ``seen`` after the block. A repeat is an equal row, so only
+    the hours in which the batch's rows were logged have to be looked up.
     """
-    arrival = F.timestamp_micros(epoch_micros(F.col("logged_at")))
-    marked = log.withColumn("_arrival", arrival).withWatermark("_arrival", max_disorder)
-    return marked.dropDuplicates([*key, "_arrival"]).drop("_arrival")
+    columns = (*key, "logged_at")
+    hour = period_number(F.col("logged_at"), HOUR)
+    seen = LoadTable(log.sparkSession, f"{output}/seen", log.select(*columns).schema.toDDL(), hour)
+    fresh = materialize(seen.unseen(log.distinct(), *columns))
+    yield fresh
+    seen.add(fresh, load_id)
 
 
 def logged_late(happened_at: str, max_delay: timedelta = MAX_LOG_DELAY) -> Column:

@@ -1,22 +1,25 @@
 """Vendor statuses that stand in when the tracking service fails.
 
 A stream-stream join would pair every failure of a much-watched shipment with all its answers.
-Instead each batch runs an as-of join over just the stretch of time that it can affect, and the
+Instead each batch runs an as-of join over just the days that it can affect, and the
 stored result keeps the best answer found so far. Repeats and order therefore change nothing.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from haulsight.functions.times import DAY, utc
+from haulsight.functions.times import DAY, day_number
 from haulsight.operators.asof import asof_join
 from haulsight.operators.keyed import last_per_key
 from haulsight.plans.tracking.responses import SERVER_ERROR, status_class
 from haulsight.plans.vendors.statuses import is_known, normalise_answers, precedence
-from haulsight.sources.stores import LoadTable, MergeTable
+from haulsight.sources.scratch import materialize
+from haulsight.sources.stores import LoadTable, MergeTable, buckets_of
 from haulsight.sources.tables import TRACKING_ATTEMPTS, VENDOR_ANSWERS
-from haulsight.streaming.batches import for_each_batch, logged_late
+from haulsight.streaming.batches import Stream, logged_late
 from haulsight.streaming.tracking import late_attempts
 from haulsight.streaming.vendors import late_answers
 
@@ -36,16 +39,7 @@ def _fallback_table(spark: SparkSession, output: str) -> MergeTable:
     def best(found: DataFrame) -> DataFrame:
         return last_per_key(found, FAILURE_COLUMNS, ["polled_at", *TIE_BREAK])
 
-    return MergeTable(spark, f"{output}/fallbacks", FALLBACK_SCHEMA, best)
-
-
-def _wrap(log: DataFrame, name: str, happened_at: str) -> DataFrame:
-    """A log's rows as the struct ``name``, so that both logs can travel in one stream."""
-    return log.select(F.col(happened_at).alias("at"), "logged_at", F.struct("*").alias(name))
-
-
-def _unwrap(rows: DataFrame, name: str) -> DataFrame:
-    return rows.where(F.col(name).isNotNull()).select(f"{name}.*")
+    return MergeTable(spark, f"{output}/fallbacks", FALLBACK_SCHEMA, best, day_number("sent_at"))
 
 
 def _as_offers(answers: DataFrame) -> DataFrame:
@@ -60,16 +54,9 @@ def _as_offers(answers: DataFrame) -> DataFrame:
     )
 
 
-def _match(timely: DataFrame, earlier_failures: DataFrame, offers: DataFrame) -> DataFrame | None:
-    """The best offer for the batch's failures, and for earlier ones that its answers may serve."""
-    first, last = timely.agg(F.min("at"), F.max("at")).first()
-    if first is None:
-        return None
-    new = _unwrap(timely, "attempt").where(status_class() == SERVER_ERROR)
-    revisited = earlier_failures.where(F.col("sent_at").between(utc(first), utc(last + MAX_AGE)))
-    failures = new.select(*FAILURE_COLUMNS).union(revisited.select(*FAILURE_COLUMNS)).distinct()
-    recent = offers.where(F.col("polled_at").between(utc(first - MAX_AGE), utc(last)))
-    return asof_join(failures, recent, ["shipment_id"], "sent_at", "polled_at", TIE_BREAK, MAX_AGE)
+def _days_within(days: list[int], direction: int) -> set[int]:
+    """The days, and those up to ``MAX_AGE`` after (1) or before (-1) them."""
+    return {day + direction * step for day in days for step in range(math.ceil(MAX_AGE / DAY) + 1)}
 
 
 def tracking_fallback(
@@ -80,6 +67,7 @@ def tracking_fallback(
     checkpoint: str,
     file_format: str = "parquet",
     every: str | None = None,
+    splittable: bool = False,
 ) -> StreamingQuery:
     """When the tracking service fails, supply the status that a vendor gave in the day before.
 
@@ -87,21 +75,25 @@ def tracking_fallback(
     late go to ``late_attempts`` and ``late_answers`` instead. Either log may run ahead.
     """
     fallbacks = _fallback_table(spark, output)
-    offers = LoadTable(spark, f"{output}/offers", OFFER_SCHEMA)
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        late, timely = batch.where(logged_late("at")), batch.where(~logged_late("at"))
-        late_attempts(spark, output).add(_unwrap(late, "attempt"), batch_id)
-        late_answers(spark, output).add(_unwrap(late, "answer"), batch_id)
-        offers.add(_as_offers(_unwrap(timely, "answer")), batch_id)
-        found = _match(timely, fallbacks.read(), offers.read())
-        if found is not None:
-            fallbacks.add(found, batch_id)
-
-    tried = _wrap(TRACKING_ATTEMPTS.stream(spark, attempts, file_format), "attempt", "sent_at")
-    polled = _wrap(VENDOR_ANSWERS.stream(spark, answers, file_format), "answer", "polled_at")
-    both = tried.unionByName(polled, allowMissingColumns=True)
-    return for_each_batch(both, store, checkpoint, every)
+    offers = LoadTable(spark, f"{output}/offers", OFFER_SCHEMA, day_number("polled_at"))
+
+    def store(tried: DataFrame, polled: DataFrame, load_id: str) -> None:
+        late_attempts(spark, output).add(tried.where(logged_late("sent_at")), load_id)
+        late_answers(spark, output).add(polled.where(logged_late("polled_at")), load_id)
+        timely = polled.where(~logged_late("polled_at"))
+        offers.add(_as_offers(timely), load_id)
+
+        served = fallbacks.read_buckets(_days_within(buckets_of(timely, offers.bucket), 1))
+        failed = tried.where(~logged_late("sent_at") & (status_class() == SERVER_ERROR))
+        failures = failed.select(*FAILURE_COLUMNS).union(served.select(*FAILURE_COLUMNS))
+        failures = materialize(failures.distinct())
+        recent = offers.read_buckets(_days_within(buckets_of(failures, fallbacks.bucket), -1))
+        key = ["shipment_id"]
+        best = asof_join(failures, recent, key, "sent_at", "polled_at", TIE_BREAK, MAX_AGE)
+        fallbacks.add(best, load_id)
+
+    stream = Stream(spark, output, checkpoint, file_format, every, splittable)
+    return stream.start({TRACKING_ATTEMPTS: attempts, VENDOR_ANSWERS: answers}, store)
 
 
 def read_fallbacks(spark: SparkSession, output: str) -> DataFrame:

@@ -11,9 +11,10 @@ from haulsight.jobs.incremental import REJECTED_SCHEMA
 from haulsight.operators.keyed import first_per_key
 from haulsight.plans.feed import kpis, quality
 from haulsight.plans.feed.state import current_rows
+from haulsight.sources.scratch import materialize
 from haulsight.sources.stores import LoadTable, MergeTable
 from haulsight.sources.tables import RAW_SHIPMENTS
-from haulsight.streaming.batches import for_each_batch
+from haulsight.streaming.batches import Stream
 
 STATE_SCHEMA = (
     "shipment_id string, line_id bigint, feed_date date, carrier string, status string, "
@@ -21,7 +22,8 @@ STATE_SCHEMA = (
 )
 TALLY_SCHEMA = (
     "carrier string, shipments bigint, delivered bigint, in_transit bigint, on_time bigint, "
-    "delay_sum decimal(38,12), revenue decimal(38,12)"
+    "delays bigint, delay_sum decimal(38,20), huge_delay_sum decimal(38,12), "
+    "costs bigint, revenue decimal(38,20)"
 )
 
 
@@ -41,20 +43,22 @@ def clean_shipments(
     as_of: date,
     file_format: str = "csv",
     every: str | None = None,
+    splittable: bool = False,
 ) -> StreamingQuery:
     """Clean feed files as they land, appending each row to ``clean`` or to ``rejected``."""
 
-    def store(tagged: DataFrame, batch_id: int) -> None:
+    def store(raw: DataFrame, load_id: str) -> None:
+        tagged = materialize(quality.tag_rejections(raw, as_of))
         for table, rows in zip(cleaned_tables(spark, output), quality.split_rows(tagged)):
-            table.add(rows, batch_id)
+            table.add(rows, load_id)
 
-    tagged = quality.tag_rejections(RAW_SHIPMENTS.stream(spark, source, file_format), as_of)
-    return for_each_batch(tagged, store, checkpoint, every)
+    stream = Stream(spark, output, checkpoint, file_format, every, splittable)
+    return stream.start({RAW_SHIPMENTS: source}, store)
 
 
 def alerts_table(spark: SparkSession, output: str) -> LoadTable:
     """The alerts that ``delay_alerts`` has raised."""
-    return LoadTable(spark, f"{output}/alerts", STATE_SCHEMA)
+    return LoadTable(spark, f"{output}/alerts", STATE_SCHEMA, F.xxhash64("shipment_id"))
 
 
 def delay_alerts(
@@ -66,6 +70,7 @@ def delay_alerts(
     delay_threshold: float = kpis.DELAY_THRESHOLD,
     file_format: str = "csv",
     every: str | None = None,
+    splittable: bool = False,
 ) -> StreamingQuery:
     """Raise one alert per shipment, from the first clean row that shows it badly delayed.
 
@@ -73,14 +78,13 @@ def delay_alerts(
     """
     alerts = alerts_table(spark, output)
 
-    def store(delayed: DataFrame, batch_id: int) -> None:
-        first = first_per_key(delayed, ["shipment_id"], ["line_id"])
-        raised = alerts.read_keys(delayed.select("shipment_id"))
-        alerts.add(first.join(raised, "shipment_id", "left_anti"), batch_id)
+    def store(raw: DataFrame, load_id: str) -> None:
+        delayed = quality.clean_shipments(raw, as_of).where(F.col("delay_days") > delay_threshold)
+        first = first_per_key(delayed.to(alerts.schema), ["shipment_id"], ["line_id"])
+        alerts.add(alerts.unseen(materialize(first), "shipment_id"), load_id)
 
-    shipments = quality.clean_shipments(RAW_SHIPMENTS.stream(spark, source, file_format), as_of)
-    delayed = shipments.where(F.col("delay_days") > delay_threshold).to(alerts.schema)
-    return for_each_batch(delayed, store, checkpoint, every)
+    stream = Stream(spark, output, checkpoint, file_format, every, splittable)
+    return stream.start({RAW_SHIPMENTS: source}, store)
 
 
 def _tally_table(spark: SparkSession, output: str) -> MergeTable:
@@ -104,6 +108,7 @@ def carrier_kpis(
     as_of: date,
     file_format: str = "csv",
     every: str | None = None,
+    splittable: bool = False,
 ) -> StreamingQuery:
     """Keep live carrier KPIs in which each shipment counts once, in its latest state.
 
@@ -111,17 +116,19 @@ def carrier_kpis(
     takes back what its shipments contributed so far and adds what they contribute now, so
     shipments that it does not touch are never aggregated again.
     """
-    standing = MergeTable(spark, f"{output}/shipments", STATE_SCHEMA, current_rows)
+    by_id = F.xxhash64("shipment_id")
+    standing = MergeTable(spark, f"{output}/shipments", STATE_SCHEMA, current_rows, by_id)
     tallies = _tally_table(spark, output)
 
-    def store(rows: DataFrame, batch_id: int) -> None:
-        before = standing.read_keys(rows.select("shipment_id"))
+    def store(raw: DataFrame, load_id: str) -> None:
+        rows = materialize(current_rows(quality.clean_shipments(raw, as_of).to(standing.schema)))
+        before = materialize(standing.read_keys(rows.select("shipment_id")))
         # The tallies go first, because their change is worked out from the old standing rows.
-        tallies.add(_tally_change(before, current_rows(before.unionByName(rows))), batch_id)
-        standing.add(rows, batch_id)
+        tallies.add(_tally_change(before, current_rows(before.unionByName(rows))), load_id)
+        standing.add(rows, load_id)
 
-    shipments = quality.clean_shipments(RAW_SHIPMENTS.stream(spark, source, file_format), as_of)
-    return for_each_batch(shipments.to(standing.schema), store, checkpoint, every)
+    stream = Stream(spark, output, checkpoint, file_format, every, splittable)
+    return stream.start({RAW_SHIPMENTS: source}, store)
 
 
 def read_carrier_kpis(spark: SparkSession, output: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from haulsight.jobs.registration import open_registry
 from haulsight.sources.tables import CARRIERS, CREATE_REQUESTS
-from haulsight.streaming.batches import for_each_batch
+from haulsight.streaming.batches import Stream
 
 
 def intake(
@@ -17,16 +17,18 @@ def intake(
     seed: str | None = None,
     file_format: str = "parquet",
     every: str | None = None,
+    splittable: bool = False,
 ) -> StreamingQuery:
     """Register arriving create requests, each shipment id once, and record the refused ones.
 
     An id stays taken for ever, which a watermark could not promise, so the registry itself is
     the state. The carriers are read anew for each batch. A new registry starts as ``seed``.
+    A request is decided only once, so the registry may be fed from any checkpoint.
     """
     stored = open_registry(spark, registry, seed)
 
-    def store(requests: DataFrame, _batch_id: int) -> None:
+    def store(requests: DataFrame, _load_id: str) -> None:
         stored.apply(requests, CARRIERS.read(spark, carriers))
 
-    arriving = CREATE_REQUESTS.stream(spark, source, file_format)
-    return for_each_batch(arriving, store, checkpoint, every)
+    stream = Stream(spark, registry, checkpoint, file_format, every, splittable)
+    return stream.start({CREATE_REQUESTS: source}, store, exclusive=False)

@@ -125,7 +125,7 @@ def stream_polling_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tracking call's outcome at the end of the streamed attempts."""
     output = _backfill(spark, data_dir, tracking.retry_outcomes, TRACKING_ATTEMPTS)
-    return tracking.outcomes_table(spark, output).read()
+    return tracking.read_outcomes(spark, output)
 
 
 def stream_error_windows(spark: SparkSession, data_dir: str) -> DataFrame:

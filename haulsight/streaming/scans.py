@@ -4,18 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from haulsight.plans.pages.records import unparsable_pages
-from haulsight.plans.pages.scans import SCAN_KEY, scan_sightings
-from haulsight.sources.stores import LoadTable
+from haulsight.functions.times import day_number
+from haulsight.plans.pages.records import UNPARSABLE_SCHEMA, unparsable_pages
+from haulsight.plans.pages.scans import SCAN_KEY, is_scan, listed_events
+from haulsight.sources.scratch import materialize_measured
+from haulsight.sources.stores import LoadTable, by_id_range
 from haulsight.sources.tables import CARRIER_PAGES
-from haulsight.streaming.batches import for_each_batch
+from haulsight.streaming.batches import Stream
 
 SCAN_SCHEMA = "shipment_id string, event_time timestamp_ntz, event_type string, location string"
 
 
 def events_table(spark: SparkSession, output: str) -> LoadTable:
     """The scans that ``tracking_events`` has published."""
-    return LoadTable(spark, f"{output}/events", SCAN_SCHEMA)
+    return LoadTable(spark, f"{output}/events", SCAN_SCHEMA, day_number("event_time"))
 
 
 def tracking_events(
@@ -25,20 +27,24 @@ def tracking_events(
     checkpoint: str,
     file_format: str = "json",
     every: str | None = None,
+    splittable: bool = False,
 ) -> StreamingQuery:
     """Publish each tracking scan once, although later pages repeat the earlier scans.
 
     Appends to ``events``, and sets pages that are not JSON aside in ``unparsable``. A scan can be
-    repeated at any later time, so the state store keeps its key without a watermark.
+    repeated at any later time, so it is looked up among the published scans of its own day.
     """
     events = events_table(spark, output)
-    quarantine = LoadTable(spark, f"{output}/unparsable", CARRIER_PAGES.schema)
-
-    def store(news: DataFrame, batch_id: int) -> None:
-        is_scan = F.col("shipment_id").isNotNull()
-        events.add(news.where(is_scan), batch_id)
-        quarantine.add(news.where(~is_scan), batch_id)
-
-    pages = CARRIER_PAGES.stream(spark, source, file_format)
-    found = scan_sightings(pages).unionByName(unparsable_pages(pages), allowMissingColumns=True)
-    return for_each_batch(found.dropDuplicates([*SCAN_KEY, "page_id"]), store, checkpoint, every)
+    quarantine = LoadTable(spark, f"{output}/unparsable", UNPARSABLE_SCHEMA, by_id_range("page_id"))
+
+    def store(pages: DataFrame, load_id: str) -> None:
+        listed = listed_events(pages, keep_unparsable=True)
+        found, counted = materialize_measured(
+            listed.select(*SCAN_KEY, "unparsable").distinct(), unparsable=F.count("unparsable")
+        )
+        events.add(events.unseen(found.where(is_scan()), *SCAN_KEY), load_id)
+        if counted["unparsable"]:
+            quarantine.add(quarantine.unseen(unparsable_pages(found), "page_id"), load_id)
+
+    stream = Stream(spark, output, checkpoint, file_format, every, splittable)
+    return stream.start({CARRIER_PAGES: source}, store)

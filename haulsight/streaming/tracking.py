@@ -8,12 +8,13 @@ from haulsight.functions.aggregates import sums
 from haulsight.functions.numeric import percent
 from haulsight.operators.keyed import last_per_key
 from haulsight.plans.tracking import responses, retries
-from haulsight.sources.stores import LoadTable, MergeTable
+from haulsight.sources.stores import LoadTable, MergeTable, by_id_range
 from haulsight.sources.tables import TRACKING_ATTEMPTS
-from haulsight.streaming.batches import MAX_DISORDER, for_each_batch, logged_late, without_repeats
+from haulsight.streaming.batches import Stream, first_deliveries, logged_late
 
-OUTCOME_SCHEMA = (
-    "request_id bigint, outcome string, attempts bigint, final_status int, wait_s double"
+CALL_SCHEMA = (
+    "request_id bigint, outcome string, attempts bigint, final_status int, wait_s double, "
+    "slots array<struct<status_code: int, response_class: string, retry_after: bigint>>"
 )
 
 WINDOW_LENGTH, WINDOW_SLIDE = "60 minutes", "15 minutes"
@@ -36,14 +37,16 @@ def late_attempts(spark: SparkSession, output: str) -> LoadTable:
     return LoadTable(spark, f"{output}/late_attempts", TRACKING_ATTEMPTS.schema)
 
 
-def outcomes_table(spark: SparkSession, output: str) -> MergeTable:
-    """The outcomes that ``retry_outcomes`` keeps. A call only ever gains attempts."""
-    return MergeTable(
-        spark,
-        f"{output}/outcomes",
-        OUTCOME_SCHEMA,
-        lambda outcomes: last_per_key(outcomes, ["request_id"], ["attempts"]),
-    )
+def _calls_table(spark: SparkSession, output: str) -> MergeTable:
+    def fullest(calls: DataFrame) -> DataFrame:
+        return last_per_key(calls, ["request_id"], [F.size(F.array_compact("slots"))])
+
+    return MergeTable(spark, f"{output}/outcomes", CALL_SCHEMA, fullest, by_id_range("request_id"))
+
+
+def read_outcomes(spark: SparkSession, output: str) -> DataFrame:
+    """The outcomes that ``retry_outcomes`` keeps."""
+    return _calls_table(spark, output).read().drop("slots")
 
 
 def retry_outcomes(
@@ -55,15 +58,22 @@ def retry_outcomes(
     backoff_base: float = retries.DEFAULT_POLICY.backoff_base,
     file_format: str = "parquet",
     every: str | None = None,
+    splittable: bool = False,
 ) -> StreamingQuery:
     """Keep each tracking call's outcome current while its attempts arrive in any order.
 
-    Keeps ``outcomes``. An attempt counts however late it comes, so the state store keeps each
-    call's few slots without a watermark, and a batch updates only the calls that it touches.
+    Keeps ``outcomes``. An attempt counts however late it comes, so a call's row also holds its
+    few slots, and a batch reads and updates only the calls that it touches.
     """
-    attempts = TRACKING_ATTEMPTS.stream(spark, source, file_format)
-    outcomes = retries.retry_outcomes(attempts, retries.RetryPolicy(max_attempts, backoff_base))
-    return for_each_batch(outcomes, outcomes_table(spark, output).add, checkpoint, every, "update")
+    policy, calls = retries.RetryPolicy(max_attempts, backoff_base), _calls_table(spark, output)
+
+    def store(attempts: DataFrame, load_id: str) -> None:
+        touched = calls.read_keys(attempts.select("request_id"))
+        slots = retries.attempt_slots(attempts, max_attempts, earlier=touched)
+        calls.add(retries.judge_slots(slots, policy), load_id)
+
+    stream = Stream(spark, output, checkpoint, file_format, every, splittable)
+    return stream.start({TRACKING_ATTEMPTS: source}, store)
 
 
 def _windows_table(spark: SparkSession, output: str) -> MergeTable:
@@ -88,9 +98,9 @@ def error_windows(
     source: str,
     output: str,
     checkpoint: str,
-    max_disorder: str = MAX_DISORDER,
     file_format: str = "parquet",
     every: str | None = None,
+    splittable: bool = False,
 ) -> StreamingQuery:
     """Watch each caller's rate limits, auth failures and server errors in sliding one-hour windows.
 
@@ -99,13 +109,13 @@ def error_windows(
     """
     windows, late = _windows_table(spark, output), late_attempts(spark, output)
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        windows.add(_as_window_counts(batch.where(~logged_late("sent_at"))), batch_id)
-        late.add(batch.where(logged_late("sent_at")), batch_id)
+    def store(batch: DataFrame, load_id: str) -> None:
+        with first_deliveries(batch, output, load_id, "request_id", "attempt") as attempts:
+            windows.add(_as_window_counts(attempts.where(~logged_late("sent_at"))), load_id)
+            late.add(attempts.where(logged_late("sent_at")), load_id)
 
-    attempts = TRACKING_ATTEMPTS.stream(spark, source, file_format)
-    once_each = without_repeats(attempts, ["request_id", "attempt"], max_disorder)
-    return for_each_batch(once_each, store, checkpoint, every)
+    stream = Stream(spark, output, checkpoint, file_format, every, splittable)
+    return stream.start({TRACKING_ATTEMPTS: source}, store)
 
 
 def read_error_windows(spark: SparkSession, output: str) -> DataFrame:

@@ -17,7 +17,7 @@ from haulsight.plans.vendors.agreement import STATUS_COLUMNS, with_status_column
 from haulsight.plans.vendors.statuses import call_failed, normalise_answers
 from haulsight.sources.stores import LoadTable, MergeTable
 from haulsight.sources.tables import VENDOR_ANSWERS
-from haulsight.streaming.batches import MAX_DISORDER, for_each_batch, logged_late, without_repeats
+from haulsight.streaming.batches import Stream, first_deliveries, logged_late
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -36,26 +36,17 @@ def late_answers(spark: SparkSession, output: str) -> LoadTable:
     return LoadTable(spark, f"{output}/late_answers", VENDOR_ANSWERS.schema)
 
 
-def _distinct_answers(
-    spark: SparkSession, source: str, file_format: str, max_disorder: str
-) -> DataFrame:
-    logged = VENDOR_ANSWERS.stream(spark, source, file_format)
-    return without_repeats(logged, ["poll_id", "source_vendor"], max_disorder)
-
-
 def _merge_answers(
-    answers: DataFrame,
-    as_rows: Callable[[DataFrame], DataFrame],
-    table: MergeTable,
-    late: LoadTable,
-    checkpoint: str,
-    every: str | None,
+    stream: Stream, source: str, as_rows: Callable[[DataFrame], DataFrame], table: MergeTable
 ) -> StreamingQuery:
-    def store(batch: DataFrame, batch_id: int) -> None:
-        table.add(as_rows(batch.where(~logged_late("polled_at"))), batch_id)
-        late.add(batch.where(logged_late("polled_at")), batch_id)
+    late = late_answers(stream.spark, stream.output)
+
+    def store(batch: DataFrame, load_id: str) -> None:
+        with first_deliveries(batch, stream.output, load_id, "poll_id", "source_vendor") as answers:
+            table.add(as_rows(answers.where(~logged_late("polled_at"))), load_id)
+            late.add(answers.where(logged_late("polled_at")), load_id)
 
-    return for_each_batch(answers, store, checkpoint, every)
+    return stream.start({VENDOR_ANSWERS: source}, store)
 
 
 def _polls_table(spark: SparkSession, output: str) -> MergeTable:
@@ -79,17 +70,16 @@ def vendor_polls(
     source: str,
     output: str,
     checkpoint: str,
-    max_disorder: str = MAX_DISORDER,
     file_format: str = "parquet",
     every: str | None = None,
+    splittable: bool = False,
 ) -> StreamingQuery:
     """Gather the vendors' separately arriving answers into one result per poll.
 
     Keeps ``polls``; answers logged more than an hour late go to ``late_answers`` instead.
     """
-    answers = _distinct_answers(spark, source, file_format, max_disorder)
-    polls, late = _polls_table(spark, output), late_answers(spark, output)
-    return _merge_answers(answers, _as_poll_parts, polls, late, checkpoint, every)
+    stream = Stream(spark, output, checkpoint, file_format, every, splittable)
+    return _merge_answers(stream, source, _as_poll_parts, _polls_table(spark, output))
 
 
 def read_polls(spark: SparkSession, output: str) -> DataFrame:
@@ -136,15 +126,14 @@ def polling_sessions(
     source: str,
     output: str,
     checkpoint: str,
-    max_disorder: str = MAX_DISORDER,
     file_format: str = "parquet",
     every: str | None = None,
+    splittable: bool = False,
 ) -> StreamingQuery:
     """Group repeated polls of a shipment into bursts, to show which calls a cache would save.
 
     A pause of over 30 minutes ends a burst. Keeps ``sessions``; answers logged more than an hour
     late go to ``late_answers`` instead.
     """
-    answers = _distinct_answers(spark, source, file_format, max_disorder)
-    sessions, late = sessions_table(spark, output), late_answers(spark, output)
-    return _merge_answers(answers, _as_sessions, sessions, late, checkpoint, every)
+    stream = Stream(spark, output, checkpoint, file_format, every, splittable)
+    return _merge_answers(stream, source, _as_sessions, sessions_table(spark, output))

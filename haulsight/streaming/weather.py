@@ -5,18 +5,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from haulsight.functions.aggregates import maxima
+from haulsight.functions.json_values import with_parser_limit
 from haulsight.functions.rules import REASONS, accepted
 from haulsight.plans.weather.panel import RECENCY, dashboard_slots
 from haulsight.plans.weather.readings import DASHBOARD_COLUMNS, DASHBOARD_SCHEMA, validate_weather
+from haulsight.sources.scratch import materialize
 from haulsight.sources.stores import LoadTable, MergeTable
 from haulsight.sources.tables import HUB_CITIES, WEATHER_PAYLOADS
-from haulsight.streaming.batches import for_each_batch
+from haulsight.streaming.batches import Stream
 
 _FETCH = "fetched_at timestamp_ntz, fetch_id bigint"
 PANEL_SCHEMA = (
     f"slot bigint, query_city string, last_answer struct<{_FETCH}>, "
     f"reading struct<{_FETCH}, {DASHBOARD_SCHEMA}>"
 )
+INVALID_SCHEMA = f"{WEATHER_PAYLOADS.schema}, {REASONS} string, parser_limit string"
 
 
 def _newest(df: DataFrame, *keys: str) -> DataFrame:
@@ -38,26 +41,28 @@ def weather_panel(
     cities: str,
     file_format: str = "parquet",
     every: str | None = None,
+    splittable: bool = False,
 ) -> StreamingQuery:
     """Keep the dashboard up to date, showing a city's last good reading when newer answers fail.
 
     Keeps ``panel``, and sets answers that fail validation aside in ``invalid``.
     """
     panel = _panel_table(spark, output)
-    invalid = LoadTable(spark, f"{output}/invalid", f"{WEATHER_PAYLOADS.schema}, {REASONS} string")
+    invalid = LoadTable(spark, f"{output}/invalid", INVALID_SCHEMA)
     slots = dashboard_slots(HUB_CITIES.read(spark, cities))
 
-    def store(judged: DataFrame, batch_id: int) -> None:
+    def store(fetched: DataFrame, load_id: str) -> None:
+        judged = materialize(validate_weather(fetched))
         answers = judged.select(
             "query_city",
             F.struct(*RECENCY).alias("last_answer"),
             F.when(accepted(), F.struct(*RECENCY, *DASHBOARD_COLUMNS)).alias("reading"),
         )
-        panel.add(_newest(answers, "query_city").join(slots, "query_city"), batch_id)
-        invalid.add(judged.where(~accepted()), batch_id)
+        panel.add(_newest(answers, "query_city").join(slots, "query_city"), load_id)
+        invalid.add(with_parser_limit(judged.where(~accepted()), "payload"), load_id)
 
-    judged = validate_weather(WEATHER_PAYLOADS.stream(spark, source, file_format))
-    return for_each_batch(judged, store, checkpoint, every)
+    stream = Stream(spark, output, checkpoint, file_format, every, splittable)
+    return stream.start({WEATHER_PAYLOADS: source}, store)
 
 
 def read_panel(spark: SparkSession, output: str) -> DataFrame:
