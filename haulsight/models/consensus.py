@@ -13,6 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulsight.models.supervised import report_convergence
 from haulsight.plans.vendors.statuses import DEFINITE_STATUSES, UNKNOWN, VENDORS
 
 STATUSES = ("pending", *DEFINITE_STATUSES)
@@ -31,7 +32,6 @@ RELIABILITY_SCHEMA = (
     "vendor_accuracy double"
 )
 
-MAX_ITERATIONS = 1_000
 TOLERANCE = 1e-9
 
 # Prior counts, which keep rare events possible, and tie each hidden status to its name.
@@ -69,16 +69,18 @@ class Consensus:
     polls: int
 
     @classmethod
-    def fit(cls, polls: DataFrame) -> "Consensus":
+    def fit(cls, polls: DataFrame, max_iterations: int = 10_000) -> "Consensus":
         """Fit the model to ``poll_votes`` by expectation-maximisation."""
         counts = np.zeros((len(_COMBINATIONS), 1))
         for combination, count in polls.where("votes > 0").groupBy("combination").count().collect():
             counts[combination] = count
         model = cls._from_polls(np.zeros((len(_COMBINATIONS), len(STATUSES))))
-        for _ in range(MAX_ITERATIONS):
+        iterations, converged = 0, False
+        while not converged and iterations < max_iterations:
             before, model = model, cls._from_polls(counts * model.posterior())
-            if np.abs(model.confusion - before.confusion).max() < TOLERANCE:
-                break
+            converged = np.abs(model.confusion - before.confusion).max() < TOLERANCE
+            iterations += 1
+        report_convergence("vendor consensus", converged, iterations)
         return model
 
     @classmethod

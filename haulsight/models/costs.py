@@ -7,10 +7,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulsight.functions.numeric import clamp
-from haulsight.models.supervised import approx_median, publish, report_quality, train_and_score
+from haulsight.models.supervised import (
+    Limits,
+    approx_median,
+    report_quality,
+    store_predictions,
+    train_and_score,
+)
 from haulsight.plans.feed.quality import MAX_COST, MIN_COST, clean_shipments
 from haulsight.plans.feed.state import current_rows
 from haulsight.plans.pages.records import current_records
+from haulsight.sources.outputs import staged
 from haulsight.sources.scratch import materialize
 from haulsight.sources.tables import RAW_SHIPMENTS
 
@@ -46,7 +53,9 @@ def _is_known_early(holdout_start: date) -> Column:
     return F.col("cost_usd").isNotNull() & (F.col("feed_date") < holdout_start)
 
 
-def estimate_costs(current: DataFrame, holdout_start: date, model_path: str) -> DataFrame:
+def estimate_costs(
+    current: DataFrame, holdout_start: date, model_path: str, limits: Limits = Limits()
+) -> DataFrame:
     """Learn from costs known before ``holdout_start``, and estimate those of all other rows.
 
     Both directions of a route share one effect, since they cover the same distance. The model
@@ -69,28 +78,40 @@ def estimate_costs(current: DataFrame, holdout_start: date, model_path: str) ->
         LinearRegression,
         SHRINKAGE,
         model_path,
+        limits,
     )
     estimate = clamp(F.expm1("estimate"), MIN_COST, MAX_COST)
     return scored.select("shipment_id", "cost_usd", estimate.alias("estimated_cost"))
 
 
 def estimate_missing_costs(
-    spark: SparkSession, data_dir: str, output: str, holdout_start: date, as_of: date
+    spark: SparkSession,
+    data_dir: str,
+    output: str,
+    holdout_start: date,
+    as_of: date,
+    max_iterations: int = Limits.max_iterations,
+    max_hash_bits: int = Limits.max_hash_bits,
 ) -> dict:
     """Estimate the costs that clean rows lack, because a missing cost silently lowers revenue.
 
     Writes ``model`` and ``predictions``. Rows from ``holdout_start`` on are estimated as well,
     and ``quality`` sets the error on them beside that of always predicting the median cost.
     """
-    shipments = clean_shipments(RAW_SHIPMENTS.load(spark, data_dir), as_of)
-    current = materialize(current_rows(shipments, "carrier", "origin", "destination", "cost_usd"))
-    predictions = publish(estimate_costs(current, holdout_start, f"{output}/model"), output)
-    cost = F.col("cost_usd")
-    median = current.where(_is_known_early(holdout_start)).agg(approx_median(cost)).first()[0]
-    measures = predictions.agg(
-        F.count(cost).alias("held_out"),
-        approx_median(F.abs(cost - F.col("estimated_cost"))).alias("median_absolute_error"),
-        approx_median(F.abs(cost - F.lit(median))).alias("baseline_error"),
-        F.sum(F.when(cost.isNull(), F.col("estimated_cost"))).alias("revenue_recovered"),
-    )
-    return report_quality(spark, output, **measures.first().asDict())
+    limits = Limits(max_iterations, max_hash_bits=max_hash_bits)
+    with staged(spark, output) as staging:
+        shipments = clean_shipments(RAW_SHIPMENTS.load(spark, data_dir), as_of)
+        current = materialize(
+            current_rows(shipments, "carrier", "origin", "destination", "cost_usd")
+        )
+        estimates = estimate_costs(current, holdout_start, f"{staging}/model", limits)
+        predictions = store_predictions(estimates, staging)
+        cost = F.col("cost_usd")
+        median = current.where(_is_known_early(holdout_start)).agg(approx_median(cost)).first()[0]
+        measures = predictions.agg(
+            F.count(cost).alias("held_out"),
+            approx_median(F.abs(cost - F.col("estimated_cost"))).alias("median_absolute_error"),
+            approx_median(F.abs(cost - F.lit(median))).alias("baseline_error"),
+            F.sum(F.when(cost.isNull(), F.col("estimated_cost"))).alias("revenue_recovered"),
+        )
+        return report_quality(spark, staging, **measures.first().asDict())

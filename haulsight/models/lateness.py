@@ -9,9 +9,15 @@ from pyspark.sql import functions as F
 
 from haulsight.functions.numeric import clamp
 from haulsight.functions.times import utc
-from haulsight.models.supervised import publish, report_quality, train_and_score
+from haulsight.models.supervised import (
+    Limits,
+    report_quality,
+    store_predictions,
+    train_and_score,
+)
 from haulsight.plans.feed.quality import clean_shipments
 from haulsight.plans.weather.bookings import final_delays, with_booking_weather
+from haulsight.sources.outputs import staged
 from haulsight.sources.scratch import materialize
 from haulsight.sources.tables import RAW_SHIPMENTS, SHIPMENT_REGISTRY, WEATHER_PAYLOADS
 
@@ -19,17 +25,24 @@ FEATURES = ("carrier", "origin", "destination", "condition", "weekday", "cost_ba
 SHRINKAGE = 10.0
 
 
-def booking_examples(registry: DataFrame, shipments: DataFrame, answers: DataFrame) -> DataFrame:
+def booking_examples(
+    registry: DataFrame,
+    shipments: DataFrame,
+    answers: DataFrame,
+    cost_range: tuple[float, float] = (16, 4096),
+    top_wind_kph: float = 60,
+) -> DataFrame:
     """Each booking's features, and ``late``, which is null until the feed shows it delivered.
 
-    Cost and wind enter as bands, so that one absurd value cannot tilt the model.
+    Cost and wind enter as bands, so that one absurd value cannot tilt the model. The outermost
+    bands begin at the ends of ``cost_range`` and at ``top_wind_kph``.
     """
     bookings = with_booking_weather(registry.drop("status"), answers)
     wind = F.col("wind_kph")
     bands = {
         "weekday": F.weekday(F.col("created_at").cast("date")),
-        "cost_band": F.floor(F.log2(clamp(F.col("cost_usd"), 16, 4096))),
-        "wind_band": F.when(wind.isNotNull(), F.floor(clamp(wind, 0, 60) / 10)),
+        "cost_band": F.floor(F.log2(clamp(F.col("cost_usd"), *cost_range))),
+        "wind_band": F.when(wind.isNotNull(), F.floor(clamp(wind, 0, top_wind_kph) / 10)),
     }
     return (
         bookings.join(final_delays(shipments), "shipment_id", "left")
@@ -38,7 +51,9 @@ def booking_examples(registry: DataFrame, shipments: DataFrame, answers: DataFra
     )
 
 
-def predict_lateness(examples: DataFrame, holdout_start: date, model_path: str) -> DataFrame:
+def predict_lateness(
+    examples: DataFrame, holdout_start: date, model_path: str, limits: Limits = Limits()
+) -> DataFrame:
     """Learn from deliveries booked before ``holdout_start``, and score all later bookings."""
     earlier = F.col("created_at") < utc(holdout_start)
     training = examples.where(earlier & F.col("late").isNotNull())
@@ -49,31 +64,43 @@ def predict_lateness(examples: DataFrame, holdout_start: date, model_path: str)
         LogisticRegression,
         SHRINKAGE,
         model_path,
+        limits,
     )
     probability = F.coalesce("estimate", F.lit(0.5))
     return scored.select("shipment_id", "late", probability.alias("late_probability"))
 
 
 def predict_late_delivery(
-    spark: SparkSession, data_dir: str, output: str, holdout_start: date, as_of: date
+    spark: SparkSession,
+    data_dir: str,
+    output: str,
+    holdout_start: date,
+    as_of: date,
+    max_iterations: int = Limits.max_iterations,
+    max_hash_bits: int = Limits.max_hash_bits,
 ) -> dict:
     """Predict at booking time how likely each shipment is to be delivered late.
 
     Writes ``model``, the ``predictions`` for bookings from ``holdout_start`` on, and their
     ``quality`` on those since delivered.
     """
-    examples = booking_examples(
-        SHIPMENT_REGISTRY.load(spark, data_dir),
-        clean_shipments(RAW_SHIPMENTS.load(spark, data_dir), as_of),
-        WEATHER_PAYLOADS.load(spark, data_dir),
-    )
-    predictions = predict_lateness(materialize(examples), holdout_start, f"{output}/model")
-    known = publish(predictions, output).dropna().withColumn("label", F.col("late").cast("double"))
-    measures = known.agg(
-        F.count("*").alias("held_out"),
-        F.avg("label").alias("late_share"),
-        F.avg("late_probability").alias("mean_probability"),
-    ).first()
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="late_probability")
-    area = evaluator.evaluate(known) if measures.held_out else None
-    return report_quality(spark, output, **measures.asDict(), area_under_roc=area)
+    limits = Limits(max_iterations, max_hash_bits=max_hash_bits)
+    with staged(spark, output) as staging:
+        examples = booking_examples(
+            SHIPMENT_REGISTRY.load(spark, data_dir),
+            clean_shipments(RAW_SHIPMENTS.load(spark, data_dir), as_of),
+            WEATHER_PAYLOADS.load(spark, data_dir),
+        )
+        predictions = predict_lateness(
+            materialize(examples), holdout_start, f"{staging}/model", limits
+        )
+        known = store_predictions(predictions, staging).dropna()
+        known = known.withColumn("label", F.col("late").cast("double"))
+        measures = known.agg(
+            F.count("*").alias("held_out"),
+            F.avg("label").alias("late_share"),
+            F.avg("late_probability").alias("mean_probability"),
+        ).first()
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol="late_probability")
+        area = evaluator.evaluate(known) if measures.held_out else None
+        return report_quality(spark, staging, **measures.asDict(), area_under_roc=area)

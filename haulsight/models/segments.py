@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulsight.functions.numeric import exact_sum, ratio
+from haulsight.models.supervised import report_convergence
 from haulsight.plans.feed.state import current_rows
 from haulsight.sources.scratch import materialize_measured
 
@@ -31,7 +32,9 @@ def route_profiles(shipments: DataFrame) -> DataFrame:
     )
 
 
-def segment_routes(shipments: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
+def segment_routes(
+    shipments: DataFrame, segments: int = 5, seed: int = 0, max_iterations: int = 300
+) -> DataFrame:
     """Route profiles with a k-means ``segment`` over standardised log volume, delay and cost.
 
     Segments are numbered from the busiest, 0, to the quietest.
@@ -50,9 +53,11 @@ def segment_routes(shipments: DataFrame, segments: int = 5, seed: int = 0) -> Da
                 inputCols=["log_shipments", "avg_delay_days", "avg_cost"], outputCol="raw"
             ),
             StandardScaler(inputCol="raw", outputCol="features", withMean=True),
-            KMeans(k=segments, seed=seed, tol=TOLERANCE, maxIter=300),
+            KMeans(k=segments, seed=seed, tol=TOLERANCE, maxIter=max_iterations),
         ]
     ).fit(points)
+    iterations = model.stages[-1].summary.numIter
+    report_convergence("route segments", iterations < max_iterations, iterations)
     volumes = [centre[0] for centre in model.stages[-1].clusterCenters()]
     busiest_first = sorted(range(len(volumes)), key=lambda cluster: -volumes[cluster])
     segment = (F.array_position(F.lit(busiest_first), F.col("prediction")) - 1).cast("int")

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -17,9 +18,20 @@ from haulsight.sources.scratch import materialize_measured
 
 log = logging.getLogger(__name__)
 
-MAX_ITERATIONS = 50
-TOLERANCE = 1e-4
-MAX_HASH_BITS = 22
+
+@dataclass(frozen=True)
+class Limits:
+    """When a linear model's fit stops, and how many bits its hashed features may have at most."""
+
+    max_iterations: int = 200
+    tolerance: float = 1e-4
+    max_hash_bits: int = 22
+
+
+def report_convergence(model: str, converged: bool, iterations: int) -> None:
+    """Warn of a fit that its limit has cut short."""
+    if not converged:
+        log.warning("The fit of %s stopped unconverged after %d iterations", model, iterations)
 
 
 def _condense(training: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -29,9 +41,12 @@ def _condense(training: DataFrame, keys: Sequence[str]) -> DataFrame:
     return condensed.sortWithinPartitions(*keys)
 
 
-def _hash_size(categories: int) -> int:
+def _hash_size(categories: int, max_bits: int) -> int:
     """Room enough to keep this many categories mostly apart."""
-    return 2 ** min((4 * categories + 1000).bit_length(), MAX_HASH_BITS)
+    bits = (4 * categories + 1000).bit_length()
+    if bits > max_bits:
+        log.warning("%d categories must share %d hashed features", categories, 2**max_bits)
+    return 2 ** min(bits, max_bits)
 
 
 def train_and_score(
@@ -41,6 +56,7 @@ def train_and_score(
     learner: type[LinearRegression | LogisticRegression],
     shrinkage: float,
     model_path: str,
+    limits: Limits = Limits(),
 ) -> DataFrame:
     """Fit and save a linear model of ``label``; add the saved model's ``estimate`` to ``unseen``.
 
@@ -57,16 +73,19 @@ def train_and_score(
     if not found["rows"]:
         log.warning("There is nothing to learn from, so no model is saved at %s", model_path)
         return unseen.withColumn("estimate", F.lit(None).cast("double"))
-    size, penalty = _hash_size(found["categories"]), shrinkage / found["rows"]
+    size, penalty = _hash_size(found["categories"], limits.max_hash_bits), shrinkage / found["rows"]
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=size)
     linear = learner(
         weightCol="weight",
         regParam=penalty,
         standardization=False,
-        maxIter=MAX_ITERATIONS,
-        tol=TOLERANCE,
+        maxIter=limits.max_iterations,
+        tol=limits.tolerance,
     )
-    Pipeline(stages=[hasher, linear]).fit(examples).write().overwrite().save(model_path)
+    fitted = Pipeline(stages=[hasher, linear]).fit(examples)
+    iterations = fitted.stages[-1].summary.totalIterations
+    report_convergence(model_path, iterations < limits.max_iterations, iterations)
+    fitted.save(model_path)
 
     scored = PipelineModel.load(model_path).transform(unseen)
     estimate = vector_to_array(F.col("probability"))[1] if is_classifier else F.col("prediction")
@@ -78,7 +97,7 @@ def approx_median(values: Column) -> Column:
     return F.percentile_approx(values, 0.5)
 
 
-def publish(predictions: DataFrame, output: str) -> DataFrame:
+def store_predictions(predictions: DataFrame, output: str) -> DataFrame:
     """Write the table ``predictions`` and return it as stored."""
     write_files(predictions, f"{output}/predictions")
     return read_predictions(predictions.sparkSession, output)

@@ -8,8 +8,15 @@ from pyspark.sql import functions as F
 
 from haulsight.functions.numeric import clamp
 from haulsight.functions.times import utc
-from haulsight.models.supervised import approx_median, publish, report_quality, train_and_score
+from haulsight.models.supervised import (
+    Limits,
+    approx_median,
+    report_quality,
+    store_predictions,
+    train_and_score,
+)
 from haulsight.plans.pages.scans import journeys
+from haulsight.sources.outputs import staged
 from haulsight.sources.scratch import materialize
 from haulsight.sources.tables import CARRIER_PAGES
 
@@ -17,8 +24,6 @@ CATEGORIES = ("carrier_code", "service_type", "origin_state", "destination_state
 FEATURES = (*CATEGORIES, "weekday", "has_distance", "root_distance")
 SHRINKAGE = 10.0
 
-LONGEST_TRIP_KM = 20_000
-MIN_HOURS, MAX_HOURS = 0.25, 24 * 365
 HOURS_WITHOUT_HISTORY = 72.0
 
 
@@ -27,18 +32,26 @@ def _history(trips: DataFrame, holdout_start: date) -> DataFrame:
     return trips.where(finished)
 
 
-def predict_hours(trips: DataFrame, holdout_start: date, model_path: str) -> DataFrame:
+def predict_hours(
+    trips: DataFrame,
+    holdout_start: date,
+    model_path: str,
+    limits: Limits = Limits(),
+    longest_trip_km: float = 20_000,
+    plausible_hours: tuple[float, float] = (0.25, 24 * 365),
+) -> DataFrame:
     """Learn from journeys finished before ``holdout_start``, and score those begun from then on.
 
     The model works on the logarithm of the time, so it aims at the typical trip and is not
-    pulled up by the few that were held for weeks.
+    pulled up by the few that were held for weeks. A distance counts up to ``longest_trip_km``,
+    and a prediction is kept within ``plausible_hours``.
     """
     distance = F.col("distance_km")
     examples = trips.withColumns(
         {
             "weekday": F.weekday(F.col("picked_up_at").cast("date")).cast("string"),
             "has_distance": distance.isNotNull(),
-            "root_distance": F.sqrt(clamp(distance, 0, LONGEST_TRIP_KM)),
+            "root_distance": F.sqrt(clamp(distance, 0, longest_trip_km)),
         }
     )
     scored = train_and_score(
@@ -48,30 +61,42 @@ def predict_hours(trips: DataFrame, holdout_start: date, model_path: str) -> Dat
         LinearRegression,
         SHRINKAGE,
         model_path,
+        limits,
     )
     hours = F.coalesce(F.expm1("estimate"), F.lit(HOURS_WITHOUT_HISTORY))
     return scored.select(
         "shipment_id",
         F.col("transit_hours").alias("actual_hours"),
-        clamp(hours, MIN_HOURS, MAX_HOURS).alias("predicted_hours"),
+        clamp(hours, *plausible_hours).alias("predicted_hours"),
     )
 
 
 def predict_transit_hours(
-    spark: SparkSession, data_dir: str, output: str, holdout_start: date
+    spark: SparkSession,
+    data_dir: str,
+    output: str,
+    holdout_start: date,
+    max_iterations: int = Limits.max_iterations,
+    max_hash_bits: int = Limits.max_hash_bits,
 ) -> dict:
     """Estimate at pickup how long each shipment will take to be delivered.
 
     Writes ``model``, the ``predictions`` for pickups from ``holdout_start`` on, and their
     ``quality`` beside that of always predicting the median trip.
     """
-    trips = materialize(journeys(CARRIER_PAGES.load(spark, data_dir), *CATEGORIES, "distance_km"))
-    predictions = publish(predict_hours(trips, holdout_start, f"{output}/model"), output)
-    median = _history(trips, holdout_start).agg(approx_median(F.col("transit_hours"))).first()[0]
-    actual = F.col("actual_hours")
-    measures = predictions.agg(
-        F.count(actual).alias("held_out"),
-        F.avg(F.abs(actual - F.col("predicted_hours"))).alias("mean_absolute_error"),
-        F.avg(F.abs(actual - F.lit(median))).alias("baseline_error"),
-    )
-    return report_quality(spark, output, **measures.first().asDict())
+    limits = Limits(max_iterations, max_hash_bits=max_hash_bits)
+    with staged(spark, output) as staging:
+        trips = materialize(
+            journeys(CARRIER_PAGES.load(spark, data_dir), *CATEGORIES, "distance_km")
+        )
+        estimates = predict_hours(trips, holdout_start, f"{staging}/model", limits)
+        predictions = store_predictions(estimates, staging)
+        history = _history(trips, holdout_start)
+        median = history.agg(approx_median(F.col("transit_hours"))).first()[0]
+        actual = F.col("actual_hours")
+        measures = predictions.agg(
+            F.count(actual).alias("held_out"),
+            F.avg(F.abs(actual - F.col("predicted_hours"))).alias("mean_absolute_error"),
+            F.avg(F.abs(actual - F.lit(median))).alias("baseline_error"),
+        )
+        return report_quality(spark, staging, **measures.first().asDict())
