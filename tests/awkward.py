@@ -162,7 +162,8 @@ class _Maker(random.Random):
             "route": {
                 "origin": place(),
                 "destination": place(),
-                "distance_km": self.randrange(900),
+                "distance_km": (distance := self.randrange(900)),
+                "estimated_delivery": ("2025-03-07", "2025-03-31", "2025-3-7")[distance % 3],
             },
             "events": [event() for _ in range(self.randrange(5))],
             "charges": {

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from haulsight.session import SESSION_SETTINGS
 from tests.awkward import awkward_tables
+from tests.events import event_log_settings
 from tests.support import write_table
 
 
@@ -20,6 +21,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -Xms2g")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        .config(map=event_log_settings(tmp_path_factory.mktemp("events")))
         # No result may depend on the session's zone. This one skips an hour on 2025-03-09.
         .config("spark.sql.session.timeZone", "America/New_York")
         .getOrCreate()
@@ -31,6 +33,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """Realistic tables, large enough to measure the models on."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -1,5 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
+import csv
+import json
 import math
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -67,15 +69,15 @@ def write_table(path: str | Path, table: Table, rows: Iterable[tuple | dict]) ->
 @contextmanager
 def stopped_at(table_name: str) -> Iterator[None]:
     """Expect the block to be stopped just as it is about to add a load to the named table."""
-    add = LoadTable.add
+    commit = LoadTable._commit
 
-    def add_or_stop(table: LoadTable, rows: DataFrame, load_id: str | int) -> None:
+    def commit_or_stop(table: LoadTable, *load: object) -> None:
         if table.path.endswith(f"/{table_name}"):
             raise OSError("simulated stop")
-        add(table, rows, load_id)
+        commit(table, *load)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated stop"):
-        patch.setattr(LoadTable, "add", add_or_stop)
+        patch.setattr(LoadTable, "_commit", commit_or_stop)
         yield
 
 
@@ -84,6 +86,24 @@ def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     return in_order(map(tuple, (df.select(*columns) if columns else df).collect()))
 
 
+def stored(spark: SparkSession, folder: str | Path, *columns: str) -> list[tuple]:
+    """The sorted rows of a Parquet output, or of the current parts of a loaded table."""
+    parts = [folder]
+    if notes := list(Path(folder).glob("_notes/[0-9]*")):
+        last = json.loads(max(notes, key=lambda note: int(note.name)).read_text())
+        parts = [Path(folder, name) for name, _ in last["parts"]]
+    return rows_of(spark.read.parquet(*map(str, parts), recursiveFileLookup=True), *columns)
+
+
+def csv_rows(folder: Path, *columns: str) -> list[tuple]:
+    """Some columns of a CSV output, as Python's own reader sees them."""
+    rows = []
+    for path in sorted(Path(folder).glob("*.csv")):
+        with path.open(newline="") as file:
+            rows += [tuple(record[name] for name in columns) for record in csv.DictReader(file)]
+    return rows
+
+
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     """Rows sorted with nulls first. Floats decide last, as they may differ in their last digits."""
 

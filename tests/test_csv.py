@@ -82,11 +82,10 @@ def test_a_splittable_file_is_shared_among_tasks(spark, tmp_path):
         assert_rows(rows, [("1", 'x, "y"')] * 1000)
 
 
-def test_files_with_different_headers_never_fill_the_wrong_columns(spark, tmp_path):
+def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
     Path(tmp_path, "one.csv").write_text("a,b\n1,2\n")
-    Path(tmp_path, "two.csv").write_text("b,a\n2,1\n")
-    with pytest.raises(Exception, match="header"):
-        scan_csv(spark, str(tmp_path)).collect()
+    Path(tmp_path, "two.csv").write_text("c,b,a\n5,4,3\n")
+    assert_rows(scan_csv(spark, str(tmp_path)).select(*"abc"), [("1", "2", None), ("3", "4", "5")])
 
 
 def test_random_documents_parse_as_in_python(spark):

@@ -1,17 +1,25 @@
 """What the batch jobs write, refuse and do when run again. All rows are made up."""
 
-import csv
 import json
 from datetime import date
-from pathlib import Path
 
 import pytest
 
 from haulsight.cli import JOBS, STREAMS, main
-from haulsight.jobs import cleaning, incremental, publishing, registration, reporting
+from haulsight.jobs import cleaning, holding, incremental, publishing, registration, reporting
 from haulsight.plans.feed.kpis import UnusableInput
 from haulsight.sources import tables
-from tests.support import AS_OF, assert_rows, at, feed_row, rows_of, stopped_at, write_table
+from tests.support import (
+    AS_OF,
+    assert_rows,
+    at,
+    csv_rows,
+    feed_row,
+    rows_of,
+    stopped_at,
+    stored,
+    write_table,
+)
 
 FEED = """\
 cost_usd,shipment_id,carrier,status,carrier_email,origin,destination,est_delivery,delay_days,no.te
@@ -24,18 +32,6 @@ N/A,A3,ACME,in_transit,ops@acme.example,Bree,Avon,2025-03-31,3,
 """
 
 
-def csv_rows(folder, *columns):
-    rows = []
-    for path in sorted(Path(folder).glob("*.csv")):
-        with path.open(newline="") as file:
-            rows += [tuple(record[name] for name in columns) for record in csv.DictReader(file)]
-    return rows
-
-
-def stored(spark, folder, *columns):
-    return rows_of(spark.read.parquet(str(folder), recursiveFileLookup=True), *columns)
-
-
 @pytest.fixture
 def feed_file(tmp_path):
     path = tmp_path / "feed.csv"
@@ -58,6 +54,7 @@ def test_the_feed_is_cleaned_and_reported_from_the_command_line(spark, feed_file
         "total_count": 5,
         "clean_count": 4,
         "rejected_count": 1,
+        "unreadable_count": 0,
     }
     assert csv_rows(cleaned / "clean", "shipment_id", "no.te")[0] == (
         "A1", 'two\nlines, "quoted" \\'
@@ -166,8 +163,8 @@ def test_the_daily_close_resumes_and_restates_only_touched_days(spark, tmp_path)
     write_table(loads / "2", tables.RAW_SHIPMENTS, late)
     with stopped_at("quality"):
         close()
-    assert close() == {"loads_applied": 1, "days_restated": 1}
-    assert close() == {"loads_applied": 0, "days_restated": 0}
+    assert close() == {"loads_applied": 1, "unreadable": 0, "days_restated": 1}
+    assert close() == {"loads_applied": 0, "unreadable": 0, "days_restated": 0}
 
     summaries = incremental.daily_summaries(spark, str(output))
     assert rows_of(summaries, "feed_date", "total_shipments", "total_revenue") == [
@@ -211,14 +208,15 @@ def test_pages_that_cannot_be_used_are_quarantined(spark, tmp_path):
     source = write_table(tmp_path / "loads" / "1", tables.CARRIER_PAGES, pages)
 
     counts = publishing.flatten_pages(spark, source, str(tmp_path), "parquet")
-    assert counts == {"records": 2, "unparsable_pages": 1}
+    assert counts == {"records": 2, "unparsable_pages": 1, "unreadable": 0}
     assert sorted(csv_rows(tmp_path / "preview", "shipment_id", "total_charge")) == [
         ("", ""),
         ("A", "9.5"),
     ]
 
-    incremental.merge_pages(spark, str(tmp_path / "loads"), str(tmp_path), "parquet")
-    assert stored(spark, tmp_path / "unidentified", "page_id", "item_no") == [(1, 2)]
+    incremental.merge_pages(spark, str(tmp_path / "loads"), f"{tmp_path}/merged", "parquet")
+    assert stored(spark, tmp_path / "merged/unidentified", "page_id", "item_no") == [(1, 2)]
+    assert stored(spark, tmp_path / "merged/unparsable", "payload") == [("<html>",)]
 
 
 def test_registering_again_after_a_stop_adds_nothing_twice(spark, tmp_path):
@@ -282,3 +280,74 @@ def test_tracking_results_follow_the_given_policy(spark, tmp_path):
     assert stored(spark, tmp_path / "quarantined", "result", "wait_s", "message", "body") == [
         ("exhausted", 12.0, "HTTP 503: Busy", '{"error": "Busy"}')
     ]
+
+
+def test_a_delay_that_no_record_can_hold_is_not_accepted(spark, tmp_path):
+    record = '{"shipment_id": "SH1", "carrier": "ACME", "status": "delayed", "delay_days": 1e30}'
+    attempts = [(1, 1, "worker", "SH1", at(), at(), 200, record)]
+    source = write_table(tmp_path / "attempts", tables.TRACKING_ATTEMPTS, attempts)
+    assert publishing.tracking_results(spark, source, str(tmp_path))["accepted"] == 0
+    set_aside = stored(spark, tmp_path / "quarantined", "result", "rejection_reasons", "body")
+    assert set_aside == [("schema_breach", "INVALID_DELAY", record)]
+
+
+def test_an_upload_without_delays_does_not_lower_the_mean_delay(spark, tmp_path):
+    header = "shipment_id,carrier,carrier_email,origin,destination,est_delivery"
+    cells = "A,ACME,a@b.example,Avon,Bree,2025-01-01"
+    sent = [(1, at(), "a", f"{header},delay_days\n{cells},4"), (2, at(), "b", f"{header}\n{cells}")]
+    source = write_table(tmp_path / "uploads", tables.SHIPMENT_UPLOADS, sent)
+    cleaning.clean_uploads(spark, source, str(tmp_path), AS_OF)
+    reporting.operations_report(spark, f"{tmp_path}/clean", f"{tmp_path}/report", splittable=True)
+    lines = reporting.report_lines(spark, f"{tmp_path}/report").where("section != 'flagged'")
+    assert rows_of(lines, "shipments", "avg_delay_days") == [(2, 4.0)] * 3
+
+
+@pytest.mark.parametrize(
+    "options, found, missing",
+    [
+        ([], "ABC", ""),
+        (["--status=Delayed"], "AB", ""),
+        (["--status=delayed", "--carrier=bolt"], "B", ""),
+        (["--ids", "C", "a"], "C", "a"),
+    ],
+)
+def test_the_command_line_filters_and_looks_up(spark, tmp_path, options, found, missing):
+    kinds = [("A", "ACME", "delayed"), ("B", "BOLT", "delayed"), ("C", "BOLT", "pending")]
+    rows = [(*kind, "Avon", "Bree", 1.0, at()) for kind in kinds]
+    seed = write_table(tmp_path / "seed", tables.SHIPMENT_REGISTRY, rows)
+    registration.open_registry(spark, f"{tmp_path}/stored", seed)
+    main(
+        [
+            "job",
+            "registry-extract",
+            f"--registry={tmp_path}/stored",
+            f"--output={tmp_path}",
+            *options,
+        ]
+    )
+    assert "".join(
+        name or "" for (name,) in stored(spark, tmp_path / "answers", "shipment_id")
+    ) == found
+    assert stored(spark, tmp_path / "not_found", "asked_id") == list(zip(missing))
+
+
+def test_a_held_row_is_released_once_even_if_a_run_stops(spark, tmp_path):
+    def run(day, *rows):
+        source = write_table(tmp_path / f"day{day}", tables.RAW_SHIPMENTS, rows)
+        return holding.release_held_rows(
+            spark, source, str(tmp_path), date(2025, 3, day), "parquet"
+        )
+
+    first = [feed_row(day, est_delivery=f"2025-03-0{day}") for day in (1, 2, 9)]
+    first.append(feed_row(4, None, est_delivery="2025-03-02"))
+    assert run(1, *first) == {"clean": 1, "released": 0, "held": 2, "rejected": 1, "unreadable": 0}
+    with stopped_at("held"):
+        run(2)
+    run(3)
+    run(1, *first)
+    assert rows_of(holding.judged_rows(spark, str(tmp_path)), "line_id", "state", "cleared_on") == [
+        (1, "clean", date(2025, 3, 1)),
+        (2, "released", date(2025, 3, 2)),
+        (4, "rejected", None),
+        (9, "held", None),
+    ]

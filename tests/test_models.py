@@ -73,7 +73,7 @@ def test_lateness_ignores_the_outcomes_that_it_scores(spark, tmp_path, history):
             ("blank", at()),
         ]
         scored = lateness.predict_lateness(
-            frame(spark, schema, rows), HOLDOUT_START, f"{tmp_path}/m"
+            frame(spark, schema, rows), HOLDOUT_START, f"{tmp_path}/{outcome}"
         )
         return rows_of(scored, "shipment_id", "late_probability")
 
@@ -280,3 +280,16 @@ def test_every_poll_and_every_scanned_shipment_is_scored(spark, request, folder)
     journeys = rows_of(queries.detect_odd_journeys(spark, data_dir), "shipment_id", "oddness")
     assert_rows([row[:1] for row in journeys], spec_rows(data_dir, "journey_ends", "shipment_id"))
     assert all(0 <= oddness < math.inf for _, oddness in journeys)
+
+
+def test_a_fit_that_its_limit_cuts_short_says_so(spark, sample_dir, tmp_path, caplog):
+    def fit(**limits):
+        caplog.clear()
+        costs.estimate_missing_costs(
+            spark, sample_dir, str(tmp_path), HOLDOUT_START, LAST_DAY, **limits
+        )
+        return caplog.text
+
+    assert "unconverged" not in fit()
+    warnings = fit(max_iterations=2, max_hash_bits=10)
+    assert "unconverged after 2 iterations" in warnings and "share 1024 hashed features" in warnings

@@ -4,6 +4,7 @@ import pytest
 
 from haulsight.catalog import all_queries
 from haulsight.session import with_settings
+from tests.events import Executions
 
 QUERIES = all_queries()
 
@@ -34,6 +35,17 @@ def test_each_payload_is_parsed_once(plan_of, name):
     assert plan_of(name).count("parseJson") == 1
 
 
+@pytest.mark.parametrize(
+    "name", ["flatten_pages_job", "ingest_page_files_job", "vendor_status_job", "tracking_events"]
+)
+def test_a_job_parses_once_for_all_its_outputs_and_caches_nothing(spark, awkward_dir, name):
+    ran = Executions(spark)
+    QUERIES[name](spark, awkward_dir).collect()
+    plans = "\n".join(ran.plan_nodes())
+    assert plans.count("parseJson") == 1
+    assert "InMemoryTableScan" not in plans
+
+
 def test_the_feed_is_judged_once_and_aggregated_before_the_shuffle(plan_of):
     plan = plan_of("overall_kpis")
     assert plan.count("INVALID_EMAIL") == 1

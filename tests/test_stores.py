@@ -7,9 +7,13 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from haulsight.jobs.registration import Registry
+from haulsight.sources import files, stores
 from haulsight.sources.scratch import materialize, scratch_path, scratch_scope
 from haulsight.sources.stores import LoadTable, MergeTable
-from tests.support import assert_rows, frame
+from haulsight.sources.tables import CARRIERS, CREATE_REQUESTS, SHIPMENT_REGISTRY
+from tests.events import Executions
+from tests.support import assert_rows, at, frame, rows_of
 
 SCHEMA = "key string, amount bigint"
 
@@ -23,7 +27,7 @@ def test_a_load_is_applied_once_whatever_its_name(spark, tmp_path):
     assert table.read().isEmpty()
     for load_id in ("day=2025-03-01 [a]*", "day=2025-03-01 [a]*", 7, "7"):
         table.add(frame(spark, SCHEMA, [("a", 1)]), load_id)
-    assert table.load_ids() == ["day=2025-03-01 [a]*", "7"]
+    assert list(map(table.has_load, ["day=2025-03-01 [a]*", 7, "day*"])) == [True, True, False]
     assert_rows(table.read(), [("a", 1), ("a", 1)])
 
 
@@ -39,7 +43,7 @@ def test_a_failed_write_leaves_the_last_table_readable(spark, tmp_path):
 
     table.add(rows, "other")
     table.add(rows, "second")
-    assert table.load_ids() == ["first", "other", "second"]
+    assert all(map(table.has_load, ["first", "other", "second"]))
     assert_rows(table.read(), [("a", 3)])
 
 
@@ -47,19 +51,47 @@ def test_small_loads_do_not_rewrite_a_large_table(spark, tmp_path):
     table = MergeTable(spark, str(tmp_path), SCHEMA, add_up)
     large = [(f"k{number}", number) for number in range(20_000)]
     table.add(frame(spark, SCHEMA, large), 0)
+    first_files = set(table.read().inputFiles())
     for load_id in (1, 2, 3):
         table.add(frame(spark, SCHEMA, [("k5", 1), ("new", 1)]), load_id)
-    assert len(list(tmp_path.glob("*snapshot*"))) == 1
+    assert first_files < set(table.read().inputFiles())
     assert_rows(
         table.read_keys(frame(spark, "key string", [("k5",), ("new",)])), [("k5", 8), ("new", 3)]
     )
 
     for load_id in (4, 5):
         table.add(frame(spark, SCHEMA, large), load_id)
-    assert len(list(tmp_path.glob("*snapshot*"))) == 2
+    assert first_files.isdisjoint(table.read().inputFiles())
     assert_rows(table.read().where("key IN ('k5', 'k6')"), [("k5", 18), ("k6", 18)])
 
 
+def test_a_small_batch_reads_a_small_part_of_a_large_registry(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stores, "ROW_GROUP_BYTES", 16 * 1024)
+    registry, size = Registry(spark, str(tmp_path)), 200_000
+    old = frame(
+        spark, SHIPMENT_REGISTRY.schema, [("", "ACME", "pending", "Avon", "Bree", 1.0, at())]
+    )
+    registry.seed(old.crossJoin(spark.range(size)).withColumn("shipment_id", F.hex("id")))
+    sent = [(n, at(), name, "ACME", "Avon", "Bree", 5.0) for n, name in enumerate(["ABC", "NEW"])]
+    carriers = frame(spark, CARRIERS.schema, [("ACME", "Acme", 2)])
+    ran = Executions(spark)
+    counts = registry.apply(frame(spark, CREATE_REQUESTS.schema, sent), carriers)
+    assert counts == {"created": 1, "duplicate": 1, "invalid": 0}
+    assert 0 < ran.rows_read() < size / 20
+
+
+def test_many_loads_leave_few_parts_and_are_never_listed(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(files, "list_names")
+    table = LoadTable(spark, str(tmp_path), SCHEMA, F.xxhash64("key"))
+    for number in range(20):
+        table.add(frame(spark, SCHEMA, [(f"k{number}" if number else None, number)]), number)
+    assert len(table.read().inputFiles()) < 10
+    assert rows_of(table.read(), "amount") == [(number,) for number in range(20)]
+    keys = frame(spark, "key string", [("k3",), (None,), ("other",)])
+    assert_rows(table.read_keys(keys), [("k3", 3), (None, 0)])
+    assert_rows(table.unseen(keys, "key"), [("other",)])
+
+
 def test_a_scope_removes_only_its_own_scratch_tables(spark):
     def folder_of(df):
         return Path(urlparse(df.inputFiles()[0]).path).parent

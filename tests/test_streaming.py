@@ -1,13 +1,15 @@
 """The streaming jobs across batches, stops and replays. All rows are made up."""
 
 import json
+from datetime import datetime, timedelta
 
 import pytest
 
 from haulsight.jobs.registration import Registry
 from haulsight.sources import tables
 from haulsight.streaming import fallback, feed, intake, scans, tracking, vendors, weather
-from tests.support import AS_OF, assert_rows, at, feed_row, rows_of, stopped_at, write_table
+from haulsight.streaming.batches import ForeignCheckpoint
+from tests.support import AS_OF, assert_rows, at, feed_row, rows_of, stopped_at, stored, write_table
 
 
 class Rig:
@@ -37,7 +39,7 @@ class Rig:
         self.start().awaitTermination()
 
     def stored(self, name, *columns):
-        return rows_of(self.spark.read.parquet(f"{self.output}/{name}/*"), *columns)
+        return stored(self.spark, f"{self.output}/{name}", *columns)
 
 
 @pytest.fixture
@@ -139,11 +141,33 @@ def test_a_poll_is_gathered_across_batches_without_repeats_or_late_rows(spark, r
     assert job.stored("late_answers", "source_vendor") == [("vendor_c",)]
 
 
-def test_a_held_up_file_counts_within_the_allowed_disorder(spark, rig):
-    job = rig(vendors.vendor_polls, tables.VENDOR_ANSWERS, max_disorder="7 days")
-    for poll_id, hours in enumerate([144, 145, 1]):
-        job.deliver([answer(poll_id, "a", hours, "delayed")])
-    assert rows_of(vendors.read_polls(spark, job.output), "poll_id") == [(0,), (1,), (2,)]
+@pytest.mark.parametrize(
+    "start, table", [(vendors.vendor_polls, "polls"), (vendors.polling_sessions, "sessions")]
+)
+def test_a_file_of_answers_counts_once_however_long_it_was_held_up(rig, start, table):
+    job = rig(start, tables.VENDOR_ANSWERS)
+    for delivery in [144], [145], [1, 1, 144]:
+        job.deliver([answer(hours, "a", hours, "delayed") for hours in delivery])
+    assert job.stored(table, "calls") == [(1,)] * 3
+
+
+def test_a_file_of_attempts_counts_once_however_long_it_was_held_up(spark, rig):
+    job = rig(tracking.error_windows, tables.TRACKING_ATTEMPTS)
+    job.deliver([attempt(144, 200, 144)], stop_at="seen")
+    for delivery in [145], [1, 1, 144]:
+        job.deliver([attempt(hours, 200, hours) for hours in delivery])
+    assert rows_of(tracking.read_error_windows(spark, job.output), "attempts") == [(1,)] * 3 * 4
+
+
+def test_a_checkpoint_and_an_output_refuse_other_partners(rig):
+    job = rig(feed.clean_shipments, tables.RAW_SHIPMENTS, as_of=AS_OF)
+    job.deliver([feed_row(1)])
+    for folder in ("checkpoint", "output"):
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(ForeignCheckpoint):
+            patch.setattr(job, folder, f"{getattr(job, folder)}-new")
+            job.deliver([feed_row(len(folder))])
+    job.deliver()
+    assert job.stored("clean", "line_id") == [(1,), (6,), (10,)]
 
 
 def test_a_later_row_can_join_two_sessions(spark, rig):
@@ -157,11 +181,10 @@ def test_a_later_row_can_join_two_sessions(spark, rig):
 
 def test_a_pending_call_is_settled_when_its_missing_attempt_arrives(spark, rig):
     job = rig(tracking.retry_outcomes, tables.TRACKING_ATTEMPTS)
-    outcomes = tracking.outcomes_table(spark, job.output)
     job.deliver([attempt(1, 500), attempt(3, 200)])
-    assert_rows(outcomes.read(), [(1, "pending", 1, 500, 2.0)])
+    assert_rows(tracking.read_outcomes(spark, job.output), [(1, "pending", 1, 500, 2.0)])
     job.deliver([attempt(2, 429, logged=9000)], stop_at="outcomes")
-    assert_rows(outcomes.read(), [(1, "success", 3, 200, 62.0)])
+    assert_rows(tracking.read_outcomes(spark, job.output), [(1, "success", 3, 200, 62.0)])
 
 
 def test_a_wrong_clock_does_not_make_other_attempts_late(spark, rig):
@@ -190,3 +213,14 @@ def test_a_fallback_improves_when_the_vendor_log_catches_up(spark, rig):
         [], [answer(2, "b", 24.5, "DELAYED"), answer(2, "a", 24.5, "held")], stop_at="fallbacks"
     )
     assert statuses() == [(1, "pending"), (2, "held")]
+
+
+def test_the_last_day_of_the_calendar_does_not_stop_the_fallback(spark, rig):
+    job = rig(fallback.tracking_fallback, tables.TRACKING_ATTEMPTS, tables.VENDOR_ANSWERS)
+    far = (datetime(9999, 12, 31, 23) - at()) / timedelta(hours=1)
+    job.deliver(
+        [attempt(1, 500, far, logged=1), attempt(2, 500, 1)],
+        [answer(1, "a", 0, "pending"), answer(2, "a", far, "lost", logged=1)],
+    )
+    found = rows_of(fallback.read_fallbacks(spark, job.output), "attempt", "fallback_status")
+    assert found == [(1, "lost"), (2, "pending")]
