@@ -16,7 +16,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from haulsight.llm.arrays import mix, opens_run, ranges, rebatched, sliding, window_minima
+from haulsight.llm.arrays import (
+    mix,
+    opens_run,
+    ranges,
+    rebatched,
+    run_bounds,
+    sliding,
+    window_minima,
+)
 from haulsight.llm.spans import remove_spans, spans_by_key
 from haulsight.llm.texts import NOT_SPACE, Texts, text_blocks, text_or_empty
 from haulsight.sources.scratch import materialize
@@ -51,8 +59,7 @@ class Chunker:
     Every ``window`` bytes hold a cut, and chunks are about half that long. Since short chunks
     repeat by chance, a chunk's digest also covers the following chunks up to ``min_bytes``. So
     a passage of ``GEAR_BYTES + 2 * window + min_bytes`` is found wherever it stands, and nothing
-    under ``min_bytes`` ever is. The exception is a stretch that only repeats a few bytes over
-    and over, which is one chunk.
+    under ``min_bytes`` ever is.
     """
 
     window: int = 64
@@ -67,7 +74,12 @@ class Chunker:
         least[texts.overhanging(self.window)] = 0
         # A place is the least of some window if it equals the greatest of its windows' minima.
         chosen = np.flatnonzero(rank == ~window_minima(~np.pad(least, (margin, 0)), self.window))
-        chosen = chosen[opens_run(rank[chosen], texts.owners(chosen))]
+        # Where a few bytes repeat over and over, every period ties. Those cuts are thinned out.
+        ties = run_bounds(rank[chosen], texts.owners(chosen))
+        firsts, counts = ties[:-1], np.diff(ties)
+        periods = np.maximum(chosen.take(firsts + 1, mode="clip") - chosen[firsts], 1)
+        steps = np.maximum(self.window // 2 // periods, 1)
+        chosen = chosen[ranges(0, counts) % steps.repeat(counts) == 0]
         cuts = np.sort(np.concatenate([chosen, texts.offsets]))
         return cuts[opens_run(cuts)]
 
