@@ -78,8 +78,9 @@ def gradient(model: np.ndarray, rows: SparseRows, labels: np.ndarray) -> np.ndar
 class Trainer:
     """How a model with ``rank`` factors is fitted.
 
-    In each of the ``rounds``, a shard of about ``shard_entries`` feature values takes ``steps``
-    steps on ``batch_size`` examples. A step also shrinks the model by ``decay``.
+    In each of the ``rounds``, a shard of about ``shard_entries`` feature values goes through all
+    its examples, ``batch_size`` at a time, and again until it has taken ``steps`` steps. A step
+    also shrinks the model by ``decay``.
     """
 
     rank: int = 0
@@ -100,7 +101,8 @@ class Trainer:
         """The model after one round on one shard. Later rounds take smaller steps."""
         model, rate = model.copy(), self.learning_rate / math.sqrt(1 + turn)
         shuffled = np.random.default_rng([self.seed, turn]).permutation(len(labels))
-        for chosen in np.resize(shuffled, (self.steps, self.batch_size)):
+        steps = max(self.steps, math.ceil(len(labels) / self.batch_size))
+        for chosen in np.resize(shuffled, (steps, self.batch_size)):
             batch = rows.take(chosen)
             for parameters, slopes in zip(model, gradient(model, batch, labels[chosen])):
                 np.subtract.at(parameters, batch.features, rate * slopes)
@@ -114,19 +116,19 @@ def fit(examples: DataFrame, features: Column, width: int, trainer: Trainer) ->
     Shards and their order follow the examples' contents, not their partitioning. Without
     examples the model is zero, and gives every row the chance 0.5.
     """
+    order = F.xxhash64(*examples.columns).alias("order")
+    described = examples.select(order, "label", features.alias("row"))
     with scratch_scope(examples.sparkSession):
         rows, totals = materialize_measured(
-            examples.select("label", features.alias("row")).select("label", "row.*"),
-            count=F.count("*"),
-            entries=F.sum(F.size("features")),
+            described.select("order", "label", "row.*"), entries=F.sum(F.size("features"))
         )
-        if not totals["count"]:
+        if not (count := rows.count()):
             return np.zeros_like(trainer.initial(width))
         shards = materialize(_shards(rows, math.ceil(totals["entries"] / trainer.shard_entries)))
         model = trainer.initial(width)
         for turn in range(trainer.rounds):
             summed = sum_over_tasks(shards, model.shape, _round(trainer, model, turn))
-            model = (summed / totals["count"]).astype(np.float32)
+            model = (summed / count).astype(np.float32)
         return model
 
 
@@ -149,9 +151,8 @@ def _shards(rows: DataFrame, count: int) -> DataFrame:
         arrays = {"features": features, "values": values, "sizes": sizes, "labels": labels}
         return pa.table({name: [array] for name, array in arrays.items()})
 
-    ordered = rows.withColumn("order", F.xxhash64(*rows.columns))
     schema = f"{_ROW}, sizes array<int>, labels array<int>"
-    return ordered.groupBy(F.pmod("order", count)).applyInArrow(flatten, schema)
+    return rows.groupBy(F.pmod("order", count)).applyInArrow(flatten, schema)
 
 
 def feature_udf(extract: Callable[..., SparseRows]) -> Callable[..., Column]:
