@@ -63,8 +63,8 @@ def test_alignment_with_any_wrapper_loses_no_block(others, html):
         ('<P title="a > b">c</P><p hidden>d<p style="display: none">e', "c"),
         ("<nav>a</nav><article></article><div>b</div><footer>c", ""),
         (
-            "<article><p>a</p><div class='ad-slot'><div>x</div>x</div><form>x</form><aside>x</aside>"
-            "<p>b</p><section id=comments><article><p>x x x</article></section></article>",
+            "<article><p>a</p><div class='ad-slot'><div>x</div>x</div><form>x</form>"
+            "<aside>x</aside><p>b</p><section id=comments><article><p>x x</article></section>",
             "a b",
         ),
         ("<form><div class='has-sidebar'><main><p>a</main><div class=sideBar_widget>x", "a"),
