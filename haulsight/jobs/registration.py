@@ -6,7 +6,6 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from haulsight.functions.rules import REASONS
 from haulsight.plans.registry import reads
