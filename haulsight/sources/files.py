@@ -46,6 +46,12 @@ def literal_path(uri: str) -> str:
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri))
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The URI under which PyArrow, inside a task, finds a path that Spark knows."""
+    system, location = resolve(spark, path)
+    return re.sub("^s3a:", "s3:", system.makeQualified(location).toUri().toASCIIString())
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file, which appears whole or not at all."""
     folder, _, name = path.rpartition("/")

@@ -34,9 +34,10 @@ def as_documents(documents: DataFrame) -> str:
     """
     folder = scratch_path(documents.sparkSession, "documents")
     files.make_folder(documents.sparkSession, folder)
+    uri = files.arrow_uri(documents.sparkSession, folder)
 
     def write(batches: Iterator[RecordBatch]) -> Iterator[RecordBatch]:
-        system, path = FileSystem.from_uri(folder)
+        system, path = FileSystem.from_uri(uri)
         for batch in batches:
             for name, text in zip(batch["name"].to_pylist(), batch["text"].to_pylist()):
                 with system.open_output_stream(f"{path}/{name}", compression=None) as file:

@@ -46,11 +46,18 @@ class Executions:
             nodes += node["children"]
         return [node["simpleString"] for node in nodes]
 
-    def rows_read(self) -> int:
-        """How many rows came out of files."""
-        return sum(
+    def _per_stage(self, metric: str) -> list[int]:
+        return [
             int(counter["Value"])
             for event in self._events("StageCompleted")
             for counter in event["Stage Info"]["Accumulables"]
-            if counter["Name"] == "internal.metrics.input.recordsRead"
-        )
+            if counter["Name"] == f"internal.metrics.{metric}"
+        ]
+
+    def rows_read(self) -> int:
+        """How many rows came out of files."""
+        return sum(self._per_stage("input.recordsRead"))
+
+    def most_rows_shuffled(self) -> int:
+        """The number of rows in the largest shuffle."""
+        return max(self._per_stage("shuffle.write.recordsWritten"))
