@@ -32,6 +32,7 @@ from haulsight.llm.spans import merged_spans, remove_spans, spans_by_key
 from haulsight.llm.spill_queue import Spill
 from haulsight.llm.texts import Texts, text_blocks, text_or_empty
 from haulsight.operators.skew import salted_join
+from haulsight.sources.files import arrow_uri
 from haulsight.sources.scratch import keeps_only_result, materialize, scratch_path
 
 # A long text is routed in stretches of 2**STRETCH_BITS bytes, so that it fills no shard alone.
@@ -229,7 +230,7 @@ def _repeated_spans(texts: DataFrame, search: RepeatSearch, slack: int) -> DataF
         )
     )
 
-    folder = scratch_path(texts.sparkSession, "queues")
+    folder = arrow_uri(texts.sparkSession, scratch_path(texts.sparkSession, "queues"))
     found = (
         regions.dropna(subset=["shard"])
         .repartition("shard")
