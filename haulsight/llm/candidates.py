@@ -1,10 +1,13 @@
 """What the similarity searches share: calibrating recall, and splitting crowded groups."""
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from haulsight.operators.skew import salted_join
+
 
 def surely_reached(trials: int, chance: float, miss_rate: float) -> int:
     """The greatest number of successes that independent trials fall short of that rarely."""
@@ -21,6 +24,36 @@ def trials_needed(chance: float, miss_rate: float) -> int:
     return 1 if chance >= 1 else math.ceil(math.log(miss_rate) / math.log1p(-chance))
 
 
+def block_among(blocks: str) -> Column:
+    """Deals the members, by their ``node``, to as many blocks as a column says."""
+    return F.pmod(F.xxhash64("node"), blocks)
+
+
+def blocks_around_core(
+    members: DataFrame, keys: Sequence[str], part: str, load: Column
+) -> DataFrame:
+    """Add the columns for ``block_pairs``, where each member fills ``load`` of a block.
+
+    Members with the same non-null ``part`` need not be compared. The largest such part of a
+    group is its core, and only the blocks outside the core are probes.
+    """
+    loads = members.groupBy(*keys, part).agg(F.sum(load).alias("load"))
+    core = F.max(F.when(F.col(part).isNotNull(), F.struct("load", part)))
+    core_load = F.coalesce(core["load"], F.lit(0.0))
+    cores = loads.groupBy(*keys).agg(
+        core[part].alias("core"),
+        F.ceil(core_load).alias("core_blocks"),
+        F.ceil(F.sum("load") - core_load).alias("probes"),
+    )
+    in_core = F.when(F.col(part) == F.col("core"), F.col("probes") + block_among("core_blocks"))
+    return (
+        salted_join(members, cores.where(F.col("probes") > 0), keys, "inner")
+        .withColumn("block", in_core.otherwise(block_among("probes")))
+        .withColumn("blocks", F.col("probes") + F.col("core_blocks"))
+        .drop("core", "core_blocks")
+    )
+
+
 def block_pairs(members: DataFrame, *keys: str) -> GroupedData:
     """Bring the blocks of each group together in twos, so that no task holds more than two.
 
@@ -31,8 +64,7 @@ def block_pairs(members: DataFrame, *keys: str) -> GroupedData:
     block, partner = F.col("block"), F.col("partner")
     partners = F.when(block < F.col("probes"), F.col("blocks")).otherwise(F.col("probes"))
     return (
-        members.where(F.col("probes") > 0)
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+        members.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumns({"low": F.least(block, partner), "high": F.greatest(block, partner)})
         .drop("partner", "probes", "blocks")
         .groupBy(*keys, "low", "high")

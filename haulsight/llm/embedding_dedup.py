@@ -8,6 +8,9 @@ are verified by their exact cosine (Huang et al., "Query-aware locality-sensitiv
 A window holds a fixed share of all vectors, so counting is quadratic. It is therefore done in
 blocks of bounded size, and a label with many blocks is first divided into cells by random
 hyperplanes, often enough over that similar vectors share a cell at the same rate.
+
+No hyperplane divides a large group of near copies. But vectors within half the threshold's angle
+of one centre, a *ball*, are all linked with each other, so these links need no search.
 """
 
 import math
@@ -20,13 +23,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulsight.llm.arrays import list_array, list_parts
-from haulsight.llm.candidates import block_pairs, surely_reached, trials_needed
+from haulsight.llm.candidates import (
+    block_pairs,
+    blocks_around_core,
+    surely_reached,
+    trials_needed,
+)
 from haulsight.llm.components import connected_components, join_roots, named_components
 from haulsight.operators.skew import salted_join
 from haulsight.sources.scratch import keeps_only_result, materialize
 
 QUERIES_PER_STEP = 64
 
+# More than rounding can move a cosine or a projection.
+ROUNDING = 1e-9
+
 _CELL = ["space", "division", "cell"]
 
 
@@ -44,6 +55,7 @@ class CollisionSearch:
     A window reaches ``half_width`` times the distance of such a pair to either side. The count
     and the cells each miss a pair exactly at the threshold with a chance of ``miss_rate`` at
     most, and closer pairs far more rarely. A task holds two blocks of ``block_size`` vectors.
+    Groups larger than a block are looked for among ``sample_size`` vectors, which only saves work.
     """
 
     threshold: float = 0.93
@@ -51,6 +63,7 @@ class CollisionSearch:
     half_width: float = 1.5
     miss_rate: float = 1e-5
     block_size: int = 2048
+    sample_size: int = 2048
     seed: int = 1
 
     @property
@@ -68,20 +81,40 @@ class CollisionSearch:
         ]
         return min(choices, key=lambda c: c[0] * math.ceil(vectors / 2 ** c[1] / self.block_size))
 
-    def with_cells(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Add each vector's ``cells``, one per division of its space."""
-        for batch in batches:
-            shapes = np.column_stack([batch["vectors"], batch["embedding"].value_lengths()])
-            shapes[shapes[:, 0] <= self.block_size, 0] = 1
-            for vectors, size in np.unique(shapes, axis=0).tolist():
-                rows = batch.filter((shapes == (vectors, size)).all(axis=1))
-                divisions, planes = self.layout(vectors)
-                random = np.random.default_rng([self.seed, 0])
-                normals = random.normal(size=(size, divisions * planes))
-                sides = _unit_vectors(rows["embedding"]) @ normals > 0
-                cells = sides.reshape(len(rows), divisions, planes) @ (1 << np.arange(planes))
-                offsets = divisions * np.arange(len(rows) + 1)
-                yield rows.append_column("cells", list_array(cells.ravel(), offsets))
+    def centres(self, sample: pa.Array, vectors: int) -> dict[int, np.ndarray]:
+        """By length, the centres of the groups that seem to fill more than a block."""
+        lengths, found = sample.value_lengths().to_numpy(), {}
+        for length in np.unique(lengths).tolist():
+            units, centres = _unit_vectors(sample.filter(lengths == length)), []
+            near = units @ units.T >= self.threshold
+            while (sizes := near.sum(axis=1)).max() > max(
+                self.block_size * len(sample) / vectors, 2
+            ):
+                members = near[sizes.argmax()].copy()
+                centres.append(units[members].sum(axis=0))
+                near[members] = near[:, members] = False
+            if centres:
+                found[length] = centres / np.linalg.norm(centres, axis=1, keepdims=True)
+        return found
+
+    def place(self, batch: pa.RecordBatch, centres: dict[int, np.ndarray]) -> pa.RecordBatch:
+        """Add each vector's ``cells``, one per division of its space, and its ``ball`` if any."""
+        shapes, placed = np.column_stack([batch["vectors"], batch["embedding"].value_lengths()]), []
+        shapes[shapes[:, 0] <= self.block_size, 0] = 1
+        for vectors, length in np.unique(shapes, axis=0).tolist():
+            rows = batch.filter((shapes == (vectors, length)).all(axis=1))
+            units, (divisions, planes) = _unit_vectors(rows["embedding"]), self.layout(vectors)
+            random = np.random.default_rng([self.seed, 0])
+            sides = units @ random.normal(size=(length, divisions * planes)) > 0
+            cells = sides.reshape(len(rows), divisions, planes) @ (1 << np.arange(planes))
+            offsets = divisions * np.arange(len(rows) + 1)
+            cosines = units @ centres.get(length, np.zeros((1, length))).T
+            outside = cosines.max(axis=1) < math.cos(math.acos(self.threshold) / 2) + ROUNDING
+            rows = rows.append_column("cells", list_array(cells.ravel(), offsets))
+            placed.append(
+                rows.append_column("ball", pa.array(cosines.argmax(axis=1), mask=outside))
+            )
+        return pa.concat_batches(placed)
 
     def colliding(
         self, queries: np.ndarray, others: np.ndarray
@@ -89,7 +122,7 @@ class CollisionSearch:
         """For a few queries at a time: the first one's number, and which others pass the count."""
         size = queries.shape[1]
         lines = np.random.default_rng([self.seed, 1]).normal(size=(self.projections, size))
-        reach = self.half_width * max(math.sqrt(2 - 2 * self.threshold), 1e-7)
+        reach = self.half_width * math.sqrt(2 - 2 * self.threshold) + ROUNDING
         rank_type = np.min_scalar_type(len(others))
         windows = []
         for centres, spots in zip(lines @ queries.T, lines @ others.T):
@@ -113,7 +146,7 @@ class CollisionSearch:
         low, high = (number.as_py() for number in key[-2:])
         block, copies, nodes = (members[name].to_numpy() for name in ("block", "copies", "node"))
         queries, others = np.flatnonzero(block == low), np.flatnonzero(block == high)
-        units = _unit_vectors(members["embedding"])
+        units, balls = _unit_vectors(members["embedding"]), members["ball"].fill_null(-1).to_numpy()
         earlier = list_parts(members["earlier_cells"])[0].reshape(len(members), -1)
         roots, links = np.arange(len(members)), np.zeros(len(members), np.int64)
         for first, passed in self.colliding(units[queries], units[others]):
@@ -123,7 +156,8 @@ class CollisionSearch:
             needed = passed.any(axis=0)
             right = others[needed]
             linked = passed[:, needed] & (units[left] @ units[right].T >= self.threshold)
-            # A pair counts only in the first division that puts it into one cell.
+            # A pair counts once: in its ball, or in the first division that gives it one cell.
+            linked &= (balls[left, None] != balls[right]) | (balls[right] < 0)
             for cells in earlier.T:
                 linked &= cells[left, None] != cells[right]
             links[left] += linked @ copies[right]
@@ -139,25 +173,36 @@ def _comparable() -> Column:
     return F.coalesce(F.col("label").isNotNull() & finite & directed, F.lit(False))
 
 
-def _links(nodes: DataFrame, search: CollisionSearch) -> DataFrame:
-    """The result of ``CollisionSearch.link`` for all pairs of blocks in all cells."""
+def _placed(nodes: DataFrame, search: CollisionSearch) -> DataFrame:
+    """The nodes with their ``space`` of comparable vectors, their ``cells`` and their ``ball``."""
     space = F.struct("label", F.size("embedding").alias("size")).alias("space")
     vectors = nodes.select(space, "node", "copies", "embedding")
     sizes = vectors.groupBy("space").agg(F.count("*").alias("vectors"))
     sized = salted_join(vectors, sizes, ["space"], "inner")
-    schema = sized.withColumn("cells", F.lit(None).cast("array<bigint>")).schema
-    placed = materialize(sized.mapInArrow(search.with_cells, schema))
+    sample = nodes.select("embedding", F.xxhash64("embedding").alias("draw")).orderBy("draw")
+    drawn = sample.limit(search.sample_size).toArrow()["embedding"].combine_chunks()
+    centres = search.centres(drawn, nodes.count())
+    return sized.mapInArrow(
+        lambda batches: (search.place(batch, centres) for batch in batches),
+        f"{sized.schema.toDDL()}, cells array<bigint>, ball bigint",
+    )
+
+
+def _links(placed: DataFrame, search: CollisionSearch) -> DataFrame:
+    """Rows of a ``src`` node, some of its ``links``, and a ``dst`` node that they lead to."""
     earlier_cells = F.slice("cells", 1, "division").alias("earlier_cells")
     in_each_cell = placed.select("*", F.posexplode("cells").alias("division", "cell"))
-    members = in_each_cell.select(*_CELL, "node", "copies", "embedding", earlier_cells)
-    blocks = F.ceil(F.col("count") / search.block_size).alias("blocks")
-    cells = members.groupBy(*_CELL).count().where(F.col("count") > 1).select(*_CELL, blocks)
-    blocked = salted_join(members, cells, _CELL, "inner").withColumns(
-        {"block": F.pmod(F.xxhash64("node"), "blocks"), "probes": F.col("blocks")}
-    )
-    return block_pairs(blocked, *_CELL).applyInArrow(
+    members = in_each_cell.select(*_CELL, "node", "copies", "ball", "embedding", earlier_cells)
+    blocked = blocks_around_core(members, _CELL, "ball", F.lit(1 / search.block_size))
+    searched = block_pairs(blocked, *_CELL).applyInArrow(
         lambda key, pair: search.link(key, pair), "src bigint, dst bigint, links bigint"
     )
+    inside = placed.select("space", "ball", "node", "copies").dropna()
+    balls = inside.groupBy("space", "ball").agg(
+        F.min("node").alias("dst"), F.sum("copies").alias("all")
+    )
+    within_balls = salted_join(inside, balls, ["space", "ball"], "inner")
+    return searched.union(within_balls.select("node", "dst", F.col("all") - F.col("copies")))
 
 
 @keeps_only_result
@@ -183,7 +228,7 @@ def embedding_duplicates(
         .agg(F.count("*").alias("copies"), F.min(vec_id).alias("first_id"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    links = materialize(_links(nodes, search))
+    links = materialize(_links(materialize(_placed(nodes, search)), search))
     degrees = links.groupBy(F.col("src").alias("node")).agg(F.sum("links").alias("links"))
     linked = named_components(connected_components(links), nodes).join(degrees, "node")
     verdicts = nodes.join(linked, "node", "left").select(

@@ -25,7 +25,7 @@ from haulsight.llm.arrays import (
     ranges,
     window_hashes,
 )
-from haulsight.llm.candidates import block_pairs
+from haulsight.llm.candidates import block_among, block_pairs, blocks_around_core
 from haulsight.llm.components import connected_components, join_roots, named_components
 from haulsight.llm.lsh_forest import Forest, likely_links
 from haulsight.llm.texts import NOT_SPACE, Texts, row_key, text_udf
@@ -118,10 +118,6 @@ class ShingleSearch:
         return pairs.applyInArrow(lambda members: self.link(members), "src bigint, dst bigint")
 
 
-def _block_among(blocks: str) -> Column:
-    return F.pmod(F.xxhash64("node"), blocks)
-
-
 def _members(docs: DataFrame, nodes: DataFrame, search: ShingleSearch) -> DataFrame:
     """The nodes that have candidates, with their sets, ``neighbourhood`` and its ``blocks``."""
     found = connected_components(likely_links(nodes, search.forest)).toDF("node", "neighbourhood")
@@ -161,27 +157,12 @@ def _crowd_components(crowds: DataFrame, search: ShingleSearch) -> DataFrame:
     copies into a core at linear cost. Members outside the core that can have a partner at all
     then meet every block. Blocks of the core never need to meet each other.
     """
-    with_pivots = crowds.withColumns({"block": _block_among("blocks"), "probes": F.lit(1)})
+    with_pivots = crowds.withColumns({"block": block_among("blocks"), "probes": F.lit(1)})
     so_far = connected_components(materialize(search.compare(with_pivots)))
     hopeful = materialize(
         _can_have_partner(crowds, search.forest.threshold).join(so_far, "node", "left")
     )
-    loads = hopeful.groupBy("neighbourhood", "component").agg(F.sum(search.load()).alias("load"))
-    core = F.max(F.when(F.col("component").isNotNull(), F.struct("load", "component")))
-    core_load = F.coalesce(core["load"], F.lit(0.0))
-    cores = loads.groupBy("neighbourhood").agg(
-        core["component"].alias("core"),
-        F.ceil(core_load).alias("core_blocks"),
-        F.ceil(F.sum("load") - core_load).alias("probes"),
-    )
-    in_core = F.col("component") == F.col("core")
-    block = F.when(in_core, F.col("probes") + _block_among("core_blocks"))
-    blocked = salted_join(hopeful, cores, ["neighbourhood"], "inner").withColumns(
-        {
-            "block": block.otherwise(_block_among("probes")),
-            "blocks": F.col("probes") + F.col("core_blocks"),
-        }
-    )
+    blocked = blocks_around_core(hopeful, ["neighbourhood"], "component", search.load())
     return connected_components(materialize(search.compare(blocked)).union(so_far))
 
 

@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from haulsight.llm.embedding_dedup import CollisionSearch, embedding_duplicates
-from tests.llm.corpora import cluttered, lowest_reachable
+from tests.events import Executions
+from tests.llm.corpora import cluttered
 from tests.support import assert_rows, frame
 
 SCHEMA = "vec_id bigint, embedding array<float>, label int"
@@ -26,8 +27,10 @@ def by_brute_force(rows):
     ids, vectors, labels = map(np.array, zip(*rows))
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = (units @ units.T >= 0.93) & (labels[:, None] == labels) & (ids[:, None] != ids)
-    lowest = lowest_reachable(ids.tolist(), np.argwhere(linked).tolist())
-    return [(n, int(linked[n].sum()), lowest[n], lowest[n] == n) for n in ids.tolist()]
+    lowest = ids
+    while ((lower := np.where(linked, lowest, len(ids)).min(axis=1)) < lowest).any():
+        lowest = np.minimum(lowest, lower)
+    return zip(*(column.tolist() for column in (ids, linked.sum(axis=1), lowest, lowest == ids)))
 
 
 @pytest.mark.parametrize(
@@ -45,6 +48,17 @@ def test_links_and_components_equal_brute_force(spark, search, divided):
     assert_rows(result, by_brute_force(rows))
 
 
+def test_a_large_group_of_near_copies_costs_linear_work(spark):
+    rows, random = clustered_rows(90), np.random.default_rng(4)
+    spreads = np.where(np.arange(3000) < 60, 0.25, 0.05)[:, None]
+    crowd = (rows[1][1] + spreads * random.normal(size=(3000, 24))).astype(np.float32)
+    rows += [(n, vector, 0) for n, vector in enumerate(crowd.tolist(), len(rows))]
+    ran = Executions(spark)
+    result = embedding_duplicates(frame(spark, SCHEMA, rows), CollisionSearch(block_size=300))
+    assert_rows(result, by_brute_force(rows))
+    assert ran.most_rows_shuffled() < 2 * len(rows)
+
+
 def test_the_count_keeps_pairs_at_the_threshold_and_few_others():
     random = np.random.default_rng(5)
     planes = np.linalg.qr(random.normal(size=(1000, 64, 2)))[0]
