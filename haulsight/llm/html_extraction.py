@@ -6,7 +6,7 @@ which are links, and which are repeated records such as comments. The article is
 wrapper where the rest gathers.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from itertools import groupby
 from operator import itemgetter
@@ -41,16 +41,20 @@ def _slots(term: Term) -> list[Term]:
     return [] if term.furniture else [slot for child in term.children for slot in _slots(child)]
 
 
-def _weight(term: Term) -> float:
-    """How much new, unlinked text the host's pages have where this page has text."""
+def _is_records(term: Term) -> bool:
+    """Whether a term is a repeated group of several fields, as comments and teasers are."""
+    return term.tag == GROUP and term.children[0].tag in ("div", "li") and len(_slots(term)) > 1
+
+
+def _weight(term: Term, one_record: bool = False) -> float:
+    """How much new, unlinked text a page of the host has, on average, where this page has text."""
     if slot := term.slot:
-        return len(slot.blocks) * slot.plain_chars / slot.count ** (2 if slot.fixed else 1)
-    total = 0.0 if term.furniture else sum(map(_weight, term.children))
-    if total and term.tag == GROUP and term.children[0].tag != "section":
-        # Records of several fields, such as comments or teasers, count as one record.
-        if len(fields := _slots(term)) > 1:
-            return total / min(len(field.slot.blocks) for field in fields)
-    return total
+        mean = slot.plain_chars / (slot.count if one_record else slot.pages)
+        return bool(slot.blocks) * mean / (slot.pages if slot.fixed else 1)
+    if term.furniture:
+        return 0.0
+    one_record = one_record or _is_records(term)
+    return sum(_weight(child, one_record) for child in term.children)
 
 
 def _outermost(term: Term, tag: str) -> list[Term]:
@@ -59,34 +63,44 @@ def _outermost(term: Term, tag: str) -> list[Term]:
     return [found for child in term.children for found in _outermost(child, tag)]
 
 
-def _title_weight(term: Term) -> float:
-    titles = [slot for title in _outermost(term, "h1") for slot in _slots(title)]
+def _title_weight(term: Term, heading: str) -> float:
+    titles = [slot for title in _outermost(term, heading) for slot in _slots(title)]
     return sum(_weight(title) for title in titles if not title.slot.fixed)
 
 
-def _promise(term: Term) -> tuple[bool, float]:
-    """A title with text beside it ranks above any amount of text without one."""
-    weight = _weight(term)
-    return 0 < _title_weight(term) < weight, weight
+def _likeliest(terms: Sequence[Term], heading: str) -> tuple[Term, bool]:
+    """The term with a title and fair text beside it, if one has that, or else the heaviest."""
+    weights = list(map(_weight, terms))
+    titles = [_title_weight(term, heading) for term in terms]
+    titled = [0 < title < weight - max(weights) / 3 for title, weight in zip(titles, weights)]
+    best = max(range(len(terms)), key=lambda place: (titled[place], weights[place]))
+    return terms[best], titled[best]
 
 
-def _narrowest(term: Term) -> Term:
+def _narrowest(term: Term, heading: str) -> Term:
     """Descend while one box holds the article, and nothing beside it belongs to the article."""
     while term.children:
-        best = max(term.children, key=_promise)
-        titled, weight = _promise(best)
-        beside = [child for child in term.children if child is not best]
-        runs_on = any(
-            child.tag in PROSE and any(s.tag != LINKS and not s.slot.fixed for s in _slots(child))
-            for child in beside
-        )
-        leads = titled or weight > 1.5 * sum(map(_weight, beside)) and not _title_weight(term)
-        if best.tag in PROSE or best.tag == GROUP or runs_on or not leads:
+        best, titled = _likeliest(term.children, heading)
+        leads = titled or 2 * _weight(best) > _weight(term) and not _title_weight(term, heading)
+        if best.tag in PROSE or best.tag == GROUP or not leads:
             break
         term = best
     return term
 
 
+def _running_text(box: Term) -> Term:
+    """A box that is mostly running text, without the other boxes before and after that text."""
+    weights = {n: _weight(child) for n, child in enumerate(box.children) if child.tag in PROSE}
+    if 2 * sum(weights.values()) <= _weight(box):
+        return box
+    telling = [n for n in weights if not _is_template(_slots(box.children[n]))] or weights
+    return box._replace(children=box.children[min(telling) : max(telling) + 1])
+
+
+def _is_template(slots: list[Term]) -> bool:
+    return all(term.slot.fixed and term.slot.pages > MIN_TEMPLATE_PAGES for term in slots)
+
+
 def _article_slots(term: Term, boxes: tuple[str, ...]) -> Iterator[Term]:
     """The filled slots, without ``boxes`` that are just links, or template beside the real text."""
     for child in term.members():
@@ -95,23 +109,23 @@ def _article_slots(term: Term, boxes: tuple[str, ...]) -> Iterator[Term]:
             yield from slots
             continue
         is_menu = child.tag in boxes and all(slot.tag == LINKS for slot in slots)
-        is_template = (
-            (child.tag in boxes or child.tag == "p" and child.label)
-            and all(slot.slot.fixed and slot.slot.count > MIN_TEMPLATE_PAGES for slot in slots)
-            and not all(slot.slot.fixed for slot in _slots(term))
-        )
-        if not is_menu and not is_template:
+        set_off = child.tag in boxes or child.tag == "p" and child.label
+        if not (is_menu or set_off and _is_template(slots) and not _is_template(_slots(term))):
             yield from _article_slots(child, boxes)
 
 
 def main_text(page: Term, wrapper: Term | None) -> str:
     """The article of a parsed page, read through its host's wrapper."""
     filled = merge(wrapper, page) if wrapper else page
-    if _outermost(page, "article"):
-        slots = _article_slots(max(_outermost(filled, "article"), key=_promise), ("div", "section"))
+    landmark = next(tag for tag in ("article", "main", "html") if _outermost(page, tag))
+    heading = "h1" if _title_weight(filled, "h1") else "h2"
+    region, *rivals = _outermost(filled, landmark)
+    if rivals:
+        region = _likeliest([region, *rivals], heading)[0]
+    if landmark == "article":
+        slots = _article_slots(region, ("div", "section"))
     else:
-        regions = _outermost(filled, "main") if _outermost(page, "main") else [filled]
-        slots = _article_slots(_narrowest(max(regions, key=_promise)), ("div", "section", "ul"))
+        slots = _article_slots(_running_text(_narrowest(region, heading)), ("div", "section", "ul"))
     return " ".join(text for _, text in sorted(block for s in slots for block in s.slot.blocks))
 
 

@@ -111,7 +111,7 @@ class _Page:
     def end_block(self) -> None:
         if self.parts and (text := " ".join("".join(self.parts).split())):
             text_hash = xxh3_64_intdigest(text.encode())
-            slot = Slot(1, self.plain_chars, text_hash, self.page_hash, ((self.blocks, text),))
+            slot = Slot(1, 1, self.plain_chars, text_hash, self.page_hash, ((self.blocks, text),))
             self.stack[-1].children.append(Term(TEXT if self.plain_chars else LINKS, slot=slot))
             self.blocks += 1
         self.parts, self.plain_chars = [], 0
@@ -152,6 +152,8 @@ class _Page:
         siblings = self.stack[-1].children
         if len(self.stack) > MAX_DEPTH:
             siblings += [] if element.furniture else element.children
+        elif element.tag == "header" and self.stack[-1].tag == "article":
+            siblings += [child for child in element.children if child.tag in HEADINGS]
         elif element.children or element.tag in ("article", "main"):
             siblings.append(Term(element.tag, element.label, element.furniture, element.children))
         return element.tag
@@ -161,7 +163,8 @@ def parse_page(html: str) -> Term:
     """A page as the wrapper that matches just this page, with its text in the slots.
 
     Inline markup is dropped, references are decoded, and white space in a block becomes one
-    space. Missing end tags are supplied, stray ones are ignored, and so are empty elements.
+    space. Missing end tags are supplied, stray ones are ignored, and so are empty elements. Of an
+    article's own header, only the title is kept.
     """
     page, read = _Page(xxh3_64_intdigest(html.encode())), 0
     for token in _TOKEN.finditer(html):

@@ -26,13 +26,14 @@ LONGEST_BODY = 4
 
 
 class Slot(NamedTuple):
-    """What ``count`` blocks of text in one place have shown.
+    """What ``count`` blocks of text in one place, on about ``pages`` different pages, have shown.
 
     The hashes of the text and of its page are null once they have differed. ``blocks`` holds the
     number and the text of each block of the one page that is being read.
     """
 
     count: int
+    pages: int
     plain_chars: int
     text_hash: int | None
     page_hash: int | None
@@ -81,9 +82,8 @@ def to_json(wrapper: Term) -> str:
     """A wrapper as text, without the blocks of any page."""
 
     def plain(term: Term) -> list:
-        return [
-            *_key(term), [*map(plain, term.children)], term.optional, term.slot and term.slot[:4]
-        ]
+        statistics = term.slot and term.slot[:-1]
+        return [*_key(term), [*map(plain, term.children)], term.optional, statistics]
 
     return json.dumps(plain(wrapper), separators=(",", ":"))
 
@@ -121,6 +121,13 @@ def _optional(terms: Sequence[Term]) -> list[Term]:
     return [term._replace(optional=True) for term in terms]
 
 
+def _pooled(slots: list[Slot]) -> Slot:
+    counts, pages, chars, *hashes, blocks = zip(*slots)
+    text_hash, page_hash = (values[0] if len(set(values)) == 1 else None for values in hashes)
+    on_pages = sum(pages) if page_hash is None else 1
+    return Slot(sum(counts), on_pages, sum(chars), text_hash, page_hash, tuple(chain(*blocks)))
+
+
 def merge(*terms: Term) -> Term:
     """The least general term that matches whatever any of some terms with one tag matches."""
     first, slot = terms[0], None
@@ -128,9 +135,7 @@ def merge(*terms: Term) -> Term:
         return first
     sequences = [term.children for term in terms]
     if first.slot:
-        counts, chars, *hashes, blocks = zip(*(term.slot for term in terms))
-        agreed = [values[0] if len(set(values)) == 1 else None for values in hashes]
-        children, slot = (), Slot(sum(counts), sum(chars), *agreed, tuple(chain(*blocks)))
+        children, slot = (), _pooled([term.slot for term in terms])
     elif first.tag == FLOW:
         children = _flow(list(chain(*sequences))).children
     elif all(_all_alike(first.children, sequence) for sequence in sequences[1:]):

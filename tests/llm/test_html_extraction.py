@@ -1,5 +1,7 @@
 """Wrapper induction and the extraction of main text. All pages are made up for the test."""
 
+from functools import reduce
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -71,8 +73,9 @@ def test_alignment_with_any_wrapper_loses_no_block(others, html):
         ("<article><h2 id=social-life>a</h2><pre><span class=comment>b</span></pre>", "a b"),
         ("<article><ul><li><a href=1>a</a></ul><div><a href=2>x</a> | <a href=3>x</a>", "a"),
         ("<div>" * 5000 + "a<nav>x</nav>b", "a b"),
+        ("<header><h1>x</h1></header><article><header><h1>a</h1><p>x</header>b", "a b"),
     ],
-    ids=range(10),
+    ids=range(11),
 )
 def test_a_page_on_its_own(html, text):
     assert main_text(parse_page(html), None) == text
@@ -101,6 +104,55 @@ def test_the_wrapper_tells_the_article_from_unmarked_template(spark):
     assert "tell a friend" in main_text(parse_page(unmarked_page(1)[0]), None)
 
 
+LAYOUTS = {
+    "flat": (
+        "<div>{menu}</div><div class=a>{ad}</div><h1>{title}</h1>{body}<div class=b>{remarks}</div>"
+    ),
+    "bare": "<div>{menu}</div><div><h1>{title}</h1>{body}</div><div>{remarks}</div><div>{ad}</div>",
+    "table": "<table><tr><td>{menu}<tr><td>{ad}<td><b>{title}</b><br>{lines}<td><p>{aside}</table>",
+    "subheaded": (
+        "<h1>Site</h1><div id=a><h2>{title}</h2>{body}</div><div id=b><h2>More</h2>{aside}</div>"
+    ),
+    "untitled": (
+        "<div class=a><p>{aside}</div><div class=b><p>{title}{body}</div><ol>{items}</ol>{ad}"
+    ),
+    "split": (
+        "<div class=a><div class=b><h1>{title}</h1></div><div class=c>{body}</div></div>{remarks}"
+    ),
+    "boxed": (
+        "<main><div class=a><div class=p>{title}</div>{boxes}</div>"
+        "<div class=b>{aside}</div></main>"
+    ),
+    "marked": (
+        "<article><h1>{title}</h1>{body}</article><section><article>{aside}</article></section>"
+    ),
+}
+
+
+def laid_out(layout, n):
+    title, paragraphs = prose(4, n), [prose(10 + n % 60, (n, k)) for k in range(1 + n % 7)]
+    remarks = [f"<b>{prose(1, (k, n))}</b><p>{prose(25, (k, n, 0))}</p>" for k in range(n % 5)]
+    html = LAYOUTS[layout].format(
+        menu=" | ".join(f"<a href=/>{prose(1, (n, k, 1))}</a>" for k in range(3 + n % 3)),
+        ad=prose(8, -n),
+        aside=prose(30, (n, "aside")),
+        title=title,
+        body="".join(f"<p>{paragraph}</p>" for paragraph in paragraphs),
+        lines="<br><br>".join(paragraphs),
+        boxes="".join(f"<div class=p>{paragraph}</div>" for paragraph in paragraphs),
+        remarks="".join(f"<div class=r>{remark}</div>" for remark in remarks),
+        items="".join(f"<li>{remark}</li>" for remark in remarks),
+    )
+    return html, " ".join([title, *paragraphs])
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_layouts_whose_names_give_nothing_away(layout):
+    htmls, articles = zip(*(laid_out(layout, n) for n in range(1, 40)))
+    wrapper = reduce(merge, (wrapper_of(html) for html in htmls))
+    assert tuple(main_text(parse_page(html), wrapper) for html in htmls) == articles
+
+
 def test_odd_rows(spark):
     long = [prose(10, n) for n in range(20_000)]
     copy = "<article><div>same</div><p>words</article><footer>{}"
