@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from haulsight.functions.rules import REASONS, accepted
 from haulsight.plans.feed import uploads
+from haulsight.plans.feed.kpis import UnusableInput
 from haulsight.plans.feed.quality import quality_counts, split_rows, tag_rejections
 from haulsight.sources.formats import UNREADABLE, receive_csv, union_by_name
 from haulsight.sources.outputs import publish
@@ -24,6 +25,8 @@ def clean_shipments(
     ``rejected``, the latter with reasons, and the table ``unreadable`` of broken records.
     """
     parts = [tag_rejections(part, as_of) for part in receive_csv(spark, source, splittable)]
+    if not parts:
+        raise UnusableInput(f"There is no input at {source}")
     sink = F.when(F.col(UNREADABLE).isNotNull(), "unreadable").when(accepted(), "clean")
     with scratch_scope(spark):
         tagged = union_by_name(parts).withColumn("_sink", sink.otherwise("rejected"))

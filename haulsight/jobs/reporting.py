@@ -42,9 +42,9 @@ LINE_NAMES = {
 
 
 def _receive_shipments(spark: SparkSession, source: str, splittable: bool) -> DataFrame:
-    if not files.exists(spark, source) or not files.size_in_bytes(spark, source):
+    parts = receive_csv(spark, source, splittable) if files.exists(spark, source) else []
+    if not parts:
         raise kpis.UnusableInput(f"There is no input at {source}")
-    parts = receive_csv(spark, source, splittable)
     shipments = union_by_name([kpis.require_columns(part) for part in parts])
     wanted = ("line_id", *kpis.REPORT_COLUMNS, UNREADABLE)
     used = [name for name in shipments.columns if name in wanted]

@@ -24,6 +24,7 @@ FORMATS = ("parquet", "json", "csv")
 # Null for a sound row. Otherwise it holds the record, and the row's other columns mean nothing.
 UNREADABLE = "_unreadable"
 UNREADABLE_SCHEMA = "file string, text string, fault string"
+_UNREADABLE_FIELD = f"{UNREADABLE} struct<{UNREADABLE_SCHEMA}>"
 
 # RFC 4180: a quote is escaped by doubling it, and a backslash is an ordinary character.
 _CSV_DIALECT = {
@@ -133,10 +134,10 @@ def receive_csv(spark: SparkSession, path: str, splittable: bool = False) -> lis
         ]
         cells = [F.col("cells")[place].alias(name) for place, name in enumerate(names)]
         tables.append(records.select(*cells, _unreadable(_csv_fault(F.lit(len(header))))))
-    return tables or [no_rows(spark, f"{UNREADABLE} struct<{UNREADABLE_SCHEMA}>")]
+    return tables
 
 
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+def _no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """A table that the planner knows to be empty."""
     return spark.read.schema(schema).parquet().limit(0)
 
@@ -181,7 +182,7 @@ def receive_files(
     """The columns of ``schema``, bound by name, and ``UNREADABLE`` from the files at ``path``."""
     if file_format == "json":
         return _from_json(_json_lines(spark.read, path), schema, required)
-    parts = [no_rows(spark, f"{schema}, {UNREADABLE} struct<{UNREADABLE_SCHEMA}>")]
+    parts = [_no_rows(spark, f"{schema}, {_UNREADABLE_FIELD}")]
     if file_format != "csv":
         return union_by_name([*parts, spark.read.load(path, file_format, schema)])
     for header, records in _by_header(spark, path, splittable):
@@ -217,7 +218,8 @@ def read_files(
 
 def scan_csv(spark: SparkSession, path: str, splittable: bool = False) -> DataFrame:
     """The rows of ``receive_csv`` in one table. An unreadable record fails the read."""
-    return _all_sound(union_by_name(receive_csv(spark, path, splittable)))
+    parts = receive_csv(spark, path, splittable) or [_no_rows(spark, _UNREADABLE_FIELD)]
+    return _all_sound(union_by_name(parts))
 
 
 def read_written_csv(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:

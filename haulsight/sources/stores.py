@@ -54,8 +54,8 @@ class LoadTable:
 
     def has_load(self, load_id: str | int) -> bool:
         """Whether a load with this id is finished."""
-        is_last = self._last_note()["load_id"] == str(load_id)
-        return is_last or files.exists(self.spark, self._mark_path(load_id))
+        is_earlier = files.exists(self.spark, self._mark_path(load_id))
+        return is_earlier or self._last_note()["load_id"] == str(load_id)
 
     def read(self) -> DataFrame:
         """The table as of its last finished load; empty before the first."""
@@ -118,6 +118,7 @@ class LoadTable:
             writer = bucketed.hint("rebalance", "_bucket").sortWithinPartitions("_bucket").write
             writer = writer.option("parquet.block.size", ROW_GROUP_BYTES)
         writer.parquet(f"{self.path}/{folder}")
+        # The last note vouches for its own load. Before it is succeeded, a mark takes that over.
         if last["load_id"] is not None:
             files.make_folder(self.spark, self._mark_path(last["load_id"]))
         parts = [*kept, (folder, files.size_in_bytes(self.spark, f"{self.path}/{folder}"))]

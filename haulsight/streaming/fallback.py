@@ -1,7 +1,7 @@
 """Vendor statuses that stand in when the tracking service fails.
 
 A stream-stream join would pair every failure of a much-watched shipment with all its answers.
-Instead each batch runs an as-of join over just the days that it can affect, and the
+Instead each batch runs an as-of join over just the shipments and days that it affects, and the
 stored result keeps the best answer found so far. Repeats and order therefore change nothing.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from haulsight.functions.times import DAY, day_number
 from haulsight.operators.asof import asof_join
 from haulsight.operators.keyed import last_per_key
+from haulsight.operators.skew import salted_join
 from haulsight.plans.tracking.responses import SERVER_ERROR, status_class
 from haulsight.plans.vendors.statuses import is_known, normalise_answers, precedence
 from haulsight.sources.scratch import materialize
@@ -54,9 +55,12 @@ def _as_offers(answers: DataFrame) -> DataFrame:
     )
 
 
-def _days_within(days: list[int], direction: int) -> set[int]:
-    """The days, and those up to ``MAX_AGE`` after (1) or before (-1) them."""
-    return {day + direction * step for day in days for step in range(math.ceil(MAX_AGE / DAY) + 1)}
+def _within_reach(table: LoadTable, rows: DataFrame, time: str, direction: int) -> DataFrame:
+    """What a table has on the shipments of ``rows``, up to ``MAX_AGE`` after (1) or before (-1)."""
+    steps = range(math.ceil(MAX_AGE / DAY) + 1)
+    days = {day + direction * step for day in buckets_of(rows, day_number(time)) for step in steps}
+    shipments = rows.select("shipment_id").distinct()
+    return salted_join(table.read_buckets(days), shipments, ["shipment_id"], "inner")
 
 
 def tracking_fallback(
@@ -80,14 +84,14 @@ def tracking_fallback(
     def store(tried: DataFrame, polled: DataFrame, load_id: str) -> None:
         late_attempts(spark, output).add(tried.where(logged_late("sent_at")), load_id)
         late_answers(spark, output).add(polled.where(logged_late("polled_at")), load_id)
-        timely = polled.where(~logged_late("polled_at"))
-        offers.add(_as_offers(timely), load_id)
+        new_offers = materialize(_as_offers(polled.where(~logged_late("polled_at"))))
+        offers.add(new_offers, load_id)
 
-        served = fallbacks.read_buckets(_days_within(buckets_of(timely, offers.bucket), 1))
+        served = _within_reach(fallbacks, new_offers, "polled_at", 1)
         failed = tried.where(~logged_late("sent_at") & (status_class() == SERVER_ERROR))
         failures = failed.select(*FAILURE_COLUMNS).union(served.select(*FAILURE_COLUMNS))
         failures = materialize(failures.distinct())
-        recent = offers.read_buckets(_days_within(buckets_of(failures, fallbacks.bucket), -1))
+        recent = _within_reach(offers, failures, "sent_at", -1)
         key = ["shipment_id"]
         best = asof_join(failures, recent, key, "sent_at", "polled_at", TIE_BREAK, MAX_AGE)
         fallbacks.add(best, load_id)

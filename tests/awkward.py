@@ -258,6 +258,7 @@ def awkward_tables(seed: int) -> dict[tables.Table, list]:
         )
         for call_id in range(150)
     ]
+    outage = [(-n, "vendor_c", IDS[0], at(999 + n / 3), at(1002), None, None) for n in range(1, 8)]
     return {
         tables.RAW_SHIPMENTS: make.feed(),
         tables.SHIPMENT_UPLOADS: [(n, make.time(), "same.csv", make.upload()) for n in range(80)],
@@ -280,7 +281,7 @@ def awkward_tables(seed: int) -> dict[tables.Table, list]:
         tables.CREATE_REQUESTS: make.with_copies([make.request(n) for n in range(200)]),
         tables.REGISTRY_CALLS: calls,
         tables.VENDOR_ANSWERS: make.with_copies(
-            [row for n in range(250) for row in make.answers(n)]
+            [row for n in range(250) for row in make.answers(n)] + outage
         ),
         tables.TRACKING_ATTEMPTS: make.with_copies(
             [row for n in range(250) for row in make.attempts(n)]

@@ -181,5 +181,6 @@ def test_a_hub_is_spread_over_tasks_and_each_pass_is_removed(spark):
 
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.iterdir())
-    assert shortest_paths(edges, hub).count() == pagerank(edges).count() == 4001
+    assert shortest_paths(edges, hub).count() == 4001
+    assert pagerank(edges, tolerance=0.3, steps_per_pass=2).count() == 4001
     assert len(set(shared.iterdir()) - before) == 2
