@@ -8,7 +8,7 @@ wrapper where the rest gathers.
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
-from itertools import groupby
+from itertools import groupby, islice, takewhile
 from operator import itemgetter
 
 import pyarrow as pa
@@ -30,6 +30,8 @@ HOST_PARTS = 64
 # How much HTML a task generalises at a time.
 INDUCTION_BYTES = 8 * 1024**2
 
+WRAPPERS_PER_BATCH = 256
+
 # Inside an article, a box is template once this many pages have had the same text in it.
 MIN_TEMPLATE_PAGES = 4
 
@@ -43,7 +45,8 @@ def _slots(term: Term) -> list[Term]:
 
 def _is_records(term: Term) -> bool:
     """Whether a term is a repeated group of several fields, as comments and teasers are."""
-    return term.tag == GROUP and term.children[0].tag in ("div", "li") and len(_slots(term)) > 1
+    boxed = term.tag == GROUP and term.children[0].tag in ("article", "div", "li")
+    return boxed and len(_slots(term)) > 1
 
 
 def _weight(term: Term, one_record: bool = False) -> float:
@@ -114,18 +117,27 @@ def _article_slots(term: Term, boxes: tuple[str, ...]) -> Iterator[Term]:
             yield from _article_slots(child, boxes)
 
 
+def _declared_article(filled: Term, heading: str) -> Term | None:
+    """The ``article`` element, without records at its end, unless title and text lie elsewhere."""
+    article = _likeliest(_outermost(filled, "article"), heading)[0]
+    misses_title = not _title_weight(article, heading) and _title_weight(filled, heading)
+    if misses_title and 2 * _weight(article) < _weight(filled):
+        return None
+    tail = takewhile(lambda child: child.tag not in PROSE, reversed(article.children))
+    has_records = any(_is_records(term) for box in tail if _slots(box) for term in box.walk())
+    return _running_text(article) if has_records else article
+
+
 def main_text(page: Term, wrapper: Term | None) -> str:
     """The article of a parsed page, read through its host's wrapper."""
     filled = merge(wrapper, page) if wrapper else page
-    landmark = next(tag for tag in ("article", "main", "html") if _outermost(page, tag))
     heading = "h1" if _title_weight(filled, "h1") else "h2"
-    region, *rivals = _outermost(filled, landmark)
-    if rivals:
-        region = _likeliest([region, *rivals], heading)[0]
-    if landmark == "article":
-        slots = _article_slots(region, ("div", "section"))
+    if article := _outermost(page, "article") and _declared_article(filled, heading):
+        slots = _article_slots(article, ("div", "section"))
     else:
-        slots = _article_slots(_running_text(_narrowest(region, heading)), ("div", "section", "ul"))
+        regions = _outermost(filled, "main" if _outermost(page, "main") else "html")
+        box = _narrowest(_likeliest(regions, heading)[0], heading)
+        slots = _article_slots(_running_text(box), ("div", "section", "ul"))
     return " ".join(text for _, text in sorted(block for s in slots for block in s.slot.blocks))
 
 
@@ -143,8 +155,9 @@ def _generalised(rows: Iterator[tuple[str, str]], read: Callable[[str], Term]) -
 
 def _generalise(batches: Iterator[pa.RecordBatch], read: Callable) -> Iterator[pa.RecordBatch]:
     rows = (row for block in text_blocks(batches) for row in zip(*block.to_pydict().values()))
-    for _, some in groupby(enumerate(_generalised(rows, read)), lambda row: row[0] // 256):
-        hosts, wrappers = zip(*map(itemgetter(1), some))
+    results = _generalised(rows, read)
+    while some := list(islice(results, WRAPPERS_PER_BATCH)):
+        hosts, wrappers = zip(*some)
         yield pa.record_batch({"host": hosts, "text": wrappers})
 
 

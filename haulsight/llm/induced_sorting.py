@@ -66,7 +66,7 @@ def _chain_order(keys: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The order of a block: one head for each of ``lengths``, then the chains that lead to them.
 
     Heads with equal keys keep their order. Chained suffixes with equal keys take that of the
-    suffixes after them, looking twice as far ahead in each round.
+    suffixes after them, looking twice as far ahead in each step.
     """
     order, heads = _stable_order(keys), len(lengths)
     if heads == len(keys):

@@ -136,7 +136,7 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
     ``pieces`` is the result of ``cut_pieces``, with any columns added or ``ids`` dropped. Pieces
     of equal length take their places in the order of ``doc_id`` and ``piece``. No pieces give no
-    sequences. The driver holds one count per length.
+    sequences. Only one count per length is collected.
     """
     own = [name for name in pieces.columns if name not in ("sequence_id", "offset")]
     stored = materialize(pieces.select("length", F.struct(*own).alias("row")))

@@ -32,7 +32,7 @@ class Finding(NamedTuple):
 
 
 class Shape(NamedTuple):
-    """A known kind of secret. A match counts if its last group has ``min_value`` characters."""
+    """A known kind of secret: a whole match whose last group has ``min_value`` characters."""
 
     kind: str
     pattern: str

@@ -123,6 +123,8 @@ LAYOUTS = {
         "<main><div class=a><div class=p>{title}</div>{boxes}</div>"
         "<div class=b>{aside}</div></main>"
     ),
+    "nested": "<article><h1>{title}</h1>{body}<div class=b>{remarks}</div></article>",
+    "teasing": "<div class=a><h1>{title}</h1>{body}</div><article>{aside}</article>",
     "marked": (
         "<article><h1>{title}</h1>{body}</article><section><article>{aside}</article></section>"
     ),
