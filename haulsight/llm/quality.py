@@ -138,7 +138,7 @@ def train_quality(
     labels: DataFrame,
     metadata: Sequence[str] = (),
     max_examples: int = 100_000,
-    trainer: Trainer = Trainer(rank=8, learning_rate=0.2),
+    trainer: Trainer = Trainer(rank=8, steps=150, learning_rate=0.4),
 ) -> QualityModel:
     """Learn from the ``docs`` whose ``doc_id`` has a ``quality`` of 0 or 1 in ``labels``.
 

@@ -89,7 +89,7 @@ class Trainer:
     batch_size: int = 32
     learning_rate: float = 0.5
     decay: float = 1e-4
-    shard_entries: int = 2_000_000
+    shard_entries: int = 500_000
     seed: int = 1
 
     def initial(self, width: int) -> np.ndarray:
