@@ -16,7 +16,7 @@ from haulsight.llm.texts import LETTER_OR_DIGIT, Texts, text_blocks
 # Texts are cut into strides of this many words. A passage is a stride and the one after it.
 STRIDE = 16
 
-HASH_BITS = 22
+HASH_BITS = 21
 
 STRIDES_PER_STEP = 32
 
@@ -106,7 +106,7 @@ def randomised_svd(
 
     Each pass multiplies a basis, at first a random one with ``spare`` extra columns, by the
     matrix and its transpose, where the rows are (Halko, Martinsson and Tropp, "Finding structure
-    with randomness", 2011). The driver sees only matrices of ``width`` by about ``rank``.
+    with randomness", 2011). Only matrices of ``width`` by about ``rank`` are collected.
     """
     product = np.random.default_rng(seed).normal(size=(width, rank + spare))
     for _ in range(passes):

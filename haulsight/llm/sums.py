@@ -22,7 +22,7 @@ def sum_over_tasks(
 ) -> np.ndarray:
     """The array that ``add(total, batch)`` builds up over all rows of ``df``.
 
-    The tasks' arrays are added slice by slice in a tree, so the driver receives just one.
+    The tasks' arrays are added slice by slice in a tree, so just one is collected.
     """
     size = math.prod(shape)
     borders = np.append(np.arange(0, size, SLICE_CELLS), size)
@@ -46,5 +46,8 @@ def sum_over_tasks(
         merging = parts.withColumn("part", F.floor(F.col("part") / FAN_IN)).groupBy("slice", "part")
         parts = merging.applyInArrow(merge, f"{_SLICES}, part bigint")
         tasks = math.ceil(tasks / FAN_IN)
-    slices = parts.toArrow().sort_by("slice")
-    return list_parts(slices["cells"])[0].reshape(shape) if len(slices) else np.zeros(shape)
+    total = np.zeros(size)
+    for batch in parts.toArrow().to_batches():
+        for start, cells in zip(batch["slice"].to_pylist(), batch["cells"]):
+            total[start : start + len(cells)] = cells.values
+    return total.reshape(shape)

@@ -90,9 +90,10 @@ class NgramFeatures:
     @classmethod
     def from_counts(cls, counts: np.ndarray, most: int) -> Self:
         """Keep the ``most`` n-grams whose leaning to toxic texts is least likely to be chance."""
-        seen = np.flatnonzero(counts.any(axis=0))
+        shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
+        # One toxic text adds at most this much evidence, which rules out the rare n-grams.
+        seen = np.flatnonzero(counts[1] >= MIN_EVIDENCE / -np.log(shares[1]))
         holders = counts[:, seen]
-        shares = (holders.sum(axis=1, keepdims=True) + 1) / (holders.sum() + 2)
         clean_rate, toxic_rate = holders / shares + PRIOR_TEXTS
         ratios = np.log(toxic_rate / clean_rate)
         expected = shares * holders.sum(axis=0)
@@ -139,7 +140,7 @@ def train_toxicity(
     labels: DataFrame,
     max_examples: int = 100_000,
     max_features: int = 4096,
-    trainer: Trainer = Trainer(learning_rate=1.0, shard_entries=500_000),
+    trainer: Trainer = Trainer(learning_rate=1.0),
 ) -> ToxicityModel:
     """Learn from the ``docs`` whose ``doc_id`` has ``toxic`` 0 or 1 in ``labels``.
 
