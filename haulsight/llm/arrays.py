@@ -1,5 +1,7 @@
 """Small NumPy and Arrow helpers for the work inside a task."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -110,3 +112,10 @@ def rebatched(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Recor
             held, count = [], 0
     if count:
         yield pa.concat_batches(held)
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. A reused worker would else stay at its peak size."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)

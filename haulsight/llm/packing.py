@@ -9,6 +9,7 @@ however the corpus is partitioned, and no length, however common, gathers in one
 
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -16,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulsight.llm.arrays import binary_array, offsets_of, owners_of, ranges
-from haulsight.llm.texts import text_blocks, valid_text
+from haulsight.llm.arrays import binary_array, offsets_of, owners_of, ranges, release_memory
+from haulsight.llm.texts import valid_text
 from haulsight.llm.tokenization import Encoder
 from haulsight.operators.ordered import with_rank
 from haulsight.sources.scratch import materialize
@@ -30,6 +31,17 @@ DOCUMENTS_PER_BATCH = 512
 Pattern = tuple[list[int], int]
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held = []
+    for batch in batches:
+        if sum(earlier.nbytes for earlier in held) >= TOKENIZED_BYTES:
+            yield pa.Table.from_batches(held)
+            held = []
+        held.append(batch)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
     """Tokenize each ``text``, append ``end_id``, and cut what exceeds ``capacity`` into pieces.
 
@@ -58,14 +70,16 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
             }
         )
 
+    def cut_block(block: pa.Table) -> Iterator[pa.RecordBatch]:
+        encoded = Encoder(definition).encode(block["text"])
+        for rows in block.to_batches(DOCUMENTS_PER_BATCH):
+            yield pieces_of(rows["doc_id"], list(islice(encoded, len(rows))))
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
-        for block in text_blocks(batches, TOKENIZED_BYTES):
-            encoder = encoder or Encoder(definition)
-            encoded = encoder.encode(block["text"])
-            for first in range(0, len(block), DOCUMENTS_PER_BATCH):
-                rows = slice(first, first + DOCUMENTS_PER_BATCH)
-                yield pieces_of(block["doc_id"][rows], encoded[rows])
+        for pieces in map(cut_block, _gathered(batches)):
+            release_memory()
+            yield from pieces
+        release_memory()
 
     texts = docs.select(F.col("doc_id").cast("bigint"), valid_text())
     return texts.mapInArrow(

@@ -18,6 +18,7 @@ from haulsight.llm import (
     toxicity,
 )
 from haulsight.llm.lsh_forest import Forest
+from haulsight.llm.settings import with_corpus_settings
 from haulsight.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 from haulsight.llm.training import in_fold
 
@@ -29,12 +30,14 @@ SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
 
 
+@with_corpus_settings
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of equally labelled embeddings, linked by a cosine of 0.93 or more."""
     search = embedding_dedup.CollisionSearch(threshold=0.93)
     return embedding_dedup.embedding_duplicates(EMBEDDINGS.load(spark, data_dir), search)
 
 
+@with_corpus_settings
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, copied or reworded, and the evidence."""
     docs, benchmark = DOCUMENTS.load(spark, data_dir), BENCHMARK.load(spark, data_dir)
@@ -46,12 +49,14 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@with_corpus_settings
 def minhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents, linked by sharing 85% or more of their five-word shingles."""
     search = minhash_dedup.ShingleSearch(Forest(threshold=0.85))
     return minhash_dedup.near_duplicates(DOCUMENTS.load(spark, data_dir), search)
 
 
+@with_corpus_settings
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, with counts and a digest of known shapes."""
 
@@ -73,6 +78,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@with_corpus_settings
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses to repeated strings of 400 bytes, and a digest of the rest."""
     search = suffix_dedup.RepeatSearch(length=400)
@@ -90,6 +96,7 @@ def _predictions(scored: DataFrame, held_out: Column, threshold: float) -> DataF
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
+@with_corpus_settings
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being good, learned without the labels of a held-out fifth."""
     held_out = in_fold(5, 0)
@@ -99,6 +106,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(model.score(docs), held_out, GOOD_SCORE)
 
 
+@with_corpus_settings
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     return html_extraction.extract_main_text(PAGES.load(spark, data_dir)).select(
@@ -116,6 +124,7 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel
     return toxicity.train_toxicity(DOCUMENTS.load(spark, data_dir), labels)
 
 
+@with_corpus_settings
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being toxic."""
     scored = toxicity_model(spark, data_dir).score(DOCUMENTS.load(spark, data_dir))
@@ -133,11 +142,13 @@ def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
     return packing.place_pieces(checked, SEQUENCE_TOKENS)
 
 
+@with_corpus_settings
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document's pieces in training sequences of 1,024 tokens."""
     return packing_plan(DOCUMENTS.load(spark, data_dir))
 
 
+@with_corpus_settings
 def repeated_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the passages that occurred before, and how much it lost."""
     return chunk_dedup.remove_repeated_chunks(DOCUMENTS.load(spark, data_dir))

@@ -1,9 +1,12 @@
 """Token ids for whole columns of text."""
 
 import os
+from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 from haulsight.llm.arrays import binary_array, offsets_of, ranges
@@ -64,21 +67,22 @@ class Encoder:
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
-    def encode(self, column: pa.Array) -> list[np.ndarray]:
-        """The ids of each text; a null text has none."""
+    def encode(self, column: pa.ChunkedArray) -> Iterator[np.ndarray]:
+        """The ids of each text, made as they are asked for; a null text has none."""
         if not self._by_word:
-            return [self._ids(text or "") for text in column.to_pylist()]
-        texts = Texts(column)
-        words = pa.chunked_array(
-            [self._words(data) for data in np.split(texts.data, texts.offsets[1:-1]) if len(data)],
-            pa.binary(),
-        ).dictionary_encode()
-        if not len(words):
-            return [self._ids("")] * len(column)
+            return (self._ids(text.as_py() or "") for text in column)
+        chunks = [Texts(chunk) for chunk in column.chunks if len(chunk)]
+        texts = [data for chunk in chunks for data in np.split(chunk.data, chunk.offsets[1:-1])]
+        cut = pa.chunked_array([self._words(data) for data in texts if len(data)], pa.binary())
+        if not len(cut):
+            return repeat(self._ids(""), len(texts))
+        # Arrow's own allocator would hold on to the hash table's memory after the task.
+        words = pc.dictionary_encode(cut, memory_pool=pa.system_memory_pool())
+        del cut
         ids, starts, counts = self._encode_words(words.chunk(0).dictionary)
         used = (chunk.indices.to_numpy() for chunk in words.iterchunks())
         found = (ids[ranges(starts[word], counts[word])] for word in used)
-        return [next(found) if length else ids[:0] for length in texts.lengths]
+        return (next(found) if len(data) else ids[:0] for data in texts)
 
     def _ids(self, text: str) -> np.ndarray:
         (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)

@@ -41,7 +41,7 @@ def test_encoding_by_word_gives_the_plain_ids(name):
     @settings(max_examples=500, deadline=None, database=None)
     @given(st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
     def check(texts):
-        found = encoder.encode(pa.array(texts, pa.string()))
+        found = encoder.encode(pa.chunked_array([texts[:2], texts[2:]], pa.string()))
         assert [ids.tolist() for ids in found] == list(map(plain, texts))
 
     check()
