@@ -8,7 +8,7 @@ allow-list explains it. Every text is scanned where it is read; nothing is shuff
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -100,9 +100,10 @@ def window_entropies(candidate: str, window: int) -> Iterator[float]:
             total += weight[counts[leaving]] - weight[counts[leaving] + 1]
 
 
-def _merged(spans: list[tuple[int, int]]) -> list[list[int]]:
+def _merged(spans: Iterable[Sequence[int]]) -> list[list[int]]:
+    """The maximal runs that spans, given in the order of their starts, cover."""
     runs: list[list[int]] = []
-    for start, end in sorted(spans):
+    for start, end in spans:
         if runs and start <= runs[-1][1]:
             runs[-1][1] = max(runs[-1][1], end)
         else:
@@ -130,18 +131,21 @@ class Scanner:
             for match in re.finditer(shape.pattern, text, re.ASCII)
             if len(match[match.lastindex or 0]) >= shape.min_value
         ]
-        found += [Finding(ENTROPY, *run) for run in _merged(list(self._random_windows(text)))]
+        found += [Finding(ENTROPY, *run) for run in _merged(sorted(self._random_runs(text)))]
         return sorted(found, key=lambda finding: finding.start)
 
-    def _random_windows(self, text: str) -> Iterator[tuple[int, int]]:
+    def _random_runs(self, text: str) -> Iterator[list[int]]:
+        """Windows that look random, merged as they come: an encoded file has millions."""
         for chars in self.classes:
             for candidate in re.finditer(chars.pattern, text):
                 if any(re.search(allowed, candidate[0]) for allowed in self.allow_list):
                     continue
                 entropies = window_entropies(candidate[0], chars.window)
-                for start, entropy in enumerate(entropies, candidate.start()):
-                    if entropy >= chars.min_entropy:
-                        yield start, start + chars.window
+                yield from _merged(
+                    (start, start + chars.window)
+                    for start, entropy in enumerate(entropies, candidate.start())
+                    if entropy >= chars.min_entropy
+                )
 
     def scan(self, texts: pa.Array) -> list[list[Finding]]:
         """The findings of each text of a column."""

@@ -3,6 +3,7 @@
 import base64
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import pytest
@@ -86,3 +87,13 @@ def test_redaction_masks_secrets_and_nothing_else(spark):
         redacted.select("doc_id", "text"),
         [(1, None), (2, "plain"), (3, "é [REDACTED] and [REDACTED]!")],
     )
+
+
+def test_an_encoded_file_is_scanned_in_little_memory():
+    encoded = base64.b64encode(random.Random(1).randbytes(60_000)).decode()
+    tracemalloc.start()
+    found = Scanner().findings(encoded)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert sum(end - start for _, start, end in found) > 0.99 * len(encoded)
+    assert peak < 5 * len(encoded)
