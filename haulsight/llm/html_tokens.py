@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -45,10 +46,15 @@ _IMPLIED_ENDS = {
     "tr": {"td", "th", "tr"},
 }
 
+# What markup says of an element; of several statements the last of these holds. A doubtful one is
+# furniture unless it turns out to frame the main content, and a header may hold the title.
+_CONTENT, _DOUBTFUL, _HEADER, _FURNITURE = range(4)
+
 # The tags, roles and words of class names by which markup says that something is no article.
-_FURNITURE_TAGS = set(
-    "aside button dialog footer form header label menu nav select svg template".split()
-)
+_FURNITURE_TAGS = (
+    "aside audio button canvas dialog footer label menu nav object select svg template video"
+).split()
+_TAG_KINDS = dict.fromkeys(_FURNITURE_TAGS, _FURNITURE) | {"form": _DOUBTFUL, "header": _HEADER}
 _FURNITURE_ROLES = set(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation "
     "search".split()
@@ -61,34 +67,56 @@ _FURNITURE_WORDS = set(
 )
 
 # With one of these words, a class such as "has-sidebar" only describes its element.
-_DESCRIBING_WORDS = set("category free has layout no open tag with without".split())
+_DESCRIBING_WORDS = set("category free has layout no open tag topic with without".split())
+
+# Within a longer class, such as "content-sidebar-wrap", these may name the frame of a whole page.
+_FRAME_WORDS = {"sidebar", "widget"}
+
+# With one of these words, a class such as "post-header" says that the header is the article's.
+_ARTICLE_WORDS = {"article", "entry", "post", "story"}
+
+
+def _kind_by_name(tag: str, words: set[str]) -> int:
+    """What the words of one class, or of an id, say of an element."""
+    telling = words & _FURNITURE_WORDS
+    if not telling or words & _DESCRIBING_WORDS or tag == "main":
+        return _CONTENT
+    if telling != {"header"} and not (len(words) > 1 and telling <= _FRAME_WORDS):
+        return _FURNITURE
+    if tag == "article" or tag in HEADINGS:
+        return _CONTENT
+    return _HEADER if "header" in telling else _DOUBTFUL
 
 
-def _describe(tag: str, attributes: str) -> tuple[str, bool]:
-    """An element's first class or its id, without digits, and whether it is furniture."""
+def _describe(tag: str, attributes: str) -> tuple[str, int]:
+    """An element's first class or its id, without digits, and its kind."""
+    kind = _TAG_KINDS.get(tag, _CONTENT)
     if not _TELLING_ATTRIBUTE.search(attributes):
-        return "", tag in _FURNITURE_TAGS
+        return "", kind
     found = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names, own_id = found.get("class", "").split(), found.get("id", "")
     # The id of a heading or section is often just its title.
     if own_id in _FURNITURE_WORDS or own_id and tag not in HEADINGS and tag != "section":
         names.append(own_id)
     worded = [[word.lower() for word in _NAME_WORDS.findall(name)] for name in names]
-    furniture = (
-        tag in _FURNITURE_TAGS
-        or found.get("role", "").lower() in _FURNITURE_ROLES
-        or "hidden" in found
-        or bool(_HIDING_STYLE.search(found.get("style", "")))
-        or any(_FURNITURE_WORDS & {*name} and not _DESCRIBING_WORDS & {*name} for name in worded)
-    )
-    return "-".join(worded[0]) if worded else "", furniture
+    label = "-".join(worded[0]) if worded else ""
+    hidden = "hidden" in found or _HIDING_STYLE.search(found.get("style", ""))
+    if hidden or found.get("role", "").lower() in _FURNITURE_ROLES:
+        return label, _FURNITURE
+    return label, max([kind, *(_kind_by_name(tag, set(name)) for name in worded)])
+
+
+def _headings(terms: Sequence[Term]) -> Iterator[Term]:
+    for term in terms:
+        if not term.furniture:
+            yield from [term] if term.tag in HEADINGS else _headings(term.children)
 
 
 @dataclass
 class _Open:
     tag: str
     label: str = ""
-    furniture: bool = False
+    kind: int = _CONTENT
     children: list[Term] = field(default_factory=list)
 
 
@@ -121,22 +149,41 @@ class _Page:
             self.parts += " " * (tag in ("br", "hr"))
             return
         self.in_link |= tag == "a" and "href" in attributes.lower()
-        label, furniture = _describe(tag, attributes)
+        label, kind = _describe(tag, attributes)
         # In code, a class such as "comment" is syntax colouring.
-        furniture &= not self.open_tags["pre"]
-        if tag not in _BLOCKS and not furniture and not self.open_tags[tag]:
+        if kind != _CONTENT and self.open_tags["pre"]:
+            kind = _CONTENT
+        if tag not in _BLOCKS and kind == _CONTENT and not self.open_tags[tag]:
             return
         self.end_block()
         while tag in _BLOCKS and self.stack[-1].tag in ("p", *_IMPLIED_ENDS.get(tag, ())):
             self.close()
-        parent = self.stack[-1]
-        if tag == "main" or tag == "h1" and parent.tag == "article" and not parent.furniture:
-            # A form or box around the main content is a frame, whatever it is called.
-            for around in self.stack[:MAX_DEPTH]:
-                around.furniture &= around.tag not in ("div", "form")
-        self.stack.append(_Open(tag, label, furniture))
+        if tag in ("main", "article", "h1"):
+            self.clear_frames(tag)
+        self.stack.append(_Open(tag, label, kind))
         self.open_tags[tag] += 1
 
+    def clear_frames(self, landmark: str) -> None:
+        """Take the open forms and boxes for frames, now that main content begins inside them.
+
+        ``main`` and a titled article are believed whatever the box is called. A lone title or
+        article only settles a doubt, and a form's own title does not even do that.
+        """
+        parent = self.stack[-1]
+        titled_article = landmark == "h1" and (parent.tag, parent.kind) == ("article", _CONTENT)
+        certain = landmark == "main" or titled_article
+        for around in self.stack[:MAX_DEPTH]:
+            if around.tag == "form":
+                likely = landmark == "article" or around is not parent
+            else:
+                likely = landmark != "article"
+            if certain and around.tag in ("div", "form") or likely and around.kind == _DOUBTFUL:
+                around.kind = _CONTENT
+
+    def heads_article(self, header: _Open) -> bool:
+        inside = self.open_tags["article"] or self.open_tags["main"]
+        return bool(inside or _ARTICLE_WORDS.intersection(header.label.split("-")))
+
     def end(self, tag: str) -> None:
         self.in_link &= tag != "a" and tag not in _BLOCKS
         if self.open_tags[tag]:
@@ -149,13 +196,13 @@ class _Page:
     def close(self) -> str:
         element = self.stack.pop()
         self.open_tags[element.tag] -= 1
-        siblings = self.stack[-1].children
+        siblings, furniture = self.stack[-1].children, element.kind != _CONTENT
         if len(self.stack) > MAX_DEPTH:
-            siblings += [] if element.furniture else element.children
-        elif element.tag == "header" and self.stack[-1].tag == "article":
-            siblings += [child for child in element.children if child.tag in HEADINGS]
+            siblings += [] if furniture else element.children
+        elif element.kind == _HEADER and self.heads_article(element):
+            siblings += _headings(element.children)
         elif element.children or element.tag in ("article", "main"):
-            siblings.append(Term(element.tag, element.label, element.furniture, element.children))
+            siblings.append(Term(element.tag, element.label, furniture, element.children))
         return element.tag
 
 

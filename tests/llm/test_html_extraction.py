@@ -131,10 +131,36 @@ LAYOUTS = {
 }
 
 
-def laid_out(layout, n):
+MISLEADING_LAYOUTS = {
+    "article in a form": "<form><nav>{menu}</nav><article><h2>{title}</h2>{body}</article></form>",
+    "box in a form": "<form><div>{menu}</div><div class=a><h1>{title}</h1>{body}</div></form>",
+    "titled form": "<form><h1>{ad}</h1><p>{aside}</form><div><h2>{title}</h2>{body}</div>",
+    "article in a frame": (
+        "<div class=content-sidebar-wrap><article><header><h1>{title}</h1></header>"
+        "<div>{body}</div></article><aside>{aside}</aside></div>"
+    ),
+    "box in a frame": (
+        "<div class=sidebar-right><div><h1>{title}</h1>{body}</div>"
+        "<div class=sidebar><h1>{ad}</h1>{aside}</div></div>"
+    ),
+    "teaser in a sidebar": "<div><p>{title}{body}</div><div class=left-sidebar><article>{aside}",
+    "named main": "<nav>{menu}</nav><main class=nav-left><h1>{title}</h1>{body}</main>",
+    "named article": "<article class='topic-social-life wide-header'><h1>{title}</h1>{body}",
+    "named title": "<article><h1 class=page-header>{title}</h1>{body}</article>",
+    "named header": "<div><div class=post-header><h1>{title}</h1>{ad}</div>{body}</div>",
+    "deep header": "<article><div><header><hgroup><h1>{title}</h1><p>{ad}</header>{body}</article>",
+    "header of main": "<main><header><h1>{title}</h1><nav><h2>{ad}</nav></header>{body}</main>",
+    "header of the site": "<div class=header><h1>{ad}</h1></div><h2>{title}</h2>{body}",
+    "hidden header": "<article><header hidden><h2>{ad}</h2></header><h1>{title}</h1>{body}",
+    "dialog": "<div class=modal><div><h1>{ad}</h1>{aside}</div></div><h2>{title}</h2>{body}",
+    "video": "<article><h1>{title}</h1><video src=a>{ad}</video>{body}</article>",
+}
+
+
+def laid_out(template, n):
     title, paragraphs = prose(4, n), [prose(10 + n % 60, (n, k)) for k in range(1 + n % 7)]
     remarks = [f"<b>{prose(1, (k, n))}</b><p>{prose(25, (k, n, 0))}</p>" for k in range(n % 5)]
-    html = LAYOUTS[layout].format(
+    html = template.format(
         menu=" | ".join(f"<a href=/>{prose(1, (n, k, 1))}</a>" for k in range(3 + n % 3)),
         ad=prose(8, -n),
         aside=prose(30, (n, "aside")),
@@ -148,13 +174,22 @@ def laid_out(layout, n):
     return html, " ".join([title, *paragraphs])
 
 
-@pytest.mark.parametrize("layout", LAYOUTS)
-def test_layouts_whose_names_give_nothing_away(layout):
-    htmls, articles = zip(*(laid_out(layout, n) for n in range(1, 40)))
+def assert_articles_are_found(template):
+    htmls, articles = zip(*(laid_out(template, n) for n in range(1, 40)))
     wrapper = reduce(merge, (wrapper_of(html) for html in htmls))
     assert tuple(main_text(parse_page(html), wrapper) for html in htmls) == articles
 
 
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_layouts_whose_names_give_nothing_away(layout):
+    assert_articles_are_found(LAYOUTS[layout])
+
+
+@pytest.mark.parametrize("layout", MISLEADING_LAYOUTS)
+def test_frames_and_titles_are_told_from_the_furniture_they_are_named_after(layout):
+    assert_articles_are_found(MISLEADING_LAYOUTS[layout])
+
+
 def test_odd_rows(spark):
     long = [prose(10, n) for n in range(20_000)]
     copy = "<article><div>same</div><p>words</article><footer>{}"
