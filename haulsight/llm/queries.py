@@ -131,17 +131,27 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(scored, _held_out_from_toxicity(), TOXIC_SCORE)
 
 
+def _tokenizer_path(folder: str | None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of ``docs`` goes, with a checksum in place of its ids.
 
     The tokenizer is read from ``tokenizer_dir``, or else from the folder in ``TOKENIZER_DIR``.
     """
-    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    tokenizer = _tokenizer_path(tokenizer_dir)
     pieces = packing.cut_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
     checked = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return packing.place_pieces(checked, SEQUENCE_TOKENS)
 
 
+def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The sequences that ``packing_plan`` describes, each with its token ids."""
+    tokenizer = _tokenizer_path(tokenizer_dir)
+    return packing.pack_documents(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+
+
 @with_corpus_settings
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document's pieces in training sequences of 1,024 tokens."""

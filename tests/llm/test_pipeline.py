@@ -1,10 +1,14 @@
 """The corpus pipeline. The insults, the credential and the benchmark item are made up."""
 
+import json
+import zlib
+
 import pytest
 
 import corpus_pipeline
 from haulsight.llm.queries import packing_plan
 from haulsight.llm.tables import BENCHMARK, DOCUMENTS, LABELS
+from haulsight.sources import files
 from tests.llm.corpora import cluttered, edited, prose
 from tests.llm.test_classifiers import rude
 from tests.support import assert_rows, frame, rows_of, write_table
@@ -16,6 +20,8 @@ TOXIC = [(n, rude(n)) for n in range(0, 300, 5)]
 COPIES = [(401, edited(ORIGINAL, 3, 1)), (402, ORIGINAL), (400, ORIGINAL)]
 LEAK = (403, f"{prose(99, 'before')} {ITEM}")
 SECRET = (404, f"{prose(50, 'secret')} password=hunter2hunter2 end")
+MASKED = (404, SECRET[1].replace("password=hunter2hunter2", "[REDACTED]"))
+LABELLED = [(n, 1, int(n % 5 == 0)) for n in range(300)]
 
 
 def whole(rows):
@@ -50,15 +56,52 @@ def handed_on(monkeypatch):
 def test_each_stage_does_its_part_and_no_more(spark, tmp_path, handed_on):
     staying = [*CLEAN, (400, ORIGINAL)]
     docs = [*staying, SECRET, LEAK, *COPIES, *TOXIC]
-    labels = [(n, 1, int(n % 5 == 0)) for n in range(300)]
-    packed = corpus_pipeline.run(spark, data_folder(tmp_path, docs, labels, [(1, ITEM)]))
+    packed = corpus_pipeline.run(spark, data_folder(tmp_path, docs, LABELLED, [(1, ITEM)]))
 
-    redacted = [*staying, (404, SECRET[1].replace("password=hunter2hunter2", "[REDACTED]"))]
+    redacted = [*staying, MASKED]
     wanted = [docs, docs[: -len(TOXIC)], [*staying, SECRET, LEAK], [*staying, SECRET], redacted]
     for given, rows in zip(handed_on, wanted, strict=True):
         assert_rows(given, whole(rows))
     assert_rows(packed, rows_of(packing_plan(frame(spark, DOCUMENTS.schema, redacted))))
 
 
+def test_the_training_set_holds_the_planned_ids_and_accounts_for_every_row(spark, tmp_path, capsys):
+    docs = [*CLEAN, (400, ORIGINAL), SECRET, LEAK, *COPIES, *TOXIC]
+    folder, output = data_folder(tmp_path, docs, LABELLED, [(1, ITEM)]), tmp_path / "training"
+    corpus_pipeline.main([f"--data-dir={folder}", f"--output={output}"])
+    counts = json.loads(capsys.readouterr().out)
+    tables = {name: spark.read.parquet(f"{output}/{name}") for name in counts}
+
+    cleaned = whole([*CLEAN, (400, ORIGINAL), MASKED])
+    gone = {"toxicity": TOXIC, "near_duplicates": COPIES, "decontamination": [LEAK]}
+    assert_rows(tables["documents"], cleaned)
+    assert_rows(tables["dropped"], [(n, stage) for stage, rows in gone.items() for n, _ in rows])
+    assert counts["documents"] + counts["dropped"] == len(docs)
+
+    unpacked = [
+        (doc_id, piece, length, zlib.crc32(ids[4 * offset :][: 4 * length]), sequence_id, offset)
+        for sequence_id, ids, pieces in tables["sequences"].collect()
+        for offset, length, doc_id, piece in pieces
+    ]
+    assert_rows(packing_plan(frame(spark, DOCUMENTS.schema, cleaned)).drop("start"), unpacked)
+
+
+def test_a_stored_result_goes_once_the_next_stage_has_read_it(spark, tmp_path, monkeypatch):
+    inputs, present = [], []
+
+    def stage(spark, docs, data_dir):
+        inputs.append(docs.inputFiles()[0])
+        present.append([files.exists(spark, path) for path in inputs])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("unchanged", stage)] * 4)
+    result = corpus_pipeline.run(spark, data_folder(tmp_path, COPIES, [], []))
+    assert present[-1] == [True, False, False, True]
+    assert_rows(result, whole(COPIES))
+
+
 def test_empty_tables_give_no_rows(spark, tmp_path):
-    assert corpus_pipeline.run(spark, data_folder(tmp_path, [], [], [])).collect() == []
+    folder = data_folder(tmp_path, [], [], [])
+    assert corpus_pipeline.run(spark, folder).collect() == []
+    counts = corpus_pipeline.publish_training_set(spark, folder, f"{folder}/training")
+    assert counts == {"documents": 0, "dropped": 0, "sequences": 0}
