@@ -1,9 +1,9 @@
 """Removing repeated passages by content-defined chunking.
 
-A gear hash (Xia et al., "FastCDC", USENIX ATC 2016) rolls over each text, and a chunk ends
-wherever the hash is the least of some window. A cut thus depends only on the bytes around it: an
-insertion moves the cuts next to it and no others. Chunks are deduplicated by digest, and only
-digests and places are shuffled for that.
+A gear hash (Xia et al., "FastCDC", USENIX ATC 2016) rolls over each text, and a chunk ends with
+each word at which the hash is the least of some window of words. A cut thus depends only on the
+words around it: an insertion moves the cuts next to it and no others. Chunks are deduplicated by
+digest, and only digests and places are shuffled for that.
 """
 
 from collections.abc import Iterator
@@ -18,28 +18,31 @@ from xxhash import xxh3_128_digest
 
 from haulsight.llm.arrays import (
     mix,
+    offsets_of,
     opens_run,
+    owners_of,
     ranges,
     rebatched,
     run_bounds,
     sliding,
     window_minima,
 )
-from haulsight.llm.spans import remove_spans, spans_by_key
+from haulsight.llm.spans import merged_spans, remove_spans, spans_by_key
 from haulsight.llm.texts import NOT_SPACE, Texts, text_blocks, text_or_empty
 from haulsight.sources.scratch import materialize
 
 # The hash has 16 bits and shifts once per byte, so it depends on this many bytes.
 GEAR_BYTES = 16
 
+# A longer stretch without white space, such as Chinese prose, counts as several words. One of
+# them ends in every window of UNSPACED_WINDOW bytes.
+LONGEST_WORD_BYTES = 32
+UNSPACED_WINDOW = 12
+
 # How many chunks a task compares among themselves before the shuffle.
 CHUNKS_PER_BATCH = 250_000
 
 _GEAR = mix(np.arange(256)).astype(np.uint16)
-
-# Above the hash stands how bad a place is for a cut: before white space is best, and inside a
-# character is worst.
-_PENALTY = (NOT_SPACE.astype(np.uint32) + (np.arange(256) >> 6 == 2)) << 16
 _NO_CUT = np.iinfo(np.uint32).max
 
 _DIGEST = ["digest_high", "digest_low"]
@@ -52,46 +55,89 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return sliding(gears, GEAR_BYTES, lambda left, right, shift: (left << shift) + right)
 
 
+def _least_of_a_window(ranks: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
+    """Whether each positive rank is the least of some window that crosses none of ``offsets``."""
+    margin = width - 1
+    least = window_minima(np.pad(ranks, (0, margin)), width)
+    crossing = np.minimum(np.diff(offsets), margin)
+    least[ranges(offsets[1:] - crossing, crossing)] = 0
+    # It is so if it equals the greatest of its windows' minima.
+    return ranks == ~window_minima(~np.pad(least, (margin, 0)), width)
+
+
+def _breaks(data: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Where consecutive stretches without white space are divided into words."""
+    ranks = gear_hashes(data).astype(np.uint32) + 1
+    inside_character, unfilled_hash = data >> 6 == 2, ranges(0, lengths) < GEAR_BYTES - 1
+    ranks[inside_character | unfilled_hash] = _NO_CUT
+    least = _least_of_a_window(ranks, offsets_of(lengths), UNSPACED_WINDOW)
+    chosen = np.flatnonzero(least & (ranks != _NO_CUT))
+    # Where a few bytes repeat over and over, every period ties. Those breaks are thinned out.
+    ties = run_bounds(ranks[chosen], owners_of(lengths)[chosen])
+    firsts, counts = ties[:-1], np.diff(ties)
+    periods = np.maximum(chosen.take(firsts + 1, mode="clip") - chosen[firsts], 1)
+    steps = np.maximum(UNSPACED_WINDOW // 2 // periods, 1)
+    return chosen[ranges(0, counts) % steps.repeat(counts) == 0]
+
+
+def word_ends(texts: Texts) -> np.ndarray:
+    """The place after each word of the texts, in order."""
+    starts, ends = texts.word_spans(NOT_SPACE)
+    long = ends - starts > LONGEST_WORD_BYTES
+    lengths = ends[long] - starts[long]
+    unspaced = ranges(starts[long], lengths)
+    breaks = unspaced[_breaks(texts.data[unspaced], lengths)]
+    return np.insert(ends, np.searchsorted(ends, breaks), breaks)
+
+
 @dataclass(frozen=True)
 class Chunker:
     """How texts are cut and compared.
 
-    Every ``window`` bytes hold a cut, and chunks are about half that long. Since short chunks
-    repeat by chance, a chunk's digest also covers the following chunks up to ``min_bytes``. So
-    a passage of ``GEAR_BYTES + 2 * window + min_bytes`` is found wherever it stands, and nothing
-    under ``min_bytes`` ever is.
+    Every ``window`` words hold a cut, and chunks are about half that long. Since short chunks
+    repeat by chance, a chunk's digest also covers the following chunks up to ``min_words``. So
+    a passage of ``min_words + 2 * window + 2`` words, 50 by default, is found wherever it stands
+    and however short its words are, and nothing under ``min_words`` ever is.
     """
 
-    window: int = 64
-    min_bytes: int = 112
-
-    def cuts(self, texts: Texts) -> np.ndarray:
-        """The places of all cuts, in order, with the starts and ends of the texts."""
-        rank = _PENALTY.take(texts.data) + gear_hashes(texts.data) + 1
-        rank[ranges(texts.offsets[:-1], np.minimum(texts.lengths, GEAR_BYTES - 1))] = _NO_CUT
-        margin = self.window - 1
-        least = window_minima(np.pad(rank, (0, margin)), self.window)
-        least[texts.overhanging(self.window)] = 0
-        # A place is the least of some window if it equals the greatest of its windows' minima.
-        chosen = np.flatnonzero(rank == ~window_minima(~np.pad(least, (margin, 0)), self.window))
-        # Where a few bytes repeat over and over, every period ties. Those cuts are thinned out.
-        ties = run_bounds(rank[chosen], texts.owners(chosen))
-        firsts, counts = ties[:-1], np.diff(ties)
-        periods = np.maximum(chosen.take(firsts + 1, mode="clip") - chosen[firsts], 1)
-        steps = np.maximum(self.window // 2 // periods, 1)
-        chosen = chosen[ranges(0, counts) % steps.repeat(counts) == 0]
+    window: int = 8
+    min_words: int = 32
+
+    def cuts(self, texts: Texts, ends: np.ndarray) -> np.ndarray:
+        """The cuts among the ``ends`` of words, in order, with the starts and ends of the texts."""
+        first_words = np.searchsorted(ends, texts.offsets, "right")
+        owners = owners_of(np.diff(first_words))
+        # What lies before the last two words is taken out of the hash again.
+        since = np.maximum(np.pad(ends, (2, 0))[:-2], texts.offsets[owners])
+        rolled = np.pad(gear_hashes(texts.data), (1, 0))
+        earlier = rolled[since].astype(np.int64) << np.minimum(ends - since, GEAR_BYTES)
+        ranks = (rolled[ends] - earlier.astype(np.uint16)).astype(np.uint32) + 1
+        is_last = np.roll(opens_run(owners), -1)
+        chosen = ends[_least_of_a_window(ranks, first_words, self.window) & ~is_last]
         cuts = np.sort(np.concatenate([chosen, texts.offsets]))
         return cuts[opens_run(cuts)]
 
+    def runs(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and ends of the shortest runs of chunks that have ``min_words`` words.
+
+        A text's last run is also given extended to the text's end, so a copy leaves no remnant.
+        """
+        ends = word_ends(texts)
+        cuts = self.cuts(texts, ends)
+        words_before = np.searchsorted(ends, cuts, "right")
+        text_ends = texts.offsets[texts.owners(cuts[:-1]) + 1]
+        wanted = words_before[:-1] + self.min_words
+        fits = wanted <= np.searchsorted(ends, text_ends, "right")
+        starts, text_ends = cuts[:-1][fits], text_ends[fits]
+        stops = cuts[np.searchsorted(words_before, wanted[fits])]
+        extended = np.roll(opens_run(text_ends), -1) & (stops < text_ends)
+        return np.append(starts, starts[extended]), np.append(stops, text_ends[extended])
+
     def chunks(self, block: pa.RecordBatch) -> pa.RecordBatch:
         """The 128-bit digest and the place of each chunk of a block of texts."""
         texts = Texts(block["text"])
-        cuts = self.cuts(texts)
-        owners = texts.owners(cuts[:-1])
-        fits = cuts[:-1] + self.min_bytes <= texts.offsets[owners + 1]
-        starts, owners = cuts[:-1][fits], owners[fits]
-        ends = cuts[np.searchsorted(cuts, starts + self.min_bytes)]
-        data = texts.data.tobytes()
+        starts, ends = self.runs(texts)
+        owners, data = texts.owners(starts), texts.data.tobytes()
         spans = zip(starts.tolist(), ends.tolist())
         digests = np.frombuffer(b"".join([xxh3_128_digest(data[a:b]) for a, b in spans]), np.int64)
         return pa.record_batch(
@@ -106,21 +152,41 @@ class Chunker:
         )
 
 
+def _sorted_by(chunks: pa.RecordBatch, names: list[str]) -> pa.RecordBatch:
+    return chunks.sort_by([(name, "ascending") for name in names], null_placement="at_end")
+
+
+def _opens(chunks: pa.RecordBatch, names: list[str]) -> np.ndarray:
+    """Whether each row differs from the one before it in the named columns."""
+    values = [pc.fill_null(chunks[name], 0).to_numpy() for name in names]
+    nulls = [chunks[name].is_null().to_numpy(zero_copy_only=False) for name in names]
+    return opens_run(*values, *nulls)
+
+
+def _merged(chunks: pa.RecordBatch) -> pa.RecordBatch:
+    """One row for each stretch of a text that the chunks cover."""
+    chunks = _sorted_by(chunks, _PLACE)
+    opens_text = _opens(chunks, ["doc_id", "text_hash"])
+    owners, starts, ends = merged_spans(
+        np.cumsum(opens_text) - 1, chunks["start"].to_numpy(), chunks["end"].to_numpy()
+    )
+    rows = chunks.filter(opens_text).take(owners).drop_columns(["start", "end"])
+    return rows.append_column("start", pa.array(starts)).append_column("end", pa.array(ends))
+
+
 def _settle_nearby(chunks: pa.RecordBatch) -> pa.RecordBatch:
-    """Mark the chunks that already have an earlier copy in their batch as ``repeated``.
+    """Merge the chunks that have an earlier copy in their batch, and mark them as ``repeated``.
 
     Only the others need to meet in the shuffle, so a common chunk gets there once per batch.
     """
     high = chunks["digest_high"].to_numpy()
     _, number, counts = np.unique(high, return_inverse=True, return_counts=True)
     alone = counts[number] == 1
-    order = [(name, "ascending") for name in _DIGEST + _PLACE]
-    shared = chunks.filter(~alone).sort_by(order, null_placement="at_end")
-    keys = [pc.fill_null(shared[name], 0).to_numpy() for name in _DIGEST + _PLACE]
-    distinct = opens_run(*keys, shared["doc_id"].is_null().to_numpy(zero_copy_only=False))
-    repeated = np.append(np.zeros(alone.sum(), bool), ~opens_run(*keys[: len(_DIGEST)])[distinct])
-    settled = pa.concat_batches([chunks.filter(alone), shared.filter(distinct)])
-    return settled.append_column("repeated", pa.array(repeated))
+    shared = _sorted_by(chunks.filter(~alone), _DIGEST + _PLACE)
+    first = _opens(shared, _DIGEST)
+    repeats = _merged(shared.filter(_opens(shared, _DIGEST + _PLACE) & ~first))
+    settled = pa.concat_batches([repeats, shared.filter(first), chunks.filter(alone)])
+    return settled.append_column("repeated", pa.array(np.arange(len(settled)) < len(repeats)))
 
 
 def remove_repeated_chunks(docs: DataFrame, chunker: Chunker = Chunker()) -> DataFrame:

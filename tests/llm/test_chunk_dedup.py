@@ -1,25 +1,39 @@
 """Content-defined chunking and the removal of repeated chunks."""
 
+import random
+
 import numpy as np
 import pyarrow as pa
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from haulsight.llm.arrays import mix
-from haulsight.llm.chunk_dedup import Chunker, gear_hashes, remove_repeated_chunks
+from haulsight.llm.chunk_dedup import Chunker, gear_hashes, remove_repeated_chunks, word_ends
 from haulsight.llm.texts import Texts
 from tests.llm.corpora import documents, edited, prose
 from tests.support import assert_rows
 
 
 def cuts_of(*texts):
-    return Chunker().cuts(Texts(pa.array(texts))).tolist()
+    column = Texts(pa.array(texts))
+    return Chunker().cuts(column, word_ends(column)).tolist()
+
+
+def runs_of(text):
+    cuts, ends = cuts_of(text), word_ends(Texts(pa.array([text]))).tolist()
+    runs = []
+    for start in cuts:
+        if enough := [end for end in ends if end > start][Chunker().min_words - 1 :]:
+            runs.append((start, next(cut for cut in cuts if cut >= enough[0])))
+    return sorted({*runs, *((start, cuts[-1]) for start, _ in runs[-1:])})
 
 
 def one_text_at_a_time(texts):
     seen = set()
     for number, text in enumerate(texts):
-        data, cuts, removed = text.encode(), cuts_of(text), set()
-        for start in cuts:
-            end = next((cut for cut in cuts if cut >= start + Chunker().min_bytes), start)
+        data, removed = text.encode(), set()
+        for start, end in runs_of(text):
             if data[start:end] in seen:
                 removed.update(range(start, end))
             seen.add(data[start:end])
@@ -27,6 +41,12 @@ def one_text_at_a_time(texts):
         yield number, len(data), len(removed), kept.decode()
 
 
+def spaced_words(fewest, most):
+    word = st.text("abé", min_size=1, max_size=2) | st.text("xy日", min_size=20, max_size=50)
+    spaced = st.tuples(word, st.sampled_from([" ", "\n", "  "])).map("".join)
+    return st.lists(spaced, min_size=fewest, max_size=most).map("".join)
+
+
 def test_the_hash_equals_rolling_byte_by_byte():
     data = np.frombuffer(prose(50, 1).encode(), np.uint8)
     rolled = [0]
@@ -35,31 +55,67 @@ def test_the_hash_equals_rolling_byte_by_byte():
     assert gear_hashes(data).tolist() == rolled[1:]
 
 
-def test_cuts_depend_only_on_the_bytes_around_them():
+def test_cuts_depend_only_on_the_words_around_them():
     text = prose(500, 1)
-    far = [cut for cut in cuts_of(text) if cut > 80]
-    assert [cut - 9 for cut in cuts_of("inserted " + text) if cut > 89] == far
+    near = len(" ".join(text.split()[:10]).encode())
+    far = [cut for cut in cuts_of(text) if cut > near]
+    assert [cut - 9 for cut in cuts_of("inserted " + text) if cut > near + 9] == far
     assert [cut - 100 for cut in cuts_of("a b " * 25, text) if cut >= 100] == cuts_of(text)
-    assert max(np.diff(far)) <= 64
+    assert max(len(text.encode()[a:b].split()) for a, b in zip(far, far[1:])) <= 8
+
+
+@settings(deadline=None, database=None, max_examples=200)
+@given(spaced_words(50, 50), st.tuples(*[spaced_words(0, 12)] * 4))
+def test_texts_with_any_fifty_words_in_common_share_a_run(passage, around):
+    texts = Texts(pa.array([around[0] + passage + around[1], around[2] + passage + around[3]]))
+    held = [set(), set()]
+    for start, end in zip(*Chunker().runs(texts)):
+        held[texts.owners(start)].add(texts.data[start:end].tobytes())
+    assert held[0] & held[1]
 
 
 def test_removal_equals_reading_the_texts_in_order(spark):
     passage, chinese = prose(70, "passage"), "".join(map(chr, range(0x4E00, 0x4F00)))
     texts = [f"{prose(n, n)} {passage} {prose(20, -n)}" for n in range(1, 60)]
     texts += [edited(prose(300, "copy"), n, n) for n in range(6)]
-    texts += [prose(80, "twice") * 2, chinese, "x" + chinese[7:200], "a" * 5000]
+    texts += [prose(80, "twice") * 2, chinese, "x" + chinese[7:200], "a" * 5000, "no " * 900]
     result = remove_repeated_chunks(documents(spark, enumerate(texts)))
     assert_rows(result.drop("spans"), one_text_at_a_time(texts))
 
 
-def test_long_passages_go_and_short_ones_stay(spark):
-    long = [prose(80, n).encode()[:256].decode(errors="ignore") for n in range(200)]
-    short = [prose(40, -n).encode()[:100].decode(errors="ignore") for n in range(1, 201)]
-    texts = [f"{n:x>60} {part} {n:y<60}" for n, part in enumerate(long + short + short + long)]
+@pytest.mark.parametrize("letters", [1, 5, 14])
+def test_long_passages_go_and_short_ones_stay(spark, letters):
+    pick = random.Random(letters)
+
+    def passage(count):
+        return " ".join("".join(pick.choices("abcdefghé", k=letters)) for _ in range(count))
+
+    long, short = [passage(50) for _ in range(200)], [passage(31) for _ in range(200)]
+    parts = enumerate(long + short + short + long)
+    texts = [f"{prose(n % 20, n)} <{n}> {part} <{n}> {prose(n % 13, -n)}" for n, part in parts]
     result = remove_repeated_chunks(documents(spark, enumerate(texts)))
     assert_rows(result.where("n_removed > 0").select("doc_id"), [(n,) for n in range(600, 800)])
 
 
+def test_passages_without_spaces_go_and_a_ruled_line_stays(spark):
+    pick = random.Random(1)
+
+    def chinese(count):
+        return "".join(map(chr, pick.choices(range(0x4E00, 0x5A00), k=count)))
+
+    passages = [chinese(160) for _ in range(100)]
+    texts = [chinese(n % 30) + passage + chinese(9) for n, passage in enumerate(passages * 2)]
+    texts += [f"{prose(40, n)} {'=' * 80} {prose(40, -n)}" for n in range(1, 20)]
+    result = remove_repeated_chunks(documents(spark, enumerate(texts)))
+    assert_rows(result.where("n_removed > 0").select("doc_id"), [(n,) for n in range(100, 200)])
+
+
+def test_nothing_remains_of_a_copy(spark):
+    texts = [prose(count, count) + "\n" * (count % 3) for count in range(32, 132)]
+    result = remove_repeated_chunks(documents(spark, enumerate(texts * 2)))
+    assert_rows(result.select("doc_id", "text"), enumerate(texts + [""] * 100))
+
+
 def test_odd_rows(spark):
     long = prose(150_000, "long")
     size = len(long.encode())

@@ -96,7 +96,7 @@ def test_repeated_chunks_catch_long_passages_and_spare_original_texts(spark, sam
                 yield doc_id
 
     cut = queries.repeated_chunks(spark, sample_dir).where("n_removed > 0")
-    assert set(has_earlier(51)) <= {n for (n,) in rows_of(cut, "doc_id")} <= set(has_earlier(10))
+    assert set(has_earlier(50)) <= {n for (n,) in rows_of(cut, "doc_id")} <= set(has_earlier(25))
 
 
 @pytest.mark.parametrize(
