@@ -18,6 +18,7 @@ from haulsight.plans.feed import kpis, quality, state
 from haulsight.plans.pages import records
 from haulsight.session import tasks_for
 from haulsight.sources import files
+from haulsight.sources.outputs import publish_partitions
 from haulsight.sources.quarantine import receive_load
 from haulsight.sources.scratch import materialize, scratch_scope
 from haulsight.sources.stores import LoadTable, MergeTable
@@ -123,19 +124,13 @@ def merge_pages(
     return _apply_new_loads(CARRIER_PAGES, source, output, current, apply, file_format, splittable)
 
 
-def _replace_partitions(df: DataFrame, folder: str, *partition_by: str) -> None:
-    """Write only the partitions that ``df`` has rows for."""
-    writer = df.write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(folder, mode="overwrite", partitionBy=list(partition_by))
-
-
 def _restate(spark: SparkSession, output: str, days: list[date], tasks: int) -> None:
     folders = [f"{output}/clean/feed_date={day}" for day in days]
     reader = spark.read.schema(f"{RAW_SHIPMENTS.schema}, load string")
     stored = reader.option("basePath", f"{output}/clean").parquet(*folders)
     summaries = kpis.carrier_kpis(quality.with_types(stored), per=["feed_date"])
     by_day = summaries.repartition(min(len(days), tasks), "feed_date")
-    _replace_partitions(by_day, f"{output}/summaries", "feed_date")
+    publish_partitions(by_day, f"{output}/summaries", "feed_date")
 
 
 def daily_close(
@@ -162,8 +157,8 @@ def daily_close(
         by_day = raw.repartitionByRange(tasks, "feed_date", "line_id")
         tagged = materialize(quality.tag_rejections(by_day, as_of))
         clean, rejected = quality.split_rows(tagged.withColumn("load", F.lit(name)))
-        _replace_partitions(clean, f"{output}/clean", "feed_date", "load")
-        _replace_partitions(rejected, f"{output}/rejected", "feed_date", "load")
+        publish_partitions(clean, f"{output}/clean", "feed_date", "load")
+        publish_partitions(rejected, f"{output}/rejected", "feed_date", "load")
         days = [row.feed_date for row in clean.select("feed_date").distinct().collect()]
         if days:
             _restate(spark, output, days, tasks)

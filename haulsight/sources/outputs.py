@@ -14,9 +14,22 @@ from haulsight.sources.formats import write_files
 REPLACED = "_replaced"
 
 
+def _subfolders(spark: SparkSession, folder: str, depth: int) -> list[str]:
+    """The paths that lie ``depth`` levels inside a folder, each starting with a slash."""
+    paths = [""]
+    for _ in range(depth):
+        paths = [f"{up}/{name}" for up in paths for name in files.list_names(spark, folder + up)]
+    return paths
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    files.make_folder(spark, target.rpartition("/")[0])
+    files.rename(spark, source, target)
+
+
 @contextmanager
-def staged(spark: SparkSession, output: str) -> Iterator[str]:
-    """A new folder whose subfolders take their places in ``output`` if the block succeeds.
+def staged(spark: SparkSession, output: str, depth: int = 1) -> Iterator[str]:
+    """A new folder whose subfolders at ``depth`` take their places in ``output`` on success.
 
     Until then ``output`` is untouched, so a failed run leaves the earlier outputs readable. They
     are not deleted afterwards either, but kept under ``REPLACED``.
@@ -25,11 +38,10 @@ def staged(spark: SparkSession, output: str) -> Iterator[str]:
     staging, archive = f"{output}/_staging-{run}", f"{output}/{REPLACED}/{run}"
     try:
         yield staging
-        for name in files.list_names(spark, staging):
-            if files.exists(spark, f"{output}/{name}"):
-                files.make_folder(spark, archive)
-                files.rename(spark, f"{output}/{name}", f"{archive}/{name}")
-            files.rename(spark, f"{staging}/{name}", f"{output}/{name}")
+        for path in _subfolders(spark, staging, depth):
+            if files.exists(spark, output + path):
+                _move(spark, output + path, archive + path)
+            _move(spark, staging + path, output + path)
     finally:
         system, location = files.resolve(spark, staging)
         system.delete(location, True)
@@ -43,3 +55,9 @@ def publish(spark: SparkSession, output: str, **formats: Mapping[str, DataFrame]
             for file_format, tables in formats.items()
             for name, table in tables.items()
         }
+
+
+def publish_partitions(df: DataFrame, folder: str, *partition_by: str) -> None:
+    """Replace only those partitions of a Parquet table that ``df`` has rows for."""
+    with staged(df.sparkSession, folder, len(partition_by)) as staging:
+        df.write.parquet(staging, partitionBy=list(partition_by))

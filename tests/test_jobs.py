@@ -175,6 +175,17 @@ def test_the_daily_close_resumes_and_restates_only_touched_days(spark, tmp_path)
     assert stored(spark, output / "rejected", "line_id") == [(4,)]
 
 
+def test_the_daily_close_keeps_the_summaries_that_it_restates(spark, tmp_path):
+    loads, output = tmp_path / "loads", tmp_path / "close"
+    for line_id, name in enumerate(["first load", "second = 100%"]):
+        write_table(loads / name, tables.RAW_SHIPMENTS, [feed_row(line_id, day=1)])
+        incremental.daily_close(spark, str(loads), str(output), AS_OF, "parquet")
+
+    (replaced,) = (output / "summaries" / "_replaced").iterdir()
+    assert stored(spark, replaced, "total_shipments") == [(1,)]
+    assert stored(spark, output / "summaries", "total_shipments") == [(2,)]
+
+
 def test_an_interrupted_upsert_keeps_the_old_table_and_then_completes(spark, tmp_path):
     loads, output = tmp_path / "loads", str(tmp_path / "state")
     current = incremental.current_shipments(spark, output)
