@@ -4,8 +4,9 @@ Items and overlapping passages of every document are projected into a latent sem
 Passages whose cosine with an item is high enough are candidates, and are then checked word by
 word: for the item's informative words, for their order, and for its answer.
 
-The benchmark is searched in blocks of bounded size, each with a space of its own. Documents are
-searched where they are read, and no text is shuffled.
+The benchmark is searched in blocks of bounded size, each with a space of its own. Words are counted
+and passages sampled once for all blocks, so a block costs one scan. Documents are searched where
+they are read, and no text is shuffled.
 """
 
 from collections.abc import Iterator, Sequence
@@ -18,11 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulsight.llm.arrays import offsets_of
+from haulsight.llm.arrays import list_array, offsets_of, ranges
 from haulsight.llm.latent import STRIDE, Vocabulary, folded_words, project, randomised_svd
 from haulsight.llm.texts import row_key, text_blocks, valid_text
 from haulsight.operators.skew import salted_join
-from haulsight.sources.scratch import keeps_only_result, materialize
+from haulsight.sources.scratch import materialize, scratch_path, scratch_scope
 
 # A longer item is searched as several pieces, so that a passage can hold much of each.
 PIECE_WORDS = 4 * STRIDE
@@ -88,10 +89,14 @@ def common_subsequence(pattern: Sequence, text: Sequence) -> int:
     return len(pattern) - row.bit_count()
 
 
-def _pieces(benchmark: DataFrame, answer: str | None, min_words: int) -> Iterator[Piece]:
+def _items(benchmark: DataFrame, answer: str | None) -> DataFrame:
     stated = F.make_valid_utf8(F.col(answer).cast("string")) if answer else F.lit("")
-    items = benchmark.select(F.col("item_id").cast("bigint"), valid_text(), stated.alias("answer"))
-    for item_id, *texts in items.distinct().orderBy(*items.columns).toLocalIterator():
+    item_id = F.col("item_id").cast("bigint")
+    return benchmark.select(item_id, valid_text(), stated.alias("answer")).distinct()
+
+
+def _pieces(items: DataFrame, min_words: int) -> Iterator[Piece]:
+    for item_id, *texts in items.toLocalIterator():
         hashes, counts = folded_words(pa.array(texts, pa.string()))
         words, answer_words = np.split(hashes, counts[:1])
         if len(words) >= min_words:
@@ -106,20 +111,29 @@ def _tf_idf(terms: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return distinct.astype(np.int32), weights / np.linalg.norm(weights)
 
 
-def _sampled_passages(docs: DataFrame, vocabulary: Vocabulary, idf: np.ndarray, count: int):
-    """The TF-IDF row of one passage from each of about ``count`` distinct documents."""
+def _sampled_passages(docs: DataFrame, count: int) -> DataFrame:
+    """The hashed ``words`` of one passage from each of about ``count`` distinct documents."""
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             words, counts = folded_words(block["text"])
-            texts = np.split(vocabulary.terms(words), offsets_of(counts)[1:-1])
-            starts = (block["draw"].to_numpy() >> 32) % np.maximum(counts - 2 * STRIDE, 1)
-            rows = [_tf_idf(text[start:][: 2 * STRIDE], idf) for text, start in zip(texts, starts)]
-            yield pa.record_batch(list(map(pa.array, zip(*rows))), ["terms", "weights"])
+            skipped = (block["draw"].to_numpy() >> 32) % np.maximum(counts - 2 * STRIDE, 1)
+            sizes = np.minimum(counts, 2 * STRIDE)
+            picked = words[ranges(offsets_of(counts)[:-1] + skipped, sizes)]
+            yield pa.record_batch({"words": list_array(picked, offsets_of(sizes))})
 
     drawn = docs.select("text", F.xxhash64("key").alias("draw"))
     chosen = drawn.where(F.col("draw") % (docs.count() // count + 1) == 0)
-    return chosen.mapInArrow(pick, _ROWS).distinct()
+    return chosen.mapInArrow(pick, "words array<bigint>").distinct()
+
+
+class _Corpus(NamedTuple):
+    """The ``texts``, the ``idf`` of the whole benchmark's words, and a sample of ``passages``."""
+
+    texts: DataFrame
+    vocabulary: Vocabulary
+    idf: np.ndarray
+    passages: DataFrame
 
 
 @dataclass(frozen=True)
@@ -166,16 +180,22 @@ class _Index:
         return (coverage, in_order, answered) if in_order >= needed else None
 
 
-def _fit_index(texts: DataFrame, pieces: list[Piece], search: LeakSearch) -> _Index:
-    vocabulary = Vocabulary.of(np.concatenate([piece.words for piece in pieces]))
-    idf = vocabulary.inverse_frequencies(texts)
+def _fit_index(corpus: _Corpus, pieces: list[Piece], search: LeakSearch) -> _Index:
+    vocabulary = Vocabulary.of(piece.words for piece in pieces)
+    idf = corpus.idf[vocabulary.terms_in(corpus.vocabulary)]
     rows = [_tf_idf(vocabulary.terms(piece.words), idf) for piece in pieces]
 
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            terms = (vocabulary.terms(words.values.to_numpy()) for words in batch["words"])
+            columns = zip(*(_tf_idf(passage, idf) for passage in terms))
+            yield pa.record_batch(list(map(pa.array, columns)), ["terms", "weights"])
+
     # The pieces together weigh as much as the passages, so that the space tells them apart.
     boost = max(search.sample_passages / len(pieces), 1) ** 0.5
     own = pa.table({"terms": [t for t, _ in rows], "weights": [boost * w for _, w in rows]})
-    passages = _sampled_passages(texts, vocabulary, idf, search.sample_passages)
-    matrix = materialize(passages.union(texts.sparkSession.createDataFrame(own).coalesce(1)))
+    passages = corpus.passages.mapInArrow(weigh, _ROWS)
+    matrix = materialize(passages.union(passages.sparkSession.createDataFrame(own).coalesce(1)))
     basis = randomised_svd(matrix, vocabulary.size, search.rank)[1]
 
     # Dividing by the part of a piece that the space keeps makes its cosine with itself 1.
@@ -185,21 +205,29 @@ def _fit_index(texts: DataFrame, pieces: list[Piece], search: LeakSearch) -> _In
     return _Index(search, pieces, vocabulary, idf, term_vectors, queries.astype(np.float32))
 
 
-@keeps_only_result
-def _search_block(texts: DataFrame, pieces: list[Piece], search: LeakSearch) -> DataFrame:
-    index = _fit_index(texts, pieces, search)
-    return texts.mapInArrow(lambda batches: map(index.matches, text_blocks(batches)), _MATCHES)
+def _search_block(corpus: _Corpus, pieces: list[Piece], search: LeakSearch) -> DataFrame:
+    with scratch_scope(corpus.texts.sparkSession):
+        index = _fit_index(corpus, pieces, search)
+    return corpus.texts.mapInArrow(lambda rows: map(index.matches, text_blocks(rows)), _MATCHES)
 
 
 def _matches(
     docs: DataFrame, benchmark: DataFrame, search: LeakSearch, answer: str | None
 ) -> DataFrame:
-    texts = docs.select(row_key(), valid_text())
-    pieces = _pieces(benchmark, answer, search.min_words)
-    matches = docs.sparkSession.createDataFrame([], _MATCHES).limit(0)
-    while block := list(islice(pieces, search.block_pieces)):
-        matches = matches.union(_search_block(texts, block, search))
-    return matches
+    """The stored matches of all blocks, as one table however many blocks there are."""
+    spark, texts = docs.sparkSession, docs.select(row_key(), valid_text())
+    folder = scratch_path(spark, "matches")
+    with scratch_scope(spark):
+        items = materialize(_items(benchmark, answer))
+        vocabulary = Vocabulary.of(piece.words for piece in _pieces(items, search.min_words))
+        if not vocabulary.term_of.any():
+            return spark.createDataFrame([], _MATCHES).limit(0)
+        passages = materialize(_sampled_passages(texts, search.sample_passages))
+        corpus = _Corpus(texts, vocabulary, vocabulary.inverse_frequencies(texts), passages)
+        pieces = _pieces(items.orderBy(*items.columns), search.min_words)
+        while block := list(islice(pieces, search.block_pieces)):
+            _search_block(corpus, block, search).write.parquet(folder, mode="append")
+    return spark.read.schema(_MATCHES).parquet(folder)
 
 
 def find_leaks(

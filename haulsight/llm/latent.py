@@ -1,6 +1,6 @@
 """A latent semantic space for passages: TF-IDF rows and their randomised SVD."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
@@ -49,12 +49,19 @@ class Vocabulary:
     size: int
 
     @classmethod
-    def of(cls, words: np.ndarray) -> Self:
-        """The vocabulary of some hashed words."""
-        buckets = np.unique(words % 2**HASH_BITS)
-        term_of = np.zeros(2**HASH_BITS, np.min_scalar_type(len(buckets)))
-        term_of[buckets] = np.arange(len(buckets)) + 1
-        return cls(term_of, len(buckets) + 1)
+    def of(cls, texts: Iterable[np.ndarray]) -> Self:
+        """The vocabulary of any number of texts, each given as its hashed words."""
+        known = np.zeros(2**HASH_BITS, bool)
+        for words in texts:
+            known[words % 2**HASH_BITS] = True
+        count = int(known.sum())
+        term_of = np.zeros(2**HASH_BITS, np.min_scalar_type(count))
+        term_of[known] = np.arange(count) + 1
+        return cls(term_of, count + 1)
+
+    def terms_in(self, larger: Self) -> np.ndarray:
+        """The number that each term has in a vocabulary with more words."""
+        return np.append(0, larger.term_of[self.term_of > 0])
 
     def terms(self, words: np.ndarray) -> np.ndarray:
         """The term of each hashed word."""

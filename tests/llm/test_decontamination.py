@@ -12,6 +12,7 @@ from haulsight.llm.decontamination import (
     find_leaks,
 )
 from haulsight.llm.latent import randomised_svd
+from tests.events import Executions
 from tests.llm.corpora import cluttered, documents, edited, prose, words
 from tests.support import assert_rows, frame
 
@@ -73,6 +74,15 @@ def test_recall_against_checking_every_passage(spark):
     assert found <= everything and len(found) >= 0.95 * len(everything) > 50
 
 
+def test_a_block_of_the_benchmark_costs_one_scan_of_the_texts(spark, tmp_path):
+    documents(spark, enumerate(ITEMS[:3])).write.parquet(str(tmp_path / "corpus"))
+    docs = spark.read.parquet(str(tmp_path / "corpus"))
+    ran = Executions(spark)
+    drop_contaminated(docs, benchmark(spark, enumerate(ITEMS[:3])), LeakSearch(block_pieces=1))
+    scans = [node for node in ran.plan_nodes() if node.startswith("FileScan")]
+    assert sum("text#" in scan and "item_id#" not in scan for scan in scans) == 2 + 3
+
+
 def test_a_reordered_item_counts_only_with_its_answer(spark):
     clauses = [" ".join(words(8, n)) for n in range(3)]
     reordered = " ".join(reversed(clauses))
