@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulsight.llm.arrays import binary_array, offsets_of, rebatched
+from haulsight.llm.arrays import binary_array, offsets_of, opens_run, rebatched
 from haulsight.llm.candidates import surely_reached, trials_needed
 from haulsight.llm.components import join_roots
 from haulsight.llm.texts import Texts
@@ -76,6 +76,10 @@ class Forest:
         differs = np.pad(paths[1:] != paths[:-1], ((0, 0), (0, 1)), constant_values=True)
         return differs.argmax(axis=1).astype(np.int16) - TREE_BYTES
 
+    def _regions(self, rows: pa.RecordBatch) -> np.ndarray:
+        """A number for each of the sorted rows, equal for those that share ``min_depth`` levels."""
+        return offsets_of(self._shared_depths(rows) < self.min_depth)
+
     def _candidates(self, rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The pairs of sorted rows in which one is among the other's longest-prefix neighbours."""
         adjacent = self._shared_depths(rows)
@@ -91,15 +95,27 @@ class Forest:
             yield left, left + gap
 
     def links(self, rows: pa.RecordBatch) -> pa.RecordBatch:
-        """Stars over the candidates whose sketches agree as well as those of a true pair must."""
+        """Stars over the candidates whose sketches agree as well as those of a true pair must.
+
+        The members of a tight crowd are each other's nearest neighbours, and see nothing beyond
+        it. So every run of linked rows shrinks to its two ends, which then ascend further.
+        """
         agreeing = self.threshold + (1 - self.threshold) / 4
         most_differing = SKETCH_VALUES - surely_reached(SKETCH_VALUES, agreeing, self.miss_rate)
         sketches = _matrix(rows["sketch"]).copy().view(np.uint64).reshape(len(rows), 2, -1)
+        region = self._regions(rows)
         roots = each = np.arange(len(rows))
-        for left, right in self._candidates(rows):
-            differing = np.bitwise_or.reduce(sketches[left] ^ sketches[right], axis=1)
-            likely = np.bitwise_count(differing).sum(axis=1) <= most_differing
-            roots = join_roots(roots, left[likely], right[likely])
+        searching = each[np.bincount(region)[region] > 1]
+        while len(searching):
+            for pair in self._candidates(rows.take(searching)):
+                left, right = map(searching.take, pair)
+                differing = np.bitwise_or.reduce(sketches[left] ^ sketches[right], axis=1)
+                likely = np.bitwise_count(differing).sum(axis=1) <= most_differing
+                roots = join_roots(roots, left[likely], right[likely])
+            opens = opens_run(roots[searching])
+            if (at_an_end := opens | np.roll(opens, -1)).all():
+                break
+            searching = searching[at_an_end]
         nodes = rows["src"].to_numpy()
         return pa.record_batch({"src": nodes, "dst": nodes[roots]}).filter(roots != each)
 
@@ -109,7 +125,7 @@ class Forest:
             links = self.links(rows)
             absent = pa.nulls(len(links), pa.binary())
             yield links.append_column("path", absent).append_column("sketch", absent)
-            region = offsets_of(self._shared_depths(rows) < self.min_depth)
+            region = self._regions(rows)
             near_start = np.arange(len(rows)) < self.neighbours
             near_end = near_start[::-1]
             seam = rows.filter(near_start & (region == 0) | near_end & (region == region[-1]))
