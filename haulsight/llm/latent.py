@@ -20,10 +20,17 @@ HASH_BITS = 21
 
 STRIDES_PER_STEP = 32
 
+# A Chinese character, which is kept, or any space, punctuation or symbol beyond ASCII.
+_SETS_WORDS_APART = r"(\p{Han})|[^\x00-\x7F\pL\pM\pN]"
+
 
 def folded_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed words of texts, without case or ASCII punctuation, and how many each text has."""
-    hashes, counts = Texts(pc.utf8_lower(column)).words(LETTER_OR_DIGIT)
+    """The hashed words of texts, without case or punctuation, and how many each text has.
+
+    Chinese and Japanese are written without spaces, so each Chinese character is a word.
+    """
+    spaced = pc.replace_substring_regex(pc.utf8_lower(column), _SETS_WORDS_APART, r" \1 ")
+    hashes, counts = Texts(spaced).words(LETTER_OR_DIGIT)
     return hashes.view(np.int64), counts
 
 

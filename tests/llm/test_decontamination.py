@@ -67,6 +67,19 @@ def test_copies_and_rewordings_are_found_and_nothing_else(spark, search):
     assert pairs(leaks) == {(n, n % len(ITEMS)) for n in range(360)}
 
 
+def test_typography_and_scripts_without_spaces_hide_nothing(spark):
+    random = np.random.default_rng(1)
+
+    def chinese(count):
+        return "".join(map(chr, random.integers(0x4E00, 0x5A00, count)))
+
+    question = f"{chinese(12)}，{chinese(14)}？"
+    typeset = "\N{NO-BREAK SPACE}".join(f"“{word}”" for word in ITEMS[0].split())
+    texts = [chinese(70) + question + chinese(50), inside(typeset, 5), chinese(2000)]
+    items = benchmark(spark, enumerate([question, ITEMS[0]]))
+    assert pairs(find_leaks(documents(spark, enumerate(texts)), items)) == {(0, 0), (1, 1)}
+
+
 def test_recall_against_checking_every_passage(spark):
     texts = [inside(edited(item, item.count(" ") * 2 // 5, n), n) for n, item in enumerate(ITEMS)]
     tables = documents(spark, enumerate(texts)), benchmark(spark, enumerate(ITEMS))
