@@ -3,7 +3,8 @@
 A tree is one distributed sort of the sets by a path of MinHash values. Sets that share a long
 prefix end up side by side, and each takes those with the longest common prefix as candidates. The
 depth at which it stops adapts to its region, so a crowded region costs no more per set than a
-sparse one, and the sort spreads it over many tasks.
+sparse one, and the sort spreads it over many tasks. In such a region a pair may stand too far
+apart to meet, so its sets are also marked for an exact search.
 """
 
 from collections.abc import Iterator
@@ -94,11 +95,19 @@ class Forest:
             left = np.flatnonzero(shared[:-gap] >= np.minimum(depth[:-gap], depth[gap:]))
             yield left, left + gap
 
+    def _overflowing(self, region: np.ndarray, roots: np.ndarray) -> np.ndarray:
+        """Whether each row's region fills the quota of neighbours, and may hold unlinked rows."""
+        unsettled = np.bincount(region, opens_run(region, roots)) > 1
+        # The first and the last region may go on outside these rows.
+        unsettled[[0, -1]] = True
+        return (unsettled & (np.bincount(region) >= self.neighbours))[region]
+
     def links(self, rows: pa.RecordBatch) -> pa.RecordBatch:
         """Stars over the candidates whose sketches agree as well as those of a true pair must.
 
         The members of a tight crowd are each other's nearest neighbours, and see nothing beyond
         it. So every run of linked rows shrinks to its two ends, which then ascend further.
+        A row that may still have missed a partner in its region is also linked to itself.
         """
         agreeing = self.threshold + (1 - self.threshold) / 4
         most_differing = SKETCH_VALUES - surely_reached(SKETCH_VALUES, agreeing, self.miss_rate)
@@ -117,7 +126,9 @@ class Forest:
                 break
             searching = searching[at_an_end]
         nodes = rows["src"].to_numpy()
-        return pa.record_batch({"src": nodes, "dst": nodes[roots]}).filter(roots != each)
+        stars = pa.record_batch({"src": nodes, "dst": nodes[roots]}).filter(roots != each)
+        marked = nodes[self._overflowing(region, roots)]
+        return pa.concat_batches([stars, pa.record_batch({"src": marked, "dst": marked})])
 
     def walk(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The links in each stretch of sorted rows, and the rows whose region may go on outside."""
@@ -135,7 +146,8 @@ class Forest:
 def likely_links(sets: DataFrame, forest: Forest) -> DataFrame:
     """Stored ``src, dst`` links that connect the likely pairs among ``node, signature`` rows.
 
-    There is at most one link per set and tree, apart from the seams. Those are the few rows
+    A link from a set to itself marks it as standing in a region too crowded to try all pairs.
+    There is at most one other link per set and tree, apart from the seams. Those are the few rows
     at the ends of each task's stretch, which are brought together in a second step.
     """
     paths = [

@@ -1,8 +1,9 @@
 """Near-duplicate documents by word shingles.
 
 Equal shingle sets become one node. An LSH forest joins likely pairs of nodes into neighbourhoods,
-and only their members' full sets are shuffled, to be compared exactly. What comes out of a task
-is one link per member, never one per pair.
+and where its regions overflow, nodes are also joined by their rarest shingles. The full sets of a
+neighbourhood's members are compared exactly. What comes out of a task is one link per member,
+never one per pair.
 """
 
 from dataclasses import dataclass
@@ -48,6 +49,11 @@ class ShingleSearch:
     block_sets: int = 1000
     block_shingles: int = 1_000_000
 
+    @property
+    def ratio(self) -> tuple[int, int]:
+        """The threshold as a numerator and a denominator."""
+        return Fraction(self.forest.threshold).limit_denominator().as_integer_ratio()
+
     def _sets(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The sorted, distinct 64-bit shingle hashes of each text, joined, and their numbers."""
         words, counts = Texts(pc.ascii_lower(column)).words(NOT_SPACE)
@@ -104,7 +110,7 @@ class ShingleSearch:
             np.add(common, holds @ holds.T, out=common, casting="unsafe")
 
         # common / (size + size - common) >= part / whole, in integers.
-        part, whole = Fraction(self.forest.threshold).limit_denominator().as_integer_ratio()
+        part, whole = self.ratio
         common *= part + whole
         common -= part * sizes.astype(np.int64)
         left, right = np.nonzero(np.triu(common >= part * sizes.astype(np.int64)[:, None], 1))
@@ -118,22 +124,59 @@ class ShingleSearch:
         return pairs.applyInArrow(lambda members: self.link(members), "src bigint, dst bigint")
 
 
-def _members(docs: DataFrame, nodes: DataFrame, search: ShingleSearch) -> DataFrame:
-    """The nodes that have candidates, with their sets, ``neighbourhood`` and its ``blocks``."""
-    found = connected_components(likely_links(nodes, search.forest)).toDF("node", "neighbourhood")
-    members = materialize(found.join(nodes.select("node", "key", "n_shingles"), "node"))
-    sizes = members.groupBy("neighbourhood").agg(
-        F.ceil(F.sum(search.load())).alias("blocks"), F.min("n_shingles").alias("smallest")
-    )
-    texts = docs.select(row_key(), "text")
+def _with_sets(docs: DataFrame, nodes: DataFrame, search: ShingleSearch) -> DataFrame:
+    """The rows of ``nodes`` with their ``shingles`` in place of their ``key``."""
     return (
-        texts.join(salted_join(members, sizes, ["neighbourhood"], "inner"), "key")
+        docs.select(row_key(), "text")
+        .join(nodes, "key")
         .dropDuplicates(["node"])
         .withColumn("shingles", search.shingles("text"))
         .drop("key", "text")
     )
 
 
+@keeps_only_result
+def _prefix_links(docs: DataFrame, nodes: DataFrame, search: ShingleSearch) -> DataFrame:
+    """``src, dst`` links that connect every pair of ``nodes`` that reaches the threshold.
+
+    With all shingles ordered by rarity, the first one that such a pair shares is followed in both
+    sets by the others that it must share. So only the prefixes before that many need to meet
+    (Bayardo, Ma and Srikant, WWW 2007), and a common passage links no sets with much beside it.
+    """
+    sets = materialize(_with_sets(docs, nodes, search))
+    held = sets.select("node", "n_shingles", F.explode("shingles").alias("shingle"))
+    shared = materialize(held.groupBy("shingle").count().where(F.col("count") > 1))
+    by_rarity = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
+    part, whole = search.ratio
+    needed = F.ceil(F.col("n_shingles") * part / whole).cast("int")
+    length = F.greatest(F.size("shared") - needed + 1, F.lit(0))
+    prefixes = materialize(
+        salted_join(held, shared, ["shingle"], "inner")
+        .groupBy("node", "n_shingles")
+        .agg(by_rarity.alias("shared"))
+        .select("node", F.explode(F.slice("shared", 1, length)).alias("shingle"))
+    )
+    firsts = prefixes.groupBy("shingle").agg(F.min("node").alias("dst"))
+    links = salted_join(prefixes, firsts, ["shingle"], "inner").where("node != dst")
+    return links.select(F.col("node").alias("src"), "dst").distinct()
+
+
+def _members(docs: DataFrame, nodes: DataFrame, search: ShingleSearch) -> DataFrame:
+    """The nodes that have candidates, with their sets, ``neighbourhood`` and its ``blocks``."""
+    likely, sized = likely_links(nodes, search.forest), nodes.select("node", "key", "n_shingles")
+    marked = likely.where("src = dst").select(F.col("src").alias("node")).distinct()
+    overflow, totals = materialize_measured(sized.join(marked, "node"), nodes=F.count("*"))
+    links = likely.where("src != dst")
+    if totals["nodes"]:
+        links = links.union(_prefix_links(docs, overflow, search))
+    found = connected_components(links).toDF("node", "neighbourhood")
+    members = materialize(found.join(sized, "node"))
+    sizes = members.groupBy("neighbourhood").agg(
+        F.ceil(F.sum(search.load())).alias("blocks"), F.min("n_shingles").alias("smallest")
+    )
+    return _with_sets(docs, salted_join(members, sizes, ["neighbourhood"], "inner"), search)
+
+
 def _can_have_partner(crowds: DataFrame, threshold: float) -> DataFrame:
     """Leave out the members that share too few shingles with all the others taken together."""
     private = (

@@ -52,6 +52,21 @@ def test_the_threshold_is_exact_even_if_every_path_has_its_own_task(spark):
     assert_rows(result, [(0, 100, 0, True), (1, 85, 0, False), (2, 100, 2, True), (3, 84, 3, True)])
 
 
+@pytest.mark.parametrize("threshold, own", [(0.85, 17), (0.8, 24)])
+def test_pairs_buried_among_dissimilar_holders_of_their_passage(spark, threshold, own):
+    passages, holders = [prose(200, ("passage", n)) for n in range(12)], 400
+    texts = [
+        f"{passage} {prose(own if n < 2 else 200, (number, n))}"
+        for number, passage in enumerate(passages)
+        for n in range(holders)
+    ]
+    # A small forest is overrun by hundreds of holders as the usual one is by very many.
+    search = ShingleSearch(Forest(threshold, max_depth=4, neighbours=2))
+    result = near_duplicates(documents(spark, enumerate(texts)), search)
+    dropped = result.where("NOT kept").select("doc_id", "component_id")
+    assert_rows(dropped, [(n + 1, n) for n in range(0, len(texts), holders)])
+
+
 LONG = prose(150_000, "long")
 ODD_ROWS = [
     (1, None, 0, 1),
