@@ -4,6 +4,9 @@ All pages of a host are generalised into its wrapper. Each page is then aligned
 sorts the page's text into the wrapper's slots. The wrapper knows which slots are fixed template,
 which are links, and which are repeated records such as comments. The article is the part of the
 wrapper where the rest gathers.
+
+A host with too many layouts for one wrapper gets several. All pages of a layout are counted in the
+same one, and are read through it.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -14,14 +17,15 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_hexdigest
 
 from haulsight.llm.html_tokens import parse_page
 from haulsight.llm.texts import text_blocks, text_udf, valid_text
-from haulsight.llm.wrappers import GROUP, LINKS, PROSE, Term, from_json, merge, to_json
+from haulsight.llm.wrappers import GROUP, LINKS, PROSE, Term, fold, from_json, merge, to_json
 from haulsight.operators.skew import salted_join
-from haulsight.sources.scratch import materialize
+from haulsight.sources.scratch import materialize, materialize_measured
 
-# A wrapper stops taking in new layouts at this size. Their pages are still extracted whole.
+# Beyond this size a wrapper is full, and further layouts of its host go into another.
 MAX_TERMS = 1500
 
 # A host's partial wrappers are merged in this many parts first, so that no task gets them all.
@@ -32,9 +36,15 @@ INDUCTION_BYTES = 8 * 1024**2
 
 WRAPPERS_PER_BATCH = 256
 
+# About how many of a host's layouts one task packs into wrappers.
+LAYOUTS_PER_PART = 5000
+
 # Inside an article, a box is template once this many pages have had the same text in it.
 MIN_TEMPLATE_PAGES = 4
 
+_PARTIAL = "host string, layout string, text string"
+_WRAPPERS = "host string, wrapper string, layouts array<string>"
+
 
 def _slots(term: Term) -> list[Term]:
     """The slots that the page fills, outside furniture."""
@@ -141,24 +151,98 @@ def main_text(page: Term, wrapper: Term | None) -> str:
     return " ".join(text for _, text in sorted(block for s in slots for block in s.slot.blocks))
 
 
-def _generalised(rows: Iterator[tuple[str, str]], read: Callable[[str], Term]) -> Iterator[tuple]:
-    """One wrapper for each run of rows with the same host."""
-    for host, run in groupby(rows, itemgetter(0)):
+def _layout(page: Term) -> str:
+    """A name for the boxes of a page, whatever their text and however often they repeat.
+
+    Pages that agree in their outer boxes get names that begin alike.
+    """
+
+    def paths(term: Term, above: tuple) -> Iterator[tuple]:
+        for child in term.children:
+            path = (*above, (child.tag, child.label, child.furniture))
+            if child.label or child.tag not in PROSE:
+                yield path
+            yield from paths(child, path)
+
+    boxes = list(dict.fromkeys(paths(page, ())))
+    outer = [[path for path in boxes if len(path) == depth] for depth in range(1, 5)]
+    *starts, whole = (xxh3_64_hexdigest(repr(some).encode()) for some in [*outer, boxes])
+    return "".join(start[:4] for start in starts) + whole
+
+
+def _layout_of(html: Column | str) -> Column:
+    def of_block(htmls: pa.Array) -> pa.Array:
+        names = [text and _layout(parse_page(text)) for text in htmls.to_pylist()]
+        return pa.array(names, pa.string())
+
+    return text_udf(of_block, "string")(html)
+
+
+def _is_full(wrapper: Term) -> bool:
+    return sum(1 for _ in wrapper.walk()) > MAX_TERMS
+
+
+def _grown(wrapper: Term | None, more: Term) -> tuple[Term, bool]:
+    """A wrapper that also matches ``more``, and whether it is full even with its repeats folded."""
+    grown = merge(wrapper, more) if wrapper else more
+    if not _is_full(grown):
+        return grown, False
+    folded = fold(grown)
+    return folded, _is_full(folded)
+
+
+def _generalised(rows: Iterator[tuple], read: Callable[[str], Term]) -> Iterator[tuple]:
+    """One wrapper for each run of rows with the same host and layout.
+
+    The empty layout stands for a whole host. Its wrapper is null if the host needs several.
+    """
+    for (host, layout), run in groupby(rows, itemgetter(0, 1)):
         wrapper = None
-        for _, text in run:
-            grown = merge(wrapper, read(text)) if wrapper else read(text)
-            if sum(1 for _ in grown.walk()) <= MAX_TERMS:
-                wrapper = grown
-        if wrapper:
-            yield host, to_json(wrapper)
+        for *_, text in run:
+            wrapper, full = _grown(wrapper, read(text)) if text else (None, True)
+            if full and not layout:
+                yield host, layout, None
+                break
+        else:
+            yield host, layout, to_json(wrapper)
+
+
+def _filled(layouts: Iterator[tuple[str, str]]) -> Iterator[tuple[Term, list[str]]]:
+    """Merge the wrappers of layouts in turn, and begin anew whenever the result is full.
+
+    Every result has enough layouts to tell template, even if each of them is just one page.
+    """
+    finished, wrapper, names = None, None, []
+    for name, text in layouts:
+        wrapper, full = _grown(wrapper, from_json(text))
+        names.append(name)
+        if len(names) > MIN_TEMPLATE_PAGES:
+            if finished:
+                yield finished
+                finished = None
+            if full:
+                finished, wrapper, names = (wrapper, names), None, []
+    if finished:
+        wrapper, names = _grown(wrapper, finished[0])[0], finished[1] + names
+    yield wrapper, names
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    return (row for block in text_blocks(batches) for row in zip(*block.to_pydict().values()))
 
 
 def _generalise(batches: Iterator[pa.RecordBatch], read: Callable) -> Iterator[pa.RecordBatch]:
-    rows = (row for block in text_blocks(batches) for row in zip(*block.to_pydict().values()))
-    results = _generalised(rows, read)
+    results = _generalised(_rows(batches), read)
     while some := list(islice(results, WRAPPERS_PER_BATCH)):
-        hosts, wrappers = zip(*some)
-        yield pa.record_batch({"host": hosts, "text": wrappers})
+        columns = [pa.array(column, pa.string()) for column in zip(*some)]
+        yield pa.record_batch(columns, ["host", "layout", "text"])
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for (host, _), run in groupby(_rows(batches), itemgetter(0, 1)):
+        for wrapper, names in _filled(row[2:] for row in run):
+            row = {"host": host, "wrapper": to_json(wrapper), "layouts": names}
+            yield pa.RecordBatch.from_pylist([row])
 
 
 def _host() -> Column:
@@ -166,25 +250,69 @@ def _host() -> Column:
     return F.lower(F.regexp_extract("url", after_scheme_and_user, 1)).alias("host")
 
 
-def induce_wrappers(pages: DataFrame) -> DataFrame:
-    """A stored table of each ``host`` and the ``wrapper``, as JSON, of all its ``url, html`` rows.
-
-    Tasks generalise the pages that they read, so only partial wrappers are shuffled.
-    """
+def _induced(pages: DataFrame) -> DataFrame:
+    """Reduce rows of ``host, layout, text`` from pages to one wrapper for each host and layout."""
+    keys = "host", "layout"
 
     def from_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = text_blocks(batches, INDUCTION_BYTES)
-        return _generalise((block.sort_by("host") for block in blocks), parse_page)
+        blocks, order = text_blocks(batches, INDUCTION_BYTES), [(key, "ascending") for key in keys]
+        return _generalise((block.sort_by(order) for block in blocks), parse_page)
+
+    def merged(partial: DataFrame, *parts: Column) -> DataFrame:
+        together = partial.repartition(*keys, *parts).sortWithinPartitions(*keys, "text")
+        return together.mapInArrow(lambda batches: _generalise(batches, from_json), _PARTIAL)
+
+    partial = pages.select(*keys, "text").mapInArrow(from_pages, _PARTIAL)
+    return merged(merged(partial, F.pmod(F.xxhash64("text"), HOST_PARTS)))
+
+
+def _induced_by_layout(pages: DataFrame) -> DataFrame:
+    """As many wrappers as the ``host, text`` rows need, each with the ``layouts`` that it holds."""
+    layouts = materialize(_induced(pages.withColumn("layout", _layout_of("text"))))
+    parts = layouts.groupBy("host").agg(F.ceil(F.count("*") / LAYOUTS_PER_PART).alias("parts"))
+    return (
+        salted_join(layouts, parts, ["host"], "inner")
+        .select("host", F.pmod(F.xxhash64("layout"), "parts").alias("part"), "layout", "text")
+        .repartition("host", "part")
+        .sortWithinPartitions("host", "part", "layout")
+        .mapInArrow(_pack, _WRAPPERS)
+    )
 
-    def merged(partial: DataFrame, *keys: Column | str) -> DataFrame:
-        together = partial.repartition(*keys).sortWithinPartitions("host", "text")
-        return together.mapInArrow(lambda batches: _generalise(batches, from_json), partial.schema)
 
+def induce_wrappers(pages: DataFrame) -> DataFrame:
+    """Stored rows of ``host, wrapper, layouts``: the JSON wrappers of all ``url, html`` rows.
+
+    A host has one wrapper, with null ``layouts``, unless that would be full. Then its pages are
+    read once more, and each of its layouts is listed with the one wrapper that holds it.
+    Tasks generalise the pages that they read, so only partial wrappers are shuffled.
+    """
     hosted = pages.select(_host(), valid_text("html").alias("text"))
-    usable = hosted.where("host != '' AND text != ''")
-    partial = usable.mapInArrow(from_pages, "host string, text string")
-    wrappers = merged(merged(partial, "host", F.pmod(F.xxhash64("text"), HOST_PARTS)), "host")
-    return materialize(wrappers.toDF("host", "wrapper"))
+    usable, full = hosted.where("host != '' AND text != ''"), F.col("text").isNull()
+    hosts, totals = materialize_measured(
+        _induced(usable.withColumn("layout", F.lit(""))), full=F.count_if(full)
+    )
+    wrappers = hosts.where(~full).select(
+        "host", F.col("text").alias("wrapper"), F.lit(None).cast("array<string>").alias("layouts")
+    )
+    if not totals["full"]:
+        return wrappers
+    divided = salted_join(usable, materialize(hosts.where(full).select("host")), ["host"], "inner")
+    return wrappers.union(materialize(_induced_by_layout(divided)))
+
+
+def _with_wrappers(rows: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Add to ``host, row`` the ``wrapper`` with the page's layout, or else the host's first."""
+    if "layouts" not in wrappers.columns or wrappers.select("layouts").dropna().isEmpty():
+        return salted_join(rows, wrappers.select("host", "wrapper"), ["host"], "left")
+    named = wrappers.withColumn("name", F.coalesce(F.get("layouts", 0), F.lit("")))
+    routes = named.select("host", F.explode("layouts").alias("layout"), "name")
+    firsts = routes.groupBy("host").agg(F.min("name").alias("first"))
+    layout = _layout_of(F.when(F.col("first").isNotNull(), F.make_valid_utf8("row.html")))
+    laid_out = salted_join(rows, firsts, ["host"], "left").withColumn("layout", layout)
+    routed = salted_join(laid_out, routes, ["host", "layout"], "left").select(
+        "host", "row", F.coalesce("name", "first", F.lit("")).alias("name")
+    )
+    return salted_join(routed, named.drop("layouts"), ["host", "name"], "left")
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -208,4 +336,4 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     wrappers = induce_wrappers(pages) if wrappers is None else wrappers
     rows = pages.drop("text").select(_host(), F.struct("*").alias("row"))
     text = text_udf(extract, "string")(valid_text("row.html"), "wrapper")
-    return salted_join(rows, wrappers, ["host"], "left").select("row.*", text.alias("text"))
+    return _with_wrappers(rows, wrappers).select("row.*", text.alias("text"))

@@ -24,6 +24,9 @@ PROSE = HEADINGS | {"p", "pre", "blockquote", "ul", "ol", "dl", "figure", TEXT,
 # The most terms in the body of a repeated group.
 LONGEST_BODY = 4
 
+# Up to this many children keep their own slots when a term is folded to save room.
+SHORT_SEQUENCE = 16
+
 
 class Slot(NamedTuple):
     """What ``count`` blocks of text in one place, on about ``pages`` different pages, have shown.
@@ -145,6 +148,14 @@ def merge(*terms: Term) -> Term:
     return Term(*_key(first), children, any(term.optional for term in terms), slot)
 
 
+def fold(term: Term) -> Term:
+    """The term with the repeats in its long sequences, such as menus and tables, made groups."""
+    children = [*map(fold, term.children)]
+    if len(children) > SHORT_SEQUENCE and term.tag != FLOW:
+        children = _with_groups(_with_flows(children), [])
+    return term._replace(children=children)
+
+
 def _resolve(ones: Sequence[Term], others: Sequence[Term]) -> list[Term]:
     """Explain the mismatches of two sequences by repeated groups, and the rest by optional ones."""
     ones, others = _with_groups(_with_flows(ones), []), _with_groups(_with_flows(others), [])

@@ -104,6 +104,52 @@ def test_the_wrapper_tells_the_article_from_unmarked_template(spark):
     assert "tell a friend" in main_text(parse_page(unmarked_page(1)[0]), None)
 
 
+def lettered(n):
+    return "".join(chr(ord("q") + int(digit)) for digit in str(n))
+
+
+def noticed_page(n, box="c", beside=""):
+    """A row whose article is interrupted by an unmarked notice, and that article."""
+    title, first, second = prose(4, n), prose(30, (n, 1)), prose(30, (n, 2))
+    html = (
+        f"{beside}<div class={box}><h1>{title}</h1><p>{first}</p>"
+        f"<div class=f>Do you like what you read? Then tell a friend.</div><p>{second}</p></div>"
+    )
+    return n, f"https://site.example/{n}", html, f"{title} {first} {second}"
+
+
+def assert_all_are_counted_and_read(spark, cases):
+    crawl = pages(spark, [case[:3] for case in cases])
+    wrappers = induce_wrappers(crawl)
+    terms = [term for row in wrappers.collect() for term in from_json(row.wrapper).walk()]
+    titles = [part.slot for term in terms if term.tag == "h1" for part in term.walk() if part.slot]
+    assert sum(title.count for title in titles) == len(cases)
+    assert_rows(extract_main_text(crawl, wrappers).select("page_id", "url", "html", "text"), cases)
+    return wrappers
+
+
+def test_a_host_with_more_layouts_than_one_wrapper_holds(spark):
+    cases = [noticed_page(n, box=lettered(n % 400)) for n in range(2400)]
+    cases += [(-n, f"https://small.example/{n}", *unmarked_page(n)) for n in range(1, 40)]
+    wrappers = assert_all_are_counted_and_read(spark, cases)
+    later = pages(spark, [(1, "https://site.example/", "<div class=new><p>a"), (2, None, None)])
+    assert_rows(extract_main_text(later, wrappers).select("page_id", "text"), [(1, "a"), (2, "")])
+
+
+def test_pages_that_each_have_their_own_layout_still_share_their_template(spark):
+    menus = [f"<nav><div class={lettered(n)}><ul><li><a href=/>Home</a></nav>" for n in range(400)]
+    assert_all_are_counted_and_read(
+        spark, [noticed_page(n, beside=menu) for n, menu in enumerate(menus)]
+    )
+
+
+@pytest.mark.parametrize("kinds", [1, 800])
+def test_pages_that_are_each_larger_than_a_wrapper(spark, kinds):
+    items = "".join(f"<li class={lettered(k % kinds)}><a href=/>{k}</a>" for k in range(800))
+    cases = [noticed_page(n, beside=f"<nav><ul>{items}</ul></nav>") for n in range(12)]
+    assert assert_all_are_counted_and_read(spark, cases).count() == 1
+
+
 LAYOUTS = {
     "flat": (
         "<div>{menu}</div><div class=a>{ad}</div><h1>{title}</h1>{body}<div class=b>{remarks}</div>"
