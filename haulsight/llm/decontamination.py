@@ -11,7 +11,7 @@ they are read, and no text is shuffled.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import islice
+from itertools import islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +25,7 @@ from haulsight.llm.texts import row_key, text_blocks, valid_text
 from haulsight.operators.skew import salted_join
 from haulsight.sources.scratch import materialize, scratch_path, scratch_scope
 
-# A longer item is searched as several pieces, so that a passage can hold much of each.
+# A longer item is searched as overlapping pieces, so that a passage can hold much of each.
 PIECE_WORDS = 4 * STRIDE
 
 # An item without a stated answer is taken to end in it.
@@ -51,8 +51,9 @@ class LeakSearch:
 
     The words around a candidate must cover ``min_coverage`` of a piece's IDF weight. They are a
     leak if they also hold ``min_lcs_share`` of its words in order, or ``min_lcs_with_answer``
-    and the answer word for word. Items with fewer than ``min_words`` would be found by chance,
-    and are not searched.
+    and the answer word for word. An unbroken run of ``min_run_words`` of a piece's words is a leak
+    whatever share of the piece it is. Items with fewer than ``min_words`` would be found by
+    chance, and are not searched.
 
     A space of ``rank`` dimensions is fitted to ``block_pieces`` pieces and about
     ``sample_passages`` passages. Word weights are counted over all documents, and all passages
@@ -67,6 +68,7 @@ class LeakSearch:
     rank: int = 256
     block_pieces: int = 500
     sample_passages: int = 10_000
+    min_run_words: int = 24
 
 
 class Piece(NamedTuple):
@@ -95,12 +97,18 @@ def _items(benchmark: DataFrame, answer: str | None) -> DataFrame:
     return benchmark.select(item_id, valid_text(), stated.alias("answer")).distinct()
 
 
+def _overlapping_parts(words: np.ndarray) -> list[np.ndarray]:
+    """Even parts of at most ``PIECE_WORDS``, and one more across each cut between them."""
+    parts, half = np.array_split(words, -(-len(words) // PIECE_WORDS)), PIECE_WORDS // 2
+    return parts + [np.append(left[-half:], right[:half]) for left, right in pairwise(parts)]
+
+
 def _pieces(items: DataFrame, min_words: int) -> Iterator[Piece]:
     for item_id, *texts in items.toLocalIterator():
         hashes, counts = folded_words(pa.array(texts, pa.string()))
         words, answer_words = np.split(hashes, counts[:1])
         if len(words) >= min_words:
-            for part in np.array_split(words, -(-len(words) // PIECE_WORDS)):
+            for part in _overlapping_parts(words):
                 yield Piece(item_id, part, answer_words if counts[1] else words[-CLOSING_WORDS:])
 
 
@@ -168,16 +176,26 @@ class _Index:
         found = pa.RecordBatch.from_struct_array(pa.array(evidence, pa.struct(_EVIDENCE)))
         return found.add_column(0, "key", block["key"].take(pa.array(owners, pa.int64())))
 
+    def _is_quoted(self, piece: Piece, held: list[bool], around: np.ndarray) -> bool:
+        """Whether ``around``, which has the ``held`` words of a piece, has a long run of them."""
+        length = self.search.min_run_words
+        if bytes([True] * length) not in bytes(held):
+            return False
+        text, runs = around.tobytes(), np.lib.stride_tricks.sliding_window_view(piece.words, length)
+        return any(run.tobytes() in text for run in runs)
+
     def _check(self, piece: Piece, around: np.ndarray) -> tuple[float, float, bool] | None:
         wanted, present = piece.words.tolist(), set(around.tolist())
         weights = self.idf.take(self.vocabulary.terms(piece.words))
-        coverage = float(weights[[word in present for word in wanted]].sum() / weights.sum())
-        if coverage < self.search.min_coverage:
+        held = [word in present for word in wanted]
+        coverage = float(weights[held].sum() / weights.sum())
+        quoted = self._is_quoted(piece, held, around)
+        if coverage < self.search.min_coverage and not quoted:
             return None
         in_order = common_subsequence(wanted, around.tolist()) / len(wanted)
         answered = piece.answer.tobytes() in around.tobytes()
         needed = self.search.min_lcs_with_answer if answered else self.search.min_lcs_share
-        return (coverage, in_order, answered) if in_order >= needed else None
+        return (coverage, in_order, answered) if quoted or in_order >= needed else None
 
 
 def _fit_index(corpus: _Corpus, pieces: list[Piece], search: LeakSearch) -> _Index:

@@ -105,6 +105,23 @@ def test_a_reordered_item_counts_only_with_its_answer(spark):
     assert pairs(find_leaks(docs, items)) == {(1, 7), (2, 7)}
 
 
+def test_partial_quotes_are_found_wherever_they_lie_in_an_item(spark):
+    # A Chinese character would count as a word of its own, and make the quotes longer.
+    items = [prose(n, ("quoted", n)).replace("日", "ri").split() for n in (59, 65, 128, 300)]
+    quotes = [
+        (number, " ".join(item[start : start + length]))
+        for number, item in enumerate(items)
+        for length in (24, 30, 70)
+        for start in range(0, len(item) - length + 1, 5)
+    ]
+    quotes.append((2, edited(" ".join(items[2][29:99]), 12, "across the cut")))
+    harmless = [" ".join(items[2][50:73]), " ".join(reversed(items[2][49:79]))]
+    texts = [inside(text, n) for n, text in enumerate([text for _, text in quotes] + harmless)]
+    rows = enumerate([*map(" ".join, items), *ITEMS])
+    leaks = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, rows))
+    assert pairs(leaks) == {(n, number) for n, (number, _) in enumerate(quotes)}
+
+
 def test_odd_rows(spark):
     clean = [(1, None), (2, ""), (3, "too short"), (4, "..."), (None, "harmless")]
     long = f"{prose(200_000, 'long')} {ITEMS[2]} {ITEMS[1]}"
