@@ -53,6 +53,48 @@ def test_the_distributed_svd_equals_a_direct_one(spark):
     assert np.abs(wanted_vectors[:5] @ vectors) == pytest.approx(np.eye(5), abs=1e-3)
 
 
+def test_the_svd_of_a_wide_matrix_is_summed_in_bands(spark, monkeypatch):
+    monkeypatch.setattr("haulsight.llm.latent.BAND_CELLS", 10_000)
+    random = np.random.default_rng(1)
+    matrix = random.normal(size=(40, 200)) * (random.random((40, 200)) < 0.2)
+    held = [random.permutation(np.flatnonzero(row)) for row in matrix]
+    rows = [(terms.tolist(), row[terms].tolist()) for terms, row in zip(held, matrix)]
+    sparse = frame(spark, "terms array<int>, weights array<double>", [*rows, ([], [])])
+    values, vectors = randomised_svd(sparse.repartition(3), width=200, rank=40)
+    assert vectors * values**2 @ vectors.T == pytest.approx(matrix.T @ matrix, abs=1e-9)
+
+
+@pytest.mark.parametrize("block_pieces", [1, 2])
+def test_the_space_is_that_of_every_passage(spark, block_pieces):
+    known, random = [f"w{n}" for n in range(12)], np.random.default_rng(1)
+    items = [known[:6], known[6:]]
+    texts = [items[0] + ["w0", "w7", "w8"], []]
+    texts += [random.choice(known + ["other"] * 40, n).tolist() for n in (40_000, *range(1, 99, 7))]
+
+    def counts(length):
+        parts = [text[n : n + length] for text in texts for n in range(0, len(text), 16)]
+        return np.array([list(map(part.count, known[: 6 * block_pieces])) for part in parts])
+
+    def unit(rows):
+        return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
+
+    passages = counts(32)
+    idf = np.log((len(passages) + 2) / ((counts(16) > 0).sum(axis=0) + 1))
+    pieces = unit(np.eye(block_pieces).repeat(6, axis=1) * idf)
+    matrix = np.vstack([unit(passages * idf), pieces * (len(passages) / block_pieces) ** 0.5])
+    space = np.linalg.svd(matrix, full_matrices=False).Vh[:3]
+    passage, piece = space @ (passages[0] * idf), space @ pieces[0]
+    wanted = passage @ piece / (piece @ piece) / (passages[0] @ idf**2) ** 0.5
+
+    leaks = find_leaks(
+        documents(spark, enumerate(map(" ".join, texts))),
+        benchmark(spark, enumerate(map(" ".join, items))),
+        LeakSearch(rank=3, block_pieces=block_pieces),
+    )
+    (leak,) = leaks.where("doc_id = 0").first().leaks
+    assert (leak.item_id, leak.cosine) == (0, pytest.approx(wanted, rel=1e-5))
+
+
 @pytest.mark.parametrize("search", [LeakSearch(), LeakSearch(rank=24, block_pieces=90)])
 def test_copies_and_rewordings_are_found_and_nothing_else(spark, search):
     def disguised(number):
